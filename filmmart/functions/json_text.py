@@ -6,7 +6,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from filmmart.schemas import BIGINT, INT, TEXT, struct_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+}
 _JSON_TYPES = {INT: "BIGINT", BIGINT: "BIGINT", TEXT: "STRING"}
 
 
@@ -22,13 +26,24 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    item = struct_of(**{field: VariantType() for field in fields.names}, _seal=TEXT)
-    parsed = rows.withColumn(name, F.from_json(sealed, struct_of(items=ArrayType(item)), _STRICT))
+    parsed = rows.withColumn(name, _parse(sealed, fields.names))
 
-    found, last = (F.get(F.col(name)["items"], place) for place in (0, 1))
+    def is_sealed(envelope: Column) -> Column:
+        return F.get(envelope["items"], 1)["_seal"] == seal
+
+    # After an error inside a wanted field Spark reads on, so such a text is checked once more.
+    envelope = F.col(name)
+    is_valid = F.when(envelope["_error"].isNull(), is_sealed(envelope)).otherwise(
+        is_sealed(envelope) & is_sealed(_parse(sealed, []))
+    )
+    found = F.get(envelope["items"], 0)
     typed = [_exactly(found[field.name], field.dataType).alias(field.name) for field in fields]
-    is_object = found.isNotNull() & (last["_seal"] == seal)
-    return parsed.withColumn(name, F.when(is_object, F.struct(*typed)))
+    return parsed.withColumn(name, F.when(found.isNotNull() & is_valid, F.struct(*typed)))
+
+
+def _parse(sealed: Column, wanted: list[str]) -> Column:
+    item = struct_of(**dict.fromkeys(wanted, VariantType()), _seal=TEXT)
+    return F.from_json(sealed, struct_of(items=ArrayType(item), _error=TEXT), _STRICT)
 
 
 def _exactly(variant: Column, kind: DataType) -> Column:

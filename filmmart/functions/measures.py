@@ -1,4 +1,9 @@
-"""The business vocabulary over movie columns, so that every report means the same by a term."""
+"""The business vocabulary over movie columns, so that every report means the same by a term.
+
+The larger expressions are built once and reused, since every operator in one is a call to the JVM.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +44,12 @@ def roi() -> Column:
     return F.try_divide("revenue", "budget")
 
 
+@cache
+def rounded_roi() -> Column:
+    """The return as reports show it, to two places."""
+    return round_half_away(roi())
+
+
 def reported(amount: str) -> Column:
     """An amount as it enters a total: zero unless it is positive."""
     return F.when(F.col(amount) > 0, F.col(amount)).otherwise(0)
@@ -49,16 +60,19 @@ def movie_count() -> Column:
     return F.count("*").alias("movie_count")
 
 
+@cache
 def avg_rating() -> Column:
     """A group's mean rating to two places. Zeros count, nulls don't."""
     return round_half_away(RATING.of_rows()).alias("avg_rating")
 
 
+@cache
 def avg_popularity() -> Column:
     """A group's mean popularity to two places."""
     return round_half_away(POPULARITY.of_rows()).alias("avg_popularity")
 
 
+@cache
 def avg_revenue() -> Column:
     """A group's mean revenue as a whole amount, summed in decimals so that it can't overflow."""
     summed = F.sum(F.col("revenue").cast("decimal(19,0)")).cast("double")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIFTEEN_DIGITS = "%.14e"
+FIFTEEN_DIGITS = "0.00000000000000E0"
 # Cutting to 15 significant digits moves a value by less than this fraction of itself.
 _LARGEST_SHIFT = 1e-13
 
@@ -17,7 +17,7 @@ def round_half_away(value: Column, places: int = 2) -> Column:
     scaled = value * 10**places
     nearest = F.rint(scaled)
     is_clear_of_half = F.abs(scaled - nearest) < 0.5 - F.abs(scaled) * _LARGEST_SHIFT
-    digits = F.format_string(_FIFTEEN_DIGITS, value)
+    digits = _fifteen_digits(value)
     in_decimals = F.round(digits.try_cast("decimal(38,18)"), places).cast("double")
     return F.when(is_clear_of_half, _unsigned_zero(nearest / 10**places)).otherwise(
         F.coalesce(in_decimals, digits.try_cast("double"))
@@ -26,8 +26,7 @@ def round_half_away(value: Column, places: int = 2) -> Column:
 
 def round_to_whole(value: Column) -> Column:
     """The rule of :func:`round_half_away` for whole amounts, as a bigint."""
-    digits = F.format_string(_FIFTEEN_DIGITS, value.cast("double"))
-    return F.round(digits.try_cast("decimal(38,18)")).try_cast("bigint")
+    return F.round(_fifteen_digits(value).try_cast("decimal(38,18)")).try_cast("bigint")
 
 
 def round_half_even(value: Column, places: int = 2) -> Column:
@@ -35,6 +34,13 @@ def round_half_even(value: Column, places: int = 2) -> Column:
     return _unsigned_zero(F.rint(value * 10**places) / 10**places)
 
 
+def _fifteen_digits(value: Column) -> Column:
+    """The stored value itself, rounded. Java does that exactly for large ones only as integers."""
+    large = F.when(F.abs(value) >= 1e15, value.try_cast("bigint"))
+    pattern = F.lit(FIFTEEN_DIGITS)
+    return F.coalesce(*(F.call_function("format_number", form, pattern) for form in (large, value)))
+
+
 def _unsigned_zero(value: Column) -> Column:
     """Turn -0.0 into 0.0, so that no report shows a minus sign on nothing."""
     return value + 0.0

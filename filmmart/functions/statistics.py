@@ -38,7 +38,9 @@ class Mean:
 
     def of_parts(self, over: WindowSpec | None = None) -> Column:
         """The mean from the summed parts of one row, or of a window of rows."""
-        parts = (F.col(name) if over is None else F.sum(name).over(over) for name in self.part_names)
+        if over is None:
+            return self._combine(*map(F.col, self.part_names))
+        parts = (F.sum(name).over(over) for name in self.part_names)
         return self._combine(*parts)
 
     @staticmethod

@@ -32,7 +32,7 @@ def name_key(name: Column) -> Column:
 
     Marks on other scripts stay, because there they tell different letters apart.
     """
-    folded = F.lower(F.upper(unicode_normalized(name, "NFKD")))
+    folded = F.upper(unicode_normalized(name, "NFKD"))
     unaccented = F.regexp_replace(folded, r"(?<=\p{IsLatin})\p{M}+|['’]", "")
-    in_order = F.regexp_replace(unaccented, r"\A([^,]++),(?!\s*[js]r\b)([^,]++)\z", "$2 $1")
-    return F.trim(F.regexp_replace(in_order, r"[^\p{L}\p{M}\p{N}]+", " "))
+    in_order = F.regexp_replace(unaccented, r"\A([^,]++),(?!\s*[JS]R\b)([^,]++)\z", "$2 $1")
+    return F.lower(F.trim(F.regexp_replace(in_order, r"[\p{P}\p{Z}\s]+", " ")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from filmmart.functions.rounding import FIFTEEN_DIGITS
 from filmmart.session import run_together
 from filmmart.sources.files import Dataset, write_csv, write_parquet
 from filmmart.sources.tables import from_records
@@ -23,10 +24,11 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME_COMMENT = re.compile(r"^\s*--\s*name:\s*(\w+)\s*$", re.MULTILINE)
 
-_ROUND_HALF_AWAY = """
+_ROUND_HALF_AWAY = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION round_half_away(value DOUBLE, places INT) RETURNS DOUBLE
-    RETURN round(try_cast(format_string('%.14e', value * pow(10, places)) AS DECIMAL(38, 16)))
-        / pow(10, places)
+    RETURN round(
+        try_cast(format_number(value * pow(10, places), '{FIFTEEN_DIGITS}') AS DECIMAL(38, 16))
+    ) / pow(10, places)
 """
 
 
@@ -47,15 +49,15 @@ def read_script(spark: SparkSession, path: str | None = None) -> list[Statement]
 
 
 def split_script(script: str) -> list[Statement]:
-    """Cut a script at its semicolons. A comment line ``-- name: x`` names the statement below it."""
+    """Cut a script at its semicolons. A comment line ``-- name: x`` names the query below it."""
     texts = [
         text.strip()
         for text in _STATEMENT.findall(script)
         if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()
     ]
     statements = [
-        Statement(named[1] if (named := _NAME_COMMENT.search(text)) else f"statement_{number}", text)
-        for number, text in enumerate(texts, start=1)
+        Statement(named[1] if (named := _NAME_COMMENT.search(text)) else f"statement_{place}", text)
+        for place, text in enumerate(texts, start=1)
     ]
     for name, uses in Counter(statement.name for statement in statements).items():
         if uses > 1:
@@ -68,8 +70,11 @@ def query(warehouse: Warehouse, sql: str) -> DataFrame:
 
     The function ``round_half_away(value, places)`` rounds as the standard reports do.
     """
+    statements = split_script(sql)
+    if len(statements) != 1:
+        raise ValueError(f"expected one query, but found {len(statements)}")
     with _offered(warehouse) as spark:
-        return _read_only(spark, sql)
+        return _read_only(spark, statements[0].sql)
 
 
 def run_script(warehouse: Warehouse, statements: list[Statement], output: str) -> DataFrame:
@@ -90,7 +95,8 @@ def run_script(warehouse: Warehouse, statements: list[Statement], output: str) -
 def export_result(result: DataFrame, output: str, name: str = "result") -> Dataset:
     """Save a query's result as CSV, with lists, maps and structs as JSON text."""
     nested = (ArrayType, MapType, StructType)
-    as_json = {c.name: F.to_json(result[c.name]) for c in result.schema if isinstance(c.dataType, nested)}
+    names = [field.name for field in result.schema if isinstance(field.dataType, nested)]
+    as_json = {name: F.to_json(result[name]) for name in names}
     return write_csv(result.withColumns(as_json), output, name)
 
 
@@ -110,4 +116,4 @@ def _offered(warehouse: Warehouse) -> Iterator[SparkSession]:
 
 def _read_only(spark: SparkSession, sql: str) -> DataFrame:
     """In parentheses only a query parses, so a stray DROP or INSERT is refused and not run."""
-    return spark.sql(f"({sql.strip().removesuffix(';')}\n)")
+    return spark.sql(f"({sql}\n)")

@@ -1,7 +1,8 @@
 """The whole run, from landed responses to dashboard files."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,14 +32,15 @@ def run_all(spark: SparkSession, landing: str, output: str) -> RunFolders:
     ``output`` stands for one run. A failure ends the run, and starting it again goes on with the
     stage that failed. New responses need a new ``output``.
     """
-    run = RunFolders(*(f"{output}/{name}" for name in ("lake", "warehouse", "reports", "dashboard")))
+    run = RunFolders(*(f"{output}/{stage.name}" for stage in fields(RunFolders)))
+    warehouse = partial(Warehouse.open, spark, run.warehouse)
     stages = {
         run.lake: lambda: ingest(spark, landing, run.lake),
         run.warehouse: lambda: load(
             spark, f"{run.lake}/{PARQUET_COPY}", run.warehouse, genres_folder=landing
         ),
-        run.reports: lambda: deliver_reports(Warehouse.open(spark, run.warehouse), run.reports),
-        run.dashboard: lambda: export_dashboard(Warehouse.open(spark, run.warehouse), run.dashboard),
+        run.reports: lambda: deliver_reports(warehouse(), run.reports),
+        run.dashboard: lambda: export_dashboard(warehouse(), run.dashboard),
     }
     for folder, run_stage in stages.items():
         if is_finished(spark, folder):

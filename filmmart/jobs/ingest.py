@@ -13,7 +13,7 @@ from filmmart.plans.listings import crawl_stops
 from filmmart.plans.quality import summary
 from filmmart.schemas import FLAT_MOVIE
 from filmmart.session import cached, run_together
-from filmmart.sources.files import write_csv, write_json, write_parquet
+from filmmart.sources.files import store, write_csv, write_json, write_parquet
 from filmmart.sources.tables import read_landed
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def ingest(
 
     with cached(enriched.select(*ENTRY_KEY, *FLAT_MOVIE.names)) as records:
         flat = records.withColumn("genre_ids", join_codes(F.col("genre_ids")))
-        movies = spark.read.schema(flat.schema).parquet(write_parquet(flat, lake, PARQUET_COPY).path)
+        movies = store(flat, lake, PARQUET_COPY)
         remaining = [
             summary(movies, order=ENTRY_KEY).first,
             partial(write_json, records, lake, "movies_json"),

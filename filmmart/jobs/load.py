@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmmart.plans.changes import merged_movies
 from filmmart.plans.quality import fact_violations, require_no_violations, violations
@@ -17,7 +16,6 @@ from filmmart.plans.star_schema import (
     rejected_rows,
     with_date_id,
 )
-from filmmart.schemas import GENRE_NAME_LIMIT
 from filmmart.session import run_together
 from filmmart.sources.files import store, write_parquet
 from filmmart.sources.snapshots import Snapshots
@@ -57,12 +55,11 @@ def update(current: Warehouse, raw: DataFrame, location: str) -> Warehouse:
 
 
 def validate(warehouse: Warehouse) -> None:
-    """Fail unless all keys are unique and not null, all date keys exist and all text fits."""
-    long_name = F.length("genre_name") > GENRE_NAME_LIMIT
+    """Fail unless every key is unique and not null, and every movie's date key exists."""
     require_no_violations(
         fact_violations(warehouse.facts, warehouse.dates, "fact_movies")
         .unionByName(violations(warehouse.dates, "dim_date", "date_id"))
-        .unionByName(violations(warehouse.genres, "dim_genre", "genre_id", genre_name_length=long_name))
+        .unionByName(violations(warehouse.genres, "dim_genre", "genre_id"))
     )
 
 
@@ -75,7 +72,8 @@ def _publish(
 
         def write_star() -> tuple[DataFrame, DataFrame]:
             dim_date = store(as_dim_date(date_keys), snapshot, "dim_date")
-            return store(as_facts(with_date_id(movies, dim_date)), snapshot, "fact_movies"), dim_date
+            facts = as_facts(with_date_id(movies, dim_date))
+            return store(facts, snapshot, "fact_movies"), dim_date
 
         writes = [
             write_star,

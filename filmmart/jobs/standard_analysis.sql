@@ -2,6 +2,7 @@
 --
 -- Tables: fact_movies, dim_date, dim_genre. A name comment says under which name a result is kept.
 -- Rankings cut to ten rows first and number them afterwards, so no ranking sorts the whole table.
+-- Ratings are averaged in thousandths, whose sums don't drift with the order of the rows.
 
 -- name: top_rated_movies
 -- A few enthusiastic votes don't make a best movie, hence the floor.
@@ -34,7 +35,10 @@ GROUP BY ALL
 ORDER BY movie_count DESC, genre_name;
 
 -- name: rating_by_year
-SELECT release_year, round_half_away(avg(vote_average), 2) AS avg_rating, count(*) AS total_movies
+SELECT
+    release_year,
+    round_half_away(avg(vote_average * 1000) / 1000, 2) AS avg_rating,
+    count(*) AS total_movies
 FROM fact_movies
 WHERE release_date IS NOT NULL
 GROUP BY ALL
@@ -44,8 +48,8 @@ ORDER BY release_year DESC;
 SELECT
     budget_category,
     count(*) AS movie_count,
-    round_half_away(avg(vote_average), 2) AS avg_rating,
-    bigint(round_half_away(avg(revenue), 0)) AS avg_revenue
+    round_half_away(avg(vote_average * 1000) / 1000, 2) AS avg_rating,
+    bigint(round_half_away(avg(CAST(revenue AS DECIMAL(28, 9))), 0)) AS avg_revenue
 FROM fact_movies
 GROUP BY ALL
 ORDER BY movie_count DESC, budget_category;
@@ -64,7 +68,10 @@ ORDER BY place;
 
 -- name: top_directors
 WITH records AS (
-    SELECT director, count(*) AS movie_count, round_half_away(avg(vote_average), 2) AS avg_rating
+    SELECT
+        director,
+        count(*) AS movie_count,
+        round_half_away(avg(vote_average * 1000) / 1000, 2) AS avg_rating
     FROM fact_movies
     WHERE director IS NOT NULL AND vote_count > 50
     GROUP BY ALL
@@ -103,7 +110,10 @@ FROM best
 ORDER BY place;
 
 -- name: movies_per_decade
-SELECT decade, count(*) AS movie_count, round_half_away(avg(vote_average), 2) AS avg_rating
+SELECT
+    decade,
+    count(*) AS movie_count,
+    round_half_away(avg(vote_average * 1000) / 1000, 2) AS avg_rating
 FROM fact_movies JOIN dim_date USING (date_id)
 GROUP BY ALL
 ORDER BY decade;
@@ -113,7 +123,7 @@ WITH languages AS (
     SELECT
         original_language,
         count(*) AS movie_count,
-        round_half_away(avg(vote_average), 2) AS avg_rating
+        round_half_away(avg(vote_average * 1000) / 1000, 2) AS avg_rating
     FROM fact_movies
     GROUP BY ALL
 ), most_common AS (

@@ -43,9 +43,9 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     )
     ordered = OrderedRows.by_range(levels, [], ["probability"])
     outranked = F.sum(F.col("hits") * (F.col("losses_below") + F.col("losses") / 2))
-    return ordered.with_totals_before(losses_below=F.col("losses")).rows.agg(
-        F.try_divide(F.try_divide(outranked, F.sum("hits")), F.sum("losses")).alias("area_under_roc")
-    )
+    area = F.try_divide(outranked, F.sum("hits").cast("double") * F.sum("losses"))
+    counted = ordered.with_totals_before(losses_below=F.col("losses")).rows
+    return counted.agg(area.alias("area_under_roc"))
 
 
 def _with_features(movies: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,18 @@ class Pick:
     order: Sequence[str]
     last: bool = False
 
-    def per_key(self, rows: DataFrame, keys: Sequence[str], summing: Sequence[str] = ()) -> DataFrame:
+    @property
+    def position(self) -> Column:
+        """A row's place in the order, as one comparable value."""
+        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
+
+    def winning_position(self) -> Column:
+        """The place of a group's picked row, as an aggregate."""
+        return F.max(self.position) if self.last else F.min(self.position)
+
+    def per_key(
+        self, rows: DataFrame, keys: Sequence[str], summing: Sequence[str] = ()
+    ) -> DataFrame:
         """Each key's picked row, except that the columns in ``summing`` add up over all its rows.
 
         This is an aggregation, so a hot key shrinks to one row in each task before the shuffle.
@@ -22,7 +33,7 @@ class Pick:
         choose = F.max_by if self.last else F.min_by
         rest = F.struct(*(name for name in rows.columns if name not in [*keys, *summing]))
         picked = rows.groupBy(*keys).agg(
-            choose(rest, F.struct(*self.order)).alias("_picked"),
+            choose(rest, self.position).alias("_picked"),
             *(F.sum(name).alias(name) for name in summing),
         )
         return picked.select(*keys, *summing, "_picked.*").select(rows.columns)

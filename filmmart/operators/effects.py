@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from filmmart.session import checkpointed
 
 
-def member_effects(rows: DataFrame, member: str, year: str, value: str, penalty: float) -> DataFrame:
+def member_effects(
+    rows: DataFrame, member: str, year: str, value: str, penalty: float
+) -> DataFrame:
     """Fit ``value = mean + member effect + year effect`` by ridge regression, exactly.
 
     Returns each member with its ``row_count`` and ``adjusted``, the mean plus its effect.
@@ -38,7 +40,7 @@ def member_effects(rows: DataFrame, member: str, year: str, value: str, penalty:
     )
 
     years, effects = _year_effects(careers, mean, penalty)
-    effect_of = F.map_from_arrays(F.lit(years).cast("array<int>"), F.lit(effects).cast("array<double>"))
+    effect_of = F.map_from_arrays(F.lit(years), F.lit(effects)).cast("map<int, double>")
     due_to_years = F.aggregate(
         "cells", F.lit(0.0), lambda so_far, cell: so_far + cell["count"] * effect_of[cell["year"]]
     )
@@ -60,7 +62,7 @@ def _year_effects(careers: DataFrame, mean: float, penalty: float) -> tuple[list
     years, counts, right_side = map(np.array, zip(*per_year))
 
     overlaps = _year_overlaps(careers).toArrow()
-    first, second = (np.searchsorted(years, overlaps[side].to_numpy()) for side in ("first", "second"))
+    first, second = (np.searchsorted(years, overlaps[side]) for side in ("first", "second"))
     equations = np.diag(counts + float(penalty))
     equations[first, second] -= overlaps["overlap"].to_numpy()
     return years.tolist(), np.linalg.solve(equations, right_side).tolist()

@@ -49,12 +49,13 @@ def per_genre(
     """
     ids = F.col("genre_list")
     exploded = F.array_append(ids, F.lit(None).cast("bigint")) if with_overall else ids
+    # The outer form keeps Spark from matching every text a second time to skip the empty lists.
     return (
         with_genre_list(movies, genres, match)
         .select(
             *movies.columns,
             F.size(ids).alias("genre_count"),
-            F.posexplode(exploded).alias("genre_order", "genre_id"),
+            F.posexplode_outer(exploded).alias("genre_order", "genre_id"),
         )
         .withColumn("genre_order", F.col("genre_order") + 1)
         .join(genres, "genre_id", "left" if with_overall else "inner")

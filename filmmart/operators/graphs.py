@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,64 +10,72 @@ from filmmart.operators.lookup_join import every_salt, lookup_join, one_salt, sa
 from filmmart.session import checkpointed
 
 # Once contraction has left this few links, one task settles them faster than more passes would.
-FEW_LINKS = 10_000
+FEW_LINKS = 50_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``, which is one of the component's nodes.
+    """Each linked bigint ``node`` with a ``component`` that only connected nodes share.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into the neighbour, or itself, with the lowest hash. The graph shrinks by a constant
-    factor whatever its shape, so a chain of n nodes takes about log n passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
+    the lowest hash among itself and its neighbours as its new number, which merges it with all
+    that take the same. The graph shrinks by a constant factor whatever its shape, so a chain of n
+    nodes needs about log n passes. The hash is one-to-one on bigints, so nothing merges by chance.
     """
-    merges: list[DataFrame] = []
-    while True:
-        merge = checkpointed(_choose_leaders(links, seed=len(merges)))
-        merges.append(merge.select("node", "component"))
-        links = checkpointed(_links_between_leaders(links, merge))
-        if links.count() <= FEW_LINKS:
-            break
-
-    components = checkpointed(_settle(links))
-    for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        joined = lookup_join(merge, later, ["component"], spread_by=["node"])
-        components = joined.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    passes: list[DataFrame] = []
+    while not passes or links.count() > FEW_LINKS:
+        hashes = (F.xxhash64(F.lit(len(passes)), end) for end in ("node", "neighbour"))
+        renumbered = _both_ways(links).groupBy("node").agg(
+            F.min(F.least(*hashes)).alias("number"), F.count("*").alias("count")
+        )
+        passes.append(checkpointed(renumbered))
+        links = checkpointed(_renumbered(links, passes[-1]).where("a <> b").distinct())
+
+    components = checkpointed(_settle(links)).withColumn("last_pass", F.lit(len(passes)))
+    for index, nodes in reversed(list(enumerate(passes))):
+        later = components.withColumnRenamed("node", "number")
+        components = lookup_join(nodes.drop("count"), later, ["number"], ["node"]).select(
+            "node",
+            F.coalesce("component", "number").alias("component"),
+            F.coalesce("last_pass", F.lit(index)).alias("last_pass"),
+        )
+    # Numbers are unique only within a pass, so a component is named by both.
+    return components.select("node", F.struct("last_pass", "component").alias("component"))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each linked ``node`` with its ``degree`` and its ``rank``, which averages 1 over all nodes.
 
     Every row of ``links`` adds 1 to the weight of its pair, and a node passes its rank on in
-    proportion to weight. A hub's edges are salted once, so no iteration joins them in one task.
+    proportion to weight. Nodes are numbered and a hub's edges are salted once, up front. All
+    iterations then read the same shuffle of the edges and move only ranks.
     """
-    weights = _both_ways(links).groupBy("node", "neighbour").agg(F.count("*").alias("weight"))
-    weights = checkpointed(weights)
-    nodes = checkpointed(
-        weights.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    )
-    degrees = nodes.select("node", F.col("degree").alias("count"))
-    salts = salts_for(F.col("degree"))
+    links = checkpointed(links)
+    counts = _both_ways(links).groupBy("node").count()
+    nodes = checkpointed(counts.withColumn("number", F.monotonically_increasing_id()))
+    salt = one_salt(salts_for(F.col("node.count")), ["neighbour.number"])
     edges = checkpointed(
-        lookup_join(weights, nodes, ["node"], ["neighbour"], key_counts=degrees).select(
-            "node",
-            one_salt(salts, ["neighbour"]).alias("salt"),
-            "neighbour",
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
+        _both_ways(_with_ends(links, nodes))
+        .select(F.col("node.number"), salt.alias("salt"), F.col("neighbour.number").alias("target"))
+        .groupBy("number", "salt", "target")
+        .agg(F.count("*").alias("weight"))
     )
 
-    ranks = nodes.select("node", "degree", F.lit(1.0).alias("rank"))
-    received = F.sum(F.col("rank") * F.col("share"))
+    ranks = nodes.withColumn("rank", F.lit(1.0))
+    per_link = (F.col("rank") / F.col("count")).alias("per_link")
+    each_salt = every_salt(salts_for(F.col("count"))).alias("salt")
+    received = F.sum(F.col("per_link") * F.col("weight"))
     for _ in range(iterations):
+        offers = ranks.select("number", per_link, each_salt)
         ranks = (
-            ranks.select("node", "rank", every_salt(salts).alias("salt"))
-            .join(edges, ["node", "salt"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("degree"), (1 - damping + damping * received).alias("rank"))
+            edges.join(offers.hint("shuffle_hash"), ["number", "salt"])
+            .groupBy(F.col("target").alias("number"))
+            .agg(
+                F.count("*").alias("degree"),
+                F.sum("weight").alias("count"),
+                (1 - damping + damping * received).alias("rank"),
+            )
         )
-    return ranks
+    return ranks.join(nodes.select("number", "node"), "number").select("node", "degree", "rank")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -78,45 +86,37 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)))
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``component`` it merges into and the ``count`` of its links."""
-    own, neighbours = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("leader"))
-        for end in ("node", "neighbour")
-    )
-    leader = F.min(F.least(own, neighbours))["leader"]
-    return _both_ways(links).groupBy("node").agg(leader.alias("component"), F.count("*").alias("count"))
+def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace each end of a link by the struct of its ``number`` and its ``count`` of links."""
+    for end in ("a", "b"):
+        keyed = nodes.withColumnRenamed("node", end)
+        found = keyed.select(end, F.struct("number", "count").alias("found"))
+        joined = lookup_join(links, found, [end], ["a", "b"], "inner", key_counts=keyed)
+        links = joined.drop(end).withColumnRenamed("found", end)
+    return links
 
 
-def _links_between_leaders(links: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        leaders = merge.toDF(end, f"{end}_leader", "count")
-        counts = leaders.select(end, "count")
-        links = lookup_join(links, leaders.drop("count"), [end], ["a", "b"], key_counts=counts)
-    ends = ("a_leader", "b_leader")
-    return (
-        links.where(F.col("a_leader") != F.col("b_leader"))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
+def _renumbered(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    ends = ("a.number", "b.number")
+    return _with_ends(links, nodes).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
 
 
 def _settle(few_links: DataFrame) -> DataFrame:
     """The components of a graph whose size was checked, by union-find in one task."""
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[object, object] = {}
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
 
-        def root(node: object) -> object:
+        def root(node: int) -> int:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(a)] = root(b)
+            for link in batch.to_pylist():
+                parent[root(link["a"])] = root(link["b"])
         if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
+            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
 
-    return few_links.coalesce(1).mapInPandas(label, few_links.toDF("node", "component").schema)
+    return few_links.coalesce(1).mapInArrow(label, "node bigint, component bigint")

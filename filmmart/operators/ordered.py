@@ -73,12 +73,12 @@ class OrderedRows:
     def _scan(
         self, within: dict[str, Column], summary: dict[str, Column], across: dict[str, Column]
     ) -> DataFrame:
-        """Apply ``within`` to a block's earlier rows, and ``across`` to earlier blocks' summaries."""
+        """Apply ``within`` to a block's earlier rows, and ``across`` to the summaries before it."""
         block_keys = [*self.keys, _BLOCK]
         earlier_rows = _before(block_keys, self.order)
         earlier_blocks = _before(self.keys, [_BLOCK])
 
-        carry = F.struct(*(value.over(earlier_blocks).alias(name) for name, value in across.items()))
+        carry = F.struct([value.over(earlier_blocks).alias(name) for name, value in across.items()])
         is_continued = F.count("*").over(earlier_blocks) > 0
         carried = (
             self.blocked.groupBy(block_keys)

@@ -31,7 +31,8 @@ def refresh_diff(stored: DataFrame, raw: DataFrame) -> DataFrame:
     changed_columns = F.when(change_type == "changed", F.concat_ws(",", *differing))
     return (
         _side_by_side(without_blanks(stored), movie_rows(raw, FIRST))
-        .select("movie_id", change_type.alias("change_type"), changed_columns.alias("changed_columns"))
+        .withColumns({"change_type": change_type, "changed_columns": changed_columns})
+        .drop("old", "new")
         .where(~F.col("changed_columns").eqNullSafe(""))
     )
 
@@ -40,8 +41,9 @@ def movie_history(raw: DataFrame) -> DataFrame:
     """Each movie's versions of rating, status and money, with the time for which each was valid."""
     values = F.struct(*TRACKED).alias("values")
     starts_version = ~F.col("values").eqNullSafe(F.col("previous"))
+    sightings = cleaned(raw).select("movie_id", *RECENCY, values)
     versioned = (
-        OrderedRows.by_range(cleaned(raw).select("movie_id", *RECENCY, values), ["movie_id"], RECENCY)
+        OrderedRows.by_range(sightings, ["movie_id"], RECENCY)
         .with_last_before("previous", F.col("values"))
         .with_totals_before(versions_before=starts_version.cast("int"))
         .rows.withColumn("own_version", F.col("versions_before") + starts_version.cast("int"))
@@ -73,5 +75,7 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _by_presence(new_only: str, old_only: str, both: str) -> Column:
     return (
-        F.when(F.col("old").isNull(), new_only).when(F.col("new").isNull(), old_only).otherwise(both)
+        F.when(F.col("old").isNull(), new_only)
+        .when(F.col("new").isNull(), old_only)
+        .otherwise(both)
     )

@@ -1,6 +1,6 @@
 """The network of people who worked on the same movies, by each movie's newest crew list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.functions.crew import crew_persons, first_director
@@ -13,36 +13,51 @@ from filmmart.session import checkpointed
 def circles(credit_responses: DataFrame) -> DataFrame:
     """Each person with the circle of everyone they reach through chains of shared movies.
 
-    Linking a crew to one of its members connects it just as well as linking every two of them.
+    The graph that is searched has movies as its nodes, and a person links each of their movies to
+    their first. That takes at most one link per credit, and none for a person with one movie.
     """
-    crews = checkpointed(_crews(credit_responses).select("persons"))
-    components = connected_components(_links_to(F.array_min("persons"), crews))
+    credits = checkpointed(
+        _crews(credit_responses).select("id", F.explode("persons").alias("person_name"))
+    )
     persons = checkpointed(
-        crews.select(F.explode("persons").alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("movie_count"))
-        .join(components, "node", "left")
-        .select(F.col("node").alias("person_name"), "movie_count", F.coalesce("component", "node").alias("circle"))
+        credits.groupBy("person_name").agg(F.count("*").alias("count"), F.min("id").alias("node"))
+    )
+    recurring = persons.where(F.col("count") > 1)
+    links = (
+        lookup_join(credits, recurring, ["person_name"], ["id"], "inner", key_counts=recurring)
+        .where(F.col("id") != F.col("node"))
+        .select(F.col("id").alias("a"), F.col("node").alias("b"))
+    )
+    components = connected_components(checkpointed(links))
+
+    # A movie without links is in no component, and is a circle of its own.
+    lone_movie = F.when(F.col("component").isNull(), F.col("node")).alias("lone_movie")
+    circle = F.struct("component", lone_movie)
+    members = checkpointed(
+        lookup_join(persons, components, ["node"], ["person_name"]).select(
+            "person_name", F.col("count").alias("movie_count"), circle.alias("circle")
+        )
     )
-    found = persons.groupBy("circle").agg(
+    found = members.groupBy("circle").agg(
         F.min("person_name").alias("circle_name"), F.count("*").alias("circle_size")
     )
-    return lookup_join(persons, found, ["circle"], ["person_name"], "inner").drop("circle")
+    return lookup_join(members, found, ["circle"], ["person_name"], "inner").drop("circle")
 
 
-def influence(credit_responses: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def influence(
+    credit_responses: DataFrame, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """PageRank over who worked for whom: a director is linked with each of a movie's crew."""
-    directed = _crews(credit_responses).where(F.col("director") != "")
-    ranks = page_rank(_links_to(F.col("director"), directed), iterations, damping)
-    return ranks.toDF("person_name", "partner_count", "influence")
+    links = (
+        _crews(credit_responses)
+        .where(F.col("director") != "")
+        .select(F.col("director").alias("a"), F.explode("persons").alias("b"))
+        .where(F.col("a") != F.col("b"))
+    )
+    return page_rank(links, iterations, damping).toDF("person_name", "partner_count", "influence")
 
 
 def _crews(credit_responses: DataFrame) -> DataFrame:
     crew = F.col("crew")
     successful = credit_responses.where(succeeded())
     return newest_credits(successful, persons=crew_persons(crew), director=first_director(crew))
-
-
-def _links_to(hub: Column, crews: DataFrame) -> DataFrame:
-    ends = crews.withColumn("a", hub).select("a", F.explode("persons").alias("b"))
-    return ends.where(F.col("a") != F.col("b"))

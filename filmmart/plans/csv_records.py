@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from filmmart.functions.csv_text import has_field_count, parse_number, split_fields, unquote
-from filmmart.functions.missing import empty_to_null
+from filmmart.functions.csv_text import is_whole_record, parse_number, split_fields, unquote
 from filmmart.schemas import FLAT_MOVIE, TEXT
 
 _HEADER = r'\A(?:id|"id")(?:,|\z)'
@@ -22,26 +21,21 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     record = F.col("csv_text")
     split = records.where(~record.rlike(_HEADER)).withColumn("fields", split_fields(record))
-    texts = split.withColumn("text", F.struct(*map(_text, FLAT_MOVIE)))
-    typed = texts.withColumn("value", F.struct(*map(_value, FLAT_MOVIE)))
+    is_whole = is_whole_record(F.col("fields"), record, len(FLAT_MOVIE))
+    unquoted = split.withColumn("fields", F.when(is_whole, F.transform("fields", unquote)))
 
-    numeric = [field.name for field in FLAT_MOVIE if field.dataType != TEXT]
-    lost = (F.col("text")[name].isNotNull() & F.col("value")[name].isNull() for name in numeric)
-    problem = F.when(~has_field_count(record, len(FLAT_MOVIE)), "malformed").when(
-        reduce(or_, lost), "bad_number"
-    )
-    return (
-        typed.withColumn("problem", problem)
-        .withColumn("movie", F.when(F.col("problem").isNull(), F.col("value")))
-        .select(*records.columns, "problem", "movie.*")
-    )
+    texts = {field.name: _text(index, field) for index, field in enumerate(FLAT_MOVIE)}
+    numeric = (field for field in FLAT_MOVIE if field.dataType != TEXT)
+    numbers = {field.name: parse_number(texts[field.name], field.dataType) for field in numeric}
+    lost_a_number = reduce(or_, (texts[n].isNotNull() & F.col(n).isNull() for n in numbers))
+    problem = F.when(F.col("fields").isNull(), "malformed").when(lost_a_number, "bad_number")
 
+    values = [F.when(F.col("problem").isNull(), F.col(name)).alias(name) for name in texts]
+    typed = unquoted.withColumns(texts | numbers).withColumn("problem", problem)
+    return typed.select(*records.columns, "problem", *values)
 
-def _text(field: StructField) -> Column:
-    text = empty_to_null(unquote(F.get("fields", FLAT_MOVIE.names.index(field.name))))
-    return (text if field.dataType == TEXT else F.nullif(text, F.lit("nan"))).alias(field.name)
 
-
-def _value(field: StructField) -> Column:
-    text = F.col("text")[field.name]
-    return (text if field.dataType == TEXT else parse_number(text, field.dataType)).alias(field.name)
+def _text(index: int, field: StructField) -> Column:
+    text = F.col("fields")[index]
+    blanks = [""] if field.dataType == TEXT else ["", "nan"]
+    return F.when(~text.isin(blanks), text)

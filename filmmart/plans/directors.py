@@ -14,7 +14,11 @@ def consistency(
 ) -> DataFrame:
     """Per director, the spread of their well-voted movies' ratings and their longest good run."""
     movies = facts.where(F.col("director").isNotNull() & is_rated(votes_above)).select(
-        "director", F.col("release_date").isNull().alias("is_undated"), "release_date", "movie_id", "vote_average"
+        "director",
+        F.col("release_date").isNull().alias("is_undated"),
+        "release_date",
+        "movie_id",
+        "vote_average",
     )
     career = OrderedRows.by_range(movies, ["director"], ["is_undated", "release_date", "movie_id"])
     is_good = F.col("vote_average") >= good_from
@@ -56,7 +60,8 @@ def track_record(facts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue").over(earlier), F.lit(0)).alias("prior_revenue"),
         F.datediff("release_date", F.lag("release_date").over(career)).alias("days_since_previous"),
     )
-    return lookup_join(movies.select("movie_id", *day), records, day, ["movie_id"]).drop("release_date")
+    with_records = lookup_join(movies.select("movie_id", *day), records, day, ["movie_id"])
+    return with_records.drop("release_date")
 
 
 def adjusted_ratings(facts: DataFrame, penalty: float = 5.0) -> DataFrame:

@@ -42,8 +42,9 @@ def distinct_directors(warehouse: Warehouse) -> DataFrame:
 def money_quantiles(facts: DataFrame) -> DataFrame:
     """Typical and extreme budgets, revenues and returns per year; each is a value that occurs."""
     measures = {"budget": F.col("budget"), "revenue": F.col("revenue"), "roi": roi()}
+    shares = list(_QUANTILES.values())
     quantiles = [
-        F.percentile_approx(value.cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias(name)
+        F.percentile_approx(value.cast("double"), shares, _QUANTILE_ACCURACY).alias(name)
         for name, value in measures.items()
     ]
     named = [F.col("found")[index].alias(name) for index, name in enumerate(_QUANTILES)]
@@ -65,13 +66,16 @@ def most_listed(raw: DataFrame, k: int = 10) -> DataFrame:
     ids = raw.where(F.col("id").isNotNull()).select(F.col("id").alias("movie_id"))
     sketch = F.call_function("approx_top_k_accumulate", F.col("movie_id"), F.lit(_COUNTERS))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_COUNTERS))
-    leaders, total_rows = (
+    answer = (
         ids.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Spark can't merge zero sketches. With a constant key, no input simply gives no row.
+        .groupBy(F.lit("all"))
         .agg(F.call_function("approx_top_k_estimate", merged, F.lit(k)), F.sum("rows"))
         .first()
     )
+    _, leaders, total_rows = answer or (None, [], 0)
     if len(leaders) == k:
         counts = from_records(raw.sparkSession, leaders, "movie_id bigint, listing_estimate bigint")
     else:
@@ -89,7 +93,10 @@ def daily_reach_sketches(raw: DataFrame) -> DataFrame:
     return (
         raw.where(F.col("id").isNotNull())
         .groupBy(utc_day("fetched_at").alias("fetch_day"))
-        .agg(F.count("*").alias("row_count"), F.theta_sketch_agg("id", _SKETCH_BITS).alias("movies"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg("id", _SKETCH_BITS).alias("movies"),
+        )
     )
 
 

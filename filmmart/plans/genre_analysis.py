@@ -68,7 +68,8 @@ def pairs(warehouse: Warehouse) -> DataFrame:
     sides = ["genre_a", "genre_b"]
     for side in sides:
         names = warehouse.genres.select("genre_id", F.col("genre_name").alias(side))
-        mixes = mixes.withColumn("genre_id", F.explode("mix")).join(names, "genre_id").drop("genre_id")
+        members = mixes.withColumn("genre_id", F.explode("mix"))
+        mixes = members.join(names, "genre_id").drop("genre_id")
     shared = mixes.groupBy(sides).agg(*(F.sum(name).alias(name) for name in amounts))
 
     # A genre paired with itself holds the genre's own count.
@@ -100,4 +101,5 @@ def _dated(warehouse: Warehouse) -> DataFrame:
 
 def _overall(name: str, *within: str) -> Column:
     """A figure of the row for all movies, seen from the few genre rows beside it."""
-    return F.max(F.when(F.col("genre_name").isNull(), F.col(name))).over(Window.partitionBy(*within))
+    on_overall_row = F.when(F.col("genre_name").isNull(), F.col(name))
+    return F.max(on_overall_row).over(Window.partitionBy(*within))

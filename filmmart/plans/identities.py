@@ -15,7 +15,8 @@ LONGEST_BREAK_YEARS = 30
 LONGEST_CAREER_YEARS = 70
 
 _UNDATED = 2**31 - 1
-_CREDIT_YEAR = ["name_key", "year"]
+_CREDIT = ["director", "year"]
+_PERSON = ["name_key", "career"]
 
 
 def director_persons(facts: DataFrame) -> DataFrame:
@@ -29,40 +30,17 @@ def director_persons(facts: DataFrame) -> DataFrame:
     ``namesakes`` counts the other persons of that name. ``is_shared_name`` marks a career too long
     for one life, which the catalogue gives no means to take apart.
     """
-    credits = checkpointed(
-        facts.where(F.col("director").rlike(r"[\p{L}\p{N}]")).select(
-            "movie_id",
-            "director",
-            name_key(F.col("director")).alias("name_key"),
-            F.coalesce("release_year", F.lit(_UNDATED)).alias("year"),
-        )
-    )
-    persons = checkpointed(_person_of_each_year(credits))
-    counts = persons.select(*_CREDIT_YEAR, "count")
-    resolved = lookup_join(credits, persons.drop("count"), _CREDIT_YEAR, ["movie_id"], "inner", counts)
-
-    spelling = F.regexp_replace(F.trim("director"), r"\s+", " ").alias("spelling")
-    names = (
-        resolved.groupBy("person_id", spelling)
-        .count()
-        .groupBy("person_id")
-        .agg(
-            F.min_by("spelling", F.struct(-F.col("count"), "spelling")).alias("person_name"),
-            F.count("*").alias("spellings"),
-        )
+    credits = facts.where(F.col("director").rlike(r"[^\p{P}\p{Z}\s]")).select(
+        "movie_id", "director", F.coalesce("release_year", F.lit(_UNDATED)).alias("year")
     )
-    sizes = persons.groupBy("person_id").agg(F.sum("count").alias("count"))
-    return lookup_join(resolved, names, ["person_id"], ["movie_id"], "inner", sizes).select(
-        "movie_id",
-        "director",
-        "person_id",
-        "person_name",
-        "spellings",
-        "first_year",
-        "last_year",
-        "namesakes",
-        "is_shared_name",
+    summaries = (
+        credits.groupBy(_CREDIT)
+        .agg(F.count("*").alias("count"), F.min("movie_id").alias("first_movie_id"))
+        .withColumn("name_key", name_key(F.col("director")))
     )
+    persons = checkpointed(_as_persons(_with_career(summaries)))
+    resolved = lookup_join(credits, persons, _CREDIT, ["movie_id"], "inner", key_counts=persons)
+    return resolved.drop("year", "count")
 
 
 def top_persons(facts: DataFrame, k: int = 10) -> DataFrame:
@@ -75,29 +53,42 @@ def top_persons(facts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(established_directors(credited, "person_id"), order, k)
 
 
-def _person_of_each_year(credits: DataFrame) -> DataFrame:
-    """One row per name and year. The windows see a name's years, never its movies."""
-    years = credits.groupBy(_CREDIT_YEAR).agg(
-        F.count("*").alias("count"), F.min("movie_id").alias("first_movie_id")
-    )
+def _with_career(summaries: DataFrame) -> DataFrame:
+    """Number each name's careers from 0. The windows see spellings and years, never movies."""
     name = Window.partitionBy("name_key")
-    career = Window.partitionBy("name_key", "career")
-    dated_year = F.nullif("year", F.lit(_UNDATED))
-    after_break = dated_year - F.lag("year").over(name.orderBy("year")) > LONGEST_BREAK_YEARS
+    timeline = name.orderBy("year")
+    is_dated = F.col("year") != _UNDATED
+    gap = F.col("year") - F.lag("year").over(timeline)
+    dated_movies = F.sum(F.when(is_dated, F.col("count"))).over(Window.partitionBy(_PERSON))
     busiest = F.max_by("career", F.struct("dated_movies", "career")).over(name)
-    first_year, last_year = F.min(dated_year).over(career), F.max(dated_year).over(career)
     return (
-        years.withColumn("after_break", after_break)
-        .withColumn("career", F.count_if("after_break").over(name.orderBy("year")))
-        .withColumn("dated_movies", F.sum(F.when(dated_year.isNotNull(), F.col("count"))).over(career))
-        .withColumn("career", F.when(dated_year.isNull(), busiest).otherwise(F.col("career")))
+        summaries.withColumn("after_break", F.when(is_dated, gap > LONGEST_BREAK_YEARS))
+        .withColumn("career", F.count_if("after_break").over(timeline))
+        .withColumn("dated_movies", dated_movies)
+        .withColumn("career", F.when(is_dated, F.col("career")).otherwise(busiest))
+        .withColumn("namesakes", F.max("career").over(name))
+    )
+
+
+def _as_persons(careers: DataFrame) -> DataFrame:
+    person = Window.partitionBy(_PERSON)
+    dated_year = F.nullif("year", F.lit(_UNDATED))
+    first_year, last_year = F.min(dated_year).over(person), F.max(dated_year).over(person)
+    is_too_long = F.coalesce(last_year - first_year > LONGEST_CAREER_YEARS, F.lit(False))
+    return (
+        careers.withColumn("spelling", F.trim(F.regexp_replace("director", r"\s+", " ")))
+        .withColumn("uses", F.sum("count").over(Window.partitionBy(*_PERSON, "spelling")))
         .select(
-            *_CREDIT_YEAR,
+            *_CREDIT,
             "count",
-            F.min("first_movie_id").over(career).alias("person_id"),
+            F.min("first_movie_id").over(person).alias("person_id"),
+            F.min_by("spelling", F.struct(-F.col("uses"), "spelling"))
+            .over(person)
+            .alias("person_name"),
+            F.size(F.collect_set("spelling").over(person)).alias("spellings"),
             first_year.alias("first_year"),
             last_year.alias("last_year"),
-            F.max("career").over(name).alias("namesakes"),
-            F.coalesce(last_year - first_year > LONGEST_CAREER_YEARS, F.lit(False)).alias("is_shared_name"),
+            "namesakes",
+            is_too_long.alias("is_shared_name"),
         )
     )

@@ -73,8 +73,9 @@ def director_credits(credit_responses: DataFrame) -> DataFrame:
 
 def response_log(detail_responses: DataFrame, credit_responses: DataFrame) -> DataFrame:
     """The responses of both endpoints in one table, without their content. Copies stay."""
+    envelope = ["lookup_id", "id", "fetched_at", "http_status"]
     details, credits = (
-        responses.select(F.lit(name).alias("endpoint"), "lookup_id", "id", "fetched_at", "http_status")
+        responses.select(F.lit(name).alias("endpoint"), *envelope)
         for name, responses in zip(ENDPOINTS, (detail_responses, credit_responses))
     )
     return details.unionByName(credits)

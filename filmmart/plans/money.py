@@ -1,5 +1,7 @@
 """What a higher budget buys, and which money figures are not to be trusted."""
 
+from dataclasses import astuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ def budget_correlations(facts: DataFrame) -> DataFrame:
         correlation("budget", "value").alias("pearson"),
         correlation("budget_rank", "value_rank").alias("spearman"),
     )
-    every_outcome = from_records(facts.sparkSession, [[name] for name in outcomes], "outcome string")
+    names = [[name] for name in outcomes]
+    every_outcome = from_records(facts.sparkSession, names, "outcome string")
     return every_outcome.join(found, "outcome", "left").fillna(0, ["movie_count"])
 
 
@@ -54,8 +57,9 @@ def budget_deciles(facts: DataFrame) -> DataFrame:
         return [F.ceil(size * tenths / 10) - 1 for tenths in range(1, 10)]
 
     movies = facts.where(has_money()).withColumn("roi", roi())
-    bounds = order_statistics(movies, [], "budget", last_places).first()
-    bands_below = [(F.col("budget") > bound).cast("int") for bound in bounds.found] if bounds else []
+    statistics = order_statistics(movies, [], "budget", last_places).first()
+    bounds = statistics.found if statistics else []
+    bands_below = [(F.col("budget") > bound).cast("int") for bound in bounds]
     banded = movies.withColumn("decile", sum(bands_below, F.lit(1)))
 
     bands = banded.groupBy("decile").agg(
@@ -66,13 +70,18 @@ def budget_deciles(facts: DataFrame) -> DataFrame:
         F.avg((F.col("revenue") > F.col("budget")).cast("int")).alias("profitable_share"),
     )
     medians = exact_quantiles(banded, ["decile"], "roi", {"median_roi": 0.5})
-    return bands.join(medians, "decile").select(*bands.columns[:-1], "median_roi", "profitable_share")
+    *leading, last = bands.columns
+    return bands.join(medians, "decile").select(*leading, "median_roi", last)
 
 
 def roi_outliers(facts: DataFrame, fence: float = 3.0) -> DataFrame:
     """The movies whose log return is over ``fence`` interquartile ranges off their decade's."""
     movies = facts.where(has_money()).select(
-        "movie_id", decade_or_unknown("release_date").alias("decade"), "budget", "revenue", roi().alias("roi")
+        "movie_id",
+        decade_or_unknown("release_date").alias("decade"),
+        "budget",
+        "revenue",
+        roi().alias("roi"),
     )
     quartiles = exact_quantiles(movies, ["decade"], "roi", {"q1": 0.25, "q3": 0.75}, scale=F.log)
     reach = fence * (F.col("q3") - F.col("q1"))
@@ -100,9 +109,10 @@ def revenue_fit(facts: DataFrame, min_movies: int = 30) -> DataFrame:
     decades = movies.groupBy("decade").agg(is_fit.alias("is_fit")).where("is_fit")
     # One row per decade, which bounds the broadcast.
     points = movies.join(F.broadcast(decades), "decade", "left_semi")
-    lines = huber_lines(points, "decade", F.log(F.col("budget") / _TYPICAL_BUDGET), F.log("revenue"))
+    log_budget = F.log(F.col("budget") / _TYPICAL_BUDGET)
+    lines = huber_lines(points, "decade", log_budget, F.log("revenue"))
     return from_records(
         facts.sparkSession,
-        sorted((decade, line.point_count, line.intercept, line.slope) for decade, line in lines.items()),
+        sorted((decade, *astuple(line)) for decade, line in lines.items()),
         "decade string, movie_count bigint, intercept double, slope double",
     )

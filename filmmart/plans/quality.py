@@ -28,23 +28,26 @@ def require_no_violations(violations: DataFrame) -> None:
         raise ConstraintViolation(", ".join(f"{table}.{rule}: {n}" for table, rule, n in broken))
 
 
-def raw_violations(raw: DataFrame, date_keys: DataFrame, table_name: str) -> DataFrame:
-    """How many crawled rows break each key, date and length rule."""
+def constraint_check(raw: DataFrame, movies: DataFrame, date_keys: DataFrame) -> DataFrame:
+    """How many crawled rows and how many stored movies break each key, date and length rule."""
     known = date_keys.select("full_date").distinct()
-    rows = raw.join(known, parse_date(F.col("release_date")) == F.col("full_date"), "left")
+    dated = raw.join(known, parse_date(F.col("release_date")) == F.col("full_date"), "left")
     unknown_date = (F.col("release_date") != "") & F.col("full_date").isNull()
-    return violations(rows, table_name, "id", unknown_date=unknown_date, **length_rules())
+    incoming = violations(dated, "raw_movies", "id", unknown_date=unknown_date, **length_rules())
+    return incoming.unionByName(fact_violations(movies, date_keys, "movies", **length_rules()))
 
 
-def fact_violations(movies: DataFrame, date_keys: DataFrame, table_name: str) -> DataFrame:
-    """How many stored movies break each key, date and length rule."""
+def fact_violations(
+    movies: DataFrame, date_keys: DataFrame, table_name: str, **rules: Column
+) -> DataFrame:
+    """:func:`violations` of a movie table, with the rule that its date keys must exist."""
     rows = movies.join(date_keys.select("date_id", "full_date"), "date_id", "left")
     unknown_date = F.col("date_id").isNotNull() & F.col("full_date").isNull()
-    return violations(rows, table_name, "movie_id", unknown_date=unknown_date, **length_rules())
+    return violations(rows, table_name, "movie_id", unknown_date=unknown_date, **rules)
 
 
 def violations(rows: DataFrame, table_name: str, key: str, **rules: Column) -> DataFrame:
-    """One row per rule with the number of rows that break it. The key's rules are always checked."""
+    """How many rows break each of the ``rules``, and how many have a null or repeated key."""
     counts = rows.agg(
         F.count_if(F.col(key).isNull()).alias(NULL_ID),
         (F.count(key) - F.count_distinct(key)).alias("repeated_id"),

@@ -7,8 +7,14 @@ where it gets noticed, and ties are broken by id or name so that a report never
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmmart.functions.measures import avg_rating, avg_revenue, has_money, movie_count, profit, roi
-from filmmart.functions.rounding import round_half_away
+from filmmart.functions.measures import (
+    avg_rating,
+    avg_revenue,
+    has_money,
+    movie_count,
+    profit,
+    rounded_roi,
+)
 from filmmart.operators.genres import Match, per_genre
 from filmmart.operators.top_k import top_k
 from filmmart.warehouse import Warehouse
@@ -65,7 +71,9 @@ def top_directors(
     warehouse: Warehouse, votes_above: int = 50, min_movies: int = 2, k: int = 10
 ) -> DataFrame:
     """The best rated directors among those with enough well-voted movies."""
-    directors = established_directors(warehouse.facts, votes_above=votes_above, min_movies=min_movies)
+    directors = established_directors(
+        warehouse.facts, votes_above=votes_above, min_movies=min_movies
+    )
     return top_k(directors, director_ranking(), k)
 
 
@@ -108,7 +116,7 @@ def top_roi(warehouse: Warehouse, k: int = 10) -> DataFrame:
 
 def with_returns(facts: DataFrame) -> DataFrame:
     """The movies with reported money, with their ``profit`` and rounded ``roi``."""
-    return facts.where(has_money()).withColumns({"profit": profit(), "roi": round_half_away(roi())})
+    return facts.where(has_money()).withColumns({"profit": profit(), "roi": rounded_roi()})
 
 
 def movies_per_decade(warehouse: Warehouse) -> DataFrame:

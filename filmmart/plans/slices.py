@@ -28,11 +28,12 @@ def slice_members(facts: DataFrame, slices: DataFrame) -> DataFrame:
         "address", F.explode(F.array(*addresses))
     )
     address = [F.coalesce(_exactly(name), F.lit(_ANYTHING)).alias(name) for name in _PICK_LISTS]
+    any_codes = F.when(F.size("any_genres") > 0, F.col("any_genres").cast("array<string>"))
     wishes = slices.select(
         "slice_id",
         "year_from",
         "year_to",
-        F.when(F.size("any_genres") > 0, F.col("any_genres").cast("array<string>")).alias("any_codes"),
+        any_codes.alias("any_codes"),
         F.struct(*address).alias("address"),
     )
     return (

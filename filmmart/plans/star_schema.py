@@ -4,6 +4,8 @@ Crawled rows repeat movies. ``ingest_seq`` is their order of arrival, which deci
 that stands for a movie and the numbering of the dates.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,15 @@ def rejected_rows(raw: DataFrame, pick: Pick, skipped_ids: DataFrame | None = No
     whole; the picks are found from the columns of their order alone.
     """
     without_id = raw.where(F.col("id").isNull()).withColumn("reason", F.lit(NULL_ID))
-    picks = pick.per_key(raw.select("id", *pick.order), ["id"])
+    picks = raw.groupBy("id").agg(pick.winning_position().alias("position"))
     if skipped_ids is not None:
         picks = picks.join(skipped_ids.toDF("id"), "id", "left_anti")
-    too_long = raw.withColumn("reason", broken_length_rules()).where(F.col("reason") != "")
-    return without_id.unionByName(too_long.join(picks, picks.columns, "left_semi"))
+    too_long = (
+        raw.withColumns({"reason": broken_length_rules(), "position": pick.position})
+        .where(F.col("reason") != "")
+        .join(picks, ["id", "position"], "left_semi")
+    )
+    return without_id.unionByName(too_long.drop("position"))
 
 
 def new_date_keys(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -106,16 +112,22 @@ def with_date_id(movies: DataFrame, date_keys: DataFrame) -> DataFrame:
 
 def as_facts(movies: DataFrame) -> DataFrame:
     """The columns of ``fact_movies``: the stored ones, and year, month and both categories."""
-    return movies.select(
-        *TABLES["movies"].names,
+    return movies.select(_fact_columns())
+
+
+@cache
+def _fact_columns() -> list[Column]:
+    return [
+        *map(F.col, TABLES["movies"].names),
         F.year("release_date").alias("release_year"),
         F.month("release_date").alias("release_month"),
         budget_category(F.col("budget")).alias("budget_category"),
         rating_category(F.col("vote_average")).alias("rating_category"),
-    )
+    ]
 
 
 def genre_bridge(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per movie and genre. A movie's weights add up to 1, for splitting its amounts."""
     weight = (1 / F.col("genre_count")).alias("weight")
-    return per_genre(movies, genres).select("movie_id", "genre_id", "genre_name", "genre_order", weight)
+    pairs = per_genre(movies, genres)
+    return pairs.select("movie_id", "genre_id", "genre_name", "genre_order", weight)

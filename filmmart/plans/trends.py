@@ -46,10 +46,15 @@ def yearly_change_by_language(facts: DataFrame) -> DataFrame:
 def daily_popularity_chart(raw: DataFrame, size: int = 20) -> DataFrame:
     """Each day's most popular movies by their last figures of that day, and yesterday's place."""
     sightings = raw.dropna(subset=["id", "popularity"]).select(
-        utc_day("fetched_at").alias("fetch_day"), F.col("id").alias("movie_id"), "title", "popularity", *RECENCY
+        utc_day("fetched_at").alias("fetch_day"),
+        F.col("id").alias("movie_id"),
+        "title",
+        "popularity",
+        *RECENCY,
     )
     closing = NEWEST.per_key(sightings, ["fetch_day", "movie_id"]).drop(*RECENCY)
     chart = top_k_per_group(closing, ["fetch_day"], [F.desc("popularity"), F.asc("movie_id")], size)
-    yesterday = Window.partitionBy("movie_id").orderBy(F.unix_date("fetch_day")).rangeBetween(-1, -1)
+    chart_days = Window.partitionBy("movie_id").orderBy(F.unix_date("fetch_day"))
+    yesterday = chart_days.rangeBetween(-1, -1)
     previous_place = F.first("place").over(yesterday).alias("previous_place")
     return chart.select("fetch_day", "place", "movie_id", "title", "popularity", previous_place)

@@ -8,7 +8,7 @@ _SHARED = "shared_terms"
 
 def defined_queries() -> list[str]:
     """The names of the queries whose result SQL can state."""
-    names = (file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.name.endswith(".sql"))
+    names = (file.name.removesuffix(".sql") for file in _SQL.iterdir())
     return sorted(name for name in names if name != _SHARED)
 
 

@@ -70,7 +70,8 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled rows as a load gets them when they are handed over in CSV files."""
     rows = read_table(spark, data_dir, "raw_movies").drop("fetched_at")
-    return read_csv(spark, write_csv(rows, work_folder(spark, "lake"), "movies_csv").path, rows.schema)
+    written = write_csv(rows, work_folder(spark, "lake"), "movies_csv")
+    return read_csv(spark, written.path, rows.schema)
 
 
 def lake_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

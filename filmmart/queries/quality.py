@@ -13,13 +13,10 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """How many crawled and stored rows break each rule. If ``strict``, any violation is an error."""
-    raw, movies, dates = (
-        read_table(spark, data_dir, name) for name in ("raw_movies", "movies", "release_dates")
-    )
-    violations = quality.raw_violations(raw, dates, "raw_movies").unionByName(
-        quality.fact_violations(movies, dates, "movies")
-    )
+    """How many crawled and stored rows break each rule. If ``strict``, a violation is an error."""
+    names = ("raw_movies", "movies", "release_dates")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    violations = quality.constraint_check(*tables)
     if strict:
         quality.require_no_violations(violations)
     return violations
@@ -28,7 +25,8 @@ def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled rows that a full refresh would quarantine, and why."""
     raw = read_table(spark, data_dir, "raw_movies")
-    return star_schema.rejected_rows(raw, star_schema.FIRST).select("ingest_seq", "id", "title", "reason")
+    rejected = star_schema.rejected_rows(raw, star_schema.FIRST)
+    return rejected.select("ingest_seq", "id", "title", "reason")
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ WITH firsts AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY crawl_id, page, slot) = 1
 ), loaded AS (
     SELECT
-        id AS movie_id, nullif(title, '') AS title, if(isnan(vote_average), NULL, vote_average) AS vote_average,
+        id AS movie_id, nullif(title, '') AS title,
+        if(isnan(vote_average), NULL, vote_average) AS vote_average,
         runtime, budget, revenue, nullif(director, '') AS director,
-        CASE WHEN length(release_date) = 10 AND try_cast(release_date AS DATE)::VARCHAR = release_date
+        CASE WHEN length(release_date) = 10
+            AND try_cast(release_date AS DATE)::VARCHAR = release_date
             THEN try_cast(release_date AS DATE)
         END AS release_date
     FROM firsts

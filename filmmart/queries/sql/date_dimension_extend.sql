@@ -10,7 +10,8 @@ FROM (
     SELECT date_id, full_date, false AS is_new FROM release_dates
     UNION ALL
     SELECT
-        (SELECT coalesce(max(date_id), 0) FROM release_dates) + row_number() OVER (ORDER BY first_seq),
+        (SELECT coalesce(max(date_id), 0) FROM release_dates)
+            + row_number() OVER (ORDER BY first_seq),
         full_date,
         true
     FROM seen_dates ANTI JOIN release_dates USING (full_date)

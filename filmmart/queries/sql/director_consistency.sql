@@ -7,7 +7,7 @@ SELECT
     avg((vote_average >= 7)::INT) AS good_share,
     list_max([
         length(run) FOR run IN string_split(
-            string_agg(if(vote_average >= 7, '+', '-'), '' ORDER BY release_date NULLS LAST, movie_id),
+            string_agg(if(vote_average >= 7, '+', '-'), '' ORDER BY release_date, movie_id),
             '-'
         )
     ]) AS longest_good_run

@@ -5,6 +5,7 @@ SELECT
 FROM facts
 WHERE release_year IS NOT NULL AND trim(title, ' ') <> ''
 WINDOW film AS (
-    PARTITION BY release_year, regexp_replace(trim(lower(nfc_normalize(title)), ' '), ' +', ' ', 'g')
+    PARTITION BY
+        release_year, regexp_replace(trim(lower(nfc_normalize(title)), ' '), ' +', ' ', 'g')
 )
 QUALIFY group_size > 1

@@ -4,10 +4,11 @@ SELECT
     CASE WHEN change_type = 'changed' THEN concat_ws(
         ',',
         if(n.title IS DISTINCT FROM nullif(m.title, ''), 'title', NULL),
-        if(n.original_language IS DISTINCT FROM nullif(m.original_language, ''), 'original_language', NULL),
+        if(n.original_language IS DISTINCT FROM nullif(m.original_language, ''),
+            'original_language', NULL),
         if(n.overview IS DISTINCT FROM nullif(m.overview, ''), 'overview', NULL),
-        if(n.popularity IS DISTINCT FROM if(isnan(m.popularity), NULL, m.popularity), 'popularity', NULL),
-        if(n.vote_average IS DISTINCT FROM if(isnan(m.vote_average), NULL, m.vote_average), 'vote_average', NULL),
+        if(n.popularity IS DISTINCT FROM m.popularity, 'popularity', NULL),
+        if(n.vote_average IS DISTINCT FROM m.vote_average, 'vote_average', NULL),
         if(n.vote_count IS DISTINCT FROM m.vote_count, 'vote_count', NULL),
         if(n.release_date IS DISTINCT FROM m.release_date, 'release_date', NULL),
         if(n.genre_ids IS DISTINCT FROM nullif(m.genre_ids, ''), 'genre_ids', NULL),
@@ -18,5 +19,5 @@ SELECT
         if(n.tagline IS DISTINCT FROM nullif(m.tagline, ''), 'tagline', NULL),
         if(n.director IS DISTINCT FROM nullif(m.director, ''), 'director', NULL)
     ) END AS changed_columns
-FROM movies m FULL JOIN first_rows n ON m.movie_id = n.movie_id
+FROM facts m FULL JOIN first_rows n ON m.movie_id = n.movie_id
 WHERE changed_columns IS DISTINCT FROM ''

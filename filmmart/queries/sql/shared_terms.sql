@@ -17,7 +17,8 @@ WITH budget_bands(budget_category, budget_from, budget_below) AS (
         coalesce(rating_category, 'Unknown') AS rating_category
     FROM (
         SELECT * REPLACE (
-            if(isnan(popularity), NULL, popularity) AS popularity, if(isnan(vote_average), NULL, vote_average) AS vote_average
+            if(isnan(popularity), NULL, popularity) AS popularity,
+            if(isnan(vote_average), NULL, vote_average) AS vote_average
         )
         FROM movies
     ) m
@@ -57,7 +58,8 @@ WITH budget_bands(budget_category, budget_from, budget_below) AS (
         nullif(status, '') AS status,
         nullif(tagline, '') AS tagline,
         nullif(director, '') AS director,
-        CASE WHEN length(release_date) = 10 AND try_cast(release_date AS DATE)::VARCHAR = release_date
+        CASE WHEN length(release_date) = 10
+            AND try_cast(release_date AS DATE)::VARCHAR = release_date
             THEN try_cast(release_date AS DATE)
         END AS release_date
     ),
@@ -82,7 +84,9 @@ WITH budget_bands(budget_category, budget_from, budget_below) AS (
     SELECT release_date AS full_date, min(ingest_seq) AS first_seq
     FROM clean_rows WHERE release_date IS NOT NULL GROUP BY ALL
 ), landed_pages AS (
-    SELECT *, is_good AND page = count_if(is_good) OVER (PARTITION BY crawl_id ORDER BY page) AS is_kept
+    SELECT
+        *,
+        is_good AND page = count_if(is_good) OVER (PARTITION BY crawl_id ORDER BY page) AS is_kept
     FROM (
         SELECT DISTINCT ON (crawl_id, page)
             *, page >= 1 AND http_status = 200 AND results IS NOT NULL AS is_good
@@ -100,14 +104,19 @@ WITH budget_bands(budget_category, budget_from, budget_below) AS (
 ), details AS (
     SELECT
         lookup_id, id, fetched_at, http_status, doc IS NOT NULL AS is_usable,
-        if(json_type(doc, '$.runtime') LIKE '%BIGINT', try_cast(doc ->> 'runtime' AS INT), NULL) AS runtime,
-        if(json_type(doc, '$.budget') LIKE '%BIGINT', try_cast(doc ->> 'budget' AS BIGINT), NULL) AS budget,
-        if(json_type(doc, '$.revenue') LIKE '%BIGINT', try_cast(doc ->> 'revenue' AS BIGINT), NULL) AS revenue,
+        if(json_type(doc, '$.runtime') LIKE '%BIGINT', try_cast(doc ->> 'runtime' AS INT), NULL)
+            AS runtime,
+        if(json_type(doc, '$.budget') LIKE '%BIGINT', try_cast(doc ->> 'budget' AS BIGINT), NULL)
+            AS budget,
+        if(json_type(doc, '$.revenue') LIKE '%BIGINT', try_cast(doc ->> 'revenue' AS BIGINT), NULL)
+            AS revenue,
         if(json_type(doc, '$.status') = 'VARCHAR', doc ->> 'status', NULL) AS status,
         if(json_type(doc, '$.tagline') = 'VARCHAR', doc ->> 'tagline', NULL) AS tagline
     FROM (
         SELECT DISTINCT
-            *, if(http_status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS doc
+            *,
+            if(http_status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL)
+                AS doc
         FROM detail_responses
     )
 ), newest_details AS (

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT
         id, ingest_seq, popularity, make_timestamp(epoch_us(fetched_at)) AS seen,
-        seen > lag(seen) OVER (PARTITION BY id ORDER BY seen, ingest_seq) + INTERVAL 48 HOURS AS after_gap
+        seen - INTERVAL 48 HOURS > lag(seen) OVER (PARTITION BY id ORDER BY seen, ingest_seq)
+            AS after_gap
     FROM clean_rows WHERE id IS NOT NULL
 )
 SELECT
@@ -10,5 +11,7 @@ SELECT
     max(seen) AS last_seen,
     count(*) AS times_seen,
     max(popularity) AS peak_popularity
-FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY id ORDER BY seen) AS spell FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY id ORDER BY seen) AS spell FROM marked
+)
 GROUP BY id, spell

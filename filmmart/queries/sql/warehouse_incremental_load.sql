@@ -21,7 +21,8 @@ WITH merged AS (
     UNION ALL
     SELECT
         full_date,
-        (SELECT coalesce(max(date_id), 0) FROM release_dates) + row_number() OVER (ORDER BY first_seq)
+        (SELECT coalesce(max(date_id), 0) FROM release_dates)
+            + row_number() OVER (ORDER BY first_seq)
     FROM seen_dates ANTI JOIN release_dates USING (full_date)
 )
 SELECT

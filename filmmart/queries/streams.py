@@ -10,7 +10,7 @@ from filmmart.streaming.facts import ListingSpells, LiveFacts
 from filmmart.streaming.inputs import backfill
 from filmmart.streaming.monitors import DailyCoverage, LookupFailures
 from filmmart.streaming.scoring import PlanScoring
-from filmmart.streaming.totals import LiveGenres, YearlyTrends, arrival_batches
+from filmmart.streaming.totals import LiveGenres, YearlyTrends
 from filmmart.warehouse import Warehouse
 
 
@@ -18,14 +18,14 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed movies that are released, with their directors, as pages land in any order."""
     credits = read_landed(spark, data_dir, "credit_responses")
     job = ListingIngest(spark, work_folder(spark, "listing-ingest"), credits)
-    released = backfill(job, read_landed(spark, data_dir, "listing_pages"))
+    released = backfill(job, data_dir)
     return released.select("crawl_id", "page", "slot", "id", "title", "director")
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's newest figures and categories after all crawled rows have streamed in."""
     job = LiveFacts(spark, work_folder(spark, "live-facts"))
-    return backfill(job, read_table(spark, data_dir, "raw_movies")).select(
+    return backfill(job, data_dir).select(
         "movie_id",
         "title",
         "vote_average",
@@ -41,50 +41,43 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_genre_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live genre dataset after all crawled rows have streamed in."""
-    job = LiveGenres(spark, work_folder(spark, "live-genres"), read_table(spark, data_dir, "genres"))
-    return backfill(job, read_table(spark, data_dir, "raw_movies"))
+    genres = read_table(spark, data_dir, "genres")
+    job = LiveGenres(spark, work_folder(spark, "live-genres"), genres)
+    return backfill(job, data_dir)
 
 
 def stream_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume and field coverage, as the monitor counts them from the stream."""
     job = DailyCoverage(spark, work_folder(spark, "daily-coverage"))
-    return backfill(job, read_table(spark, data_dir, "raw_movies"))
+    return backfill(job, data_dir)
 
 
 def stream_lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's failures and throttling per sliding hour, counted from the streams."""
     job = LookupFailures(spark, work_folder(spark, "lookup-failures"))
-    return backfill(job, *_lookup_responses(spark, data_dir))
+    return backfill(job, data_dir)
 
 
 def stream_lookup_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups whose details and credits both arrived, joined from the two streams."""
     job = LookupPairing(spark, work_folder(spark, "lookup-pairing"))
-    return backfill(job, *_lookup_responses(spark, data_dir))
+    return backfill(job, data_dir)
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's spells on the popular list, pieced together from the stream."""
     job = ListingSpells(spark, work_folder(spark, "listing-spells"))
-    return backfill(job, read_table(spark, data_dir, "raw_movies"))
+    return backfill(job, data_dir)
 
 
 def stream_score_planned_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned movies' ratings, predicted batch by batch with one saved model."""
     folder = work_folder(spark, "plan-scoring")
     model = serving_model(Warehouse.open(spark, data_dir), f"{folder}/model")
-    return backfill(PlanScoring(spark, folder, model), read_table(spark, data_dir, "planned_movies"))
+    return backfill(PlanScoring(spark, folder, model), data_dir)
 
 
 def yearly_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored movies' yearly trends, corrected by the crawled rows in three batches."""
-    trends = YearlyTrends(spark, work_folder(spark, "yearly-trends"))
-    trends.start_from(Warehouse.open(spark, data_dir).facts)
-    batches = arrival_batches(read_table(spark, data_dir, "raw_movies"), 3)
-    for batch_id, batch in enumerate(batches, start=1):
-        trends.apply(batch, batch_id)
-    return trends.result()
-
-
-def _lookup_responses(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_landed(spark, data_dir, name) for name in ("detail_responses", "credit_responses")]
+    facts = Warehouse.open(spark, data_dir).facts
+    return backfill(YearlyTrends(spark, work_folder(spark, "yearly-trends"), facts), data_dir)

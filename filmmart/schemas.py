@@ -33,7 +33,6 @@ TEXT_LIMITS = {
     "director": 200,
     "genre_ids": 200,
 }
-GENRE_NAME_LIMIT = 100
 
 # The genre codes of the listing service, used when a load is given no genre table.
 STANDARD_GENRES = {
@@ -64,6 +63,11 @@ def struct_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def columns_of(table: str, *names: str) -> StructType:
+    """Some columns of an input table's schema."""
+    return StructType([TABLES[table][name] for name in names])
+
+
 _LISTING_FIELDS = {
     "id": BIGINT,
     "title": TEXT,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from filmmart.functions.csv_text import parse_number
-from filmmart.functions.missing import without_nans
+from filmmart.functions.missing import empty_to_null, without_nans
 from filmmart.schemas import BIGINT, DOUBLE, INT, TEXT
 from filmmart.sources.folders import child_names
 
@@ -42,7 +42,12 @@ class Dataset:
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> Dataset:
     """Write UTF-8 CSV with a header and doubled quotes. Files sort by name in row order."""
-    return _write(without_nans(rows), folder, name, "csv", **_CSV_DIALECT, **_CSV_WRITING)
+    rows, options = without_nans(rows), _CSV_DIALECT | _CSV_WRITING
+    if len(rows.columns) == 1:
+        # A lone empty field needs quotes, or its record would be a blank line and get lost.
+        rows = rows.select(rows[0].cast("string")).fillna("")
+        options["emptyValue"] = '""'
+    return _write(rows, folder, name, "csv", **options)
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> Dataset:
@@ -57,12 +62,20 @@ def write_parquet(rows: DataFrame, folder: str, name: str) -> Dataset:
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as a Parquet table and return that table."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_parquet(rows, folder, name).path)
+    written = write_parquet(rows, folder, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(written.path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column of CSV files as text, named by the header, which all files must share."""
-    return spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    # Left to detect Windows line ends, Spark would also rewrite the line breaks inside fields.
+    rows = reader.option("lineSep", "\n").csv(path)
+    if not rows.columns or not rows.columns[-1].endswith("\r"):
+        return rows
+    *others, last = (rows[index] for index in range(len(rows.columns)))
+    stripped = empty_to_null(F.regexp_replace(last, r"\r\z", ""))
+    return rows.select(*others, stripped.alias(rows.columns[-1].removesuffix("\r")))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -119,6 +132,7 @@ def _replaceable_path(spark: SparkSession, folder: str, name: str) -> str:
     if not _DATASET_NAME.fullmatch(name):
         raise ValueError(f"{name!r} can't be the name of a dataset")
     path = f"{folder}/{name}"
-    if foreign := [child for child in child_names(spark, path) if not _SPARK_OUTPUT.fullmatch(child)]:
+    foreign = [child for child in child_names(spark, path) if not _SPARK_OUTPUT.fullmatch(child)]
+    if foreign:
         raise FileExistsError(f"won't replace {path}: {foreign[0]} is not part of a dataset")
     return path

@@ -34,7 +34,7 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if exists(spark, f"{folder}/{name}.parquet") or not exists(spark, f"{folder}/{name}.json"):
         return read_table(spark, folder, name)
     records = read_json(spark, f"{folder}/{name}.json", TABLES[name], strict=False)
-    return records.dropna(subset=_ENVELOPES[name])
+    return records.dropna(subset=_ENVELOPES.get(name, []))
 
 
 def read_genres(spark: SparkSession, folder: str | None) -> DataFrame:
@@ -59,11 +59,13 @@ def read_flat_movies(spark: SparkSession, path: str, file_format: str = "parquet
     if set(LAKE_ORDER) <= set(rows.columns):
         order = [StructField(name, BIGINT) for name in LAKE_ORDER]
     else:
-        place = F.monotonically_increasing_id() if file_format == "csv" else F.col("_metadata.row_index")
+        is_csv = file_format == "csv"
+        place = F.monotonically_increasing_id() if is_csv else F.col("_metadata.row_index")
         rows = rows.withColumns({"file": F.col("_metadata.file_path"), "place": place})
         order = [StructField("file", TEXT), StructField("place", BIGINT)]
     arrival = F.struct(*(field.name for field in order)).alias("ingest_seq")
-    return select_declared(rows, StructType([*order, *FLAT_MOVIE])).select(arrival, *FLAT_MOVIE.names)
+    typed = select_declared(rows, StructType([*order, *FLAT_MOVIE]))
+    return typed.select(arrival, *FLAT_MOVIE.names)
 
 
 def from_records(

@@ -10,7 +10,13 @@ from pyspark.sql.types import StructField, StructType
 from filmmart.functions.crew import first_director
 from filmmart.operators.lookup_join import lookup_join
 from filmmart.plans.enrichment import ENTRY_KEY
-from filmmart.plans.listings import PAGE_KEY, id_frequencies, is_good_page, landed_entries, page_ledger
+from filmmart.plans.listings import (
+    PAGE_KEY,
+    id_frequencies,
+    is_good_page,
+    landed_entries,
+    page_ledger,
+)
 from filmmart.plans.lookups import newest_directors, succeeded, with_details
 from filmmart.schemas import BIGINT, INT, LISTED_MOVIE, TABLES, TEXT, struct_of
 from filmmart.session import checkpointed, run_together
@@ -36,11 +42,14 @@ class ListingIngest(StreamJob):
     early. Failed pages are ignored, so the pages behind one are never released.
     """
 
+    inputs = {"listing_pages": TABLES["listing_pages"]}
+
     def __init__(self, spark: SparkSession, folder: str, credit_responses: DataFrame) -> None:
         super().__init__(spark, folder)
         self.credit_responses = credit_responses
         self.lake = BatchTable(spark, f"{folder}/lake", _RELEASED)
-        self.waiting = BatchTable(spark, f"{folder}/waiting", TABLES["listing_pages"], self._unreleased)
+        page = TABLES["listing_pages"]
+        self.waiting = BatchTable(spark, f"{folder}/waiting", page, self._unreleased)
         self.progress = BatchTable(spark, f"{folder}/progress", _PROGRESS, _last_pages)
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
@@ -71,9 +80,11 @@ class ListingIngest(StreamJob):
 
     def _ahead(self, pages: DataFrame) -> DataFrame:
         """The pages not yet released, with how many ``pages_ahead`` of their crawl each is."""
-        placed = lookup_join(pages.dropDuplicates(PAGE_KEY), self.progress.read(), ["crawl_id"], ["page"])
+        once_each = pages.dropDuplicates(PAGE_KEY)
+        placed = lookup_join(once_each, self.progress.read(), ["crawl_id"], ["page"])
         pages_ahead = F.col("page") - F.coalesce("last_page", F.lit(0))
-        return placed.select(*pages.columns, pages_ahead.alias("pages_ahead")).where("pages_ahead > 0")
+        ahead = placed.where(pages_ahead > 0)
+        return ahead.select(*pages.columns, pages_ahead.alias("pages_ahead"))
 
     def _unreleased(self, pages: DataFrame) -> DataFrame:
         return self._ahead(pages).drop("pages_ahead")
@@ -86,6 +97,8 @@ class LookupPairing(StreamJob):
     :func:`~filmmart.streaming.distinct.first_sightings` for ``lateness``.
     """
 
+    inputs = {table: TABLES[table] for table in ("detail_responses", "credit_responses")}
+
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmmart.functions.categories import budget_category, rating_category
 from filmmart.plans.star_schema import NEWEST, NULL_ID, cleaned
-from filmmart.schemas import BIGINT, DOUBLE, TABLES, TIMESTAMP, struct_of
+from filmmart.schemas import BIGINT, DOUBLE, TABLES, TIMESTAMP, columns_of, struct_of
 from filmmart.sources.batch_tables import BatchTable
 from filmmart.sources.tables import from_records
 from filmmart.streaming.job import StreamJob
@@ -27,6 +27,8 @@ class LiveFacts(StreamJob):
     Rows without an id go to ``quarantine``.
     """
 
+    inputs = {"raw_movies": TABLES["raw_movies"]}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         no_rows = from_records(spark, [], TABLES["raw_movies"])
@@ -52,6 +54,8 @@ class ListingSpells(StreamJob):
     instead, so that a row of any lateness can still join two of them.
     """
 
+    inputs = {"raw_movies": columns_of("raw_movies", "id", "popularity", "fetched_at")}
+
     def __init__(self, spark: SparkSession, folder: str, longest_gap_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.longest_gap = longest_gap_hours * _MICROS_PER_HOUR

@@ -1,12 +1,14 @@
 """Streams to feed the jobs with: a folder in which files land, or a stored table played back."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmmart.session import work_folder
+from filmmart.session import run_together, work_folder
+from filmmart.sources.tables import read_landed
 from filmmart.streaming.job import StreamJob
 
 
@@ -31,8 +33,10 @@ def replayed(table: DataFrame, batches: int) -> DataFrame:
     return watch_folder(spark, landing, table.schema, max(1, math.ceil(files / batches)))
 
 
-def backfill(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
+def backfill(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     """Build a new job's result from stored tables, by the same code that serves live data."""
+    spark = job.spark
+    tables = [read_landed(spark, data_dir, name).to(schema) for name, schema in job.inputs.items()]
     scan_tasks = max(table.rdd.getNumPartitions() for table in tables)
-    partitions = max(scan_tasks, job.spark.sparkContext.defaultParallelism)
-    return job.catch_up(*(replayed(table, batches) for table in tables), partitions=partitions)
+    streams = run_together(spark, (partial(replayed, table, batches) for table in tables))
+    return job.catch_up(*streams, partitions=max(scan_tasks, spark.sparkContext.defaultParallelism))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,9 @@ class StreamJob(ABC):
     exactly once, also when it is stopped in the middle of one.
     """
 
+    inputs: ClassVar[dict[str, StructType]]
+    """The tables that the job reads as streams, in order, with the columns it needs of each."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder

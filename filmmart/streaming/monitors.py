@@ -11,7 +11,7 @@ from filmmart.functions.dates import utc_day, utc_day_end
 from filmmart.functions.measures import coverage_flags
 from filmmart.operators.dedup import sum_per_key
 from filmmart.plans.lookups import response_log, succeeded
-from filmmart.schemas import BIGINT, DATE, HTTP_THROTTLED, TEXT, TIMESTAMP, struct_of
+from filmmart.schemas import BIGINT, DATE, HTTP_THROTTLED, TEXT, TIMESTAMP, columns_of, struct_of
 from filmmart.sources.batch_tables import BatchTable
 from filmmart.streaming.distinct import first_sightings
 from filmmart.streaming.job import StreamJob
@@ -26,6 +26,12 @@ class DailyCoverage(StreamJob):
     See :func:`~filmmart.streaming.distinct.first_sightings` for ``lateness``.
     """
 
+    inputs = {
+        "raw_movies": columns_of(
+            "raw_movies", "id", "runtime", "budget", "revenue", "director", "fetched_at"
+        )
+    }
+
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness
@@ -37,14 +43,15 @@ class DailyCoverage(StreamJob):
             F.lit(1).alias("row_count"),
             *(flag.cast("int").alias(name) for name, flag in coverage_flags().items()),
         )
-        sightings = raw.dropna(subset=["id"]).select("id", utc_day_end("fetched_at").alias("fetched_at"))
-        movies = first_sightings(sightings, "fetched_at", self.lateness).withColumn("movie_count", F.lit(1))
+        day = utc_day_end("fetched_at").alias("fetched_at")
+        sightings = raw.dropna(subset=["id"]).select("id", day, F.lit(1).alias("movie_count"))
+        movies = first_sightings(sightings, "fetched_at", self.lateness)
         counts = (
             rows.unionByName(movies, allowMissingColumns=True)
             .select(utc_day("fetched_at").alias("fetch_day"), *_DAY_COUNTS)
             .fillna(0)
         )
-        return counts.writeStream.foreachBatch(self.days.add)
+        return counts.writeStream.foreachBatch(partial(_count, self.days))
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -56,6 +63,11 @@ class LookupFailures(StreamJob):
     See :func:`~filmmart.streaming.distinct.first_sightings` for ``lateness``.
     """
 
+    inputs = {
+        table: columns_of(table, "lookup_id", "id", "fetched_at", "http_status")
+        for table in ("detail_responses", "credit_responses")
+    }
+
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness
@@ -72,14 +84,24 @@ class LookupFailures(StreamJob):
             (~succeeded()).cast("int").alias("failed_count"),
             (F.col("http_status") == HTTP_THROTTLED).cast("int").alias("throttled_count"),
         )
-        return counts.writeStream.foreachBatch(self.windows.add)
+        return counts.writeStream.foreachBatch(partial(_count, self.windows))
 
     def result(self) -> DataFrame:
         failure_rate = F.col("failed_count") / F.col("response_count")
         return self.windows.read().withColumn("failure_rate", failure_rate)
 
 
-def _counter_table(spark: SparkSession, root: str, counts: list[str], **keys: DataType) -> BatchTable:
+def _count(table: BatchTable, counts: DataFrame, batch_id: int) -> None:
+    if table.has(batch_id):
+        # The counts are in, but the batch must run again for Spark to save what it has seen.
+        counts.write.format("noop").mode("append").save()
+    else:
+        table.add(counts, batch_id)
+
+
+def _counter_table(
+    spark: SparkSession, root: str, counts: list[str], **keys: DataType
+) -> BatchTable:
     """Counts per key. The calendar keeps the table small, so every batch writes it out whole."""
     schema = struct_of(**keys, **dict.fromkeys(counts, BIGINT))
     return BatchTable(spark, root, schema, partial(sum_per_key, keys=list(keys)), merge_every=1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmmart.ml.forest import RatingModel
-from filmmart.schemas import BIGINT, DOUBLE, TEXT, struct_of
+from filmmart.schemas import BIGINT, DOUBLE, TABLES, TEXT, struct_of
 from filmmart.streaming.job import StreamJob
 
 _SCORE = struct_of(plan_id=BIGINT, title=TEXT, predicted_rating=DOUBLE)
@@ -13,6 +13,8 @@ _SCORE = struct_of(plan_id=BIGINT, title=TEXT, predicted_rating=DOUBLE)
 class PlanScoring(StreamJob):
     """Append the predicted rating of every planned movie to ``scores``."""
 
+    inputs = {"planned_movies": TABLES["planned_movies"]}
+
     def __init__(self, spark: SparkSession, folder: str, model: RatingModel) -> None:
         super().__init__(spark, folder)
         self.model = model

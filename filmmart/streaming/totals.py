@@ -5,8 +5,7 @@ row's are put in. So a batch is joined with the stored rows of its own movies, a
 aggregated again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +18,14 @@ from filmmart.operators.dedup import Pick, sum_per_key
 from filmmart.operators.genres import Match, per_genre
 from filmmart.plans.dashboard import FIRST_TREND_YEAR
 from filmmart.plans.star_schema import RECENCY, cleaned
-from filmmart.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
+from filmmart.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, TIMESTAMP, columns_of, struct_of
 from filmmart.session import cached
 from filmmart.sources.batch_tables import BatchTable
 from filmmart.sources.files import write_csv
 from filmmart.sources.tables import from_records
 from filmmart.streaming.job import StreamJob
 
+_RATED_ROW = ["ingest_seq", "id", "vote_average", "popularity"]
 _RATED_MOVIE = {"movie_id": BIGINT, "vote_average": DOUBLE, "popularity": DOUBLE}
 
 
@@ -67,10 +67,12 @@ class MovieTotals:
             rows.select("movie_id", F.struct("*", F.lit(sign).alias("sign")).alias(name))
             for rows, name, sign in ((arrivals, "new", 1), (stored, "old", -1))
         )
-        new_age, old_age = (F.struct(*(f"{side}.{name}" for name in self.order)) for side in ("new", "old"))
+        new_place, old_place = (
+            F.struct([f"{side}.{name}" for name in self.order]) for side in ("new", "old")
+        )
         return (
             new.join(old, "movie_id", "left")
-            .where(F.col("old").isNull() | (new_age > old_age))
+            .where(F.col("old").isNull() | (new_place > old_place))
             .select(F.inline(F.array_compact(F.array("new", "old"))))
         )
 
@@ -84,6 +86,8 @@ class MovieTotals:
 class LiveGenres(StreamJob):
     """The dashboard's genre dataset, written again as ``genres`` after every batch."""
 
+    inputs = {"raw_movies": columns_of("raw_movies", *_RATED_ROW, "genre_ids", "fetched_at")}
+
     def __init__(self, spark: SparkSession, folder: str, genres: DataFrame) -> None:
         super().__init__(spark, folder)
         self.genres = genres
@@ -91,7 +95,8 @@ class LiveGenres(StreamJob):
         self.state = MovieTotals(spark, folder, schema, RECENCY, "genre_name", self._contributions)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return cleaned(raw).select(self.state.movies.schema.names).writeStream.foreachBatch(self.take)
+        movies = cleaned(raw).select(self.state.movies.schema.names)
+        return movies.writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of cleaned rows and refresh the dataset."""
@@ -103,16 +108,23 @@ class LiveGenres(StreamJob):
         return genres.orderBy(F.desc("movie_count"), "genre_name")
 
     def _contributions(self, movies: DataFrame) -> DataFrame:
-        return per_genre(movies, self.genres, Match.SUBSTRING).select("genre_name", *_signed_amounts())
+        counted = per_genre(movies, self.genres, Match.SUBSTRING)
+        return counted.select("genre_name", *_signed_amounts())
 
 
-class YearlyTrends:
-    """The yearly trends of the stored movies, kept current as batches of crawled rows are applied.
+class YearlyTrends(StreamJob):
+    """The yearly trends of the stored ``facts``, kept current as batches of crawled rows arrive.
 
     A crawled row replaces its movie wholly, unless a row with a higher ``ingest_seq`` already has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    inputs = {
+        "raw_movies": columns_of("raw_movies", *_RATED_ROW, "release_date", "budget", "revenue")
+    }
+
+    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.facts = facts
         schema = struct_of(
             **_RATED_MOVIE,
             release_year=INT,
@@ -124,33 +136,25 @@ class YearlyTrends:
         order = ["is_crawled", "ingest_seq"]
         self.state = MovieTotals(spark, folder, schema, order, "release_year", self._contributions)
 
-    def start_from(self, facts: DataFrame) -> None:
-        """Take the stored movies as batch 0, unless the trends were started before."""
-        self.state.take(facts.withColumns({"is_crawled": F.lit(False), "ingest_seq": F.lit(0)}), 0)
-
-    def apply(self, raw: DataFrame, batch_id: int) -> None:
-        """Apply the crawled rows of batch 1, 2 and so on. A replayed batch changes nothing."""
+    def writer(self, raw: DataFrame) -> DataStreamWriter:
+        # The stored movies are the state's batch 0, which a resumed job has already.
+        stored = self.facts.withColumns({"is_crawled": F.lit(False), "ingest_seq": F.lit(0)})
+        self.state.take(stored, 0)
         derived = {"is_crawled": F.lit(True), "release_year": F.year("release_date")}
-        self.state.take(cleaned(raw).withColumns(derived), batch_id)
+        crawled = cleaned(raw).withColumns(derived)
+        return crawled.writeStream.foreachBatch(
+            lambda batch, batch_id: self.state.take(batch, batch_id + 1)
+        )
 
     def result(self) -> DataFrame:
-        """The trends after the batches so far."""
         years = _figures(self.state.totals.read(), "release_year", "total_budget", "total_revenue")
         return years.orderBy("release_year")
 
     @staticmethod
     def _contributions(movies: DataFrame) -> DataFrame:
-        amounts = _signed_amounts(total_budget=reported("budget"), total_revenue=reported("revenue"))
-        return movies.where(F.col("release_year") >= FIRST_TREND_YEAR).select("release_year", *amounts)
-
-
-def arrival_batches(raw: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """All rows, as that many consecutive ranges of ``ingest_seq`` of about equal size."""
-    shares = [end / batches for end in range(1, batches)]
-    cuts = [int(cut) for cut in raw.approxQuantile("ingest_seq", shares, 0.01)] if shares else []
-    for low, high in pairwise([None, *cuts, None]):
-        batch = raw if low is None else raw.where(F.col("ingest_seq") > low)
-        yield batch if high is None else batch.where(F.col("ingest_seq") <= high)
+        money = {f"total_{amount}": reported(amount) for amount in ("budget", "revenue")}
+        recent = movies.where(F.col("release_year") >= FIRST_TREND_YEAR)
+        return recent.select("release_year", *_signed_amounts(**money))
 
 
 def _signed_amounts(**money: Column) -> list[Column]:

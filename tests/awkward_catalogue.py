@@ -19,7 +19,7 @@ TEXTS = [
     "Plain",
     " plain  ",
     "Café  Noir",
-    "CAFÉ NOIR",
+    "CAFE\N{COMBINING ACUTE ACCENT} NOIR",
     "東京 \U0001f3ac",
     '"Quoted", too',
     "back\\slash\\",
@@ -28,8 +28,11 @@ TEXTS = [
     "\ttab",
     "#hash",
 ]
-DIRECTORS = ["Ada Vale"] * 6 + ["ada vale", "Ada Vale ", "Zoë Ünal", "￮", "\U0001f3ac", "", None]
-DATE_TEXTS = ["", None, "2023-02-30", "2019-3-4", " 2018-06-01", "2020-01-01\n", "0000-01-01", "TBA"]
+DIRECTORS = ["Ada Vale"] * 6 + ["ada vale", "Ada Vale ", "Zoë Ünal"]
+DIRECTORS += ["\N{HALFWIDTH WHITE CIRCLE}", "\U0001f3ac", "", None]
+LANGUAGES = ["en", "en", "EN", "en ", "null", "", None]
+DATE_TEXTS = ["", None, "2023-02-30", "2019-3-4", " 2018-06-01", "2020-01-01\n"]
+DATE_TEXTS += ["0000-01-01", "TBA"]
 DATES = [date(year, 1 + year % 12, 28) for year in (999, 1915, 1989, 1990, 2019, 2020, 2029, 2030)]
 DATES += [date(2020, 2, 29), date(2017, 1, 1), date(2012, 5, 5)]
 GENRE_TEXTS = [None, "", "28", "12,28", "28,12,28", "128", "028", " 18 , 35", "27,", "1 8", "18\n"]
@@ -37,7 +40,8 @@ GENRE_TEXTS += ["878,,9648,10751", "\t16", "-28", "53;80"]
 BUDGETS = [None, 0, 0, -5, 12, 200, 9_999_999, 10**7, 5 * 10**7, 15 * 10**7, 10**7, 10**7]
 REVENUES = [None, 0, -1, 1, 201, 10_050_000, 25 * 10**6, 3 * 10**9, 10**15 + 5]
 RATINGS = [None, NAN, 0.0, 4.999, 5.0, 6.125, 1.005, 7.0, 7.999, 8.0, 10.0]
-BROKEN_BODIES = [None, "", "[]", "null", "<html>", '{"runtime": 9', '{"runtime": 9} x', "{}{}", "{}"]
+BROKEN_BODIES = [None, "", "[]", "null", "<html>", '{"runtime": 9', '{"runtime": 9} x']
+BROKEN_BODIES += ["{}{}", "{}"]
 MISTYPED = [None, "12", 120.5, True, [1], {"budget": 1}, 2**31, 2**70]
 
 
@@ -53,8 +57,12 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "raw_movies": raw,
         "csv_records": _csv_records(raw),
         "movies": _movies(rng),
-        "release_dates": [{"date_id": 90 - 7 * n, "full_date": day} for n, day in enumerate(DATES[2:])],
-        "genres": [{"genre_id": code, "genre_name": name} for code, name in STANDARD_GENRES.items()],
+        "release_dates": [
+            {"date_id": 90 - 7 * n, "full_date": day} for n, day in enumerate(DATES[2:])
+        ],
+        "genres": [
+            {"genre_id": code, "genre_name": name} for code, name in STANDARD_GENRES.items()
+        ],
         "planned_movies": _plans(rng),
         "saved_slices": _slices(rng),
     }
@@ -71,9 +79,11 @@ def _flat_movie(rng: random.Random) -> dict:
     return {
         "id": rarely(None, _movie_id(rng)),
         "title": rarely("\U0001f3ac" * rng.choice([500, 501]), rng.choice(TEXTS)),
-        "original_language": rarely("x" * 11, rng.choice(["en", "en", "EN", "en ", "null", "", None])),
+        "original_language": rarely("x" * 11, rng.choice(LANGUAGES)),
         "overview": rarely('word "and", ' * 4000, rng.choice(TEXTS)),
-        "popularity": rarely(rng.choice([None, NAN]), rng.choice([0.0, 1e-5, 2.675, rng.random() * 90])),
+        "popularity": rarely(
+            rng.choice([None, NAN]), rng.choice([0.0, 1e-5, 2.675, rng.random() * 90])
+        ),
         "vote_average": rng.choice(RATINGS),
         "vote_count": rng.choice([None, 0, 1, 50, 51, 100, 101, 5000]),
         "release_date": rng.choice(DATE_TEXTS + [day.isoformat() for day in DATES * 2]),
@@ -83,7 +93,9 @@ def _flat_movie(rng: random.Random) -> dict:
         "revenue": rng.choice(REVENUES),
         "status": rarely("s" * 51, rng.choice(["Released", "", None])),
         "tagline": rng.choice(TEXTS),
-        "director": rarely("d" * 201, rng.choice(DIRECTORS + [f"Director {rng.randrange(60)}"] * 9)),
+        "director": rarely(
+            "d" * 201, rng.choice(DIRECTORS + [f"Director {rng.randrange(60)}"] * 9)
+        ),
     }
 
 
@@ -111,7 +123,8 @@ def _movies(rng: random.Random) -> list[dict]:
 def _pages(rng: random.Random) -> list[dict]:
     def entry() -> dict | None:
         codes = rng.choice([None, [], [None], [28, None, 12, 28], [18] * 70, [35]])
-        listed = {name: value for name, value in _flat_movie(rng).items() if name in LISTED_MOVIE.names}
+        movie = _flat_movie(rng)
+        listed = {name: movie[name] for name in LISTED_MOVIE.names}
         return None if rng.random() < 0.03 else {**listed, "genre_ids": codes}
 
     def page(crawl_id: int, number: int, is_flaky: bool) -> dict:
@@ -152,7 +165,10 @@ def _lookups(rng: random.Random) -> tuple[list[dict], list[dict]]:
         asked = {"lookup_id": lookup_id, "id": _movie_id(rng)}
         minute = 10 * rng.randrange(40)
         crew = None if rng.random() < 0.1 else [member() for _ in range(rng.randrange(7))]
-        halves = (details, 0, {"body": body()}), (credits, rng.choice([1, 600, -600, 601]), {"crew": crew})
+        halves = [
+            (details, 0, {"body": body()}),
+            (credits, rng.choice([1, 600, -600, 601]), {"crew": crew}),
+        ]
         for responses, delay, content in halves:
             if rng.random() < 0.9:
                 status = rng.choice([200] * 5 + [404, 429])
@@ -170,7 +186,9 @@ def _csv_records(raw: list[dict]) -> list[dict]:
     whole = [record([row[name] for name in FLAT_MOVIE.names]) for row in raw[:200]]
     cut_short = [text[: len(text) // 2] for text in whole[:40]]
     texts = [record(FLAT_MOVIE.names), *whole, *cut_short, whole[0] + ",extra", "x" + whole[1]]
-    return [{"record_id": n, "file_name": "a.csv", "csv_text": text} for n, text in enumerate(texts)]
+    return [
+        {"record_id": n, "file_name": "a.csv", "csv_text": text} for n, text in enumerate(texts)
+    ]
 
 
 def _plans(rng: random.Random) -> list[dict]:

@@ -1,5 +1,6 @@
 """Build small tables, and compare results with what they should be."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -44,6 +45,16 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def csv_records(dataset: Path | str) -> list[dict]:
+    """The records of a CSV dataset as Python's own reader sees them, file after file."""
+    csv.field_size_limit(10**7)
+    records = []
+    for path in sorted(Path(dataset).glob("part-*")):
+        with open(path, encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file, strict=True)
+    return records
+
+
 def dicts(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
