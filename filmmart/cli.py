@@ -88,13 +88,13 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _script(spark: SparkSession, options: Namespace) -> None:
     """Run a script of SQL queries, by default the standard analysis, and keep every result."""
-    statements = analysis.read_script(spark, options.script)
-    _show(analysis.run_script(_slice(spark, options), statements, options.output))
+    script = options.adapt(analysis.read_script(spark, options.script))
+    _show(analysis.run_script(_slice(spark, options), script, options.output))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Save the result of one SQL query as CSV."""
-    result = analysis.query(_slice(spark, options), options.statement)
+    result = analysis.query(_slice(spark, options), options.adapt(options.statement))
     dataset = analysis.export_result(result, options.output, options.name)
     print(f"{dataset.row_count} rows in {dataset.path}")
 
@@ -184,9 +184,11 @@ def _parser() -> ArgumentParser:
 
     command = add("script", _script, "warehouse", "output", sliced=True)
     command.add_argument("--script", help="a file of queries, separated by semicolons")
+    _add_dialect(command)
 
     command = add("sql", _sql, "warehouse", "statement", "output", sliced=True)
     command.add_argument("--name", default="result", help="the dataset's name in the output folder")
+    _add_dialect(command)
 
     add("export", _export, "warehouse", "output", sliced=True)
     add("publish", _publish, "warehouse").add_argument("--url", help="a JDBC address")
@@ -210,6 +212,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_dialect(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--postgres",
+        dest="adapt",
+        action="store_const",
+        const=analysis.from_postgres,
+        default=str,
+        help="read casts and descending sorts as PostgreSQL does",
+    )
+
+
 def _add_stream_jobs(stream: ArgumentParser) -> None:
     jobs = stream.add_subparsers(dest="job", required=True, metavar="job")
     for name, (job_class, location) in _STREAM_JOBS.items():

@@ -1,9 +1,17 @@
 """The warehouse has one way to say "missing": null. NaN and empty text are turned into it."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test reaches a Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Null for NaN, which Spark would otherwise rank above every number."""
     return F.nanvl(value, F.lit(None).cast("double"))

@@ -24,6 +24,15 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME_COMMENT = re.compile(r"^\s*--\s*name:\s*(\w+)\s*$", re.MULTILINE)
 
+# Casts that Spark lacks or takes for a narrower type, with the type that PostgreSQL means.
+_POSTGRES_CASTS = {"text": "string", "float": "double", "numeric": "decimal(38, 14)"}
+_POSTGRES_WORD = re.compile(
+    rf"{_COMMENT}|{_QUOTED}"
+    rf"|::\s*(?P<cast>{'|'.join(_POSTGRES_CASTS)})\b(?!\s*\()"
+    r"|\b(?P<descending>desc)\b(?!\s+nulls\b)",
+    re.DOTALL | re.IGNORECASE,
+)
+
 _ROUND_HALF_AWAY = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION round_half_away(value DOUBLE, places INT) RETURNS DOUBLE
     RETURN round(
@@ -40,12 +49,27 @@ class Statement:
     sql: str
 
 
-def read_script(spark: SparkSession, path: str | None = None) -> list[Statement]:
-    """The statements of the script at ``path``, or of the standard analysis script."""
+def read_script(spark: SparkSession, path: str | None = None) -> str:
+    """The text of the script at ``path``, or of the standard analysis script."""
     if path is None:
-        return split_script(files(__package__).joinpath("standard_analysis.sql").read_text("utf-8"))
+        return files(__package__).joinpath("standard_analysis.sql").read_text("utf-8")
     script = spark.read.text(path, wholetext=True).first()
-    return split_script(script.value if script else "")
+    return script.value if script else ""
+
+
+def from_postgres(sql: str) -> str:
+    """Keep the meaning of PostgreSQL's ``::text``, ``::float``, ``::numeric`` and ``DESC``.
+
+    Spark would run ``x::numeric`` too, but drop all decimals, and would put nulls last when
+    descending. Other differences, such as integer division, are left to the author.
+    """
+
+    def adapted(word: re.Match) -> str:
+        if word["cast"]:
+            return f"::{_POSTGRES_CASTS[word['cast'].lower()]}"
+        return f"{word[0]} NULLS FIRST" if word["descending"] else word[0]
+
+    return _POSTGRES_WORD.sub(adapted, sql)
 
 
 def split_script(script: str) -> list[Statement]:
@@ -77,11 +101,12 @@ def query(warehouse: Warehouse, sql: str) -> DataFrame:
         return _read_only(spark, statements[0].sql)
 
 
-def run_script(warehouse: Warehouse, statements: list[Statement], output: str) -> DataFrame:
+def run_script(warehouse: Warehouse, script: str, output: str) -> DataFrame:
     """Write each statement's result as Parquet under its name, and return how many rows each has.
 
     All statements are analysed before the first runs, so a typing error costs no cluster time.
     """
+    statements = split_script(script)
     with _offered(warehouse) as spark:
         results = {statement.name: _read_only(spark, statement.sql) for statement in statements}
     writes = (partial(write_parquet, rows, output, name) for name, rows in results.items())

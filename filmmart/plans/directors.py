@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmmart.functions.measures import RATING, is_rated, movie_count, reported
+from filmmart.functions.missing import present
 from filmmart.operators.effects import member_effects
 from filmmart.operators.lookup_join import lookup_join
 from filmmart.operators.ordered import OrderedRows
@@ -13,7 +14,7 @@ def consistency(
     facts: DataFrame, votes_above: int = 50, min_movies: int = 2, good_from: float = 7.0
 ) -> DataFrame:
     """Per director, the spread of their well-voted movies' ratings and their longest good run."""
-    movies = facts.where(F.col("director").isNotNull() & is_rated(votes_above)).select(
+    movies = facts.where(present("director") & is_rated(votes_above)).select(
         "director",
         F.col("release_date").isNull().alias("is_undated"),
         "release_date",
@@ -47,7 +48,7 @@ def track_record(facts: DataFrame) -> DataFrame:
     The window runs over a director's release days, which the calendar bounds, and not over movies.
     """
     day = ["director", "release_date"]
-    movies = facts.dropna(subset=day)
+    movies = facts.where(present(*day))
     amounts = {"count": F.lit(1), "revenue": reported("revenue"), **RATING.parts()}
     days = movies.groupBy(day).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
 
@@ -70,6 +71,6 @@ def adjusted_ratings(facts: DataFrame, penalty: float = 5.0) -> DataFrame:
     The ``penalty`` acts like that many extra movies of average rating, so that one lucky movie
     doesn't outrank a long career.
     """
-    movies = facts.where(is_rated()).dropna(subset=["director", "release_date"])
+    movies = facts.where(is_rated() & present("director", "release_date"))
     effects = member_effects(movies, "director", "release_year", "vote_average", penalty)
     return effects.toDF("director", "movie_count", "adjusted_rating")

@@ -22,6 +22,12 @@ def is_good_page() -> Column:
     return (F.col("http_status") == HTTP_OK) & has_list & (F.col("page") >= 1)
 
 
+def in_page_order(distinct_pages: DataFrame) -> OrderedRows:
+    """Each crawl's pages in order, in blocks of a fixed size however long the crawl is."""
+    block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
+    return OrderedRows.by_block(distinct_pages, ["crawl_id"], ["page"], block)
+
+
 def page_ledger(pages: DataFrame) -> DataFrame:
     """One narrow row per landed page: its ``entry_count``, ``is_kept`` and ``entries_before``."""
     headers = pages.select(
@@ -30,8 +36,7 @@ def page_ledger(pages: DataFrame) -> DataFrame:
         is_good_page().alias("is_good"),
         F.coalesce(F.array_size("results.id"), F.lit(0)).alias("entry_count"),
     ).distinct()
-    block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
-    counted = OrderedRows.by_block(headers, ["crawl_id"], ["page"], block).with_totals_before(
+    counted = in_page_order(headers).with_totals_before(
         good_before=F.col("is_good").cast("int"),
         entries_before=F.when(F.col("is_good"), F.col("entry_count")),
     )
@@ -108,7 +113,7 @@ def crawl_health(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_entry_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _with_entry_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Narrow the entries down to ``fields``; Spark can't prune inside a list past a shuffle."""
     columns = [F.col("results")[name].alias(name) for name in fields]
     return pages.withColumn("results", F.arrays_zip(*columns))
@@ -117,7 +122,7 @@ def with_entry_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _once_each(
     pages: DataFrame, fields: Sequence[str], page_fields: Sequence[str] = ()
 ) -> DataFrame:
-    successful = with_entry_fields(pages.where(F.col("http_status") == HTTP_OK), fields)
+    successful = _with_entry_fields(pages.where(F.col("http_status") == HTTP_OK), fields)
     return successful.select(*PAGE_KEY, *page_fields, "results").dropDuplicates(PAGE_KEY)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmmart.functions.dates import utc_day
 from filmmart.functions.measures import RATING
+from filmmart.functions.missing import present
 from filmmart.operators.top_k import top_k_per_group
 from filmmart.plans.star_schema import NEWEST, RECENCY
 
@@ -17,7 +18,7 @@ def yearly_change_by_language(facts: DataFrame) -> DataFrame:
     """
     amounts = {"movie_count": F.lit(1), **RATING.parts()}
     years = (
-        facts.dropna(subset=["original_language", "release_date"])
+        facts.where(present("original_language", "release_date"))
         .groupBy("original_language", F.col("release_year").alias("year_with_movies"))
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )
@@ -45,7 +46,7 @@ def yearly_change_by_language(facts: DataFrame) -> DataFrame:
 
 def daily_popularity_chart(raw: DataFrame, size: int = 20) -> DataFrame:
     """Each day's most popular movies by their last figures of that day, and yesterday's place."""
-    sightings = raw.dropna(subset=["id", "popularity"]).select(
+    sightings = raw.where(present("id", "popularity") & ~F.isnan("popularity")).select(
         utc_day("fetched_at").alias("fetch_day"),
         F.col("id").alias("movie_id"),
         "title",

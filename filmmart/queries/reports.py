@@ -75,8 +75,8 @@ def report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytical_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standard analysis script and return the size of each statement's written result."""
     warehouse = Warehouse.open(spark, data_dir)
-    statements = analysis.read_script(spark)
-    return analysis.run_script(warehouse, statements, work_folder(spark, "analysis"))
+    script = analysis.read_script(spark)
+    return analysis.run_script(warehouse, script, work_folder(spark, "analysis"))
 
 
 def adhoc_sql_export(spark: SparkSession, data_dir: str, sql: str = SEASONAL_TAKINGS) -> DataFrame:

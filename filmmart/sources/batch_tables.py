@@ -25,6 +25,7 @@ class BatchTable:
     its batches, which gives upserts and running totals. The function has to keep the schema and
     be associative, as "newest row per key" and "sum per key" are. Every ``merge_every``-th batch
     is written together with all before it as ``merged/batch=N``, which bounds what a reader opens.
+    Folders with a lower number than the last merged one but one are no longer needed.
     """
 
     spark: SparkSession

@@ -114,7 +114,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType, strict: bool =
 def _is_indented(spark: SparkSession, path: str) -> bool:
     """Whether the first line merely opens a document that goes on below."""
     first = spark.read.text(path).where(F.trim("value") != "").first()
-    return first is not None and first.value.strip("[{ \t") == ""
+    line = first.value.strip() if first else ""
+    return line == "{" or (line.startswith("[") and not line.endswith("]"))
 
 
 def _write(rows: DataFrame, folder: str, name: str, file_format: str, **options: object) -> Dataset:

@@ -13,9 +13,9 @@ from filmmart.plans.enrichment import ENTRY_KEY
 from filmmart.plans.listings import (
     PAGE_KEY,
     id_frequencies,
+    in_page_order,
     is_good_page,
     landed_entries,
-    page_ledger,
 )
 from filmmart.plans.lookups import newest_directors, succeeded, with_details
 from filmmart.schemas import BIGINT, INT, LISTED_MOVIE, TABLES, TEXT, struct_of
@@ -62,32 +62,29 @@ class ListingIngest(StreamJob):
     def _take(self, directors: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
         if self.progress.has(batch_id):
             return
-        pool = self._ahead(arrivals.unionByName(self.waiting.uncombined(before=batch_id)))
-        # Counted from its crawl's last released page, what can go now is an ordinary crawl.
-        ledger = page_ledger(pool.withColumn("page", F.col("pages_ahead")))
-        verdicts = ledger.select("crawl_id", F.col("page").alias("pages_ahead"), "is_kept")
-        pages = checkpointed(pool.join(verdicts, ["crawl_id", "pages_ahead"]))
-
-        released = pages.where("is_kept")
-        entries = landed_entries(released)
-        counts = id_frequencies(released)
+        pool = arrivals.unionByName(self.waiting.uncombined(before=batch_id))
+        queue = in_page_order(self._ahead(pool)).with_totals_before(pages_before=F.lit(1)).rows
+        is_next = F.col("page") == F.col("last_page") + F.col("pages_before") + 1
+        released = checkpointed(queue.where(is_next).select(PAGE_KEY))
+
+        entries = landed_entries(pool.join(released, PAGE_KEY, "left_semi"))
+        counts = id_frequencies(pool)
         writes = [
             (self.lake, lookup_join(entries, directors, ["id"], ENTRY_KEY, key_counts=counts)),
             (self.waiting, arrivals.join(released, PAGE_KEY, "left_anti")),
         ]
         run_together(self.spark, (partial(table.add, rows, batch_id) for table, rows in writes))
-        self.progress.add(released.select("crawl_id", F.col("page").alias("last_page")), batch_id)
+        # Progress moves last, so a batch that is delivered again decides as it did before.
+        self.progress.add(released.withColumnRenamed("page", "last_page"), batch_id)
 
     def _ahead(self, pages: DataFrame) -> DataFrame:
-        """The pages not yet released, with how many ``pages_ahead`` of their crawl each is."""
-        once_each = pages.dropDuplicates(PAGE_KEY)
-        placed = lookup_join(once_each, self.progress.read(), ["crawl_id"], ["page"])
-        pages_ahead = F.col("page") - F.coalesce("last_page", F.lit(0))
-        ahead = placed.where(pages_ahead > 0)
-        return ahead.select(*pages.columns, pages_ahead.alias("pages_ahead"))
+        """The keys of the pages that are not released yet, with their crawl's ``last_page``."""
+        keys = pages.select(PAGE_KEY).distinct()
+        placed = lookup_join(keys, self.progress.read(), ["crawl_id"], ["page"])
+        return placed.fillna({"last_page": 0}).where(F.col("page") > F.col("last_page"))
 
     def _unreleased(self, pages: DataFrame) -> DataFrame:
-        return self._ahead(pages).drop("pages_ahead")
+        return pages.dropDuplicates(PAGE_KEY).join(self._ahead(pages), PAGE_KEY, "left_semi")
 
 
 class LookupPairing(StreamJob):

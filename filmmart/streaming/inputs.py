@@ -1,6 +1,5 @@
 """Streams to feed the jobs with: a folder in which files land, or a stored table played back."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ def watch_folder(
 
 
 def replayed(table: DataFrame, batches: int) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` batches, in no particular order.
+    """All rows of a stored table as a stream of ``batches`` or more, in no particular order.
 
     A file source can't split a file over batches, so the rows are first dealt into several.
     """
@@ -30,7 +29,7 @@ def replayed(table: DataFrame, batches: int) -> DataFrame:
     delivery = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(landing)
     files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return watch_folder(spark, landing, table.schema, max(1, math.ceil(files / batches)))
+    return watch_folder(spark, landing, table.schema, max(1, files // batches))
 
 
 def backfill(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 
 from filmmart.functions.dates import utc_day, utc_day_end
 from filmmart.functions.measures import coverage_flags
+from filmmart.functions.missing import present
 from filmmart.operators.dedup import sum_per_key
 from filmmart.plans.lookups import response_log, succeeded
 from filmmart.schemas import BIGINT, DATE, HTTP_THROTTLED, TEXT, TIMESTAMP, columns_of, struct_of
@@ -44,7 +45,7 @@ class DailyCoverage(StreamJob):
             *(flag.cast("int").alias(name) for name, flag in coverage_flags().items()),
         )
         day = utc_day_end("fetched_at").alias("fetched_at")
-        sightings = raw.dropna(subset=["id"]).select("id", day, F.lit(1).alias("movie_count"))
+        sightings = raw.where(present("id")).select("id", day, F.lit(1).alias("movie_count"))
         movies = first_sightings(sightings, "fetched_at", self.lateness)
         counts = (
             rows.unionByName(movies, allowMissingColumns=True)

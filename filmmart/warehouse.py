@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filmmart.functions.genre_codes import code_items
 from filmmart.functions.missing import without_nans
 from filmmart.plans.star_schema import as_dim_date, as_facts
+from filmmart.sources.folders import exists
 from filmmart.sources.snapshots import Snapshots
 from filmmart.sources.tables import read_table
 
@@ -30,9 +31,11 @@ class Warehouse:
         the derived columns are then added while reading.
         """
         snapshot = Snapshots(spark, location).current()
-        if snapshot is None:
-            return cls(partial(_from_plain_tables, spark, location))
-        return cls(lambda name: spark.read.parquet(f"{snapshot}/{name}"))
+        if snapshot is not None:
+            return cls(lambda name: spark.read.parquet(f"{snapshot}/{name}"))
+        if not exists(spark, f"{location}/movies.parquet"):
+            raise FileNotFoundError(f"there is no warehouse at {location}")
+        return cls(partial(_from_plain_tables, spark, location))
 
     @classmethod
     def of(cls, fact_movies: DataFrame, dim_date: DataFrame, dim_genre: DataFrame) -> "Warehouse":

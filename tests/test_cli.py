@@ -34,9 +34,9 @@ def test_from_landed_responses_to_a_sliced_dashboard(spark, sample_dir, tmp_path
 def test_own_sql(spark, sample_dir, tmp_path, capsys):
     run("sql", sample_dir, "SELECT * FROM dim_genre", tmp_path, "--name", "all_genres")
     assert capsys.readouterr().out == f"19 rows in {tmp_path}/all_genres\n"
-    script = "-- name: western\nSELECT * FROM dim_genre WHERE genre_id = 37;"
+    script = "-- name: western\nSELECT * FROM dim_genre WHERE genre_id::text = '37';"
     (tmp_path / "own.sql").write_text(script)
-    run("script", sample_dir, tmp_path, "--script", tmp_path / "own.sql")
+    run("script", sample_dir, tmp_path, "--script", tmp_path / "own.sql", "--postgres")
     assert spark.read.parquet(f"{tmp_path}/western").first().genre_name == "Western"
 
 

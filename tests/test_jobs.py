@@ -194,8 +194,9 @@ def test_reports_are_delivered_in_order_with_their_further_columns(spark, sample
 
 
 def test_every_result_of_the_standard_script_equals_its_report(spark, data_dir, tmp_path):
-    statements = analysis.read_script(spark)
-    analysis.run_script(Warehouse.open(spark, data_dir), statements, str(tmp_path))
+    script = analysis.read_script(spark)
+    analysis.run_script(Warehouse.open(spark, data_dir), script, str(tmp_path))
+    statements = analysis.split_script(script)
     assert len(statements) == 10
     for statement in statements:
         written = spark.read.parquet(f"{tmp_path}/{statement.name}")
@@ -217,6 +218,15 @@ def test_scripts_are_cut_only_at_real_semicolons():
         analysis.split_script("-- name: a\nSELECT 1;\n-- name: a\nSELECT 2")
 
 
+def test_postgres_casts_and_sorts_keep_their_meaning(spark):
+    sql = """
+        SELECT round((n::FLOAT / 200)::numeric, 2)::text, (n + 16777216)::float, 'desc::text'
+        FROM VALUES (201), (NULL) AS t(n) ORDER BY n DESC, n::numeric(5, 1) DESC NULLS LAST
+    """
+    expected = [(None, None, "desc::text"), ("1.01", 16777417.0, "desc::text")]
+    assert tuples(spark.sql(analysis.from_postgres(sql))) == expected
+
+
 def test_own_sql_can_only_read_and_leaves_no_views(spark, sample_dir, tmp_path):
     warehouse = Warehouse.open(spark, sample_dir)
     with pytest.raises(ParseException):
