@@ -3,6 +3,8 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,26 +32,42 @@ from filmmart.streaming.totals import LiveGenres, YearlyTrends
 from filmmart.warehouse import Warehouse
 
 _SHOWN_ROWS = 30
+_GENRES_HELP = "a folder with genres.parquet; by default the standard list is used"
 
 Handler = Callable[[SparkSession, Namespace], None]
 
-# Each streaming job, with the option that says where its fixed input is, if it has one.
+# Each streaming job, with the option that gives its further argument, if it has one.
 _STREAM_JOBS: dict[str, tuple[type[StreamJob], str | None]] = {
     "listings": (ListingIngest, "credits"),
-    "pairing": (LookupPairing, None),
+    "pairing": (LookupPairing, "lateness"),
     "facts": (LiveFacts, None),
     "spells": (ListingSpells, None),
     "genres": (LiveGenres, "genres"),
     "trends": (YearlyTrends, "warehouse"),
-    "coverage": (DailyCoverage, None),
-    "failures": (LookupFailures, None),
+    "coverage": (DailyCoverage, "lateness"),
+    "failures": (LookupFailures, "lateness"),
     "scores": (PlanScoring, "model"),
 }
-_FIXED_INPUTS = {
-    "credits": lambda spark, folder: read_landed(spark, folder, "credit_responses"),
-    "genres": read_genres,
-    "warehouse": lambda spark, location: Warehouse.open(spark, location).facts,
-    "model": training.published_model,
+
+
+class _StreamOption(NamedTuple):
+    help: str
+    required: bool
+    read: Callable[[SparkSession, str], object]
+
+
+_STREAM_OPTIONS = {
+    "credits": _StreamOption(
+        "the folder with credit_responses", True, partial(read_landed, name="credit_responses")
+    ),
+    "genres": _StreamOption(_GENRES_HELP, False, read_genres),
+    "warehouse": _StreamOption(
+        "the warehouse to start from", True, lambda spark, place: Warehouse.open(spark, place).facts
+    ),
+    "model": _StreamOption("where the model was published", True, training.published_model),
+    "lateness": _StreamOption(
+        'bound the state by dropping rows later than "14 days" or so', False, lambda _, text: text
+    ),
 }
 
 
@@ -143,14 +161,16 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run or resume a streaming job on folders in which Parquet files land."""
-    job_class, location = _STREAM_JOBS[options.job]
-    fixed = [_FIXED_INPUTS[location](spark, getattr(options, location))] if location else []
-    job = job_class(spark, options.folder, *fixed)
+    job_class, option = _STREAM_JOBS[options.job]
+    further = [_STREAM_OPTIONS[option].read(spark, getattr(options, option))] if option else []
+    job = job_class(spark, options.folder, *further)
     streams = [
         watch_folder(spark, getattr(options, table), schema, options.files_per_batch)
         for table, schema in job.inputs.items()
     ]
     job.start(*streams, every=options.every).awaitTermination()
+    if options.output:
+        store(job.result(), options.output, options.job)
 
 
 def _parser() -> ArgumentParser:
@@ -175,7 +195,7 @@ def _parser() -> ArgumentParser:
 
     command = add("load", _load, "rows", "warehouse")
     command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    command.add_argument("--genres", help="a folder with genres.parquet, else the standard list")
+    command.add_argument("--genres", help=_GENRES_HELP)
 
     add("update", _update, "rows", "warehouse")
 
@@ -225,13 +245,15 @@ def _add_dialect(command: ArgumentParser) -> None:
 
 def _add_stream_jobs(stream: ArgumentParser) -> None:
     jobs = stream.add_subparsers(dest="job", required=True, metavar="job")
-    for name, (job_class, location) in _STREAM_JOBS.items():
+    for name, (job_class, option) in _STREAM_JOBS.items():
         command = jobs.add_parser(name, help=job_class.__doc__.splitlines()[0])
         for table in job_class.inputs:
             command.add_argument(table, help="the folder in which these rows land")
         command.add_argument("folder", help="the job's own folder, for its tables and checkpoint")
-        if location is not None:
-            command.add_argument(f"--{location}", required=location != "genres")
+        if option is not None:
+            text, required, _ = _STREAM_OPTIONS[option]
+            command.add_argument(f"--{option}", help=text, required=required)
+        command.add_argument("--output", help="write the result here as a plain table at the end")
         command.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
         command.add_argument("--files-per-batch", type=int, default=1000)
 

@@ -2,8 +2,6 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from importlib.resources import files
@@ -97,8 +95,7 @@ def query(warehouse: Warehouse, sql: str) -> DataFrame:
     statements = split_script(sql)
     if len(statements) != 1:
         raise ValueError(f"expected one query, but found {len(statements)}")
-    with _offered(warehouse) as spark:
-        return _read_only(spark, statements[0].sql)
+    return _analysed(warehouse, statements[0])
 
 
 def run_script(warehouse: Warehouse, script: str, output: str) -> DataFrame:
@@ -106,9 +103,9 @@ def run_script(warehouse: Warehouse, script: str, output: str) -> DataFrame:
 
     All statements are analysed before the first runs, so a typing error costs no cluster time.
     """
+    spark = warehouse.spark
     statements = split_script(script)
-    with _offered(warehouse) as spark:
-        results = {statement.name: _read_only(spark, statement.sql) for statement in statements}
+    results = {statement.name: _analysed(warehouse, statement) for statement in statements}
     writes = (partial(write_parquet, rows, output, name) for name, rows in results.items())
     lines = [
         (number, dataset.name, dataset.row_count)
@@ -125,20 +122,13 @@ def export_result(result: DataFrame, output: str, name: str = "result") -> Datas
     return write_csv(result.withColumns(as_json), output, name)
 
 
-@contextmanager
-def _offered(warehouse: Warehouse) -> Iterator[SparkSession]:
-    """The session with the warehouse's tables as views, for as long as it takes to analyse SQL."""
-    spark = warehouse.facts.sparkSession
-    spark.sql(_ROUND_HALF_AWAY)
-    try:
-        for name in PRIMARY_KEYS:
-            warehouse.table(name).createOrReplaceTempView(name)
-        yield spark
-    finally:
-        for name in PRIMARY_KEYS:
-            spark.catalog.dropTempView(name)
+def _analysed(warehouse: Warehouse, statement: Statement) -> DataFrame:
+    """The statement's result, with the tables bound for it alone and not for the whole session.
 
-
-def _read_only(spark: SparkSession, sql: str) -> DataFrame:
-    """In parentheses only a query parses, so a stray DROP or INSERT is refused and not run."""
-    return spark.sql(f"({sql}\n)")
+    In parentheses only a query parses, so a stray DROP or INSERT is refused and not run.
+    """
+    tables = {name: warehouse.table(name) for name in PRIMARY_KEYS}
+    bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    verbatim = statement.sql.replace("{", "{{").replace("}", "}}")
+    warehouse.spark.sql(_ROUND_HALF_AWAY)
+    return warehouse.spark.sql(f"WITH {bindings} ({verbatim}\n)", **tables)

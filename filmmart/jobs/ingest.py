@@ -12,7 +12,7 @@ from filmmart.plans.enrichment import ENTRY_KEY, enriched_entries
 from filmmart.plans.listings import crawl_stops
 from filmmart.plans.quality import summary
 from filmmart.schemas import FLAT_MOVIE
-from filmmart.session import cached, run_together
+from filmmart.session import checkpointed, run_together
 from filmmart.sources.files import store, write_csv, write_json, write_parquet
 from filmmart.sources.tables import read_landed
 
@@ -48,16 +48,19 @@ def ingest(
     details = read_landed(spark, landing, "detail_responses")
     credits = read_landed(spark, landing, "credit_responses")
     enriched = enriched_entries(pages, details, credits, quota=quota)
+    records = checkpointed(enriched.select(*ENTRY_KEY, *FLAT_MOVIE.names))
+    flat = records.withColumn("genre_ids", join_codes(F.col("genre_ids")))
 
-    with cached(enriched.select(*ENTRY_KEY, *FLAT_MOVIE.names)) as records:
-        flat = records.withColumn("genre_ids", join_codes(F.col("genre_ids")))
+    def write_main_copy() -> Ingested:
         movies = store(flat, lake, PARQUET_COPY)
-        remaining = [
-            summary(movies, order=ENTRY_KEY).first,
-            partial(write_json, records, lake, "movies_json"),
-            partial(write_csv, flat, lake, "movies_csv"),
-            partial(write_parquet, crawl_stops(pages), lake, "crawl_stops"),
-        ]
-        report, *_ = run_together(spark, remaining)
-    log.info("ingested %s", report.asDict())
-    return Ingested(movies, report)
+        return Ingested(movies, summary(movies, order=ENTRY_KEY).first())
+
+    writes = [
+        write_main_copy,
+        partial(write_json, records, lake, "movies_json"),
+        partial(write_csv, flat, lake, "movies_csv"),
+        partial(write_parquet, crawl_stops(pages), lake, "crawl_stops"),
+    ]
+    ingested, *_ = run_together(spark, writes)
+    log.info("ingested %s", ingested.summary.asDict())
+    return ingested

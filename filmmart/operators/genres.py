@@ -1,5 +1,6 @@
 """Resolve the comma-separated ``genre_ids`` of movies against the genre list."""
 
+from collections.abc import Collection
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,7 @@ def with_genre_list(
     Whole items keep the order of the text. With a genre list of ordinary size this is a plain
     projection, so that grouping by genre afterwards shuffles only a few rows per task.
     """
-    known = genres.select("genre_id").take(MAX_INLINE_GENRES + 1)
-    if 0 < len(known) <= MAX_INLINE_GENRES:
-        listed = movies.withColumn(name, _matching(sorted(row.genre_id for row in known), match))
-    else:
-        lists = _lists_by_text(movies, genres, match).toDF("genre_ids", name)
-        listed = lookup_join(movies, lists, ["genre_ids"], spread_by=["movie_id"])
-    return listed.withColumn(name, F.coalesce(name, F.array().cast("array<bigint>")))
+    return _with_list(movies, genres, _inline_names(genres), match, name)
 
 
 def per_genre(
@@ -47,28 +42,47 @@ def per_genre(
     ``genre_count`` is the movie's number of genres. ``with_overall`` adds a row with a null genre
     for every movie, which lets one aggregation yield the genres and the whole together.
     """
+    names = _inline_names(genres)
     ids = F.col("genre_list")
     exploded = F.array_append(ids, F.lit(None).cast("bigint")) if with_overall else ids
     # The outer form keeps Spark from matching every text a second time to skip the empty lists.
-    return (
-        with_genre_list(movies, genres, match)
-        .select(
-            *movies.columns,
-            F.size(ids).alias("genre_count"),
-            F.posexplode_outer(exploded).alias("genre_order", "genre_id"),
-        )
-        .withColumn("genre_order", F.col("genre_order") + 1)
-        .join(genres, "genre_id", "left" if with_overall else "inner")
+    pairs = _with_list(movies, genres, names, match, "genre_list").select(
+        *movies.columns,
+        F.size(ids).alias("genre_count"),
+        F.posexplode_outer(exploded).alias("genre_order", "genre_id"),
     )
+    pairs = pairs.withColumn("genre_order", F.col("genre_order") + 1)
+    if not with_overall:
+        pairs = pairs.where(F.col("genre_id").isNotNull())
+    if not names:
+        return pairs.join(genres, "genre_id", "left")
+    name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return pairs.withColumn("genre_name", name_of.cast("map<bigint, string>")[F.col("genre_id")])
+
+
+def _inline_names(genres: DataFrame) -> dict[int, str]:
+    """The names by id if the list is short enough to be written into a plan, and else nothing."""
+    known = genres.select("genre_id", "genre_name").take(MAX_INLINE_GENRES + 1)
+    return dict(sorted(known)) if len(known) <= MAX_INLINE_GENRES else {}
+
+
+def _with_list(
+    movies: DataFrame, genres: DataFrame, inline: Collection[int], match: Match, name: str
+) -> DataFrame:
+    if inline:
+        listed = movies.withColumn(name, _matching(inline, match).cast("array<bigint>"))
+    else:
+        lists = _lists_by_text(movies, genres, match).toDF("genre_ids", name)
+        listed = lookup_join(movies, lists, ["genre_ids"], spread_by=["movie_id"])
+    return listed.withColumn(name, F.coalesce(name, F.array().cast("array<bigint>")))
 
 
-def _matching(codes: list[int], match: Match) -> Column:
-    text = F.col("genre_ids")
+def _matching(codes: Collection[int], match: Match) -> Column:
     if match is Match.ITEM:
-        return code_items(text, "|".join(map(str, codes))).cast("array<bigint>")
+        return code_items("genre_ids", "|".join(map(str, codes)))
     no_genre = min(codes) - 1
-    found = F.array(*(F.when(text.contains(str(code)), code).otherwise(no_genre) for code in codes))
-    return F.array_remove(found, no_genre).cast("array<bigint>")
+    tests = ", ".join(f"if(contains(genre_ids, '{code}'), {code}, {no_genre})" for code in codes)
+    return F.expr(f"array_remove(array({tests}), {no_genre})")
 
 
 def _lists_by_text(movies: DataFrame, genres: DataFrame, match: Match) -> DataFrame:

@@ -15,11 +15,17 @@ from filmmart.session import checkpointed
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
-# Bounds the broadcast. A key beyond it has at most a 10,000th of the rows and joins unsalted.
+# Bounds the broadcast. A key beyond it has at most a 10,000th of the rows and stays in one piece.
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` is worth splitting; never more than can be broadcast."""
+    frequent = key_counts.where(F.col("count") > ROWS_PER_SALT)
+    return frequent.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
+
+
 def salts_for(row_count: Column) -> Column:
     """Into how many pieces a key with this many rows is split."""
     return F.least(F.ceil(row_count / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
@@ -51,19 +57,14 @@ def lookup_join(
     """
     keys = list(keys)
     counts = rows.groupBy(keys).count() if key_counts is None else key_counts
-    hot_keys = F.broadcast(
-        counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .select(*keys, salts_for(F.col("count")).alias("_salts"))
-    )
+    hot = hot_keys(counts, keys).select(*keys, salts_for(F.col("count")).alias("_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
     row_salt = one_salt(F.when(has_null_key, MAX_SALTS).otherwise(salts), spread_by)
 
-    spread = rows.join(hot_keys, keys, "left").select(*rows.columns, row_salt.alias("_salt"))
-    copied = lookup.join(hot_keys, keys, "left").select(
-        *lookup.columns, every_salt(salts).alias("_salt")
+    spread, copied = (
+        side.join(F.broadcast(hot), keys, "left").select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((rows, row_salt), (lookup, every_salt(salts)))
     )
     added = [name for name in lookup.columns if name not in keys]
     return spread.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)

@@ -11,10 +11,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from filmmart.operators.lookup_join import hot_keys
 from filmmart.session import checkpointed
 
 _BLOCK = "_block"
 _CARRIED = "_carried"
+# The block of a key that isn't cut. It has nothing to pass on, so it gets no summary.
+_WHOLE_KEY = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,23 @@ class OrderedRows:
         ranged = rows.repartitionByRange(*keys, *order)
         return cls(checkpointed(ranged.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
 
+    @classmethod
+    def splitting_hot_keys(
+        cls, rows: DataFrame, key: str, order: Sequence[str], key_counts: DataFrame | None = None
+    ) -> "OrderedRows":
+        """Cut only the hot keys :meth:`by_range`, so that all others cost just a plain window.
+
+        ``key_counts`` is as in :func:`~filmmart.operators.lookup_join.lookup_join`.
+        """
+        counts = rows.groupBy(key).count() if key_counts is None else key_counts
+        hot = [row[key] for row in hot_keys(counts, [key]).collect()]
+        if not hot:
+            return cls.by_block(rows, [key], order, F.lit(_WHOLE_KEY))
+        is_hot = F.coalesce(F.col(key).isin(hot), F.col(key).isNull())
+        split = cls.by_range(rows.where(is_hot), [key], order).blocked
+        whole = rows.where(~is_hot).withColumn(_BLOCK, F.lit(_WHOLE_KEY))
+        return cls(split.unionByName(whole), [key], order)
+
     @classmethod
     def by_block(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
@@ -81,7 +101,8 @@ class OrderedRows:
         carry = F.struct([value.over(earlier_blocks).alias(name) for name, value in across.items()])
         is_continued = F.count("*").over(earlier_blocks) > 0
         carried = (
-            self.blocked.groupBy(block_keys)
+            self.blocked.where(F.col(_BLOCK) != _WHOLE_KEY)
+            .groupBy(block_keys)
             .agg(*(value.alias(name) for name, value in summary.items()))
             .select(*block_keys, F.when(is_continued, carry).alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())

@@ -43,7 +43,7 @@ def movie_history(raw: DataFrame) -> DataFrame:
     starts_version = ~F.col("values").eqNullSafe(F.col("previous"))
     sightings = cleaned(raw).select("movie_id", *RECENCY, values)
     versioned = (
-        OrderedRows.by_range(sightings, ["movie_id"], RECENCY)
+        OrderedRows.splitting_hot_keys(sightings, "movie_id", RECENCY)
         .with_last_before("previous", F.col("values"))
         .with_totals_before(versions_before=starts_version.cast("int"))
         .rows.withColumn("own_version", F.col("versions_before") + starts_version.cast("int"))

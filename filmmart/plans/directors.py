@@ -21,7 +21,8 @@ def consistency(
         "movie_id",
         "vote_average",
     )
-    career = OrderedRows.by_range(movies, ["director"], ["is_undated", "release_date", "movie_id"])
+    order = ["is_undated", "release_date", "movie_id"]
+    career = OrderedRows.splitting_hot_keys(movies, "director", order)
     is_good = F.col("vote_average") >= good_from
 
     # The good movies of one run all have the same number of misses before them.
@@ -32,7 +33,7 @@ def consistency(
         .groupBy("director")
         .agg(F.max("length").alias("longest_good_run"))
     )
-    records = career.rows.groupBy("director").agg(
+    records = movies.groupBy("director").agg(
         movie_count(),
         RATING.of_rows().alias("avg_rating"),
         F.min("vote_average").alias("min_rating"),

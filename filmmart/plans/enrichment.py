@@ -55,8 +55,10 @@ def money_as_of_listing(pages: DataFrame, detail_responses: DataFrame) -> DataFr
         .agg(F.max(F.when(F.col("details").isNotNull(), answer)).alias("answer"))
     )
     timeline = entries.unionByName(answers, allowMissingColumns=True)
+    ids = pages.select(F.explode("results.id").alias("id")).union(detail_responses.select("id"))
+    counts = ids.groupBy("id").count()
     # An answer has no entry key, and nulls sort first: it precedes the entries of its instant.
-    ordered = OrderedRows.by_range(timeline, ["id"], ["fetched_at", *ENTRY_KEY])
+    ordered = OrderedRows.splitting_hot_keys(timeline, "id", ["fetched_at", *ENTRY_KEY], counts)
     return (
         ordered.with_last_before("known", F.col("answer"))
         .rows.where(F.col("slot").isNotNull())

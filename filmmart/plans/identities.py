@@ -72,12 +72,14 @@ def _with_career(summaries: DataFrame) -> DataFrame:
 
 def _as_persons(careers: DataFrame) -> DataFrame:
     person = Window.partitionBy(_PERSON)
+    spelling = Window.partitionBy(*_PERSON, "spelling")
+    is_first_use = F.col("first_movie_id") == F.min("first_movie_id").over(spelling)
     dated_year = F.nullif("year", F.lit(_UNDATED))
     first_year, last_year = F.min(dated_year).over(person), F.max(dated_year).over(person)
     is_too_long = F.coalesce(last_year - first_year > LONGEST_CAREER_YEARS, F.lit(False))
     return (
         careers.withColumn("spelling", F.trim(F.regexp_replace("director", r"\s+", " ")))
-        .withColumn("uses", F.sum("count").over(Window.partitionBy(*_PERSON, "spelling")))
+        .withColumns({"uses": F.sum("count").over(spelling), "is_first_use": is_first_use})
         .select(
             *_CREDIT,
             "count",
@@ -85,7 +87,7 @@ def _as_persons(careers: DataFrame) -> DataFrame:
             F.min_by("spelling", F.struct(-F.col("uses"), "spelling"))
             .over(person)
             .alias("person_name"),
-            F.size(F.collect_set("spelling").over(person)).alias("spellings"),
+            F.count_if("is_first_use").over(person).alias("spellings"),
             first_year.alias("first_year"),
             last_year.alias("last_year"),
             "namesakes",

@@ -10,8 +10,8 @@ from filmmart.functions.measures import coverage_flags
 from filmmart.functions.missing import nan_to_null, without_blanks
 from filmmart.functions.text import title_key
 from filmmart.operators.genres import Match, per_genre, with_genre_list
-from filmmart.operators.lookup_join import lookup_join
-from filmmart.plans.star_schema import NULL_ID, RECENCY, length_rules
+from filmmart.operators.lookup_join import join_group_figures
+from filmmart.plans.star_schema import NEWEST, NULL_ID, length_rules
 from filmmart.schemas import MOVIE_ATTRIBUTES
 from filmmart.session import checkpointed
 
@@ -93,29 +93,28 @@ def field_coverage(raw: DataFrame) -> DataFrame:
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """Per movie that was crawled more than once, what keeping only its first row throws away.
-
-    Variants are told apart by a SHA-256 of their values, so that no overview is shuffled.
-    """
-    rows = without_blanks(raw.where(F.col("id").isNotNull()))
-    # Adding zero makes -0.0 and 0.0 the same text.
-    doubles = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
-    variant = F.unhex(F.sha2(F.to_json(F.struct(*MOVIE_ATTRIBUTES)), 256))
+    """Per movie that was crawled more than once, what keeping only its first row throws away."""
+    rows = without_blanks(raw.where(F.col("id").isNotNull())).withColumnRenamed("id", "movie_id")
     has_budget = F.coalesce(F.col("budget") > 0, F.lit(False))
-    return (
-        rows.withColumns(doubles)
-        .withColumn("variant", variant)
-        .groupBy(F.col("id").alias("movie_id"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("variant").alias("variant_count"),
-            F.min("ingest_seq").alias("kept_seq"),
-            F.min_by("vote_count", "ingest_seq").alias("kept_vote_count"),
-            F.max_by("vote_count", F.struct(*RECENCY)).alias("newest_vote_count"),
-            (F.bool_or(has_budget) & ~F.min_by(has_budget, "ingest_seq")).alias("budget_lost"),
-        )
+    losses = {
+        "kept_seq": F.min("ingest_seq"),
+        "kept_vote_count": F.min_by("vote_count", "ingest_seq"),
+        "newest_vote_count": F.max_by("vote_count", NEWEST.position),
+        "budget_lost": F.bool_or(has_budget) & ~F.min_by(has_budget, "ingest_seq"),
+    }
+    repeated = (
+        rows.groupBy("movie_id")
+        .agg(F.count("*").alias("row_count"), *(loss.alias(name) for name, loss in losses.items()))
         .where(F.col("row_count") > 1)
     )
+    variants = (
+        rows.select("movie_id", *MOVIE_ATTRIBUTES)
+        .distinct()
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("variant_count"))
+    )
+    audited = repeated.join(variants, "movie_id")
+    return audited.select("movie_id", "row_count", "variant_count", *losses)
 
 
 def genre_match_audit(movies: DataFrame, genres: DataFrame) -> DataFrame:
@@ -139,15 +138,15 @@ def genre_match_audit(movies: DataFrame, genres: DataFrame) -> DataFrame:
 def duplicate_titles(facts: DataFrame) -> DataFrame:
     """The movies that share their year and, typing aside, their title with another movie."""
     film = ["release_year", "title_key"]
-    keyed = (
+    keyed = checkpointed(
         facts.where(F.col("release_date").isNotNull() & (F.trim("title") != ""))
         .select("movie_id", "title", "release_year")
         .withColumn("title_key", title_key(F.col("title")))
     )
-    groups = checkpointed(
+    groups = (
         keyed.groupBy(film)
-        .agg(F.min("movie_id").alias("first_movie_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
+        .agg(F.min("movie_id").alias("first_movie_id"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
-    sizes = groups.select(*film, F.col("group_size").alias("count"))
-    return lookup_join(keyed, groups, film, ["movie_id"], "inner", sizes).drop("title_key")
+    members = join_group_figures(keyed, groups, film, ["movie_id"])
+    return members.drop("title_key").withColumnRenamed("count", "group_size")

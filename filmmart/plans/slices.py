@@ -1,8 +1,6 @@
 """Reports under all of the dashboard's saved filter settings, in one pass over the movies."""
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.functions.genre_codes import code_items
@@ -11,7 +9,6 @@ from filmmart.operators.top_k import top_k_per_group
 from filmmart.plans.reports import director_ranking, established_directors
 
 _PICK_LISTS = ["original_language", "budget_category"]
-_ANYTHING = "*"
 
 
 def slice_members(facts: DataFrame, slices: DataFrame) -> DataFrame:
@@ -20,24 +17,18 @@ def slice_members(facts: DataFrame, slices: DataFrame) -> DataFrame:
     A movie is offered under four addresses: its language or any, with its budget category or any.
     A slice has exactly one, so an equi-join finds the slices that are worth testing further.
     """
-    addresses = [
-        F.struct(*(part.alias(name) for name, part in zip(_PICK_LISTS, parts)))
-        for parts in product(*((_exactly(name), F.lit(_ANYTHING)) for name in _PICK_LISTS))
-    ]
-    offers = facts.withColumn("codes", code_items("genre_ids")).withColumn(
-        "address", F.explode(F.array(*addresses))
-    )
-    address = [F.coalesce(_exactly(name), F.lit(_ANYTHING)).alias(name) for name in _PICK_LISTS]
+    offers = facts.withColumn("codes", code_items("genre_ids"))
+    address = {}
+    for name in _PICK_LISTS:
+        # A real value is marked, so that none can be taken for "anything".
+        picked, anything = F.concat(F.lit("="), name), F.lit("*")
+        offers = offers.withColumn(f"{name}_pick", F.explode(F.array(picked, anything)))
+        address[f"{name}_pick"] = F.coalesce(picked, anything)
+
     any_codes = F.when(F.size("any_genres") > 0, F.col("any_genres").cast("array<string>"))
-    wishes = slices.select(
-        "slice_id",
-        "year_from",
-        "year_to",
-        any_codes.alias("any_codes"),
-        F.struct(*address).alias("address"),
-    )
+    wishes = slices.withColumns({**address, "any_codes": any_codes}).drop(*_PICK_LISTS)
     return (
-        offers.join(wishes, "address")
+        offers.join(wishes, list(address))
         .where(F.col("year_from").isNull() | (F.col("release_year") >= F.col("year_from")))
         .where(F.col("year_to").isNull() | (F.col("release_year") <= F.col("year_to")))
         .where(F.col("any_codes").isNull() | F.arrays_overlap("codes", "any_codes"))
@@ -63,8 +54,3 @@ def top_directors(facts: DataFrame, slices: DataFrame, k: int = 10) -> DataFrame
     return top_k_per_group(directors, ["slice_id"], director_ranking(), k).select(
         "slice_id", "place", "director", "movie_count", "avg_rating"
     )
-
-
-def _exactly(name: str) -> Column:
-    """A picked value, marked so that no real value can be taken for "anything"."""
-    return F.concat(F.lit("="), name)

@@ -7,9 +7,12 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filmmart.sources.folders import child_names, is_finished, mark_finished
+from filmmart.sources.folders import child_names, is_finished, mark_finished, size_in_bytes
 from filmmart.sources.tables import from_records
 
+SMALL_TABLE_BYTES = 32 * 2**20
+MOST_LIVE_FOLDERS = 16
+
 _CHANGES = "changes"
 _MERGED = "merged"
 
@@ -23,16 +26,15 @@ class BatchTable:
 
     Without ``combine`` the table only appends. With it, the table is ``combine`` applied to all
     its batches, which gives upserts and running totals. The function has to keep the schema and
-    be associative, as "newest row per key" and "sum per key" are. Every ``merge_every``-th batch
-    is written together with all before it as ``merged/batch=N``, which bounds what a reader opens.
-    Folders with a lower number than the last merged one but one are no longer needed.
+    be associative, as "newest row per key" and "sum per key" are. A batch is then written together
+    with all before it as ``merged/batch=N``: every time while the table is small, and otherwise
+    when enough changes have piled up. Folders older than the last two merged ones can be expired.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     combine: Callable[[DataFrame], DataFrame] | None = None
-    merge_every: int = 16
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is part of the table."""
@@ -52,7 +54,8 @@ class BatchTable:
         kind, rows = _CHANGES, rows.to(self.schema)
         if self.combine is not None:
             earlier = self._live_folders(batch_id)
-            if not earlier or len(earlier) >= self.merge_every:
+            size = sum(size_in_bytes(self.spark, folder) for folder in earlier)
+            if size <= SMALL_TABLE_BYTES or len(earlier) >= MOST_LIVE_FOLDERS:
                 kind, rows = _MERGED, rows.unionByName(self._open(earlier))
             rows = self.combine(rows)
         folder = self._folder(kind, batch_id)

@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from filmmart.session import is_single_process
+from filmmart.session import is_single_process, java_class
 from filmmart.sources.tables import from_records
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ class Database:
 
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        dialects = java_class(self.spark, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
     def recreate(self, table: str, schema: StructType, key: str) -> None:
@@ -110,7 +110,7 @@ class Database:
 
     @contextmanager
     def _statement(self) -> Iterator[JavaObject]:
-        manager = getattr(self.spark._jvm, "java.sql.DriverManager")
+        manager = java_class(self.spark, "java.sql.DriverManager")
         with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
             with closing(connection.createStatement()) as statement:
                 yield statement
@@ -124,12 +124,12 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if not is_single_process(spark):
         raise RuntimeError("executors can't see an embedded database; set FILMMART_JDBC_URL")
-    system = getattr(spark._jvm, "java.lang.System")
+    system = java_class(spark, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     address = f"jdbc:derby:memory:filmmart_{uuid.uuid4().hex}"
     yield Database(spark, f"{address};create=true")
     try:
-        getattr(spark._jvm, "java.sql.DriverManager").getConnection(f"{address};drop=true")
+        java_class(spark, "java.sql.DriverManager").getConnection(f"{address};drop=true")
     except Py4JJavaError as outcome:
         # Derby confirms a drop by refusing the connection.
         if outcome.java_exception.getSQLState() != _DERBY_DROPPED:

@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from filmmart.session import java_class
+
 _FINISHED = "_FINISHED"
 
 
@@ -17,7 +19,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined inside the JVM, since a call per entry takes minutes for a large folder.
+    entries = file_system.listStatus(path)
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything under a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -37,5 +49,5 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

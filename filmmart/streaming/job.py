@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -56,7 +58,7 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _settings_for_start(self.spark, settings):
+        with _STARTING, _settings_for_start(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -103,6 +103,5 @@ def _count(table: BatchTable, counts: DataFrame, batch_id: int) -> None:
 def _counter_table(
     spark: SparkSession, root: str, counts: list[str], **keys: DataType
 ) -> BatchTable:
-    """Counts per key. The calendar keeps the table small, so every batch writes it out whole."""
     schema = struct_of(**keys, **dict.fromkeys(counts, BIGINT))
-    return BatchTable(spark, root, schema, partial(sum_per_key, keys=list(keys)), merge_every=1)
+    return BatchTable(spark, root, schema, partial(sum_per_key, keys=list(keys)))

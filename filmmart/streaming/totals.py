@@ -6,6 +6,7 @@ aggregated again.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from filmmart.functions.measures import POPULARITY, RATING, reported
 from filmmart.functions.rounding import round_half_away
-from filmmart.operators.dedup import Pick, sum_per_key
+from filmmart.operators.dedup import Pick
 from filmmart.operators.genres import Match, per_genre
 from filmmart.plans.dashboard import FIRST_TREND_YEAR
 from filmmart.plans.star_schema import RECENCY, cleaned
@@ -34,6 +35,7 @@ class MovieTotals:
 
     ``contributions`` turns movie rows into the ``group`` they count in and the amounts they add
     there, passing on their ``sign``. Of two rows of a movie the later in ``order`` is the newer.
+    The table ``totals`` has each group's sums and rounded means, and the last batch to change it.
     """
 
     def __init__(
@@ -48,7 +50,8 @@ class MovieTotals:
         self.order, self.group, self.contributions = order, group, contributions
         self.movies = BatchTable(spark, f"{folder}/movies", schema, self._newest)
         no_movies = from_records(spark, [], schema).withColumn("sign", F.lit(1))
-        layout = self._summed(contributions(no_movies)).schema
+        self.amounts = contributions(no_movies).drop(group).columns
+        layout = self._summed(self._corrections(no_movies, 0)).schema
         self.totals = BatchTable(spark, f"{folder}/totals", layout, self._summed)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +62,8 @@ class MovieTotals:
             self.movies.add(arrivals, batch_id)
             earlier = self.movies.uncombined(before=batch_id)
             stored = self._newest(earlier.join(arrivals, "movie_id", "left_semi"))
-            self.totals.add(self.contributions(self._signed_changes(stored, arrivals)), batch_id)
+            changes = self._signed_changes(stored, arrivals)
+            self.totals.add(self._corrections(changes, batch_id), batch_id)
 
     def _signed_changes(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The arrivals that win with ``sign`` 1, and the stored rows they replace with -1."""
@@ -76,11 +80,16 @@ class MovieTotals:
             .select(F.inline(F.array_compact(F.array("new", "old"))))
         )
 
+    def _corrections(self, signed_movies: DataFrame, batch_id: int) -> DataFrame:
+        return self.contributions(signed_movies).withColumn("changed_in_batch", F.lit(batch_id))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return Pick(self.order, last=True).per_key(rows, ["movie_id"])
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        return sum_per_key(rows, [self.group])
+        sums = (F.sum(name).alias(name) for name in self.amounts)
+        last_change = F.max("changed_in_batch").alias("changed_in_batch")
+        return rows.groupBy(self.group).agg(*sums, last_change).withColumns(_shown_means())
 
 
 class LiveGenres(StreamJob):
@@ -162,11 +171,12 @@ def _signed_amounts(**money: Column) -> list[Column]:
     return [(amount * F.col("sign")).alias(name) for name, amount in amounts.items()]
 
 
+@cache
+def _shown_means() -> dict[str, Column]:
+    means = {"avg_rating": RATING, "avg_popularity": POPULARITY}
+    return {name: round_half_away(mean.of_parts()) for name, mean in means.items()}
+
+
 def _figures(totals: DataFrame, group: str, *money: str) -> DataFrame:
-    return totals.where(F.col("movie_count") > 0).select(
-        group,
-        "movie_count",
-        round_half_away(RATING.of_parts()).alias("avg_rating"),
-        round_half_away(POPULARITY.of_parts()).alias("avg_popularity"),
-        *money,
-    )
+    occupied = totals.where(F.col("movie_count") > 0)
+    return occupied.select(group, "movie_count", *_shown_means(), *money)

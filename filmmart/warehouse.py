@@ -43,6 +43,11 @@ class Warehouse:
         tables = {"fact_movies": fact_movies, "dim_date": dim_date, "dim_genre": dim_genre}
         return cls(tables.__getitem__)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session to which the tables belong."""
+        return self.facts.sparkSession
+
     @property
     def facts(self) -> DataFrame:
         """``fact_movies``: one row per movie."""

@@ -71,3 +71,5 @@ def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("filmmart.operators.lookup_join.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("filmmart.operators.genres.MAX_INLINE_GENRES", 3)
     monkeypatch.setattr("filmmart.operators.graphs.FEW_LINKS", 3)
+    monkeypatch.setattr("filmmart.sources.batch_tables.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("filmmart.sources.batch_tables.MOST_LIVE_FOLDERS", 3)

@@ -68,8 +68,12 @@ def test_named_query(spark, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top_roi").count() == 10
 
 
-def test_stream_job(sample_dir, tmp_path):
-    (tmp_path / "landing").mkdir()
-    shutil.copy(f"{sample_dir}/raw_movies.parquet", tmp_path / "landing")
-    run("stream", "genres", tmp_path / "landing", tmp_path / "job")
-    assert len(csv_records(tmp_path / "job" / "genres")) == 19
+def test_stream_jobs(spark, sample_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{sample_dir}/raw_movies.parquet", landing)
+    run("stream", "genres", landing, tmp_path / "a")
+    assert len(csv_records(tmp_path / "a" / "genres")) == 19
+    run("stream", "coverage", landing, tmp_path / "b", "--lateness", "1 day", "--output", tmp_path)
+    counted = spark.read.parquet(f"{tmp_path}/coverage").groupBy().sum("row_count").first()[0]
+    assert counted == spark.read.parquet(str(landing)).count()

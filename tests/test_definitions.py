@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from filmmart.queries.catalog import all_queries
@@ -28,14 +30,29 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_as_defined(all_queries()[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected comparison. They run side by side, as each uses few cores."""
+
+    def compare(name, data_dir):
+        assert_as_defined(all_queries()[name](spark, data_dir), name, data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in selected
+        }
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert_as_defined(all_queries()[name](spark, empty_dir), name, empty_dir)
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -231,11 +231,11 @@ def test_own_sql_can_only_read_and_leaves_no_views(spark, sample_dir, tmp_path):
     warehouse = Warehouse.open(spark, sample_dir)
     with pytest.raises(ParseException):
         analysis.query(warehouse, "DROP VIEW fact_movies")
-    sql = "SELECT 1 AS n, array(count(*)) AS sizes FROM dim_genre; -- ok"
+    sql = "SELECT '{1}' AS n, array(count(*)) AS sizes FROM dim_genre; -- ok"
     result = analysis.query(warehouse, sql)
     assert not spark.catalog.tableExists("fact_movies")
     written = analysis.export_result(result, str(tmp_path))
-    assert (written.row_count, csv_records(written.path)) == (1, [{"n": "1", "sizes": "[19]"}])
+    assert (written.row_count, csv_records(written.path)) == (1, [{"n": "{1}", "sizes": "[19]"}])
 
 
 @pytest.mark.usefixtures("as_if_large")

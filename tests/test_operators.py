@@ -52,11 +52,17 @@ def test_lookup_join_spreads_a_hot_key(spark, skewed, hot_key):
     assert largest_task(joined) < ROWS / 4
 
 
-@pytest.mark.parametrize("cut", ["by_range", "by_block"])
+@pytest.mark.parametrize(
+    "cut",
+    [
+        lambda rows: OrderedRows.by_range(rows, ["key"], ["id"]),
+        lambda rows: OrderedRows.splitting_hot_keys(rows, "key", ["id"]),
+        lambda rows: OrderedRows.by_block(rows, ["key"], ["id"], F.floor(F.col("id") / 100)),
+    ],
+)
 def test_ordered_scans_equal_plain_windows(skewed, cut):
-    block = [F.floor(F.col("id") / 100)] if cut == "by_block" else []
     scanned = (
-        getattr(OrderedRows, cut)(skewed, ["key"], ["id"], *block)
+        cut(skewed)
         .with_totals_before(rows=F.lit(1), total=F.col("amount"))
         .with_last_before("last", F.col("amount"))
         .rows
@@ -71,8 +77,12 @@ def test_ordered_scans_equal_plain_windows(skewed, cut):
     assert_rows(tuples(scanned.select("id", "rows", "total", "last")), tuples(plain))
 
 
-def test_range_blocks_split_a_hot_key(skewed):
-    assert largest_task(OrderedRows.by_range(skewed, ["key"], ["id"]).rows) < ROWS / 4
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_ordered_scans_spread_a_hot_key(skewed, hot_key):
+    rows = skewed.withColumn("key", F.when(F.col("key") == 0, hot_key).otherwise(F.col("key")))
+    assert largest_task(OrderedRows.by_range(rows, ["key"], ["id"]).rows) < ROWS / 4
+    blocks = OrderedRows.splitting_hot_keys(rows, "key", ["id"]).blocked.drop("id", "amount")
+    assert blocks.groupBy(blocks.columns).count().agg(F.max("count")).first()[0] < ROWS / 8
 
 
 def test_top_k_per_group_equals_a_plain_ranking(skewed):

@@ -114,9 +114,10 @@ def test_an_interrupted_snapshot_never_becomes_current(spark, tmp_path):
     assert snapshots.current() == third != abandoned
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_batch_table_takes_each_batch_once_and_merges_them(spark, tmp_path):
     combine = partial(sum_per_key, keys=["text"])
-    totals = BatchTable(spark, str(tmp_path), NOTES, combine, merge_every=3)
+    totals = BatchTable(spark, str(tmp_path), NOTES, combine)
     assert tuples(totals.read()) == []
     for batch_id in [0, 1, 1, 2, 3, 0, 4]:
         totals.add(from_records(spark, [("a", 10**batch_id), ("a", 0)], NOTES), batch_id)

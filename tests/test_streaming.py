@@ -73,6 +73,7 @@ def build_job(name, spark, folder, data_dir):
     return job_class(spark, folder, *fixed_inputs)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
     [
@@ -180,6 +181,7 @@ def test_a_replaced_row_leaves_no_trace_in_the_genre_files(spark, landing):
     assert files_after((3, 2, None, 1.0), (0, 1, "28", 9.0)) == [("Drama", "1", "", "1.01")]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_trends_are_corrected_only_in_the_years_that_a_batch_touches(spark, sample_dir, landing):
     job = YearlyTrends(spark, landing.job_folder, Warehouse.open(spark, sample_dir).facts)
     moved = job.facts.where("release_year = 2015").first().movie_id
@@ -187,6 +189,8 @@ def test_trends_are_corrected_only_in_the_years_that_a_batch_touches(spark, samp
     landing.feed(job)
     corrections = spark.read.parquet(f"{job.state.totals.root}/changes")
     assert_rows(tuples(corrections.select("release_year", "movie_count")), [(1999, 1), (2015, -1)])
+    changed = job.state.totals.read().where("changed_in_batch > 0")
+    assert_rows(tuples(changed.select("release_year")), [(1999,), (2015,)])
 
 
 def test_scoring_resumes_with_the_saved_model(spark, awkward_dir, landing, monkeypatch):
