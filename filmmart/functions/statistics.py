@@ -1,5 +1,6 @@
 """Aggregates whose answer doesn't depend on how the rows were split over tasks."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, WindowSpec
@@ -48,6 +49,16 @@ class Mean:
         return F.try_divide(millionths / _MILLION + rest, count)
 
 
+def sums(amounts: Mapping[str, Column]) -> list[Column]:
+    """The sum of each amount, under its name."""
+    return [F.sum(amount).alias(name) for name, amount in amounts.items()]
+
+
+def sums_again(names: Iterable[str]) -> list[Column]:
+    """The sums of columns that hold sums already, for rolling groups up into larger ones."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def varies(value: Column | str) -> Column:
     """Whether a group has two different values. A computed variance can't tell that exactly."""
     return F.min(value) < F.max(value)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmmart.functions.statistics import sums_again
+
 
 @dataclass(frozen=True)
 class Pick:
@@ -32,14 +34,12 @@ class Pick:
         """
         choose = F.max_by if self.last else F.min_by
         rest = F.struct(*(name for name in rows.columns if name not in [*keys, *summing]))
-        picked = rows.groupBy(*keys).agg(
-            choose(rest, self.position).alias("_picked"),
-            *(F.sum(name).alias(name) for name in summing),
-        )
+        winner = choose(rest, self.position).alias("_picked")
+        picked = rows.groupBy(*keys).agg(winner, *sums_again(summing))
         return picked.select(*keys, *summing, "_picked.*").select(rows.columns)
 
 
 def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up every other column per key."""
     amounts = (name for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    return rows.groupBy(*keys).agg(*sums_again(amounts))

@@ -11,13 +11,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmmart.operators.broadcasts import fits_broadcast
 from filmmart.session import checkpointed
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
 # Bounds the broadcast. A key beyond it has at most a 10,000th of the rows and stays in one piece.
 MAX_SALTED_KEYS = 10_000
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,8 +79,7 @@ def join_group_figures(
     stay where they are; otherwise the join is salted by their counts.
     """
     figures = checkpointed(figures)
-    size = figures.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(figures):
         added = [name for name in figures.columns if name not in keys]
         return rows.join(F.broadcast(figures), list(keys)).select(*rows.columns, *added)
     return lookup_join(rows, figures, keys, spread_by, "inner", key_counts=figures)

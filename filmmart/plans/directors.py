@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmmart.functions.measures import RATING, is_rated, movie_count, reported
 from filmmart.functions.missing import present
+from filmmart.functions.statistics import sums
 from filmmart.operators.effects import member_effects
 from filmmart.operators.lookup_join import lookup_join
 from filmmart.operators.ordered import OrderedRows
@@ -51,7 +52,7 @@ def track_record(facts: DataFrame) -> DataFrame:
     day = ["director", "release_date"]
     movies = facts.where(present(*day))
     amounts = {"count": F.lit(1), "revenue": reported("revenue"), **RATING.parts()}
-    days = movies.groupBy(day).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    days = movies.groupBy(day).agg(*sums(amounts))
 
     career = Window.partitionBy("director").orderBy("release_date")
     earlier = career.rowsBetween(Window.unboundedPreceding, -1)

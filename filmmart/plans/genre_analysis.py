@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmmart.functions.dates import decade_of
 from filmmart.functions.measures import RATING, is_rated, movie_count, reported
-from filmmart.functions.statistics import varies
+from filmmart.functions.statistics import sums, sums_again, varies
 from filmmart.operators.genres import per_genre, with_genre_list
 from filmmart.operators.top_k import top_k_per_group
 from filmmart.warehouse import Warehouse
@@ -63,14 +63,14 @@ def pairs(warehouse: Warehouse) -> DataFrame:
     mixes = (
         with_genre_list(warehouse.facts, warehouse.genres)
         .groupBy(F.sort_array("genre_list").alias("mix"))
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(*sums(amounts))
     )
     sides = ["genre_a", "genre_b"]
     for side in sides:
         names = warehouse.genres.select("genre_id", F.col("genre_name").alias(side))
         members = mixes.withColumn("genre_id", F.explode("mix"))
         mixes = members.join(names, "genre_id").drop("genre_id")
-    shared = mixes.groupBy(sides).agg(*(F.sum(name).alias(name) for name in amounts))
+    shared = mixes.groupBy(sides).agg(*sums_again(amounts))
 
     # A genre paired with itself holds the genre's own count.
     own_count = F.max(F.when(F.col("genre_a") == F.col("genre_b"), F.col("movie_count")))

@@ -9,7 +9,7 @@ from filmmart.functions.dates import decade_of, decade_or_unknown
 from filmmart.functions.measures import RATING, has_money, is_rated, movie_count, roi
 from filmmart.functions.statistics import correlation, varies
 from filmmart.operators.huber import huber_lines
-from filmmart.operators.lookup_join import lookup_join
+from filmmart.operators.lookup_join import join_group_figures
 from filmmart.operators.ranks import exact_quantiles, order_statistics, value_ranks
 from filmmart.sources.tables import from_records
 
@@ -34,8 +34,8 @@ def budget_correlations(facts: DataFrame) -> DataFrame:
     for side in ("budget", "value"):
         ranks = value_ranks(points, ["outcome"], side)
         mean_rank = F.col("rows_below") + (F.col("count") + 1) / 2
-        lookup = ranks.select("outcome", side, mean_rank.alias(f"{side}_rank"))
-        ranked = lookup_join(ranked, lookup, ["outcome", side], ["movie_id"], "inner", ranks)
+        figures = ranks.select("outcome", side, "count", mean_rank.alias(f"{side}_rank"))
+        ranked = join_group_figures(ranked, figures, ["outcome", side], ["movie_id"]).drop("count")
 
     found = ranked.groupBy("outcome").agg(
         movie_count(),

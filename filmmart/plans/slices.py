@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmmart.functions.genre_codes import code_items
 from filmmart.functions.measures import RATING, movie_count, total
+from filmmart.operators.broadcasts import broadcast_if_small
 from filmmart.operators.top_k import top_k_per_group
 from filmmart.plans.reports import director_ranking, established_directors
 
@@ -28,7 +29,7 @@ def slice_members(facts: DataFrame, slices: DataFrame) -> DataFrame:
     any_codes = F.when(F.size("any_genres") > 0, F.col("any_genres").cast("array<string>"))
     wishes = slices.withColumns({**address, "any_codes": any_codes}).drop(*_PICK_LISTS)
     return (
-        offers.join(wishes, list(address))
+        offers.join(broadcast_if_small(wishes), list(address))
         .where(F.col("year_from").isNull() | (F.col("release_year") >= F.col("year_from")))
         .where(F.col("year_to").isNull() | (F.col("release_year") <= F.col("year_to")))
         .where(F.col("any_codes").isNull() | F.arrays_overlap("codes", "any_codes"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmmart.functions.dates import utc_day
 from filmmart.functions.measures import RATING
 from filmmart.functions.missing import present
+from filmmart.functions.statistics import sums
 from filmmart.operators.top_k import top_k_per_group
 from filmmart.plans.star_schema import NEWEST, RECENCY
 
@@ -20,7 +21,7 @@ def yearly_change_by_language(facts: DataFrame) -> DataFrame:
     years = (
         facts.where(present("original_language", "release_date"))
         .groupBy("original_language", F.col("release_year").alias("year_with_movies"))
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(*sums(amounts))
     )
     language = Window.partitionBy("original_language")
     before_next = F.lead("year_with_movies").over(language.orderBy("year_with_movies")) - 1

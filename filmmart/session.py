@@ -38,22 +38,23 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a single-process session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="filmmart-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A shared location that nothing has used yet, for output whose place the caller left open."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/filmmart-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

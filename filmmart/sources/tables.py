@@ -21,9 +21,14 @@ _ENVELOPES = {
 LAKE_ORDER = ["crawl_id", "page", "slot"]
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """One of the input tables of a data folder."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,15 +36,15 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     A JSON record too damaged to say which request it answers counts as never landed.
     """
-    if exists(spark, f"{folder}/{name}.parquet") or not exists(spark, f"{folder}/{name}.json"):
+    if exists(spark, table_path(folder, name)) or not exists(spark, f"{folder}/{name}.json"):
         return read_table(spark, folder, name)
     records = read_json(spark, f"{folder}/{name}.json", TABLES[name], strict=False)
-    return records.dropna(subset=_ENVELOPES.get(name, []))
+    return records.dropna(subset=_ENVELOPES[name])
 
 
 def read_genres(spark: SparkSession, folder: str | None) -> DataFrame:
     """The genre table in ``folder`` if there is one, else the standard list."""
-    if folder is not None and exists(spark, f"{folder}/genres.parquet"):
+    if folder is not None and exists(spark, table_path(folder, "genres")):
         return read_table(spark, folder, "genres")
     return from_records(spark, STANDARD_GENRES.items(), TABLES["genres"])
 

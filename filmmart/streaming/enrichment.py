@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from filmmart.functions.crew import first_director
+from filmmart.operators.broadcasts import broadcast_if_small
 from filmmart.operators.lookup_join import lookup_join
 from filmmart.plans.enrichment import ENTRY_KEY
 from filmmart.plans.listings import (
@@ -67,10 +68,9 @@ class ListingIngest(StreamJob):
         is_next = F.col("page") == F.col("last_page") + F.col("pages_before") + 1
         released = checkpointed(queue.where(is_next).select(PAGE_KEY))
 
-        entries = landed_entries(pool.join(released, PAGE_KEY, "left_semi"))
-        counts = id_frequencies(pool)
+        pages = pool.join(released, PAGE_KEY, "left_semi")
         writes = [
-            (self.lake, lookup_join(entries, directors, ["id"], ENTRY_KEY, key_counts=counts)),
+            (self.lake, _with_directors(pages, directors)),
             (self.waiting, arrivals.join(released, PAGE_KEY, "left_anti")),
         ]
         run_together(self.spark, (partial(table.add, rows, batch_id) for table, rows in writes))
@@ -125,5 +125,12 @@ class LookupPairing(StreamJob):
         return self._appended("lookups", _FINISHED_LOOKUP)
 
 
+def _with_directors(pages: DataFrame, directors: DataFrame) -> DataFrame:
+    """The pages' entries. A small batch narrows the directors down before they are shuffled."""
+    counts = checkpointed(id_frequencies(pages))
+    needed = directors.join(broadcast_if_small(counts.select("id")), "id", "left_semi")
+    return lookup_join(landed_entries(pages), needed, ["id"], ENTRY_KEY, key_counts=counts)
+
+
 def _last_pages(progress: DataFrame) -> DataFrame:
     return progress.groupBy("crawl_id").agg(F.max("last_page").alias("last_page"))

@@ -7,35 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmmart.session import run_together, work_folder
-from filmmart.sources.tables import read_landed
+from filmmart.sources.folders import size_in_bytes
+from filmmart.sources.tables import table_path
 from filmmart.streaming.job import StreamJob
 
+_BYTES_PER_PARTITION = 32 * 2**20
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land anywhere under ``folder``, as a stream."""
+    """The Parquet files that land in ``folder``, which may be a pattern, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.parquet(folder).select(schema.names)
 
 
-def replayed(table: DataFrame, batches: int) -> DataFrame:
-    """All rows of a stored table as a stream of ``batches`` or more, in no particular order.
+def replayed(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    """All rows of a Parquet table as a stream of ``batches`` or more, in no particular order.
 
-    A file source can't split a file over batches, so the rows are first dealt into several.
+    A batch consists of whole files, so a table of too few is first dealt into more.
     """
-    spark = table.sparkSession
-    landing = work_folder(spark, "replay")
-    delivery = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(landing)
-    files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return watch_folder(spark, landing, table.schema, max(1, files // batches))
+    stored = spark.read.schema(schema).parquet
+    if len(stored(path).inputFiles()) < max(batches, 2):
+        delivery = F.pmod(F.xxhash64(*schema.names), F.lit(batches))
+        dealt = stored(path).withColumn("delivery", delivery)
+        path = work_folder(spark, "replay")
+        dealt.write.partitionBy("delivery").parquet(path)
+    return watch_folder(spark, path, schema, max(1, len(stored(path).inputFiles()) // batches))
 
 
 def backfill(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
-    """Build a new job's result from stored tables, by the same code that serves live data."""
+    """Build a new job's result from stored tables, by the same code that serves live data.
+
+    Every partition of a stream's state has a fixed cost, so small tables get only as many as
+    there are cores.
+    """
     spark = job.spark
-    tables = [read_landed(spark, data_dir, name).to(schema) for name, schema in job.inputs.items()]
-    scan_tasks = max(table.rdd.getNumPartitions() for table in tables)
-    streams = run_together(spark, (partial(replayed, table, batches) for table in tables))
-    return job.catch_up(*streams, partitions=max(scan_tasks, spark.sparkContext.defaultParallelism))
+    tables = {table_path(data_dir, name): schema for name, schema in job.inputs.items()}
+    wanted = sum(size_in_bytes(spark, path) for path in tables) // _BYTES_PER_PARTITION
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(max(wanted, spark.sparkContext.defaultParallelism), allowed)
+    replays = (partial(replayed, spark, path, schema, batches) for path, schema in tables.items())
+    return job.catch_up(*run_together(spark, replays), partitions=partitions)

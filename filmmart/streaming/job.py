@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from filmmart.sources.folders import exists
 from filmmart.sources.tables import from_records
 
-# State that must outlast any lateness has to live on disk, and be saved as changes only.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State that outlasts any lateness belongs on disk. A session that names its own store keeps it.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = Lock()
 
@@ -55,10 +56,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger)
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-        if partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _STARTING, _settings_for_start(self.spark, settings):
+        with _STARTING, _settings_for_start(self.spark, partitions):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -77,8 +75,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _settings_for_start(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _settings_for_start(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are put back right after."""
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from filmmart.functions.measures import POPULARITY, RATING, reported
 from filmmart.functions.rounding import round_half_away
+from filmmart.functions.statistics import sums_again
+from filmmart.operators.broadcasts import broadcast_if_small
 from filmmart.operators.dedup import Pick
 from filmmart.operators.genres import Match, per_genre
 from filmmart.plans.dashboard import FIRST_TREND_YEAR
@@ -61,7 +63,8 @@ class MovieTotals:
         with cached(self._newest(batch.to(self.movies.schema))) as arrivals:
             self.movies.add(arrivals, batch_id)
             earlier = self.movies.uncombined(before=batch_id)
-            stored = self._newest(earlier.join(arrivals, "movie_id", "left_semi"))
+            ids = broadcast_if_small(arrivals.select("movie_id"))
+            stored = self._newest(earlier.join(ids, "movie_id", "left_semi"))
             changes = self._signed_changes(stored, arrivals)
             self.totals.add(self._corrections(changes, batch_id), batch_id)
 
@@ -87,9 +90,9 @@ class MovieTotals:
         return Pick(self.order, last=True).per_key(rows, ["movie_id"])
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self.amounts)
         last_change = F.max("changed_in_batch").alias("changed_in_batch")
-        return rows.groupBy(self.group).agg(*sums, last_change).withColumns(_shown_means())
+        groups = rows.groupBy(self.group).agg(*sums_again(self.amounts), last_change)
+        return groups.withColumns(_shown_means())
 
 
 class LiveGenres(StreamJob):

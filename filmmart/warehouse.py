@@ -11,7 +11,7 @@ from filmmart.functions.missing import without_nans
 from filmmart.plans.star_schema import as_dim_date, as_facts
 from filmmart.sources.folders import exists
 from filmmart.sources.snapshots import Snapshots
-from filmmart.sources.tables import read_table
+from filmmart.sources.tables import read_table, table_path
 
 # The tables with their primary keys, dimensions first.
 PRIMARY_KEYS = {"dim_genre": "genre_id", "dim_date": "date_id", "fact_movies": "movie_id"}
@@ -33,7 +33,7 @@ class Warehouse:
         snapshot = Snapshots(spark, location).current()
         if snapshot is not None:
             return cls(lambda name: spark.read.parquet(f"{snapshot}/{name}"))
-        if not exists(spark, f"{location}/movies.parquet"):
+        if not exists(spark, table_path(location, "movies")):
             raise FileNotFoundError(f"there is no warehouse at {location}")
         return cls(partial(_from_plain_tables, spark, location))
 

@@ -68,7 +68,7 @@ def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("filmmart.operators.lookup_join.ROWS_PER_SALT", 5)
     monkeypatch.setattr("filmmart.operators.lookup_join.MAX_SALTED_KEYS", 7)
-    monkeypatch.setattr("filmmart.operators.lookup_join.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("filmmart.operators.broadcasts.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("filmmart.operators.genres.MAX_INLINE_GENRES", 3)
     monkeypatch.setattr("filmmart.operators.graphs.FEW_LINKS", 3)
     monkeypatch.setattr("filmmart.sources.batch_tables.SMALL_TABLE_BYTES", 0)

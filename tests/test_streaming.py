@@ -138,6 +138,16 @@ def test_monitors_are_exact_within_their_allowed_lateness(
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 3
 
 
+def test_a_table_of_enough_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "raw_movies").repartition(4).write.parquet(
+        f"{tmp_path}/raw_movies.parquet"
+    )
+    result = backfill(ListingSpells(spark, f"{tmp_path}/job"), str(tmp_path))
+    assert_as_defined(result, "stream_listing_spells", awkward_dir)
+    logs = [log.read_text() for log in tmp_path.glob("job/checkpoint/sources/0/[0-9]*")]
+    assert len(logs) == 4 and all("raw_movies.parquet/part-" in log for log in logs)
+
+
 def test_a_page_waits_for_its_predecessors_and_none_passes_a_failed_one(spark, landing):
     job = ListingIngest(spark, landing.job_folder, table(spark, "credit_responses", []))
 
