@@ -74,9 +74,9 @@ def avg_popularity() -> Column:
 
 @cache
 def avg_revenue() -> Column:
-    """A group's mean revenue as a whole amount, summed in decimals so that it can't overflow."""
-    summed = F.sum(F.col("revenue").cast("decimal(19,0)")).cast("double")
-    return round_to_whole(F.try_divide(summed, F.count("revenue"))).alias("avg_revenue")
+    """A group's mean revenue as a whole amount, in decimals since its sum outgrows a double."""
+    mean = F.try_divide(F.sum(F.col("revenue").cast("decimal(19,0)")), F.count("revenue"))
+    return round_to_whole(mean).alias("avg_revenue")
 
 
 def total(amount: str) -> Column:

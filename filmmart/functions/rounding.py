@@ -25,7 +25,7 @@ def round_half_away(value: Column, places: int = 2) -> Column:
 
 
 def round_to_whole(value: Column) -> Column:
-    """The rule of :func:`round_half_away` for whole amounts, as a bigint."""
+    """The rule of :func:`round_half_away` for a double or decimal amount, as a bigint."""
     return F.round(_fifteen_digits(value).try_cast("decimal(38,18)")).try_cast("bigint")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ class Mean:
         """The names under which the parts are stored."""
         return [f"{self.column}_{part}" for part in ("count", "millionths", "rest")]
 
-    def parts(self) -> dict[str, Column]:
+    @cached_property
+    def parts(self) -> Mapping[str, Column]:
         """What one row adds to each part. A null adds nothing."""
         value = F.coalesce(F.col(self.column), F.lit(0.0))
         count = F.col(self.column).isNotNull().cast("bigint")
@@ -35,7 +37,7 @@ class Mean:
 
     def of_rows(self) -> Column:
         """The mean as an aggregate over rows; null without values."""
-        return self._combine(*(F.sum(part) for part in self.parts().values()))
+        return self._combine(*(F.sum(part) for part in self.parts.values()))
 
     def of_parts(self, over: WindowSpec | None = None) -> Column:
         """The mean from the summed parts of one row, or of a window of rows."""

@@ -90,7 +90,7 @@ def split_script(script: str) -> list[Statement]:
 def query(warehouse: Warehouse, sql: str) -> DataFrame:
     """The result of one query over ``fact_movies``, ``dim_date`` and ``dim_genre``.
 
-    The function ``round_half_away(value, places)`` rounds as the standard reports do.
+    The function ``round_half_away(value, places)`` has the rounding of the standard reports.
     """
     statements = split_script(sql)
     if len(statements) != 1:

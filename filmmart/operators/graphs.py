@@ -11,6 +11,7 @@ from filmmart.session import checkpointed
 
 # Once contraction has left this few links, one task settles them faster than more passes would.
 FEW_LINKS = 50_000
+_ITERATIONS_PER_CHECKPOINT = 10
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     per_link = (F.col("rank") / F.col("count")).alias("per_link")
     each_salt = every_salt(salts_for(F.col("count"))).alias("salt")
     received = F.sum(F.col("per_link") * F.col("weight"))
-    for _ in range(iterations):
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+            ranks = checkpointed(ranks)
         offers = ranks.select("number", per_link, each_salt)
         ranks = (
             edges.join(offers.hint("shuffle_hash"), ["number", "salt"])

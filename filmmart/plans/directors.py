@@ -51,7 +51,7 @@ def track_record(facts: DataFrame) -> DataFrame:
     """
     day = ["director", "release_date"]
     movies = facts.where(present(*day))
-    amounts = {"count": F.lit(1), "revenue": reported("revenue"), **RATING.parts()}
+    amounts = {"count": F.lit(1), "revenue": reported("revenue"), **RATING.parts}
     days = movies.groupBy(day).agg(*sums(amounts))
 
     career = Window.partitionBy("director").orderBy("release_date")

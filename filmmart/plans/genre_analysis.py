@@ -59,7 +59,7 @@ def pairs(warehouse: Warehouse) -> DataFrame:
     Movies are first summed up per mix of genres, so the pairs come from the distinct mixes, of
     which the genre list allows only so many, and not from the movies.
     """
-    amounts = {"movie_count": F.lit(1), **RATING.parts()}
+    amounts = {"movie_count": F.lit(1), **RATING.parts}
     mixes = (
         with_genre_list(warehouse.facts, warehouse.genres)
         .groupBy(F.sort_array("genre_list").alias("mix"))

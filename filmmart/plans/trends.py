@@ -17,7 +17,7 @@ def yearly_change_by_language(facts: DataFrame) -> DataFrame:
     The windows run over a language's years and not its movies, so a dominant language is no larger
     than any other.
     """
-    amounts = {"movie_count": F.lit(1), **RATING.parts()}
+    amounts = {"movie_count": F.lit(1), **RATING.parts}
     years = (
         facts.where(present("original_language", "release_date"))
         .groupBy("original_language", F.col("release_year").alias("year_with_movies"))

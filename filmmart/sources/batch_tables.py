@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from filmmart.sources.folders import child_names, is_finished, mark_finished, size_in_bytes
 from filmmart.sources.tables import from_records
 
-SMALL_TABLE_BYTES = 32 * 2**20
+SMALL_TABLE_BYTES = 8 * 2**20
 MOST_LIVE_FOLDERS = 16
 
 _CHANGES = "changes"

@@ -1,5 +1,6 @@
 """Streams to feed the jobs with: a folder in which files land, or a stored table played back."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,11 @@ def replayed(spark: SparkSession, path: str, schema: StructType, batches: int) -
         dealt = stored(path).withColumn("delivery", delivery)
         path = work_folder(spark, "replay")
         dealt.write.partitionBy("delivery").parquet(path)
-    return watch_folder(spark, path, schema, max(1, len(stored(path).inputFiles()) // batches))
+    files = len(stored(path).inputFiles())
+    files_per_batch = math.ceil(files / batches)
+    if files_per_batch * (batches - 1) >= files:
+        files_per_batch -= 1
+    return watch_folder(spark, path, schema, max(files_per_batch, 1))
 
 
 def backfill(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:

@@ -113,7 +113,7 @@ class LiveGenres(StreamJob):
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of cleaned rows and refresh the dataset."""
         self.state.take(batch, batch_id)
-        write_csv(self.result().coalesce(1), self.folder, "genres")
+        write_csv(self.result(), self.folder, "genres")
 
     def result(self) -> DataFrame:
         genres = _figures(self.state.totals.read(), "genre_name")
@@ -170,7 +170,7 @@ class YearlyTrends(StreamJob):
 
 
 def _signed_amounts(**money: Column) -> list[Column]:
-    amounts = {"movie_count": F.lit(1), **RATING.parts(), **POPULARITY.parts(), **money}
+    amounts = {"movie_count": F.lit(1), **RATING.parts, **POPULARITY.parts, **money}
     return [(amount * F.col("sign")).alias(name) for name, amount in amounts.items()]
 
 
@@ -181,5 +181,6 @@ def _shown_means() -> dict[str, Column]:
 
 
 def _figures(totals: DataFrame, group: str, *money: str) -> DataFrame:
-    occupied = totals.where(F.col("movie_count") > 0)
+    """The groups that have a movie. They are only genres or years, so one task sorts them."""
+    occupied = totals.where(F.col("movie_count") > 0).coalesce(1)
     return occupied.select(group, "movie_count", *_shown_means(), *money)

@@ -14,6 +14,7 @@ from filmmart.functions.csv_text import parse_number
 from filmmart.functions.dates import decade_of, parse_date, utc_day
 from filmmart.functions.genre_codes import code_fragments, code_items, join_codes
 from filmmart.functions.json_text import with_json_object
+from filmmart.functions.measures import avg_revenue
 from filmmart.functions.rounding import round_half_away, round_half_even, round_to_whole
 from filmmart.functions.statistics import Mean, correlation
 from filmmart.functions.text import name_key, title_key
@@ -68,6 +69,12 @@ def test_mean_of_many_values_lands_exactly_on_a_half(spark):
         assert tuples(rows.agg(round_half_away(Mean("rating").of_rows()))) == [(6.13,)]
 
 
+def test_mean_revenue_is_exact_when_the_sum_outgrows_a_double(spark):
+    # The mean is a five-hundredth above a half, which a double of this size can't hold.
+    revenue = (10**14 + (F.col("id") < 251).cast("int")).alias("revenue")
+    assert tuples(spark.range(500).select(revenue).agg(avg_revenue())) == [(10**14 + 1,)]
+
+
 def test_correlation_with_a_constant_is_null(spark):
     rows = spark.range(999, numPartitions=7).withColumn("constant", F.lit(0.1))
     assert tuples(rows.agg(correlation("id", "constant"))) == [(None,)]
