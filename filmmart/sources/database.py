@@ -4,7 +4,7 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -19,7 +19,6 @@ from filmmart.sources.tables import from_records
 log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
-_DERBY_DROPPED = "08006"
 
 
 @dataclass(frozen=True)
@@ -127,10 +126,11 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     system = java_class(spark, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     address = f"jdbc:derby:memory:filmmart_{uuid.uuid4().hex}"
-    yield Database(spark, f"{address};create=true")
+    manager = java_class(spark, "java.sql.DriverManager")
+    manager.getConnection(f"{address};create=true").close()
     try:
-        java_class(spark, "java.sql.DriverManager").getConnection(f"{address};drop=true")
-    except Py4JJavaError as outcome:
+        yield Database(spark, address)
+    finally:
         # Derby confirms a drop by refusing the connection.
-        if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
-            raise
+        with suppress(Py4JJavaError):
+            manager.getConnection(f"{address};drop=true")

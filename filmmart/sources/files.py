@@ -71,7 +71,8 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
     # Left to detect Windows line ends, Spark would also rewrite the line breaks inside fields.
     rows = reader.option("lineSep", "\n").csv(path)
-    if not rows.columns or not rows.columns[-1].endswith("\r"):
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None or not header.value.endswith("\r"):
         return rows
     *others, last = (rows[index] for index in range(len(rows.columns)))
     stripped = empty_to_null(F.regexp_replace(last, r"\r\z", ""))

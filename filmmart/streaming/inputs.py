@@ -20,7 +20,8 @@ def watch_folder(
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, which may be a pattern, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(schema.names)
+    # By default Spark skips a file that was written a week before the newest one it has read.
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(schema.names)
 
 
 def replayed(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmmart.operators.draws import lot, lot_threshold, with_draw_number
 from filmmart.operators.effects import member_effects
-from filmmart.operators.graphs import connected_components
+from filmmart.operators.graphs import connected_components, page_rank
 from filmmart.operators.huber import huber_lines
 from filmmart.operators.lookup_join import lookup_join
 from filmmart.operators.ordered import OrderedRows
@@ -131,6 +131,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert_rows(tuples(found.drop("component")), [(0, 301), (1000, 200), (5000, 2)])
 
 
+def test_page_rank_of_a_star_settles_past_a_checkpoint(spark):
+    links = spark.range(1, 21).select(F.lit(0).cast("bigint").alias("a"), F.col("id").alias("b"))
+    ranks = {node: rank for node, _, rank in tuples(page_rank(links, iterations=12, damping=0.1))}
+    assert ranks[0] == pytest.approx((1 + 0.1 * 20) / 1.1)
+    assert sum(ranks.values()) == pytest.approx(21)
+
+
 def test_huber_lines_reach_the_minimum_also_in_hard_cases(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=300)

@@ -41,6 +41,11 @@ def test_filters_reach_the_scan_and_long_text_is_not_read(spark, sample_dir, pla
     assert not any("overview" in columns for columns in re.findall(r"ReadSchema: .*", plan))
 
 
+def test_the_first_trend_year_reaches_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(dashboard.yearly_trends(Warehouse.open(spark, sample_dir)))
+    assert "GreaterThanOrEqual(release_date,1990-01-01)" in plan
+
+
 @pytest.mark.parametrize("name", ["top_rated_movies", "top_roi"])
 def test_rankings_of_movies_shuffle_nothing(spark, sample_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, sample_dir))

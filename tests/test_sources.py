@@ -45,6 +45,12 @@ def test_csv_is_read_by_column_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), struct_of(other=INT))
 
 
+def test_csv_from_a_spreadsheet_may_start_with_a_byte_order_mark(spark, tmp_path):
+    content = '"n","text"\r\n"1","a"\r\n2,b\r\n3,\r\n'
+    (tmp_path / "a.csv").write_bytes(content.encode("utf-8-sig"))
+    assert tuples(read_csv(spark, str(tmp_path), NOTES)) == [("a", 1), ("b", 2), (None, 3)]
+
+
 def test_json_spells_out_nulls(spark, tmp_path):
     written = write_json(from_records(spark, [("é", None)], NOTES), str(tmp_path), "notes")
     lines = "".join(file.read_text("utf-8") for file in Path(written.path).glob("part-*"))

@@ -1,6 +1,7 @@
 """Streaming jobs resume after a stop without losing or doubling a row."""
 
 import itertools
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -178,6 +179,24 @@ def test_a_late_row_joins_two_spells(spark, landing):
     assert tuples(landing.feed(job)) == [(1, datetime(2026, 1, 1), datetime(2026, 1, 5), 3, 2.0)]
 
 
+def test_a_running_job_takes_in_a_file_that_was_written_long_ago(spark, landing):
+    job = ListingSpells(spark, landing.job_folder)
+    folder = landing.root / "raw_movies"
+    landing.land("raw_movies", [{"id": 1, "fetched_at": after()}])
+    delayed = landing.root / "delayed.parquet"
+    pq.write_table(arrow_table("raw_movies", [{"id": 2, "fetched_at": after()}]), delayed)
+    os.utime(delayed, (1e9, 1e9))
+
+    query = job.start(watch_folder(spark, str(folder), job.inputs["raw_movies"]), every="1 second")
+    try:
+        query.processAllAvailable()
+        delayed.rename(folder / delayed.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert landing.feed(job).count() == 2
+
+
 def test_a_replaced_row_leaves_no_trace_in_the_genre_files(spark, landing):
     job = LiveGenres(spark, landing.job_folder, read_genres(spark, None))
 
