@@ -87,3 +87,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     spans, steps = np.repeat(longer, further), 8 * ranges(1, further)
     np.add.at(hashes, spans, read(starts[spans] + steps, lengths[spans] - steps))
     return hashes
+
+
+def hash_windows(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at each start, given :func:`eight_bytes` of the data."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(0, length, 8):
+        hashes = mix(hashes + GOLDEN + (eights[starts + step] & _LOW_BYTES[min(length - step, 8)]))
+    return hashes
