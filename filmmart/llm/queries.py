@@ -9,17 +9,47 @@ from pyspark.sql import functions as F
 
 from filmmart.llm.arrays import values_of
 from filmmart.llm.bpe import BpeTokenizer, decoded, encode_documents, tokenizer_file
+from filmmart.llm.fuzzy_passages import remove_fuzzy_passages
 from filmmart.llm.language_model import LanguageModel
 from filmmart.llm.main_text import extract_main_text
 from filmmart.llm.near_duplicates import near_duplicate_classes
+from filmmart.llm.neighbours import nearest_neighbours
 from filmmart.llm.packing import pack_documents
 from filmmart.llm.quality import QualityClassifier
+from filmmart.llm.repeated_bytes import remove_repeats
+from filmmart.llm.similar_embeddings import similar_embedding_classes
 from filmmart.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.7
 
+# All columns of language_model_scores but the last, stated a second time for DuckDB.
+UNIGRAM_SCORES_SQL = r"""
+WITH lowered AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+checksums AS (
+    SELECT doc_id, xor(4294967295, list_reduce(
+        flatten(list_transform(string_split(doc_id::VARCHAR, ''),
+            lambda digit: [ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384),
+        4294967295)) AS crc32
+    FROM documents),
+tokens AS (
+    SELECT doc_id, crc32 % 7 = 2 AS held_out,
+        unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), ' end')) AS token
+    FROM lowered JOIN checksums USING (doc_id)),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+    (SELECT coalesce(sum(seen), 0) FROM counts)::BIGINT AS train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (SELECT coalesce(sum(seen + 1), 0) + 1 FROM counts)))
+        AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree learned from six in seven of them."""
@@ -57,6 +87,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_read(spark, data_dir, "documents"), tokenizer, with_ids=False)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of links and its class under a cosine of 0.9."""
+    return similar_embedding_classes(_read(spark, data_dir, "embeddings"))
+
+
+def fuzzy_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one nearly repeats."""
+    return remove_fuzzy_passages(_read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.size("passages").cast("bigint").alias("n_passages"),
+        F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids"),
+        "text",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     return extract_main_text(_read(spark, data_dir, "pages")).withColumn(
@@ -64,6 +111,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_repeats(_read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, learned from three in four of the labels."""
     docs, held_out = _read(spark, data_dir, "documents"), _held_out(folds=4)
@@ -74,6 +132,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for each whose id is divisible by 20."""
+    return nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
