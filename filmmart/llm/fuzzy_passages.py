@@ -29,9 +29,8 @@ from filmmart.llm.runtime import (
     staged,
     with_keys,
 )
-from filmmart.llm.spans import listed, outside, with_spans
+from filmmart.llm.spans import listed, outside, with_spans, without_nested
 from filmmart.llm.words import Words
-from filmmart.operators.lookup_join import lookup_join
 
 # No two chains start at the same word of a document.
 _CHAIN = ["key", "x_first"]
@@ -128,8 +127,8 @@ def remove_fuzzy_passages(
             "key long, start int, end int, source long, source_start int, source_end int, edits int",
         )
         ids = keyed.selectExpr("key AS source", "doc_id AS source_doc_id")
-        named = lookup_join(scratch.stage(found), ids, ["source"], ["key"], "inner")
-        lists = staged(listed(named.drop("source")), "fuzzy-passages")
+        named = without_nested(found.join(ids, "source"), "source").drop("source")
+        lists = staged(listed(named), "fuzzy-passages")
     passages = lists.schema["spans"].dataType.simpleString()
     schema = f"doc_id long, n_words long, n_removed long, passages {passages}, text string"
     return map_each_batch(with_spans(keyed, lists), _without_passages, schema)
@@ -143,7 +142,8 @@ def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> Da
         )
         firsts = early.stage(firsts.where("count > 1"))
         matches = (
-            lookup_join(seeds.drop("y"), firsts, ["seed"], ["key"], "inner", firsts)
+            seeds.drop("y")
+            .join(firsts.hint("shuffle_hash"), "seed")
             .where("source < key")
             .select("key", "source", "x", "y")
             .repartition("key")
@@ -171,7 +171,7 @@ def _with_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     hashed = map_each_batch(texts, hash_words, "holder long, words binary")
     low, high = F.col("low") * _WORD_BYTES, F.col("high") * _WORD_BYTES
     sides = (
-        lookup_join(requests, hashed, ["holder"], _CHAIN, "inner")
+        requests.join(hashed, "holder")
         .select(*_CHAIN, "side", F.substring("words", low + 1, high - low).alias("words"))
         .groupBy(_CHAIN)
         .agg(*(F.max(F.when(F.col("side") == s, F.col("words"))).alias(f"{s}_words") for s in "xy"))

@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmmart.llm.arrays import run_offsets
+from filmmart.llm.arrays import number_values, run_offsets
 from filmmart.llm.runtime import Batches, Columns, Scratch, in_blocks, map_batches
 from filmmart.operators.graphs import connected_components
-from filmmart.operators.lookup_join import lookup_join
 
+# As many links as one task can settle in a second and some tens of megabytes.
+FEW_LINKS = 500_000
 _TILE = ["bucket", "tile"]
 _BLOCK_BYTES = 4 * 2**20
 # The two sides of each tile of a block, as slices of its rows. They may be the same slice.
@@ -67,23 +68,33 @@ def spanning_links(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray
     return linked, roots[linked]
 
 
+def fewer_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`spanning_links` between arbitrary keys."""
+    keys, nodes = number_values(np.append(a, b))
+    members, roots = spanning_links(*np.split(nodes, 2), len(keys))
+    return keys[members], keys[roots]
+
+
 def least_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``key`` that is an end ``a`` or ``b`` of a link, with the least key that it reaches as
-    its ``root``.
+    """Each ``key`` that staged links between ``a`` and ``b`` lead to a lower one, with the lowest
+    as its ``root``. The graph is contracted on the cluster unless it is counted to be small.
     """
-    nodes = scratch.stage(connected_components(links.select("a", "b")))
-    roots = nodes.groupBy("component").agg(F.min("node").alias("root"), F.count("*").alias("count"))
-    rooted = lookup_join(nodes, roots, ["component"], ["node"], "inner", key_counts=roots)
-    return scratch.stage(rooted.select(F.col("node").alias("key"), "root"))
+
+    def settle(batches: Batches) -> Iterator[Columns]:
+        if few := list(batches):
+            yield fewer_links(*(end.to_numpy() for end in pa.concat_batches(few)))
+
+    if links.count() <= FEW_LINKS:
+        return scratch.stage(map_batches(links["a", "b"].coalesce(1), settle, "key long, root long"))
+    nodes = scratch.stage(connected_components(links["a", "b"])).toDF("key", "component")
+    roots = scratch.stage(nodes.groupBy("component").agg(F.min("key").alias("root")))
+    return scratch.stage(nodes.join(roots, "component").where("key <> root")["key", "root"])
 
 
 def classes(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
-    """Add ``component_id`` and ``kept`` to keyed rows, given the ``roots`` of the linked ones."""
+    """Add ``component_id`` and ``kept`` to keyed rows, given :func:`least_reachable` of their links."""
     ids = rows.select(F.col("key").alias("root"), F.col(id_column).alias("component_id"))
-    named = lookup_join(roots, ids, ["root"], ["key"], "inner")
-    is_alone = F.col("root").isNull()
-    return rows.join(named, "key", "left").select(
-        *rows.columns,
-        F.when(is_alone, F.col(id_column)).otherwise(F.col("component_id")).alias("component_id"),
-        (is_alone | (F.col("root") == F.col("key"))).alias("kept"),
-    )
+    kept = F.col("root").isNull()
+    component = F.when(kept, F.col(id_column)).otherwise(F.col("component_id"))
+    joined = rows.join(roots.join(ids, "root"), "key", "left")
+    return joined.select(*rows.columns, component.alias("component_id"), kept.alias("kept"))

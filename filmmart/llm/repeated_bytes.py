@@ -46,7 +46,6 @@ from filmmart.llm.runtime import (
 )
 from filmmart.llm.spans import listed, maximal_spans, outside, with_spans
 from filmmart.llm.words import eight_bytes, hash_windows
-from filmmart.operators.lookup_join import lookup_join
 
 MOST_FRAGMENTS_PER_ANCHOR = 4096
 _SECTION_BYTES = 2**16
@@ -119,8 +118,7 @@ def _find_spans(texts: DataFrame, length: int, anchor_length: int, scratch: Scra
         named = inner.join(crowded.select("key", *_FRAGMENT), "key")
         found = found.union(named.select(*_FRAGMENT, "start", "end"))
 
-    counts = fragments.select(*_FRAGMENT, F.col("copies").alias("count"))
-    spans = lookup_join(places, found, _FRAGMENT, ["key", "start"], "inner", counts)
+    spans = places.join(found, _FRAGMENT)
     return maximal_spans(spans.selectExpr("key", "start + low AS start", "start + high AS end"))
 
 
@@ -135,7 +133,7 @@ def _with_shared_anchors(
             F.count("*").alias("count"), F.bool_or("recurs").alias("recurs")
         )
         anchors = early.stage(anchors.where("count > 1 OR recurs").drop("recurs"))
-        shared = lookup_join(places, anchors, ["anchor"], ["key", "start"], "inner", anchors)
+        shared = places.join(anchors.hint("shuffle_hash"), "anchor")
         is_crowded = (F.col("count") > MOST_FRAGMENTS_PER_ANCHOR) & F.lit(anchor_length < length)
         return scratch.stage(shared.withColumn("crowded", is_crowded).drop("count", "recurs"))
 

@@ -1,4 +1,8 @@
-"""How the corpus operators meet Spark: Arrow tasks, staged tables and row keys."""
+"""How the corpus operators meet Spark: Arrow tasks, staged tables and row keys.
+
+A join on a key that may be hot takes both sides from staged tables or straight from tasks, never
+from an aggregation on that key. That is the shape in which adaptive execution splits a skewed join.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, groupby

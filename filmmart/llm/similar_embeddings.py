@@ -19,7 +19,6 @@ from filmmart.llm.binary_codes import HammingIndex
 from filmmart.llm.links import Tiles, classes, least_reachable, map_tiles, spanning_links
 from filmmart.llm.runtime import Columns, Scratch, prepare_workers, staged, with_keys
 from filmmart.llm.vectors import as_matrix, rescaled, usable_vectors
-from filmmart.operators.lookup_join import lookup_join
 
 # Substrings are as long as it takes for a bucket to hold about this many vectors.
 VECTORS_PER_BUCKET = 256
@@ -44,18 +43,17 @@ def similar_embedding_classes(
         distinct = scratch.stage(
             vectors.groupBy("embedding").agg(F.min("key").alias("first"), F.count("*").alias("count"))
         )
-        copies = lookup_join(vectors, distinct, ["embedding"], ["key"], "inner", distinct)
-        copies = scratch.stage(copies.drop("embedding"))
-        found = scratch.stage(_search(distinct, cosine, recall, sample_size, scratch))
+        copies = scratch.stage(vectors.join(distinct, "embedding").drop("embedding"))
+        found = _search(distinct, cosine, recall, sample_size, scratch)
+        found = scratch.stage(found.groupBy("a", "b").agg(F.sum("links").alias("links")))
 
-        links = found.select("a", "b").union(copies.select("key", "first")).where("a <> b")
-        roots = least_reachable(scratch.stage(links.distinct()), scratch)
-        degrees = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-        counted = lookup_join(copies, degrees, ["first"], ["key"], key_counts=distinct).select(
-            "key", (F.zeroifnull("links") + F.col("count") - 1).alias("n_links")
-        )
-        rows = keyed.select("key", "vec_id").join(counted, "key", "left").fillna(0, ["n_links"])
-        return staged(classes(rows, "vec_id", roots).drop("key"), "embedding-classes")
+        links = found["a", "b"].union(copies["key", "first"]).where("a <> b")
+        rows = classes(keyed["key", "vec_id"], "vec_id", least_reachable(links, scratch))
+        degrees = scratch.stage(found.groupBy("a").sum("links").toDF("first", "links"))
+        counted = rows.join(copies.join(degrees, "first", "left"), "key", "left")
+        n_links = F.zeroifnull("links") + F.zeroifnull(F.col("count") - 1)
+        result = counted.select("vec_id", n_links.alias("n_links"), "component_id", "kept")
+        return staged(result, "embedding-classes")
 
 
 def _search(
@@ -76,10 +74,10 @@ def _search(
         buckets = np.arange(index.tables) << _TABLE_SHIFT | substrings
         return as_lists(buckets.ravel(), row_offsets(buckets))
 
-    indexed = scratch.stage(distinct.withColumn("bucket", buckets_of("embedding")))
-    members = indexed.withColumn("bucket", F.explode("bucket")).withColumnRenamed("count", "copies")
+    indexed = distinct.withColumnRenamed("count", "copies").withColumn("bucket", buckets_of("embedding"))
+    members = indexed.withColumn("bucket", F.explode_outer("bucket"))
     large = scratch.stage(members.groupBy("bucket").count().where(F.col("count") > MEMBERS_PER_GROUP))
-    sized = lookup_join(members, large, ["bucket"], ["first"], key_counts=large)
+    sized = members.join(large, "bucket", "left")
     groups = F.coalesce(F.ceil(F.col("count") / MEMBERS_PER_GROUP), F.lit(1))
     group = F.pmod(F.xxhash64("first"), groups)
     return map_tiles(sized, group, groups, partial(_rerank, index, cosine), schema)

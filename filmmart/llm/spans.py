@@ -20,6 +20,13 @@ def maximal_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def without_nested(spans: DataFrame, preference: str) -> DataFrame:
+    """Leave out spans that lie within another; of equal ones, the least ``preference`` stays."""
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), preference)
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("reach", reach).where("reach IS NULL OR reach < end").drop("reach")
+
+
 def listed(spans: DataFrame) -> DataFrame:
     """Each ``key`` with the sorted list of its ``spans``. A text's length bounds their number."""
     fields = F.struct("start", "end", *spans.drop("key", "start", "end").columns)
