@@ -10,7 +10,8 @@ from filmmart.jobs.export import export_dashboard
 from filmmart.jobs.ingest import PARQUET_COPY, ingest
 from filmmart.jobs.load import load
 from filmmart.jobs.reporting import deliver_reports
-from filmmart.sources.folders import is_finished, mark_finished
+from filmmart.sources.folders import exists, is_finished, mark_finished
+from filmmart.sources.tables import table_path
 from filmmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,11 @@ def run_all(spark: SparkSession, landing: str, output: str) -> RunFolders:
     """
     run = RunFolders(*(f"{output}/{stage.name}" for stage in fields(RunFolders)))
     warehouse = partial(Warehouse.open, spark, run.warehouse)
+    genres = landing if exists(spark, table_path(landing, "genres")) else None
     stages = {
         run.lake: lambda: ingest(spark, landing, run.lake),
         run.warehouse: lambda: load(
-            spark, f"{run.lake}/{PARQUET_COPY}", run.warehouse, genres_folder=landing
+            spark, f"{run.lake}/{PARQUET_COPY}", run.warehouse, genres_folder=genres
         ),
         run.reports: lambda: deliver_reports(warehouse(), run.reports),
         run.dashboard: lambda: export_dashboard(warehouse(), run.dashboard),

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from filmmart.functions.genre_codes import join_codes
 from filmmart.plans.enrichment import ENTRY_KEY, enriched_entries
-from filmmart.plans.listings import crawl_stops
+from filmmart.plans.listings import crawl_stops, page_ledger
 from filmmart.plans.quality import summary
 from filmmart.schemas import FLAT_MOVIE
-from filmmart.session import checkpointed, run_together
+from filmmart.session import run_together, work_folder
 from filmmart.sources.files import store, write_csv, write_json, write_parquet
 from filmmart.sources.tables import read_landed
 
@@ -39,16 +39,20 @@ def ingest(
     """Write the enriched movies of all crawls in ``landing`` to ``lake``, replacing earlier copies.
 
     The JSON copy keeps the genre list as a list; the CSV and Parquet copies are flat. The table
-    ``crawl_stops`` beside them tells where each crawl ended. ``max_pages`` and ``quota`` limit the
-    pages read and the movies enriched per crawl; by default there is no limit.
+    ``crawl_stops`` beside them tells where each crawl ended, and damaged JSON is in ``quarantine``.
+    ``max_pages`` and ``quota`` limit the pages read and the movies enriched per crawl; by default
+    there is no limit.
     """
-    pages = read_landed(spark, landing, "listing_pages")
+    pages, details, credits = (
+        read_landed(spark, landing, name, f"{lake}/quarantine")
+        for name in ("listing_pages", "detail_responses", "credit_responses")
+    )
     if max_pages is not None:
         pages = pages.where(F.col("page") <= max_pages)
-    details = read_landed(spark, landing, "detail_responses")
-    credits = read_landed(spark, landing, "credit_responses")
-    enriched = enriched_entries(pages, details, credits, quota=quota)
-    records = checkpointed(enriched.select(*ENTRY_KEY, *FLAT_MOVIE.names))
+    staging = work_folder(spark, "ingest")
+    ledger = store(page_ledger(pages), staging, "page_ledger")
+    enriched = enriched_entries(pages, details, credits, quota=quota, ledger=ledger)
+    records = store(enriched.select(*ENTRY_KEY, *FLAT_MOVIE.names), staging, "records")
     flat = records.withColumn("genre_ids", join_codes(F.col("genre_ids")))
 
     def write_main_copy() -> Ingested:
@@ -59,7 +63,7 @@ def ingest(
         write_main_copy,
         partial(write_json, records, lake, "movies_json"),
         partial(write_csv, flat, lake, "movies_csv"),
-        partial(write_parquet, crawl_stops(pages), lake, "crawl_stops"),
+        partial(write_parquet, crawl_stops(ledger), lake, "crawl_stops"),
     ]
     ingested, *_ = run_together(spark, writes)
     log.info("ingested %s", ingested.summary.asDict())

@@ -1,22 +1,24 @@
 """The load jobs: build the star schema from flat rows, check it, and publish it all at once."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmmart.plans.changes import merged_movies
+from filmmart.plans.changes import rekeyed, updated_movies
 from filmmart.plans.quality import fact_violations, require_no_violations, violations
 from filmmart.plans.star_schema import (
     FIRST,
     NEWEST,
     as_dim_date,
     as_facts,
-    loadable_rows,
+    cleaned,
+    judged_rows,
     new_date_keys,
-    rejected_rows,
+    split_genres,
     with_date_id,
 )
-from filmmart.session import run_together
+from filmmart.session import cached, run_together
 from filmmart.sources.files import store, write_parquet
 from filmmart.sources.snapshots import Snapshots
 from filmmart.sources.tables import read_flat_movies, read_genres
@@ -31,27 +33,45 @@ def load(
     genres_folder: str | None = None,
 ) -> Warehouse:
     """Rebuild the warehouse at ``location`` from the CSV or Parquet files at ``flat_movies``."""
-    raw = read_flat_movies(spark, flat_movies, file_format)
-    return refresh(raw, read_genres(spark, genres_folder), location)
+    raw, broken = read_flat_movies(spark, flat_movies, file_format)
+    return refresh(raw, read_genres(spark, genres_folder), location, broken)
 
 
-def refresh(raw: DataFrame, genres: DataFrame, location: str) -> Warehouse:
-    """Replace the warehouse by one that holds the first row of each movie in ``raw``."""
-    return _publish(
-        location, genres, new_date_keys(raw), loadable_rows(raw, FIRST), rejected_rows(raw, FIRST)
-    )
+def refresh(
+    raw: DataFrame, genres: DataFrame, location: str, broken: DataFrame | None = None
+) -> Warehouse:
+    """Replace the warehouse by one that holds the first row of each movie in ``raw``.
+
+    ``broken`` are records that couldn't be read as rows; they join the quarantine.
+    """
+    with cached(judged_rows(raw, FIRST)) as rows:
+        movies, refused = cleaned(rows.where("reason = ''")), rows.where("reason <> ''")
+        if broken is not None:
+            refused = refused.unionByName(broken, allowMissingColumns=True)
+        keyed = partial(with_date_id, movies)
+        return _publish(location, genres, new_date_keys(raw), keyed, quarantine=refused)
 
 
 def update(current: Warehouse, raw: DataFrame, location: str) -> Warehouse:
     """Publish ``current`` with the newest row of each movie in ``raw`` merged into it.
 
     Unlike a refresh this keeps the movies that weren't crawled again, every date key, and the
-    values for which the newest row has a null.
+    values for which the newest row has a null. A row that is older than the stored one changes
+    nothing. Stored keys that match no date are looked up again and listed in ``dangling_dates``.
     """
     stored_keys = current.dates.select("date_id", "full_date")
     date_keys = stored_keys.unionByName(new_date_keys(raw, stored_keys))
-    movies = merged_movies(current.facts, loadable_rows(raw, NEWEST))
-    return _publish(location, current.genres, date_keys, movies, rejected_rows(raw, NEWEST))
+    dated = current.facts.select("movie_id", "date_id", "release_date").dropna(subset="date_id")
+    with cached(judged_rows(raw, NEWEST)) as rows:
+        movies = updated_movies(current.facts_with_recency, cleaned(rows.where("reason = ''")))
+        return _publish(
+            location,
+            current.genres,
+            date_keys,
+            partial(rekeyed, movies, stored_keys),
+            quarantine=rows.where("reason <> ''"),
+            dangling_dates=dated.join(stored_keys, "date_id", "left_anti"),
+        )
 
 
 def validate(warehouse: Warehouse) -> None:
@@ -64,23 +84,30 @@ def validate(warehouse: Warehouse) -> None:
 
 
 def _publish(
-    location: str, genres: DataFrame, date_keys: DataFrame, movies: DataFrame, rejected: DataFrame
+    location: str,
+    genres: DataFrame,
+    date_keys: DataFrame,
+    keyed_movies: Callable[[DataFrame], DataFrame],
+    **findings: DataFrame,
 ) -> Warehouse:
-    """Write the tables and the quarantine as a snapshot that readers see only once it is valid."""
-    spark = movies.sparkSession
+    """Write the tables and the ``findings`` as a snapshot that readers see only once it is valid.
+
+    ``keyed_movies`` gives the movies with their ``date_id``, from the written dates.
+    """
+    spark = genres.sparkSession
+    genres, findings["genre_quarantine"] = split_genres(genres)
     with Snapshots(spark, location).publish() as snapshot:
 
         def write_star() -> tuple[DataFrame, DataFrame]:
             dim_date = store(as_dim_date(date_keys), snapshot, "dim_date")
-            facts = as_facts(with_date_id(movies, dim_date))
-            return store(facts, snapshot, "fact_movies"), dim_date
+            return store(as_facts(keyed_movies(dim_date)), snapshot, "fact_movies"), dim_date
 
         writes = [
             write_star,
             partial(store, genres, snapshot, "dim_genre"),
-            partial(write_parquet, rejected, snapshot, "quarantine"),
+            *(partial(write_parquet, rows, snapshot, name) for name, rows in findings.items()),
         ]
-        (fact_movies, dim_date), dim_genre, _ = run_together(spark, writes)
+        (fact_movies, dim_date), dim_genre, *_ = run_together(spark, writes)
         warehouse = Warehouse.of(fact_movies, dim_date, dim_genre)
         validate(warehouse)
     return warehouse

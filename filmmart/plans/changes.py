@@ -4,8 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.functions.missing import without_blanks
+from filmmart.operators.broadcasts import broadcast_if_small
 from filmmart.operators.ordered import OrderedRows
-from filmmart.plans.star_schema import FIRST, RECENCY, cleaned, movie_rows
+from filmmart.plans.star_schema import (
+    FIRST,
+    RECENCY,
+    cleaned,
+    movie_rows,
+    with_date_id,
+    with_known_date,
+)
 from filmmart.schemas import MOVIE_ATTRIBUTES
 
 TRACKED = ["vote_average", "status", "budget", "revenue"]
@@ -21,6 +29,38 @@ def merged_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return _side_by_side(stored, updates).select("movie_id", origin.alias("origin"), *values)
 
 
+def updated_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored movies after taking in those ``updates``, one per movie, that are more recent.
+
+    Both sides have ``RECENCY``, which is null for a stored movie of unknown age. A null in an update
+    leaves the stored value alone. ``is_redated`` says whether a movie's ``date_id`` is out of date.
+    If the updated ids are few, the other movies aren't shuffled.
+    """
+    ids, columns = broadcast_if_small(updates.select("movie_id")), [*MOVIE_ATTRIBUTES, *RECENCY]
+    touched, untouched = (stored.join(ids, "movie_id", how) for how in ("left_semi", "left_anti"))
+    new_place, old_place = (F.struct([f"{side}.{n}" for n in RECENCY]) for side in ("new", "old"))
+    pairs = updates.select("movie_id", F.struct(*columns).alias("new")).join(
+        touched.select("movie_id", F.struct(*columns).alias("old"), "date_id"), "movie_id", "left"
+    )
+    old_date = F.col("old.release_date")
+    is_redated = ~F.coalesce("new.release_date", old_date).eqNullSafe(old_date)
+    merged = pairs.withColumn("new", F.when(new_place > old_place, F.col("new"))).select(
+        "movie_id",
+        "date_id",
+        *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in columns),
+        is_redated.alias("is_redated"),
+    )
+    return merged.union(untouched.select("movie_id", "date_id", *columns, F.lit(False)))
+
+
+def rekeyed(movies: DataFrame, stored_keys: DataFrame, date_keys: DataFrame) -> DataFrame:
+    """Look ``date_id`` up again where a movie ``is_redated``, or its key isn't a stored one."""
+    marked = with_known_date(movies, stored_keys).withColumnRenamed("date_id", "stored_id")
+    is_void = F.col("is_redated") | (F.col("stored_id").isNotNull() & ~F.col("has_known_date"))
+    date_id = F.when(is_void, F.col("date_id")).otherwise(F.col("stored_id"))
+    return with_date_id(marked, date_keys).withColumn("date_id", date_id)
+
+
 def refresh_diff(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """The movies that a full refresh from ``raw`` would add, remove or change, and in what."""
     differing = [

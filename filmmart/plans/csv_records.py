@@ -1,41 +1,15 @@
 """Typed movie rows from CSV records, each of which may be broken in its own way."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from filmmart.functions.csv_text import is_whole_record, parse_number, split_fields, unquote
-from filmmart.schemas import FLAT_MOVIE, TEXT
+from filmmart.functions.csv_text import with_fields
+from filmmart.schemas import FLAT_MOVIE
 
 _HEADER = r'\A(?:id|"id")(?:,|\z)'
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add ``problem`` and the movie's fields to each record, and leave header records out.
-
-    ``problem`` is ``malformed`` for an unclosed quote or a wrong number of fields, ``bad_number``
-    for a number that its column can't hold, and otherwise null. With a problem all fields are null.
-    """
-    record = F.col("csv_text")
-    split = records.where(~record.rlike(_HEADER)).withColumn("fields", split_fields(record))
-    is_whole = is_whole_record(F.col("fields"), record, len(FLAT_MOVIE))
-    unquoted = split.withColumn("fields", F.when(is_whole, F.transform("fields", unquote)))
-
-    texts = {field.name: _text(index, field) for index, field in enumerate(FLAT_MOVIE)}
-    numeric = (field for field in FLAT_MOVIE if field.dataType != TEXT)
-    numbers = {field.name: parse_number(texts[field.name], field.dataType) for field in numeric}
-    lost_a_number = reduce(or_, (texts[n].isNotNull() & F.col(n).isNull() for n in numbers))
-    problem = F.when(F.col("fields").isNull(), "malformed").when(lost_a_number, "bad_number")
-
-    values = [F.when(F.col("problem").isNull(), F.col(name)).alias(name) for name in texts]
-    typed = unquoted.withColumns(texts | numbers).withColumn("problem", problem)
-    return typed.select(*records.columns, "problem", *values)
-
-
-def _text(index: int, field: StructField) -> Column:
-    text = F.col("fields")[index]
-    blanks = [""] if field.dataType == TEXT else ["", "nan"]
-    return F.when(~text.isin(blanks), text)
+    """Add ``problem`` and the movie's fields to each record, and leave header records out."""
+    body, count = records.where(~F.col("csv_text").rlike(_HEADER)), len(FLAT_MOVIE)
+    return with_fields(body, "csv_text", FLAT_MOVIE, F.lit(list(range(count))), F.lit(count))

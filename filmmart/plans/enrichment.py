@@ -23,6 +23,7 @@ def enriched_entries(
     credit_responses: DataFrame,
     fields: Sequence[str] = LISTED_MOVIE.names,
     quota: int | None = None,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """Every kept entry with the newest answers for its movie, or nulls where there are none.
 
@@ -31,7 +32,7 @@ def enriched_entries(
     answers = newest_details(detail_responses.where(succeeded())).join(
         newest_directors(credit_responses), "id", "full"
     )
-    entries = kept_entries(pages, fields)
+    entries = kept_entries(pages, fields, ledger)
     enriched = lookup_join(entries, answers, ["id"], ENTRY_KEY, key_counts=id_frequencies(pages))
     within_quota = F.lit(True) if quota is None else F.col("crawl_seq") <= quota
     return enriched.select(

@@ -46,12 +46,16 @@ def page_ledger(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_entries(pages: DataFrame, fields: Sequence[str] = LISTED_MOVIE.names) -> DataFrame:
+def kept_entries(
+    pages: DataFrame, fields: Sequence[str] = LISTED_MOVIE.names, ledger: DataFrame | None = None
+) -> DataFrame:
     """The entries of the kept pages, repeats and nulls included, with the given ``fields``.
 
     ``slot`` is an entry's place on its page and ``crawl_seq`` its place in the crawl, both from 1.
+    A caller that has the :func:`page_ledger` already can pass it.
     """
-    kept = page_ledger(pages).where("is_kept").select(*PAGE_KEY, "entries_before")
+    ledger = page_ledger(pages) if ledger is None else ledger
+    kept = ledger.where("is_kept").select(*PAGE_KEY, "entries_before")
     entries = _exploded(_once_each(pages, fields).join(kept, PAGE_KEY))
     crawl_seq = (F.col("entries_before") + F.col("slot")).alias("crawl_seq")
     return entries.select(*PAGE_KEY, "slot", crawl_seq, *fields)
@@ -69,14 +73,14 @@ def id_frequencies(pages: DataFrame) -> DataFrame:
     return pages.select(F.explode("results.id").alias("id")).groupBy("id").count()
 
 
-def crawl_stops(pages: DataFrame) -> DataFrame:
-    """Per crawl, what was kept and lost, the page at which it stopped, and why.
+def crawl_stops(ledger: DataFrame) -> DataFrame:
+    """Per crawl of a :func:`page_ledger`, what was kept and lost, where it stopped, and why.
 
     ``stop_reason`` is null for a crawl that simply ended with its last landed page.
     """
     is_kept = F.col("is_kept")
     first_lost = F.when(~is_kept & (F.col("page") >= 1), F.col("page"))
-    crawls = page_ledger(pages).groupBy("crawl_id").agg(
+    crawls = ledger.groupBy("crawl_id").agg(
         F.count("*").alias("pages_landed"),
         F.count_if(is_kept).alias("pages_kept"),
         F.sum(F.when(is_kept, F.col("entry_count")).otherwise(0)).alias("entries_kept"),
@@ -99,7 +103,7 @@ def crawl_health(pages: DataFrame) -> DataFrame:
     """:func:`crawl_stops` together with the number of different movies that each crawl kept."""
     movies = kept_entries(pages, ["id"]).groupBy("crawl_id").agg(F.count_distinct("id").alias("n"))
     return (
-        crawl_stops(pages)
+        crawl_stops(page_ledger(pages))
         .join(movies, "crawl_id", "left")
         .select(
             "crawl_id",

@@ -14,7 +14,7 @@ from filmmart.functions.dates import decade_of, parse_date
 from filmmart.functions.missing import without_blanks
 from filmmart.operators.dedup import Pick
 from filmmart.operators.genres import per_genre
-from filmmart.schemas import TABLES, TEXT_LIMITS
+from filmmart.schemas import DERIVED_TEXT_SIZES, TABLES, TEXT_LIMITS
 
 # Of two rows about one movie the newer was fetched later, or else arrived later.
 RECENCY = ["fetched_at", "ingest_seq"]
@@ -69,6 +69,22 @@ def rejected_rows(raw: DataFrame, pick: Pick, skipped_ids: DataFrame | None = No
     return without_id.unionByName(too_long.drop("position"))
 
 
+def judged_rows(raw: DataFrame, pick: Pick) -> DataFrame:
+    """Each movie's picked row and the rows without an id, unchanged, with the ``reason`` to refuse
+    each; it is empty for a row that can be loaded.
+    """
+    picked = pick.per_key(raw.where(F.col("id").isNotNull()), ["id"])
+    without_id = raw.where(F.col("id").isNull()).withColumn("reason", F.lit(NULL_ID))
+    return picked.withColumn("reason", broken_length_rules()).unionByName(without_id)
+
+
+def split_genres(genres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The genres whose names fit the warehouse, and the others with their ``reason``."""
+    too_long = F.coalesce(F.length("genre_name") > DERIVED_TEXT_SIZES["genre_name"], F.lit(False))
+    refused = genres.where(too_long).withColumn("reason", F.lit("genre_name_length"))
+    return genres.where(~too_long), refused
+
+
 def new_date_keys(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``date_id`` and ``full_date`` for the valid release dates that ``stored`` doesn't have.
 
@@ -110,9 +126,19 @@ def with_date_id(movies: DataFrame, date_keys: DataFrame) -> DataFrame:
     return movies.join(F.broadcast(keys), "release_date", "left")
 
 
+def with_known_date(movies: DataFrame, date_keys: DataFrame) -> DataFrame:
+    """Add ``has_known_date``: whether the movie's ``date_id`` is one of the keys."""
+    known = date_keys.select("date_id", F.lit(True).alias("has_known_date"))
+    return movies.join(known, "date_id", "left").fillna({"has_known_date": False})
+
+
 def as_facts(movies: DataFrame) -> DataFrame:
-    """The columns of ``fact_movies``: the stored ones, and year, month and both categories."""
-    return movies.select(_fact_columns())
+    """The columns of ``fact_movies``: the stored ones, and year, month and both categories.
+
+    Rows that say how recent they are keep that too, for later updates to compare with.
+    """
+    recency = RECENCY if set(RECENCY) <= set(movies.columns) else []
+    return movies.select(*_fact_columns(), *recency)
 
 
 @cache

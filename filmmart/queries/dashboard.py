@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filmmart.jobs.export import Exported, export_dashboard, export_dataset
 from filmmart.plans import dashboard, slices
 from filmmart.session import work_folder
-from filmmart.sources.files import read_csv, store
+from filmmart.sources.files import store
+from filmmart.sources.records import read_csv
 from filmmart.sources.tables import read_table
 from filmmart.warehouse import Warehouse
 

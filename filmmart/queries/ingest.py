@@ -8,7 +8,8 @@ from filmmart.jobs.imports import import_csv_records, import_details
 from filmmart.jobs.ingest import ingest
 from filmmart.plans import enrichment, listings, lookups
 from filmmart.session import work_folder
-from filmmart.sources.files import read_csv, read_json, store, write_csv, write_json, write_parquet
+from filmmart.sources.files import store, write_csv, write_json, write_parquet
+from filmmart.sources.records import read_csv, read_json
 from filmmart.sources.tables import read_landed, read_table
 
 
@@ -20,9 +21,12 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's movies in list order, up to its first failed page."""
     pages = read_landed(spark, data_dir, "listing_pages")
-    write_parquet(listings.crawl_stops(pages), work_folder(spark, "crawls"), "crawl_stops")
+    folder = work_folder(spark, "crawls")
+    ledger = store(listings.page_ledger(pages), folder, "page_ledger")
+    write_parquet(listings.crawl_stops(ledger), folder, "crawl_stops")
     fields = ["id", "title", "popularity", "release_date", "genre_ids"]
-    entries = listings.kept_entries(pages, fields).select("crawl_id", "crawl_seq", "page", *fields)
+    kept = listings.kept_entries(pages, fields, ledger)
+    entries = kept.select("crawl_id", "crawl_seq", "page", *fields)
     return entries.withColumn("genre_ids", join_codes(F.col("genre_ids")))
 
 

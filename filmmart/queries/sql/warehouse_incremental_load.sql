@@ -14,7 +14,10 @@ WITH merged AS (
         coalesce(n.revenue, f.revenue) AS revenue,
         coalesce(n.status, f.status) AS status,
         coalesce(n.tagline, f.tagline) AS tagline,
-        coalesce(n.director, f.director) AS director
+        coalesce(n.director, f.director) AS director,
+        f.date_id AS stored_id,
+        coalesce(n.release_date, f.release_date) IS NOT DISTINCT FROM f.release_date
+            AND (f.date_id IS NULL OR f.date_id IN (SELECT date_id FROM release_dates)) AS keeps_id
     FROM facts f FULL JOIN (SELECT * FROM newest_rows WHERE too_long = '') n USING (movie_id)
 ), date_keys AS (
     SELECT full_date, min(date_id) AS date_id FROM release_dates GROUP BY ALL
@@ -27,7 +30,9 @@ WITH merged AS (
 )
 SELECT
     movie_id, title, original_language, overview, popularity, vote_average, vote_count, runtime,
-    budget, revenue, status, tagline, director, genre_ids, date_id, release_date,
+    budget, revenue, status, tagline, director, genre_ids,
+    if(keeps_id, stored_id, date_id) AS date_id,
+    release_date,
     year(release_date)::INT AS release_year,
     month(release_date)::INT AS release_month,
     budget_category,

@@ -34,6 +34,9 @@ TEXT_LIMITS = {
     "genre_ids": 200,
 }
 
+# The sizes of the text columns that the warehouse derives or looks up, as a database declares them.
+DERIVED_TEXT_SIZES = {"genre_name": 100, "decade": 10, "budget_category": 20, "rating_category": 20}
+
 # The genre codes of the listing service, used when a load is given no genre table.
 STANDARD_GENRES = {
     12: "Adventure",

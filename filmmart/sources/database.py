@@ -3,7 +3,7 @@
 import logging
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -46,14 +46,34 @@ class Database:
         dialects = java_class(self.spark, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def recreate(self, table: str, schema: StructType, key: str) -> None:
-        """Drop the table if it exists and create it empty, with ``key`` as its primary key."""
+    def drop(self, table: str) -> None:
+        """Drop the table if it exists."""
+        with self._statement() as statement:
+            try:
+                statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return
+            statement.execute(f"DROP TABLE {table}")
+
+    def create(
+        self, table: str, schema: StructType, key: str, sizes: Mapping[str, int] | None = None
+    ) -> None:
+        """Create an empty table with ``key`` as its primary key, and text columns of these sizes."""
         columns = [StructField(c.name, c.dataType, nullable=c.name != key) for c in schema]
-        empty = from_records(self.spark, [], StructType(columns))
-        empty.write.jdbc(self.url, table, "overwrite", self._properties())
+        writer = from_records(self.spark, [], StructType(columns)).write
+        if sized := [f"{n} VARCHAR({size})" for n, size in (sizes or {}).items() if n in schema.names]:
+            writer = writer.option("createTableColumnTypes", ", ".join(sized))
+        writer.jdbc(self.url, table, properties=self._properties())
         with self._statement() as statement:
             statement.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({self.quoted(key)})")
 
+    def add_foreign_key(self, table: str, column: str, parent: str) -> None:
+        """Have the database check that ``column`` holds primary keys of the table ``parent``."""
+        with self._statement() as statement:
+            statement.execute(
+                f"ALTER TABLE {table} ADD FOREIGN KEY ({self.quoted(column)}) REFERENCES {parent}"
+            )
+
     def append(self, rows: DataFrame, table: str, key: str) -> int:
         """Append ``rows`` by column name and return how many rows the table then holds.
 
@@ -92,6 +112,18 @@ class Database:
             self.url, f"({sql}) answer", predicates=ranges, properties=self._properties()
         )
 
+    def table(self, name: str, key: str) -> DataFrame:
+        """A whole table, read over all connections in ranges of its integer ``key``."""
+        column = self.quoted(key)
+        with self._statement() as statement:
+            result = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {name}")
+            result.next()
+            bounds = result.getLong(1), result.getLong(2)
+        in_strides = self.spark.read.jdbc(
+            self.url, name, key, *bounds, self.connections, properties=self._properties()
+        )
+        return self.query(f"SELECT * FROM {name}", split_like=in_strides.select(key))
+
     def _key_ranges(self, keys: DataFrame) -> list[str] | None:
         (name,) = keys.columns
         shares = [place / self.connections for place in range(1, self.connections)]

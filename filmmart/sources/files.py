@@ -1,4 +1,4 @@
-"""CSV, JSON and Parquet datasets, with the options that let every value survive the trip.
+"""Write CSV, JSON and Parquet datasets, with the options that let every value survive the trip.
 
 A dataset is a named folder of part files inside an output folder. Writing it again replaces its
 earlier part files and touches nothing else.
@@ -8,19 +8,19 @@ import logging
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from filmmart.functions.csv_text import parse_number
-from filmmart.functions.missing import empty_to_null, without_nans
-from filmmart.schemas import BIGINT, DOUBLE, INT, TEXT
+from filmmart.functions.csv_text import plain_decimal
+from filmmart.functions.missing import without_nans
 from filmmart.sources.folders import child_names
 
 log = logging.getLogger(__name__)
 
-_CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _CSV_WRITING = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -41,8 +41,9 @@ class Dataset:
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> Dataset:
-    """Write UTF-8 CSV with a header and doubled quotes. Files sort by name in row order."""
-    rows, options = without_nans(rows), _CSV_DIALECT | _CSV_WRITING
+    """Write UTF-8 CSV with a header, doubled quotes and no exponents. Files sort in row order."""
+    plain = {name: plain_decimal(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    rows, options = without_nans(rows).withColumns(plain), dict(_CSV_WRITING)
     if len(rows.columns) == 1:
         # A lone empty field needs quotes, or its record would be a blank line and get lost.
         rows = rows.select(rows[0].cast("string")).fillna("")
@@ -66,59 +67,6 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(written.path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of CSV files as text, named by the header, which all files must share."""
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-    # Left to detect Windows line ends, Spark would also rewrite the line breaks inside fields.
-    rows = reader.option("lineSep", "\n").csv(path)
-    header = spark.read.text(path, lineSep="\n").first()
-    if header is None or not header.value.endswith("\r"):
-        return rows
-    *others, last = (rows[index] for index in range(len(rows.columns)))
-    stripped = empty_to_null(F.regexp_replace(last, r"\r\z", ""))
-    return rows.select(*others, stripped.alias(rows.columns[-1].removesuffix("\r")))
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of CSV files, found by name. Only an empty field is null."""
-    return select_declared(read_csv_text(spark, path), schema)
-
-
-def select_declared(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns that ``schema`` names, in its types. Text that doesn't convert gives null."""
-
-    def converted(field: StructField) -> Column:
-        is_text = rows.schema[field.name].dataType == TEXT
-        if is_text and field.dataType in (INT, BIGINT, DOUBLE):
-            return parse_number(F.col(field.name), field.dataType)
-        return F.col(field.name).try_cast(field.dataType)
-
-    if absent := [name for name in schema.names if name not in rows.columns]:
-        raise ValueError(f"the input lacks the columns {', '.join(absent)}")
-    return rows.select([converted(field).alias(field.name) for field in schema])
-
-
-def read_json(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
-    """The declared fields of JSON files that hold a record per line or one indented document.
-
-    The first line decides which of the two layouts the files have. A broken record fails the
-    read if ``strict``, and otherwise comes back with nulls.
-    """
-    return spark.read.json(
-        path,
-        schema=schema,
-        multiLine=_is_indented(spark, path),
-        mode="FAILFAST" if strict else "PERMISSIVE",
-    )
-
-
-def _is_indented(spark: SparkSession, path: str) -> bool:
-    """Whether the first line merely opens a document that goes on below."""
-    first = spark.read.text(path).where(F.trim("value") != "").first()
-    line = first.value.strip() if first else ""
-    return line == "{" or (line.startswith("[") and not line.endswith("]"))
-
-
 def _write(rows: DataFrame, folder: str, name: str, file_format: str, **options: object) -> Dataset:
     path = _replaceable_path(rows.sparkSession, folder, name)
     written = Observation()

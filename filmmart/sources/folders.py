@@ -1,5 +1,7 @@
 """Look at and mark folders on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,20 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file, failing if it is there already."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete. This single step is what makes its content count."""
     create_marker(spark, f"{folder}/{_FINISHED}")

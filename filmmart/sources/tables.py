@@ -1,16 +1,32 @@
 """The input tables, always read with their declared schemas."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
-
-from filmmart.schemas import BIGINT, FLAT_MOVIE, STANDARD_GENRES, TABLES, TEXT
-from filmmart.sources.files import read_csv_text, read_json, select_declared
+from pyspark.sql.types import StructType
+
+from filmmart.functions.csv_text import from_text
+from filmmart.functions.missing import present
+from filmmart.schemas import (
+    BIGINT,
+    FLAT_MOVIE,
+    HTTP_OK,
+    STANDARD_GENRES,
+    TABLES,
+    TEXT,
+    TIMESTAMP,
+    struct_of,
+)
+from filmmart.session import work_folder
+from filmmart.sources.files import write_parquet
 from filmmart.sources.folders import exists
+from filmmart.sources.records import PLACE, csv_records, json_records
+
+log = logging.getLogger(__name__)
 
 # The fields that a crawler adds to every response it lands.
 _ENVELOPES = {
@@ -19,6 +35,8 @@ _ENVELOPES = {
     "credit_responses": ["lookup_id", "id", "http_status"],
 }
 LAKE_ORDER = ["crawl_id", "page", "slot"]
+# What flat rows may say about their arrival.
+_ARRIVAL = struct_of(ingest_seq=BIGINT, fetched_at=TIMESTAMP, **dict.fromkeys(LAKE_ORDER, BIGINT))
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,46 +49,92 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_landed(
+    spark: SparkSession, folder: str, name: str, quarantine: str | None = None
+) -> DataFrame:
     """Landed responses, from ``<name>.parquet`` or else from the JSON files ``<name>.json``.
 
-    A JSON record too damaged to say which request it answers counts as never landed.
+    Damaged JSON and records that don't say which request they answer are written, with their file
+    names, to ``<quarantine>/<name>``, by default in the shared folder. A damaged page whose number
+    is still legible also counts as landed without a list, so that its crawl stops there.
     """
     if exists(spark, table_path(folder, name)) or not exists(spark, f"{folder}/{name}.json"):
         return read_table(spark, folder, name)
-    records = read_json(spark, f"{folder}/{name}.json", TABLES[name], strict=False)
-    return records.dropna(subset=_ENVELOPES[name])
+    parsed = F.when(F.col("problem").isNull(), F.from_json("record", TABLES[name]))
+    records = json_records(spark, f"{folder}/{name}.json").select("*", F.inline(F.array(parsed)))
+    is_usable = present(*_ENVELOPES[name])
+    refused = records.where(~is_usable).fillna({"problem": "no_request"})
+    written = write_parquet(
+        refused.select("file_name", "record", F.col("problem").alias("reason")),
+        quarantine or work_folder(spark, "quarantine"),
+        name,
+    )
+    landed = records.where(is_usable).select(TABLES[name].names)
+    if written.row_count:
+        log.warning("%d unreadable records are in %s", written.row_count, written.path)
+    if written.row_count and name == "listing_pages":
+        stumps = _legible_pages(spark.read.parquet(written.path))
+        lost = stumps.join(landed, ["crawl_id", "page"], "left_anti")
+        return landed.unionByName(lost, allowMissingColumns=True)
+    return landed
+
+
+def _legible_pages(damaged: DataFrame) -> DataFrame:
+    numbers = [
+        F.regexp_extract("record", rf'"{name}"\s*:\s*(-?\d+)\s*[,}}]', 1)
+        .try_cast(TABLES["listing_pages"][name].dataType)
+        .alias(name)
+        for name in _ENVELOPES["listing_pages"]
+    ]
+    pages = damaged.select(numbers).fillna({"http_status": HTTP_OK}).dropna()
+    return pages.groupBy("crawl_id", "page").agg(F.max("http_status").alias("http_status"))
 
 
 def read_genres(spark: SparkSession, folder: str | None) -> DataFrame:
-    """The genre table in ``folder`` if there is one, else the standard list."""
-    if folder is not None and exists(spark, table_path(folder, "genres")):
-        return read_table(spark, folder, "genres")
-    return from_records(spark, STANDARD_GENRES.items(), TABLES["genres"])
+    """The genre table in ``folder``, or without a folder the standard list."""
+    if folder is None:
+        return from_records(spark, STANDARD_GENRES.items(), TABLES["genres"])
+    if not exists(spark, table_path(folder, "genres")):
+        raise FileNotFoundError(f"there is no genre table in {folder}")
+    return read_table(spark, folder, "genres")
 
 
-def read_flat_movies(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Flat movie rows from CSV or Parquet, by column name, with a sortable ``ingest_seq``.
+def read_flat_movies(
+    spark: SparkSession, path: str, file_format: str = "parquet"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Flat movie rows by column name, with a sortable ``ingest_seq``, and the broken CSV records.
 
     The order of arrival comes from the files' own ``ingest_seq``, else from the crawl, page and
     slot of lake rows, else from file names and the place of each row in its file.
     """
-    if file_format not in ("csv", "parquet"):
+    if file_format == "csv":
+        records = csv_records(spark, path, FLAT_MOVIE, optional=_ARRIVAL)
+        rows, place = records.where("problem IS NULL"), PLACE
+        broken = records.selectExpr("file_name", "record", "problem AS reason").dropna()
+    elif file_format == "parquet":
+        rows, broken = _declared(spark.read.parquet(path)), None
+        place = ["_metadata.file_path", "_metadata.row_index"]
+    else:
         raise ValueError(f"flat movies come as csv or parquet, not {file_format}")
-    rows = read_csv_text(spark, path) if file_format == "csv" else spark.read.parquet(path)
 
     if "ingest_seq" in rows.columns:
-        return select_declared(rows, StructType([StructField("ingest_seq", BIGINT), *FLAT_MOVIE]))
-    if set(LAKE_ORDER) <= set(rows.columns):
-        order = [StructField(name, BIGINT) for name in LAKE_ORDER]
-    else:
-        is_csv = file_format == "csv"
-        place = F.monotonically_increasing_id() if is_csv else F.col("_metadata.row_index")
-        rows = rows.withColumns({"file": F.col("_metadata.file_path"), "place": place})
-        order = [StructField("file", TEXT), StructField("place", BIGINT)]
-    arrival = F.struct(*(field.name for field in order)).alias("ingest_seq")
-    typed = select_declared(rows, StructType([*order, *FLAT_MOVIE]))
-    return typed.select(arrival, *FLAT_MOVIE.names)
+        return rows.select([n for n in TABLES["raw_movies"].names if n in rows.columns]), broken
+    order = LAKE_ORDER if set(LAKE_ORDER) <= set(rows.columns) else place
+    return rows.select(F.struct(*order).alias("ingest_seq"), *FLAT_MOVIE.names), broken
+
+
+def _declared(rows: DataFrame) -> DataFrame:
+    """Flat rows with their columns in the declared types. What doesn't convert gives null."""
+    if absent := [name for name in FLAT_MOVIE.names if name not in rows.columns]:
+        raise ValueError(f"the input lacks the columns {', '.join(absent)}")
+    kinds = {field.name: field.dataType for field in [*FLAT_MOVIE, *_ARRIVAL]}
+    return rows.withColumns(
+        {
+            name: from_text(F.col(name), kind) if found == TEXT else F.col(name).try_cast(kind)
+            for name, kind in kinds.items()
+            if name in rows.columns and (found := rows.schema[name].dataType) != kind
+        }
+    )
 
 
 def from_records(

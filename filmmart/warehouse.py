@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from filmmart.functions.genre_codes import code_items
 from filmmart.functions.missing import without_nans
-from filmmart.plans.star_schema import as_dim_date, as_facts
+from filmmart.plans.star_schema import RECENCY, as_dim_date, as_facts
+from filmmart.schemas import columns_of
+from filmmart.session import work_folder
+from filmmart.sources.database import Database
+from filmmart.sources.files import store
 from filmmart.sources.folders import exists
 from filmmart.sources.snapshots import Snapshots
 from filmmart.sources.tables import read_table, table_path
@@ -21,15 +25,18 @@ class Warehouse:
     """One state of ``fact_movies``, ``dim_date`` and ``dim_genre``, each opened on first use."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self.table = cache(open_table)
+        self._stored = cache(open_table)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Warehouse":
         """The warehouse that a load job last published at ``location``.
 
         A folder with the plain tables ``movies``, ``release_dates`` and ``genres`` serves too;
-        the derived columns are then added while reading.
+        the derived columns are then added while reading. So does the ``jdbc:`` address of a database
+        to which the warehouse was published.
         """
+        if location.startswith("jdbc:"):
+            return cls.from_database(Database.from_environment(spark, location))
         snapshot = Snapshots(spark, location).current()
         if snapshot is not None:
             return cls(lambda name: spark.read.parquet(f"{snapshot}/{name}"))
@@ -37,12 +44,23 @@ class Warehouse:
             raise FileNotFoundError(f"there is no warehouse at {location}")
         return cls(partial(_from_plain_tables, spark, location))
 
+    @classmethod
+    def from_database(cls, database: Database) -> "Warehouse":
+        """The tables of a database. Each is read once, now, so that jobs don't query it again."""
+        folder = work_folder(database.spark, "database")
+        keys = PRIMARY_KEYS.items()
+        return cls.of(**{name: store(database.table(name, key), folder, name) for name, key in keys})
+
     @classmethod
     def of(cls, fact_movies: DataFrame, dim_date: DataFrame, dim_genre: DataFrame) -> "Warehouse":
         """A warehouse over three tables that are already at hand."""
         tables = {"fact_movies": fact_movies, "dim_date": dim_date, "dim_genre": dim_genre}
         return cls(tables.__getitem__)
 
+    def table(self, name: str) -> DataFrame:
+        """One of the three tables."""
+        return self._stored(name).drop(*RECENCY)
+
     @property
     def spark(self) -> SparkSession:
         """The session to which the tables belong."""
@@ -53,6 +71,13 @@ class Warehouse:
         """``fact_movies``: one row per movie."""
         return self.table("fact_movies")
 
+    @property
+    def facts_with_recency(self) -> DataFrame:
+        """The facts with ``fetched_at`` and ``ingest_seq`` of the row each came from, if known."""
+        facts = self._stored("fact_movies")
+        unknown = (f for f in columns_of("raw_movies", *RECENCY) if f.name not in facts.columns)
+        return facts.withColumns({f.name: F.lit(None).cast(f.dataType) for f in unknown})
+
     @property
     def dates(self) -> DataFrame:
         """``dim_date``: one row per release date that was seen."""
@@ -73,7 +98,7 @@ class Warehouse:
         """The same warehouse with fewer movies, so that any report can be cross-filtered."""
 
         def open_table(name: str) -> DataFrame:
-            rows = self.table(name)
+            rows = self._stored(name)
             if name == "fact_movies" and condition is not None:
                 rows = rows.where(condition)
             if name == "fact_movies" and any_genres:

@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException
 
 from filmmart.jobs import analysis, end_to_end, load, maintenance
@@ -16,7 +17,9 @@ from filmmart.jobs.imports import import_csv_records, import_details
 from filmmart.jobs.ingest import ingest
 from filmmart.jobs.publish import publish, published_movies
 from filmmart.jobs.reporting import deliver_reports
-from filmmart.plans.listings import crawl_stops, kept_entries
+from filmmart.jobs.serve import fill_database, serve
+from filmmart.ml.forest import ForestSettings
+from filmmart.plans.listings import crawl_stops, kept_entries, page_ledger
 from filmmart.plans.quality import ConstraintViolation
 from filmmart.queries.definitions import definition
 from filmmart.schemas import BIGINT, DOUBLE, FLAT_MOVIE, INT, TEXT
@@ -33,6 +36,7 @@ from tests.support import (
     stored_rows,
     table,
     tuples,
+    write_tables,
 )
 
 INTEGER_LIMITS = {INT: 2**31, BIGINT: 2**63}
@@ -71,7 +75,8 @@ def test_a_crawl_of_many_thousand_pages_is_numbered_and_cut_at_its_gap(spark):
     pages = table(spark, "listing_pages", ({**page, "page": number} for number in numbers))
     entries = kept_entries(pages, ["id"])
     assert entries.count() == entries.where("crawl_seq = 2 * (page - 1) + slot").count() == 2 * 8191
-    assert tuples(crawl_stops(pages).select("stop_page", "stop_reason")) == [(8192, "missing")]
+    stops = crawl_stops(page_ledger(pages))
+    assert tuples(stops.select("stop_page", "stop_reason")) == [(8192, "missing")]
 
 
 def read_record(text: str) -> tuple:
@@ -133,6 +138,48 @@ def test_refresh_quarantines_rows_and_lets_no_later_row_stand_in(spark, tmp_path
     assert_rows(tuples(quarantine.select("ingest_seq", "reason")), reasons)
 
 
+def test_a_csv_load_takes_every_good_record_and_quarantines_every_broken_one(spark, tmp_path):
+    def record(movie_id, title="t", budget="5"):
+        return f"{movie_id},{title},en,o,1.0,7.0,9,2001-01-01,18,90,{budget},8,Released,tag,d"
+
+    # Broken on purpose: too short, an extra field, a word for a number, two unclosed quotes.
+    broken = ["2,short", record(3, "a,b"), record(4, budget="lots"), record(5, '"x'), record(9, '"y')]
+    good = [record(6), record(7, '"two\nlines"'), record(8, '"a,b"')]
+    lines = [",".join(FLAT_MOVIE.names), record(1), *broken[:4], *good, broken[4], record(10)]
+    (tmp_path / "flat.csv").write_text("\n".join(lines))
+    facts = load.load(spark, f"{tmp_path}/flat.csv", f"{tmp_path}/out", "csv").facts
+    titles = {1: "t", 6: "t", 7: "two\nlines", 8: "a,b", 10: "t"}
+    expected = [(*movie, 5, "d") for movie in titles.items()]
+    assert_rows(tuples(facts.select("movie_id", "title", "budget", "director")), expected)
+
+    refused = spark.read.parquet(f"{Snapshots(spark, f'{tmp_path}/out').current()}/quarantine")
+    reasons = ["malformed", "malformed", "bad_number", "malformed", "malformed"]
+    from_file = refused.where("file_name LIKE '%flat.csv'").select("record", "reason")
+    assert_rows(tuples(from_file), list(zip(broken, reasons)))
+
+
+def test_a_late_older_row_in_a_later_update_changes_nothing(spark, tmp_path):
+    def row(day, votes):
+        return crawled(spark, {"id": 1, "fetched_at": after(days=day), "vote_count": votes})
+
+    load.refresh(row(5, 100), read_genres(spark, None), str(tmp_path))
+    for day, votes, expected in [(2, 20, 100), (10, 900, 900), (7, 300, 900)]:
+        updated = load.update(Warehouse.open(spark, str(tmp_path)), row(day, votes), str(tmp_path))
+        assert tuples(updated.facts.select("vote_count")) == [(expected,)]
+
+
+def test_an_update_keeps_valid_date_keys_and_reports_the_others(spark, tmp_path):
+    day, other = date(2001, 1, 1), date(2002, 2, 2)
+    movies = [{"movie_id": n, "date_id": key, "release_date": day} for n, key in enumerate([8, 8, 9])]
+    dates = [{"date_id": 7, "full_date": day}, {"date_id": 8, "full_date": other}]
+    stored = write_tables(tmp_path / "plain", movies=movies, release_dates=dates, genres=[])
+    raw = crawled(spark, {"id": 1, "title": "t"}, {"id": 3, "release_date": "2003-03-03"})
+    facts = load.update(Warehouse.open(spark, stored), raw, str(tmp_path)).facts
+    assert_rows(tuples(facts.select("movie_id", "date_id")), [(0, 8), (1, 8), (2, 7), (3, 9)])
+    reported = spark.read.parquet(f"{Snapshots(spark, str(tmp_path)).current()}/dangling_dates")
+    assert tuples(reported.select("movie_id", "date_id")) == [(2, 9)]
+
+
 def test_a_load_that_fails_validation_leaves_the_old_warehouse(spark, tmp_path):
     genres = read_genres(spark, None)
     load.refresh(crawled(spark, {"id": 1}), genres, str(tmp_path))
@@ -263,6 +310,27 @@ def test_publishing_twice_gives_the_same_rows(spark, awkward_dir):
         assert_as_defined(stored, "warehouse_database_publish", awkward_dir)
 
 
+def test_serving_from_a_database_that_enforces_its_keys(spark, awkward_dir, tmp_path):
+    stored = Warehouse.open(spark, awkward_dir)
+    too_long = table(spark, "genres", [{"genre_id": 1, "genre_name": "g" * 101}])
+    warehouse = Warehouse.of(stored.facts, stored.dates, stored.genres.union(too_long))
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            assert list(fill_database(warehouse, database, str(tmp_path)).values()) == [19, 9, 603]
+        dangling = table(spark, "movies", [{"movie_id": -77, "date_id": -77}])
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            dangling.write.jdbc(database.url, "fact_movies", "append")
+        served = serve(database, str(tmp_path), ForestSettings(trees=3, max_depth=2))
+        assert Warehouse.open(spark, database.url).facts.count() == 603
+
+    assert spark.read.parquet(f"{tmp_path}/genre_quarantine").count() == 1
+    for name in EXPORTS:
+        _, expected = run_sql(awkward_dir, definition(f"export_{name}"))
+        assert len(csv_records(f"{served.dashboard}/{name}")) == len(expected)
+    _, eligible = run_sql(awkward_dir, definition("training_rows"))
+    assert served.predictions.dropna().count() == -(-len(eligible) // 5)
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_skips_finished_ones(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from filmmart.plans import dashboard, slices, star_schema
+from filmmart.plans import changes, dashboard, slices, star_schema
 from filmmart.queries.catalog import all_queries
 from filmmart.sources.tables import read_table
 from filmmart.warehouse import Warehouse
@@ -65,6 +65,14 @@ def test_substring_and_slice_matching_need_no_nested_loops(spark, sample_dir, pl
         assert not re.search("NestedLoop|Cartesian", plan_of(rows))
 
 
+def test_a_small_update_does_not_shuffle_the_untouched_facts(spark, sample_dir, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    updates = star_schema.cleaned(read_table(spark, sample_dir, "raw_movies").limit(1))
+    stored = Warehouse.open(spark, sample_dir).facts_with_recency
+    plan = plan_of(changes.updated_movies(stored, updates))
+    assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_repeated_movies_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     raw = read_table(spark, sample_dir, "raw_movies")
     assert "partial_min_by" in plan_of(star_schema.movie_rows(raw, star_schema.FIRST))
