@@ -12,7 +12,7 @@ _MILLION = 1e6
 
 @dataclass(frozen=True)
 class Mean:
-    """The mean of a double column, kept as parts that can be added up and taken back.
+    """The mean of a double column, kept as parts that can be added up.
 
     A plain floating-point sum drifts with the order of its terms, which is enough to tip a mean
     of exactly 6.125 either way when it is rounded. Here a value is split into whole millionths,
@@ -51,6 +51,38 @@ class Mean:
         return F.try_divide(millionths / _MILLION + rest, count)
 
 
+@dataclass(frozen=True)
+class ReversibleMean:
+    """The mean of a double column, kept so that any value can be taken back without a trace.
+
+    Values are summed as decimals, which is exact, in a separate cell for each ``magnitude``: the
+    power of a million in which they are counted. So no value is too large or swallows another.
+    """
+
+    column: str
+
+    @property
+    def magnitude(self) -> str:
+        """The name of the column by which the cells are kept apart."""
+        return f"{self.column}_magnitude"
+
+    def cell(self, sign: Column) -> list[Column]:
+        """A row's magnitude, and what it adds to that cell or, with ``sign`` -1, takes back."""
+        value = F.coalesce(F.col(self.column), F.lit(0.0))
+        magnitude = F.floor(F.log10(F.greatest(F.abs(value), F.lit(1.0))) / 6)
+        scaled = (sign * value / F.pow(_MILLION, magnitude)).cast("decimal(38,18)")
+        return [
+            magnitude.alias(self.magnitude),
+            (sign * F.col(self.column).isNotNull().cast("int")).alias(f"{self.column}_count"),
+            scaled.alias(f"{self.column}_sum"),
+        ]
+
+    def of_cells(self) -> Column:
+        """The mean as an aggregate over summed cells; null without values."""
+        amount = F.col(f"{self.column}_sum").cast("double") * F.pow(_MILLION, self.magnitude)
+        return F.try_divide(F.sum(amount), F.sum(f"{self.column}_count"))
+
+
 def sums(amounts: Mapping[str, Column]) -> list[Column]:
     """The sum of each amount, under its name."""
     return [F.sum(amount).alias(name) for name, amount in amounts.items()]

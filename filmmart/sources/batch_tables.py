@@ -1,97 +1,178 @@
-"""Parquet tables that take in numbered batches, each exactly once."""
+"""Parquet tables that take in numbered batches, each exactly once.
 
-from collections.abc import Callable, Iterator
+A batch writes the folder ``batch=N`` and counts once that is marked finished, so a batch that is
+delivered again after a stop is either completed or ignored. At every size the one way to read a
+table is its ``read()``, which is current after each batch.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmmart.sources.folders import child_names, is_finished, mark_finished, size_in_bytes
+from filmmart.session import cached
+from filmmart.sources.folders import (
+    child_names,
+    is_finished,
+    mark_finished,
+    read_text,
+    size_in_bytes,
+    write_text,
+)
 from filmmart.sources.tables import from_records
 
-SMALL_TABLE_BYTES = 8 * 2**20
-MOST_LIVE_FOLDERS = 16
-
-_CHANGES = "changes"
-_MERGED = "merged"
+# For each bucket, the batch number and size of the folders that make it up, oldest first.
+Contents = list[list[tuple[int, int]]]
+_CONTENTS = "_CONTENTS.json"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table whose cost per batch follows the size of the batch, not of the table.
-
-    A batch becomes the folder ``changes/batch=N`` and counts once that is marked finished, so a
-    batch that is delivered again after a stop is either completed or ignored.
-
-    Without ``combine`` the table only appends. With it, the table is ``combine`` applied to all
-    its batches, which gives upserts and running totals. The function has to keep the schema and
-    be associative, as "newest row per key" and "sum per key" are. A batch is then written together
-    with all before it as ``merged/batch=N``: every time while the table is small, and otherwise
-    when enough changes have piled up. Folders older than the last two merged ones can be expired.
-    """
+    """A table that only appends."""
 
     spark: SparkSession
     root: str
     schema: StructType
-    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is part of the table."""
-        kinds = (_CHANGES, _MERGED)
-        return any(is_finished(self.spark, self._folder(kind, batch_id)) for kind in kinds)
+        return is_finished(self.spark, self._folder(batch_id))
 
     def next_batch_id(self) -> int:
         """The number that follows the table's last batch; 0 for a new table."""
-        return 1 + max(next(self._finished(kind), -1) for kind in (_CHANGES, _MERGED))
+        return 1 + next(self._finished(), -1)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in a batch by column name, unless it was taken in before. Fits ``foreachBatch``."""
+        if self._is_due(batch_id):
+            rows.to(self.schema).write.mode("overwrite").parquet(self._folder(batch_id))
+            mark_finished(self.spark, self._folder(batch_id))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was when batch ``before`` arrived."""
+        return self._open(map(self._folder, self._finished(before)))
+
+    def _is_due(self, batch_id: int) -> bool:
         if self.has(batch_id):
-            return
+            return False
         if batch_id < self.next_batch_id():
             raise ValueError(f"batch {batch_id} comes after a later batch of {self.root}")
-        kind, rows = _CHANGES, rows.to(self.schema)
-        if self.combine is not None:
-            earlier = self._live_folders(batch_id)
-            size = sum(size_in_bytes(self.spark, folder) for folder in earlier)
-            if size <= SMALL_TABLE_BYTES or len(earlier) >= MOST_LIVE_FOLDERS:
-                kind, rows = _MERGED, rows.unionByName(self._open(earlier))
-            rows = self.combine(rows)
-        folder = self._folder(kind, batch_id)
-        rows.write.mode("overwrite").parquet(folder)
-        mark_finished(self.spark, folder)
+        return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was when batch ``before`` arrived."""
-        folders = self._live_folders(before)
-        rows = self._open(folders)
-        return rows if self.combine is None or len(folders) < 2 else self.combine(rows)
-
-    def uncombined(self, before: int | None = None) -> DataFrame:
-        """The rows as they are stored, for a reader that wants only a few keys combined."""
-        return self._open(self._live_folders(before))
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The last merged folder and the changes since."""
-        base = next(self._finished(_MERGED, before), -1)
-        since = takewhile(lambda batch_id: batch_id > base, self._finished(_CHANGES, before))
-        changes = [self._folder(_CHANGES, batch_id) for batch_id in since]
-        return changes if base < 0 else [self._folder(_MERGED, base), *changes]
-
-    def _finished(self, kind: str, before: int | None = None) -> Iterator[int]:
-        """The numbers of the finished folders of one kind, newest first."""
-        names = child_names(self.spark, f"{self.root}/{kind}")
+    def _finished(self, before: int | None = None) -> Iterator[int]:
+        """The numbers of the finished batches, newest first."""
+        names = child_names(self.spark, self.root)
         numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        for batch_id in sorted(numbers, reverse=True):
-            is_in_time = before is None or batch_id < before
-            if is_in_time and is_finished(self.spark, self._folder(kind, batch_id)):
-                yield batch_id
+        in_time = (n for n in sorted(numbers, reverse=True) if before is None or n < before)
+        return filter(self.has, in_time)
 
-    def _open(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _open(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := list(folders)):
             return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id}"
+
+
+@dataclass(frozen=True)
+class KeyedTable(BatchTable):
+    """A table that is ``combine`` applied to all its batches, which gives upserts and totals.
+
+    ``combine`` keeps the schema, treats each non-null ``key`` by itself, and is associative, as
+    "newest row per key" and "sum per key" are. Keys lie in fixed ``buckets``, by default as many as
+    the first batch's session has shuffle partitions.
+
+    A batch writes only to the buckets of its own keys. There it takes earlier folders along only if
+    they are no larger than what has come since. So a bucket consists of few folders, and a row is
+    rewritten only when the folder that holds it can double.
+    """
+
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+    buckets: int | None = None
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        if not self._is_due(batch_id):
+            return
+        contents, absorbed = self._contents() or self._no_contents(rows), []
+        changes = self.combine(rows.to(self.schema))
+        if not any(map(_outgrown, contents)):
+            self._commit(changes, contents, batch_id)
+            return
+        with cached(changes):
+            for bucket in self._buckets_of(changes, contents):
+                for _ in range(_outgrown(contents[bucket])):
+                    absorbed.append(self._part(contents[bucket].pop()[0], bucket))
+            self._commit(self.combine(changes.unionByName(self._open(absorbed))), contents, batch_id)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch whose ``rows`` stand in for everything :meth:`holding` these keys."""
+        if self._is_due(batch_id):
+            contents = self._contents()
+            for bucket in self._buckets_of(keys, contents):
+                contents[bucket] = []
+            combined = self.combine(rows.to(self.schema))
+            self._commit(combined, contents or self._no_contents(rows), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Only the keys that have changed since their bucket's oldest folder are combined."""
+        parts = self._parts(self._contents(before))
+        oldest = self._open(folders[0] for folders in parts if folders)
+        if not (since := [folder for folders in parts for folder in folders[1:]]):
+            return oldest
+        newer = self._open(since)
+        changed, same = (oldest.join(newer, self.key, how) for how in ("left_semi", "left_anti"))
+        return same.unionByName(self.combine(changed.unionByName(newer))).select(self.schema.names)
+
+    def holding(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows, not yet combined, of just those buckets in which these keys lie."""
+        contents = self._contents(before)
+        parts = self._parts(contents)
+        return self._open(f for bucket in self._buckets_of(keys, contents) for f in parts[bucket])
+
+    def _commit(self, rows: DataFrame, contents: Contents, batch_id: int) -> None:
+        folder = self._folder(batch_id)
+        bucketed = rows.withColumn("bucket", self._bucket(contents))
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        for name in child_names(self.spark, folder):
+            if name.startswith("bucket="):
+                size = size_in_bytes(self.spark, f"{folder}/{name}")
+                contents[int(name.removeprefix("bucket="))].append((batch_id, size))
+        write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
+        mark_finished(self.spark, folder)
+
+    def _contents(self, before: int | None = None) -> Contents:
+        if (last := next(self._finished(before), None)) is None:
+            return []
+        return json.loads(read_text(self.spark, f"{self._folder(last)}/{_CONTENTS}"))
+
+    def _no_contents(self, rows: DataFrame) -> Contents:
+        count = self.buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return [[] for _ in range(count)]
+
+    def _bucket(self, contents: Contents) -> Column:
+        """Spark's own partitioning, so that a task of a shuffle by key writes a single bucket."""
+        return F.pmod(F.hash(self.key), len(contents))
+
+    def _buckets_of(self, keys: DataFrame, contents: Contents) -> list[int]:
+        if not any(contents):
+            return []
+        return keys.agg(F.collect_set(self._bucket(contents))).first()[0]
+
+    def _parts(self, contents: Contents) -> list[list[str]]:
+        return [[self._part(n, bucket) for n, _ in own] for bucket, own in enumerate(contents)]
+
+    def _part(self, batch_id: int, bucket: int) -> str:
+        return f"{self._folder(batch_id)}/bucket={bucket}"
+
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/batch={batch_id}"
+def _outgrown(folders: list[tuple[int, int]]) -> int:
+    """How many of a bucket's newest folders to merge: back to the oldest that the newer outweigh."""
+    sizes = [size for _, size in reversed(folders)]
+    newer = accumulate(sizes, initial=0)
+    return max((n for n, (size, rest) in enumerate(zip(sizes, newer), 1) if size <= rest), default=0)

@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame
 
 
 def first_sightings(stream: DataFrame, event_time: str, lateness: str | None = None) -> DataFrame:
-    """Each distinct row of a stream with flat columns, when it is first seen.
+    """Each distinct row of a stream, when it is first seen.
 
-    Spark's streaming deduplication shuffles every copy of a row to one task, so copies are first
-    merged where they are read. Without ``lateness`` rows are remembered for good. With it, such as
-    ``"14 days"``, they are forgotten after that long, and rows that come even later are dropped.
+    Without ``lateness`` rows are remembered for good. With it, such as ``"14 days"``, they are
+    forgotten after that long, and rows that come even later are dropped.
+    """
+    return (stream.withWatermark(event_time, lateness) if lateness else stream).dropDuplicates()
+
+
+def thinned(stream: DataFrame) -> DataFrame:
+    """Merge copies of a row with flat columns where they are read, for streams with a hot row.
+
+    Spark's streaming deduplication would shuffle every copy of it to one task.
     """
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -19,5 +26,4 @@ def first_sightings(stream: DataFrame, event_time: str, lateness: str | None = N
             rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from rows.aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(merge_copies, stream.schema)
-    return (thinned.withWatermark(event_time, lateness) if lateness else thinned).dropDuplicates()
+    return stream.mapInArrow(merge_copies, stream.schema)

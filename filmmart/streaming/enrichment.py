@@ -20,12 +20,12 @@ from filmmart.plans.listings import (
 )
 from filmmart.plans.lookups import newest_directors, succeeded, with_details
 from filmmart.schemas import BIGINT, INT, LISTED_MOVIE, TABLES, TEXT, struct_of
-from filmmart.session import checkpointed, run_together
-from filmmart.sources.batch_tables import BatchTable
+from filmmart.session import checkpointed, run_together, work_folder
+from filmmart.sources.batch_tables import BatchTable, KeyedTable
 from filmmart.streaming.distinct import first_sightings
 from filmmart.streaming.job import StreamJob
 
-_PROGRESS = struct_of(crawl_id=BIGINT, last_page=INT)
+_PROGRESS = struct_of(crawl_id=BIGINT, last_page=INT, failed_page=INT)
 _RELEASED = StructType(
     [*struct_of(crawl_id=BIGINT, page=INT, slot=INT), *LISTED_MOVIE, StructField("director", TEXT)]
 )
@@ -39,8 +39,9 @@ _LONGEST_LOOKUP = "INTERVAL 10 MINUTES"
 class ListingIngest(StreamJob):
     """Append a page's movies, with their directors, to ``lake`` once all earlier pages are in.
 
-    ``progress`` holds the last released page of each crawl and ``waiting`` the pages that came too
-    early. Failed pages are ignored, so the pages behind one are never released.
+    ``progress`` holds the last released and the first failed page of each crawl, and ``waiting``
+    the pages that came too early. A page behind a failed one can never be released, and moves to
+    ``abandoned``. A batch reads only the buckets of its own crawls and movies.
     """
 
     inputs = {"listing_pages": TABLES["listing_pages"]}
@@ -50,41 +51,41 @@ class ListingIngest(StreamJob):
         self.credit_responses = credit_responses
         self.lake = BatchTable(spark, f"{folder}/lake", _RELEASED)
         page = TABLES["listing_pages"]
-        self.waiting = BatchTable(spark, f"{folder}/waiting", page, self._unreleased)
-        self.progress = BatchTable(spark, f"{folder}/progress", _PROGRESS, _last_pages)
+        self.abandoned = BatchTable(spark, f"{folder}/abandoned", page)
+        self.waiting = KeyedTable(spark, f"{folder}/waiting", page, "crawl_id", _once_each)
+        self.progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, "crawl_id", _furthest)
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        directors = checkpointed(newest_directors(self.credit_responses))
-        return pages.where(is_good_page()).writeStream.foreachBatch(partial(self._take, directors))
+        newest, folder = newest_directors(self.credit_responses), work_folder(self.spark, "directors")
+        directors = KeyedTable(self.spark, folder, newest.schema, "id", lambda rows: rows)
+        directors.add(newest, 0)
+        return pages.where(F.col("page") >= 1).writeStream.foreachBatch(partial(self._take, directors))
 
     def result(self) -> DataFrame:
         return self.lake.read()
 
-    def _take(self, directors: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+    def _take(self, directors: KeyedTable, arrivals: DataFrame, batch_id: int) -> None:
         if self.progress.has(batch_id):
             return
-        pool = arrivals.unionByName(self.waiting.uncombined(before=batch_id))
-        queue = in_page_order(self._ahead(pool)).with_totals_before(pages_before=F.lit(1)).rows
-        is_next = F.col("page") == F.col("last_page") + F.col("pages_before") + 1
-        released = checkpointed(queue.where(is_next).select(PAGE_KEY))
+        failures = arrivals.where(~is_good_page()).selectExpr(
+            "crawl_id", "0 AS last_page", "page AS failed_page"
+        )
+        progress = _furthest(failures.unionByName(self.progress.holding(arrivals)))
+        pool = arrivals.where(is_good_page()).unionByName(self.waiting.holding(arrivals, batch_id))
+        fates = checkpointed(_fates(pool, progress))
+
+        def pages(fate: str) -> DataFrame:
+            return pool.join(fates.where(F.col("fate") == fate), PAGE_KEY, "left_semi")
 
-        pages = pool.join(released, PAGE_KEY, "left_semi")
         writes = [
-            (self.lake, _with_directors(pages, directors)),
-            (self.waiting, arrivals.join(released, PAGE_KEY, "left_anti")),
+            lambda: self.lake.add(_with_directors(pages("released"), directors), batch_id),
+            partial(self.abandoned.add, pages("abandoned"), batch_id),
+            partial(self.waiting.replace, arrivals, pages("waiting"), batch_id),
         ]
-        run_together(self.spark, (partial(table.add, rows, batch_id) for table, rows in writes))
+        run_together(self.spark, writes)
         # Progress moves last, so a batch that is delivered again decides as it did before.
-        self.progress.add(released.withColumnRenamed("page", "last_page"), batch_id)
-
-    def _ahead(self, pages: DataFrame) -> DataFrame:
-        """The keys of the pages that are not released yet, with their crawl's ``last_page``."""
-        keys = pages.select(PAGE_KEY).distinct()
-        placed = lookup_join(keys, self.progress.read(), ["crawl_id"], ["page"])
-        return placed.fillna({"last_page": 0}).where(F.col("page") > F.col("last_page"))
-
-    def _unreleased(self, pages: DataFrame) -> DataFrame:
-        return pages.dropDuplicates(PAGE_KEY).join(self._ahead(pages), PAGE_KEY, "left_semi")
+        released = fates.where("fate = 'released'").selectExpr("crawl_id", "page AS last_page")
+        self.progress.add(failures.unionByName(released, allowMissingColumns=True), batch_id)
 
 
 class LookupPairing(StreamJob):
@@ -125,12 +126,32 @@ class LookupPairing(StreamJob):
         return self._appended("lookups", _FINISHED_LOOKUP)
 
 
-def _with_directors(pages: DataFrame, directors: DataFrame) -> DataFrame:
+def _with_directors(pages: DataFrame, directors: KeyedTable) -> DataFrame:
     """The pages' entries. A small batch narrows the directors down before they are shuffled."""
     counts = checkpointed(id_frequencies(pages))
-    needed = directors.join(broadcast_if_small(counts.select("id")), "id", "left_semi")
+    ids = broadcast_if_small(counts.select("id"))
+    needed = directors.holding(counts).join(ids, "id", "left_semi")
     return lookup_join(landed_entries(pages), needed, ["id"], ENTRY_KEY, key_counts=counts)
 
 
-def _last_pages(progress: DataFrame) -> DataFrame:
-    return progress.groupBy("crawl_id").agg(F.max("last_page").alias("last_page"))
+def _fates(pages: DataFrame, progress: DataFrame) -> DataFrame:
+    """The keys of the good pages that weren't released before, each with its ``fate``."""
+    placed = lookup_join(pages.select(PAGE_KEY).distinct(), progress, ["crawl_id"], ["page"])
+    ahead = placed.fillna({"last_page": 0}).where(F.col("page") > F.col("last_page"))
+    queue = in_page_order(ahead).with_totals_before(pages_before=F.lit(1)).rows
+    fate = (
+        F.when(F.col("page") > F.col("failed_page"), "abandoned")
+        .when(F.col("page") == F.col("last_page") + F.col("pages_before") + 1, "released")
+        .otherwise("waiting")
+    )
+    return queue.select(*PAGE_KEY, fate.alias("fate"))
+
+
+def _once_each(pages: DataFrame) -> DataFrame:
+    return pages.dropDuplicates(PAGE_KEY)
+
+
+def _furthest(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("crawl_id").agg(
+        F.max("last_page").alias("last_page"), F.min("failed_page").alias("failed_page")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from filmmart.functions.categories import budget_category, rating_category
 from filmmart.plans.star_schema import NEWEST, NULL_ID, cleaned
 from filmmart.schemas import BIGINT, DOUBLE, TABLES, TIMESTAMP, columns_of, struct_of
-from filmmart.sources.batch_tables import BatchTable
+from filmmart.sources.batch_tables import BatchTable, KeyedTable
 from filmmart.sources.tables import from_records
 from filmmart.streaming.job import StreamJob
 
@@ -32,7 +32,8 @@ class LiveFacts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         no_rows = from_records(spark, [], TABLES["raw_movies"])
-        self.facts = BatchTable(spark, f"{folder}/facts", _as_facts(no_rows).schema, _newest_facts)
+        layout = _as_facts(no_rows).schema
+        self.facts = KeyedTable(spark, f"{folder}/facts", layout, "movie_id", _newest_facts)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _rejected(no_rows).schema)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
@@ -59,7 +60,7 @@ class ListingSpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, longest_gap_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.longest_gap = longest_gap_hours * _MICROS_PER_HOUR
-        self.spells = BatchTable(spark, f"{folder}/spells", _SPELL, self._joined)
+        self.spells = KeyedTable(spark, f"{folder}/spells", _SPELL, "movie_id", self._joined)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         sightings = cleaned(raw).select(

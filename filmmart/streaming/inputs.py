@@ -27,11 +27,12 @@ def watch_folder(
 def replayed(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
     """All rows of a Parquet table as a stream of ``batches`` or more, in no particular order.
 
-    A batch consists of whole files, so a table of too few is first dealt into more.
+    A batch consists of whole files, so a table of too few is first dealt into more. Rows are dealt
+    by their places, so the copies of one row come in different batches.
     """
     stored = spark.read.schema(schema).parquet
     if len(stored(path).inputFiles()) < max(batches, 2):
-        delivery = F.pmod(F.xxhash64(*schema.names), F.lit(batches))
+        delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(batches))
         dealt = stored(path).withColumn("delivery", delivery)
         path = work_folder(spark, "replay")
         dealt.write.partitionBy("delivery").parquet(path)

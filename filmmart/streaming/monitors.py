@@ -13,8 +13,8 @@ from filmmart.functions.missing import present
 from filmmart.operators.dedup import sum_per_key
 from filmmart.plans.lookups import response_log, succeeded
 from filmmart.schemas import BIGINT, DATE, HTTP_THROTTLED, TEXT, TIMESTAMP, columns_of, struct_of
-from filmmart.sources.batch_tables import BatchTable
-from filmmart.streaming.distinct import first_sightings
+from filmmart.sources.batch_tables import KeyedTable
+from filmmart.streaming.distinct import first_sightings, thinned
 from filmmart.streaming.job import StreamJob
 
 _DAY_COUNTS = ["row_count", "movie_count", "with_director", "with_money", "with_runtime"]
@@ -46,7 +46,7 @@ class DailyCoverage(StreamJob):
         )
         day = utc_day_end("fetched_at").alias("fetched_at")
         sightings = raw.where(present("id")).select("id", day, F.lit(1).alias("movie_count"))
-        movies = first_sightings(sightings, "fetched_at", self.lateness)
+        movies = first_sightings(thinned(sightings), "fetched_at", self.lateness)
         counts = (
             rows.unionByName(movies, allowMissingColumns=True)
             .select(utc_day("fetched_at").alias("fetch_day"), *_DAY_COUNTS)
@@ -92,7 +92,7 @@ class LookupFailures(StreamJob):
         return self.windows.read().withColumn("failure_rate", failure_rate)
 
 
-def _count(table: BatchTable, counts: DataFrame, batch_id: int) -> None:
+def _count(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
     if table.has(batch_id):
         # The counts are in, but the batch must run again for Spark to save what it has seen.
         counts.write.format("noop").mode("append").save()
@@ -102,6 +102,8 @@ def _count(table: BatchTable, counts: DataFrame, batch_id: int) -> None:
 
 def _counter_table(
     spark: SparkSession, root: str, counts: list[str], **keys: DataType
-) -> BatchTable:
+) -> KeyedTable:
+    """Sums by ``keys``, the last of which is a time. The calendar keeps them few: one bucket."""
     schema = struct_of(**keys, **dict.fromkeys(counts, BIGINT))
-    return BatchTable(spark, root, schema, partial(sum_per_key, keys=list(keys)))
+    combine = partial(sum_per_key, keys=list(keys))
+    return KeyedTable(spark, root, schema, list(keys)[-1], combine, buckets=1)

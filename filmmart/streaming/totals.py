@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from filmmart.functions.measures import POPULARITY, RATING, reported
+from filmmart.functions.measures import reported
 from filmmart.functions.rounding import round_half_away
-from filmmart.functions.statistics import sums_again
+from filmmart.functions.statistics import ReversibleMean, sums_again
 from filmmart.operators.broadcasts import broadcast_if_small
 from filmmart.operators.dedup import Pick
 from filmmart.operators.genres import Match, per_genre
@@ -23,13 +23,15 @@ from filmmart.plans.dashboard import FIRST_TREND_YEAR
 from filmmart.plans.star_schema import RECENCY, cleaned
 from filmmart.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, TIMESTAMP, columns_of, struct_of
 from filmmart.session import cached
-from filmmart.sources.batch_tables import BatchTable
+from filmmart.sources.batch_tables import KeyedTable
 from filmmart.sources.files import write_csv
 from filmmart.sources.tables import from_records
 from filmmart.streaming.job import StreamJob
 
 _RATED_ROW = ["ingest_seq", "id", "vote_average", "popularity"]
 _RATED_MOVIE = {"movie_id": BIGINT, "vote_average": DOUBLE, "popularity": DOUBLE}
+_MEANS = {"avg_rating": ReversibleMean("vote_average"), "avg_popularity": ReversibleMean("popularity")}
+_MAGNITUDES = [mean.magnitude for mean in _MEANS.values()]
 
 
 class MovieTotals:
@@ -37,7 +39,8 @@ class MovieTotals:
 
     ``contributions`` turns movie rows into the ``group`` they count in and the amounts they add
     there, passing on their ``sign``. Of two rows of a movie the later in ``order`` is the newer.
-    The table ``totals`` has each group's sums and rounded means, and the last batch to change it.
+    The table ``totals`` has each group's count, rounded means and ``shown_sums``, the exact
+    ``cells`` behind them, and the last batch to change it.
     """
 
     def __init__(
@@ -48,13 +51,20 @@ class MovieTotals:
         order: Sequence[str],
         group: str,
         contributions: Callable[[DataFrame], DataFrame],
+        shown_sums: Sequence[str] = (),
     ) -> None:
         self.order, self.group, self.contributions = order, group, contributions
-        self.movies = BatchTable(spark, f"{folder}/movies", schema, self._newest)
+        self.shown_sums = shown_sums
+        self.movies = KeyedTable(spark, f"{folder}/movies", schema, "movie_id", self._newest)
         no_movies = from_records(spark, [], schema).withColumn("sign", F.lit(1))
-        self.amounts = contributions(no_movies).drop(group).columns
-        layout = self._summed(self._corrections(no_movies, 0)).schema
-        self.totals = BatchTable(spark, f"{folder}/totals", layout, self._summed)
+        self.amounts = contributions(no_movies).drop(group, *_MAGNITUDES).columns
+        layout = self._corrections(no_movies, 0).schema.toNullable()
+        self.totals = KeyedTable(spark, f"{folder}/totals", layout, group, self._merged, buckets=1)
+
+    def figures(self) -> DataFrame:
+        """The groups that have a movie. They are only genres or years, so one task sorts them."""
+        occupied = self.totals.read().where(F.col("movie_count") > 0).coalesce(1)
+        return occupied.drop("cells", "changed_in_batch")
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch of movie rows. Only the groups that it touches get a correction."""
@@ -62,7 +72,7 @@ class MovieTotals:
             return
         with cached(self._newest(batch.to(self.movies.schema))) as arrivals:
             self.movies.add(arrivals, batch_id)
-            earlier = self.movies.uncombined(before=batch_id)
+            earlier = self.movies.holding(arrivals, before=batch_id)
             ids = broadcast_if_small(arrivals.select("movie_id"))
             stored = self._newest(earlier.join(ids, "movie_id", "left_semi"))
             changes = self._signed_changes(stored, arrivals)
@@ -84,15 +94,26 @@ class MovieTotals:
         )
 
     def _corrections(self, signed_movies: DataFrame, batch_id: int) -> DataFrame:
-        return self.contributions(signed_movies).withColumn("changed_in_batch", F.lit(batch_id))
+        amounts = self.contributions(signed_movies)
+        return self._summed(amounts.withColumn("changed_in_batch", F.lit(batch_id)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return Pick(self.order, last=True).per_key(rows, ["movie_id"])
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, totals: DataFrame) -> DataFrame:
+        few = totals.repartition(1)
+        return self._summed(few.select(self.group, "changed_in_batch", F.inline("cells")))
+
+    def _summed(self, amounts: DataFrame) -> DataFrame:
         last_change = F.max("changed_in_batch").alias("changed_in_batch")
-        groups = rows.groupBy(self.group).agg(*sums_again(self.amounts), last_change)
-        return groups.withColumns(_shown_means())
+        cells = amounts.groupBy(self.group, *_MAGNITUDES).agg(*sums_again(self.amounts), last_change)
+        return cells.groupBy(self.group).agg(
+            *sums_again(["movie_count"]),
+            *_shown_means(),
+            *sums_again(self.shown_sums),
+            F.collect_list(F.struct(*_MAGNITUDES, *self.amounts)).alias("cells"),
+            last_change,
+        )
 
 
 class LiveGenres(StreamJob):
@@ -116,8 +137,7 @@ class LiveGenres(StreamJob):
         write_csv(self.result(), self.folder, "genres")
 
     def result(self) -> DataFrame:
-        genres = _figures(self.state.totals.read(), "genre_name")
-        return genres.orderBy(F.desc("movie_count"), "genre_name")
+        return self.state.figures().orderBy(F.desc("movie_count"), "genre_name")
 
     def _contributions(self, movies: DataFrame) -> DataFrame:
         counted = per_genre(movies, self.genres, Match.SUBSTRING)
@@ -145,8 +165,10 @@ class YearlyTrends(StreamJob):
             is_crawled=BOOLEAN,
             ingest_seq=BIGINT,
         )
-        order = ["is_crawled", "ingest_seq"]
-        self.state = MovieTotals(spark, folder, schema, order, "release_year", self._contributions)
+        order, money = ["is_crawled", "ingest_seq"], ["total_budget", "total_revenue"]
+        self.state = MovieTotals(
+            spark, folder, schema, order, "release_year", self._contributions, money
+        )
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         # The stored movies are the state's batch 0, which a resumed job has already.
@@ -159,8 +181,7 @@ class YearlyTrends(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        years = _figures(self.state.totals.read(), "release_year", "total_budget", "total_revenue")
-        return years.orderBy("release_year")
+        return self.state.figures().orderBy("release_year")
 
     @staticmethod
     def _contributions(movies: DataFrame) -> DataFrame:
@@ -170,17 +191,11 @@ class YearlyTrends(StreamJob):
 
 
 def _signed_amounts(**money: Column) -> list[Column]:
-    amounts = {"movie_count": F.lit(1), **RATING.parts, **POPULARITY.parts, **money}
-    return [(amount * F.col("sign")).alias(name) for name, amount in amounts.items()]
+    sign, counted = F.col("sign"), {"movie_count": F.lit(1), **money}
+    cells = [column for mean in _MEANS.values() for column in mean.cell(sign)]
+    return [*((amount * sign).alias(name) for name, amount in counted.items()), *cells]
 
 
 @cache
-def _shown_means() -> dict[str, Column]:
-    means = {"avg_rating": RATING, "avg_popularity": POPULARITY}
-    return {name: round_half_away(mean.of_parts()) for name, mean in means.items()}
-
-
-def _figures(totals: DataFrame, group: str, *money: str) -> DataFrame:
-    """The groups that have a movie. They are only genres or years, so one task sorts them."""
-    occupied = totals.where(F.col("movie_count") > 0).coalesce(1)
-    return occupied.select(group, "movie_count", *_shown_means(), *money)
+def _shown_means() -> list[Column]:
+    return [round_half_away(mean.of_cells()).alias(name) for name, mean in _MEANS.items()]

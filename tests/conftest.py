@@ -29,6 +29,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -71,5 +73,3 @@ def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("filmmart.operators.broadcasts.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("filmmart.operators.genres.MAX_INLINE_GENRES", 3)
     monkeypatch.setattr("filmmart.operators.graphs.FEW_LINKS", 3)
-    monkeypatch.setattr("filmmart.sources.batch_tables.SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr("filmmart.sources.batch_tables.MOST_LIVE_FOLDERS", 3)

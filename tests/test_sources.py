@@ -10,10 +10,12 @@ from py4j.protocol import Py4JJavaError
 
 from filmmart import session
 from filmmart.operators.dedup import sum_per_key
-from filmmart.schemas import BIGINT, FLAT_MOVIE, INT, TEXT, struct_of
-from filmmart.sources.batch_tables import BatchTable
+from filmmart.plans.listings import crawl_health
+from filmmart.schemas import BIGINT, DOUBLE, FLAT_MOVIE, INT, TEXT, struct_of
+from filmmart.sources.batch_tables import BatchTable, KeyedTable
 from filmmart.sources.database import Database, embedded_database
-from filmmart.sources.files import read_csv, read_json, write_csv, write_json, write_parquet
+from filmmart.sources.files import write_csv, write_json, write_parquet
+from filmmart.sources.records import json_records, read_csv, read_json
 from filmmart.sources.snapshots import Snapshots
 from filmmart.sources.tables import from_records, read_flat_movies, read_genres, read_landed
 from tests.awkward_catalogue import TEXTS
@@ -51,6 +53,55 @@ def test_csv_from_a_spreadsheet_may_start_with_a_byte_order_mark(spark, tmp_path
     assert tuples(read_csv(spark, str(tmp_path), NOTES)) == [("a", 1), ("b", 2), (None, 3)]
 
 
+def test_csv_files_may_differ_in_line_ends_and_column_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,text\r\n1,"return\r"\r\n2,5" disk\r\n\r\n3,plain\r\n')
+    (tmp_path / "b.csv").write_bytes(b'text,n\n"two\n\n""lines""\r\n",4\nlast,5')
+    (tmp_path / "empty.csv").touch()
+    texts = ["return\r", '5" disk', "plain", 'two\n\n"lines"\r\n', "last"]
+    assert_rows(tuples(read_csv(spark, str(tmp_path), NOTES)), list(zip(texts, range(1, 6))))
+
+
+def test_csv_numbers_have_no_exponents_and_come_back_exactly(spark, tmp_path):
+    numbers = [(10933337.17,), (-1.25e-7,), (1e22,), (5e-324,), (1.7976931348623157e308,), (7.0,)]
+    rows = from_records(spark, numbers, struct_of(x=DOUBLE))
+    written = write_csv(rows, str(tmp_path), "numbers")
+    texts = [record["x"] for record in csv_records(written.path)]
+    assert texts[:2] == ["10933337.17", "-0.000000125"] and "E" not in "".join(texts)
+    assert sorted(tuples(read_csv(spark, written.path, rows.schema))) == sorted(numbers)
+
+
+@pytest.mark.parametrize(("read", "content"), [(read_csv, "text,n\na,b"), (read_json, '{"n": 1')])
+def test_a_broken_record_fails_a_strict_read(spark, tmp_path, read, content):
+    (tmp_path / "damaged").write_text(content)
+    with pytest.raises(Exception, match="in file:.*damaged"):
+        read(spark, str(tmp_path), NOTES).collect()
+
+
+def test_json_files_of_all_layouts_are_read_together(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    records = [{"n": n, "text": "}\n{[", "extra": [{"n": -1}]} for n in range(300)]
+    files = {
+        "lines": "\r\n".join(map(json.dumps, records[:100])),
+        "array": json.dumps(records[100:200], indent=2),
+        "objects": "\n".join(json.dumps(record, indent=1) for record in records[200:290]),
+        "wrapped": json.dumps(records[290]).replace(", ", ",\n", 1),
+        "run-on": "".join(map(json.dumps, records[291:])),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    assert_rows(tuples(read_json(spark, str(tmp_path), NOTES)), [("}\n{[", n) for n in range(300)])
+
+
+def test_damaged_json_costs_only_its_own_record(spark, tmp_path):
+    # The second record of each file is damaged on purpose.
+    indented = json.dumps([{"n": n, "extra": [{"n": -1}]} for n in (1, 2, 3)], indent=2)
+    (tmp_path / "array").write_text(indented.replace('"n": 2,', '"n": 2'))
+    (tmp_path / "lines").write_text('{"n": 4}\n{"n": 5, "extra": [\n{"n": 6}\n<html>\n{"n": 7}')
+    records = tuples(json_records(spark, str(tmp_path)).select("record", "problem"))
+    assert sorted(json.loads(text)["n"] for text, problem in records if not problem) == [1, 3, 4, 6, 7]
+    assert sum(problem == "malformed" for _, problem in records) == 3
+
+
 def test_json_spells_out_nulls(spark, tmp_path):
     written = write_json(from_records(spark, [("é", None)], NOTES), str(tmp_path), "notes")
     lines = "".join(file.read_text("utf-8") for file in Path(written.path).glob("part-*"))
@@ -64,14 +115,19 @@ def test_json_files_may_hold_one_array(spark, tmp_path, indent):
     assert tuples(read_json(spark, str(tmp_path), NOTES)) == [("", 1), (None, None)]
 
 
-def test_landed_json_pages_tolerate_extra_fields_and_damage(spark, tmp_path):
+def test_damaged_pages_are_quarantined_and_stop_their_crawl(spark, tmp_path):
     page = {"crawl_id": 1, "page": 1, "http_status": 200, "results": [{"id": 7, "adult": False}]}
-    # The second page has no list and the third is cut off, both on purpose.
-    lines = [json.dumps(page), json.dumps({**page, "page": 2, "results": "?"})]
-    lines.append('{"crawl_id": 1, "pa')
-    (tmp_path / "listing_pages.json").write_text("\n".join(lines))
-    pages = read_landed(spark, str(tmp_path), "listing_pages")
-    assert tuples(pages.select("page", "results.id")) == [(1, [7]), (2, None)]
+    # One page has no list and the last two are cut off, all on purpose.
+    lines = [json.dumps(page | change) for change in ({}, {"page": 2, "results": "?"}, {"crawl_id": 2})]
+    cut = [json.dumps(page | {"crawl_id": 2, "page": 2})[:-9], '{"crawl_id": 1, "pa']
+    (tmp_path / "listing_pages.json").write_text("\n".join([*lines, "{}", *cut]))
+    pages = read_landed(spark, str(tmp_path), "listing_pages", f"{tmp_path}/refused")
+    assert_rows(tuples(pages.select("page", "results.id")), [(1, [7]), (2, None)] * 2)
+    assert tuples(crawl_health(pages).select("stop_reason")) == [("unreadable",)] * 2
+
+    refused = tuples(spark.read.parquet(f"{tmp_path}/refused/listing_pages"))
+    assert_rows([row[1:] for row in refused], [("{}", "no_request"), *((t, "malformed") for t in cut)])
+    assert all(row[0].endswith("listing_pages.json") for row in refused)
 
 
 def test_flat_csv_without_an_order_column_is_ordered_by_file_and_line(spark, tmp_path):
@@ -80,13 +136,15 @@ def test_flat_csv_without_an_order_column_is_ordered_by_file_and_line(spark, tmp
             writer = csv.DictWriter(file, ["adult", *reversed(FLAT_MOVIE.names)])
             writer.writeheader()
             writer.writerows({"id": movie_id, "runtime": "90.0"} for movie_id in ids)
-    rows = read_flat_movies(spark, str(tmp_path), "csv").orderBy("ingest_seq")
+    rows = read_flat_movies(spark, str(tmp_path), "csv")[0].orderBy("ingest_seq")
     assert tuples(rows.select("id", "runtime"))[:4] == [(2, 90), (1, 90), (4, 90), (3, 90)]
 
 
 def test_standard_genres_equal_the_genre_table(spark, sample_dir):
     stored = [tuple(row.values()) for row in stored_rows(sample_dir, "genres")]
     assert_rows(tuples(read_genres(spark, None)), stored)
+    with pytest.raises(FileNotFoundError):
+        read_genres(spark, f"{sample_dir}-mistyped")
 
 
 def test_writing_again_replaces_only_that_dataset(spark, tmp_path):
@@ -120,21 +178,35 @@ def test_an_interrupted_snapshot_never_becomes_current(spark, tmp_path):
     assert snapshots.current() == third != abandoned
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_batch_table_takes_each_batch_once_and_merges_them(spark, tmp_path):
-    combine = partial(sum_per_key, keys=["text"])
-    totals = BatchTable(spark, str(tmp_path), NOTES, combine)
+def note_totals(spark, folder):
+    return KeyedTable(spark, str(folder), NOTES, "text", partial(sum_per_key, keys=["text"]))
+
+
+def test_keyed_table_is_current_after_every_batch_and_keeps_few_folders(spark, tmp_path):
+    totals = note_totals(spark, tmp_path)
     assert tuples(totals.read()) == []
-    for batch_id in [0, 1, 1, 2, 3, 0, 4]:
+    for batch_id, total in [(0, 1), (1, 11), (1, 11), (2, 111), (3, 1111), (0, 1111), (4, 11111)]:
         totals.add(from_records(spark, [("a", 10**batch_id), ("a", 0)], NOTES), batch_id)
-    assert tuples(totals.read()) == [("a", 11111)]
+        assert tuples(totals.read()) == [("a", total)]
     assert tuples(totals.read(before=3)) == [("a", 111)]
-    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) <= 3
+
+
+def test_a_batch_of_one_key_reads_and_writes_only_its_own_bucket(spark, tmp_path):
+    totals, one = note_totals(spark, tmp_path), from_records(spark, [("7", 1)], NOTES)
+    totals.add(spark.range(50_000).selectExpr("string(id) AS text", "id AS n"), 0)
+    for batch_id in range(1, 5):
+        totals.add(one, batch_id)
+        assert spark.read.parquet(f"{tmp_path}/batch={batch_id}").count() == 1
+    (bucket,) = {folder.name for folder in tmp_path.glob("batch=[1-4]/bucket=*")}
+    assert {Path(file).parent.name for file in totals.holding(one).inputFiles()} == {bucket}
+    assert totals.read().count() == 50_000
+    assert tuples(totals.read().where("text = '7'")) == [("7", 11)]
 
 
 def test_batch_table_ignores_an_unfinished_batch_and_refuses_an_overtaken_one(spark, tmp_path):
     notes = BatchTable(spark, str(tmp_path), NOTES)
-    from_records(spark, [("half", 0)], NOTES).write.parquet(f"{tmp_path}/changes/batch=5")
+    from_records(spark, [("half", 0)], NOTES).write.parquet(f"{tmp_path}/batch=5")
     assert tuples(notes.read()) == []
     notes.add(from_records(spark, [("whole", 1)], NOTES), 5)
     assert tuples(notes.read()) == [("whole", 1)]
@@ -146,7 +218,7 @@ def test_database_load_goes_on_after_rows_that_a_lost_task_committed(spark):
     notes = [(f"note {n}", n * 2**33) for n in range(100)]
     rows = from_records(spark, notes, NOTES)
     with embedded_database(spark) as database:
-        database.recreate("notes", NOTES, "n")
+        database.create("notes", NOTES, "n")
         database.append(rows.limit(20), "notes", "n")
         assert database.append(rows, "notes", "n") == 100
         stored = database.query("SELECT * FROM notes", split_like=rows.select("n"))
@@ -156,7 +228,7 @@ def test_database_load_goes_on_after_rows_that_a_lost_task_committed(spark):
 
 def test_database_enforces_the_primary_key(spark):
     with embedded_database(spark) as database:
-        database.recreate("notes", NOTES, "n")
+        database.create("notes", NOTES, "n")
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.append(from_records(spark, [("a", 1), ("b", 1)], NOTES), "notes", "n")
 

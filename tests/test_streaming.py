@@ -160,7 +160,12 @@ def test_a_page_waits_for_its_predecessors_and_none_passes_a_failed_one(spark, l
 
     assert released_after({2: 200, 4: 200}) == []
     assert released_after({1: 200}) == [1, 2]
-    assert released_after({2: 200, 3: 500, 5: 200}) == [1, 2]
+    assert released_after({2: 200, 6: 200, 7: 200}) == [1, 2]
+    assert released_after({5: 500, 0: 500}) == [1, 2]
+    assert tuples(job.waiting.read().select("page")) == [(4,)]
+    assert released_after({3: 200, 8: 200}) == [1, 2, 3, 4]
+    assert job.waiting.read().isEmpty()
+    assert_rows(tuples(job.abandoned.read().select("page")), [(6,), (7,), (8,)])
 
 
 def test_rows_without_an_id_are_quarantined(spark, landing):
@@ -210,13 +215,26 @@ def test_a_replaced_row_leaves_no_trace_in_the_genre_files(spark, landing):
     assert files_after((3, 2, None, 1.0), (0, 1, "28", 9.0)) == [("Drama", "1", "", "1.01")]
 
 
+@pytest.mark.parametrize("name", ["stream_genre_dashboard", "yearly_trends_incremental"])
+def test_freak_values_of_different_sizes_are_taken_back_exactly(spark, empty_dir, landing, name):
+    if name == "stream_genre_dashboard":
+        job = LiveGenres(spark, landing.job_folder, read_genres(spark, None))
+    else:
+        job = build_job(name, spark, landing.job_folder, empty_dir)
+    row = {"genre_ids": "18", "release_date": "2020-01-01", "fetched_at": after()}
+    for batch in ([(1, 1, 10.0), (2, 2, 1e18), (3, 3, 1_234_567.0)], [(4, 2, 20.0)], [(5, 3, 30.0)]):
+        names = ("ingest_seq", "id", "popularity")
+        landing.land("raw_movies", [row | dict(zip(names, values)) for values in batch])
+    assert tuples(landing.feed(job).select("movie_count", "avg_popularity")) == [(3, 20.0)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_trends_are_corrected_only_in_the_years_that_a_batch_touches(spark, sample_dir, landing):
     job = YearlyTrends(spark, landing.job_folder, Warehouse.open(spark, sample_dir).facts)
     moved = job.facts.where("release_year = 2015").first().movie_id
     landing.land("raw_movies", [{"ingest_seq": -1, "id": moved, "release_date": "1999-01-01"}])
     landing.feed(job)
-    corrections = spark.read.parquet(f"{job.state.totals.root}/changes")
+    corrections = spark.read.parquet(f"{job.state.totals.root}/batch=1")
     assert_rows(tuples(corrections.select("release_year", "movie_count")), [(1999, 1), (2015, -1)])
     changed = job.state.totals.read().where("changed_in_batch > 0")
     assert_rows(tuples(changed.select("release_year")), [(1999,), (2015,)])
