@@ -14,6 +14,7 @@ from filmmart.jobs.export import export_dashboard
 from filmmart.jobs.ingest import ingest
 from filmmart.jobs.publish import publish
 from filmmart.jobs.reporting import deliver_reports
+from filmmart.jobs.serve import fill_database, serve
 from filmmart.ml.forest import DEFAULT_FOREST, ForestSettings
 from filmmart.queries.catalog import all_queries
 from filmmart.queries.quality import constraint_check
@@ -124,15 +125,20 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Copy the warehouse into the database at --url or FILMMART_JDBC_URL."""
-    database = Database.from_environment(spark, options.url)
-    if database is None:
-        raise SystemExit("give --url or set FILMMART_JDBC_URL")
-    publish(Warehouse.open(spark, options.warehouse), database)
+    publish(Warehouse.open(spark, options.warehouse), _database(spark, options), options.enforce)
+
+
+def _serve(spark: SparkSession, options: Namespace) -> None:
+    """Write reports, dashboard files and a model from the database at --url or FILMMART_JDBC_URL."""
+    database = _database(spark, options)
+    if options.fill_from:
+        fill_database(Warehouse.open(spark, options.fill_from), database, options.output)
+    serve(database, options.output)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the rating model and publish it with its test results."""
-    settings = ForestSettings(trees=options.trees, max_depth=options.max_depth)
+    settings = ForestSettings(options.trees, options.max_depth, options.max_bins)
     training.train_rating_model(_slice(spark, options), options.model, settings)
 
 
@@ -211,11 +217,19 @@ def _parser() -> ArgumentParser:
     _add_dialect(command)
 
     add("export", _export, "warehouse", "output", sliced=True)
-    add("publish", _publish, "warehouse").add_argument("--url", help="a JDBC address")
+
+    command = add("publish", _publish, "warehouse")
+    command.add_argument("--url", help="a JDBC address")
+    command.add_argument("--enforce", action="store_true", help="add the foreign key and text sizes")
+
+    command = add("serve", _serve, "output")
+    command.add_argument("--url", help="a JDBC address")
+    command.add_argument("--fill-from", help="first replace the database's tables by this warehouse")
 
     command = add("train", _train, "warehouse", "model", sliced=True)
     command.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     command.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
+    command.add_argument("--max-bins", type=int, default=DEFAULT_FOREST.max_bins)
 
     add("score", _score, "model", "plans", "output")
     add("run-all", _run_all, "landing", "output")
@@ -258,6 +272,13 @@ def _add_stream_jobs(stream: ArgumentParser) -> None:
         command.add_argument("--files-per-batch", type=int, default=1000)
 
 
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    database = Database.from_environment(spark, options.url)
+    if database is None:
+        raise SystemExit("give --url or set FILMMART_JDBC_URL")
+    return database
+
+
 def _slice(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse.open(spark, options.warehouse).sliced(options.where, options.genre)
 
