@@ -45,8 +45,6 @@ from filmmart.llm.suffix_tree import STATE_BITS, STATE_MASK, Contexts, Counts, S
 
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 2_000_000
-# Logarithms are added as whole multiples of this, so that a sum doesn't depend on its order.
-_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -118,16 +116,16 @@ class LanguageModel:
         sums = deliver(
             parts,
             len(copies),
-            lambda batches: [fold(opened(batches), _sum_by_document)],
-            "key long, n_tokens long, n_unknown long, base long, cost long",
+            _total,
+            "key long, n_tokens long, n_unknown long, base double, score double",
         )
         return keyed.select("key", "doc_id").join(sums, "key").select(
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
             F.lit(int(self.tree.totals[0])).cast("bigint").alias("train_tokens"),
-            (-F.col("base") * _UNIT).alias("base_score"),
-            (-F.col("cost") * _UNIT).alias("score"),
+            F.col("base").alias("base_score"),
+            "score",
         )
 
 
@@ -251,8 +249,8 @@ class _Scorer:
         places = find(counts.symbols, symbols)
         seen = counts.look_up(places, 0)
         chances = self.tree.root_probabilities(seen), self.tree.probabilities(counts, places, states)
-        base, cost = np.rint(-np.log10(chances) / _UNIT).astype(np.int64)
-        return _sum_by_document(np.stack([keys, np.ones_like(keys), seen == 0, base, cost]))
+        logarithms = np.log10(chances).view(np.int64)
+        return _sum_by_document(np.stack([keys, np.ones_like(keys), seen == 0, *logarithms]))
 
 
 def _draw(keys: np.ndarray) -> np.ndarray:
@@ -260,6 +258,13 @@ def _draw(keys: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_document(table: np.ndarray) -> np.ndarray:
+    """The rows of ``table`` are keys, two counts, and the bits of two doubles."""
     table = table.take(np.argsort(table[0]), axis=1)
     starts = run_offsets(table[0])[:-1]
-    return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
+    sums = (np.add.reduceat(part, starts, axis=1) for part in (table[1:3], table[3:].view(float)))
+    return np.vstack([table[0, starts], *(part.view(np.int64) for part in sums)])
+
+
+def _total(batches: Batches) -> Iterator[Columns]:
+    sums = fold(opened(batches), _sum_by_document)
+    yield *sums[:3], *sums[3:].view(float)

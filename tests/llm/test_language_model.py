@@ -59,7 +59,8 @@ def phrases(seed):
 
 def assert_close(actual, expected):
     actual, expected = (sorted(rows, key=lambda r: (str(r[:3]), r[4])) for rows in (actual, expected))
-    assert actual == [pytest.approx(row, rel=1e-9, abs=1e-9) for row in expected]
+    assert [row[:4] for row in actual] == [row[:4] for row in expected]
+    assert [row[4:] for row in actual] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
 
 def test_scores_equal_those_of_a_plain_suffix_tree(spark, monkeypatch):
