@@ -4,6 +4,9 @@ Seeds are runs of a few words, sampled by content so that equal text has equal s
 joined to its first occurrence in the corpus, which makes the number of matches linear however
 many documents share a passage. A document's matches with one source are chained, and each chain is
 aligned word by word.
+
+A seed's first occurrence may be in a document that holds only a scrap of the passage. So a seed is
+also joined to the first document in which the same words follow it for most of a passage's length.
 """
 
 from collections.abc import Iterator
@@ -32,8 +35,8 @@ from filmmart.llm.runtime import (
 from filmmart.llm.spans import listed, outside, with_spans, without_nested
 from filmmart.llm.words import Words
 
-# No two chains start at the same word of a document.
-_CHAIN = ["key", "x_first"]
+# No two chains to one source start at the same word of a document.
+_CHAIN = ["key", "source", "x_first"]
 _WORD_BYTES = 4
 
 
@@ -52,7 +55,9 @@ class CollinearChaining:
     gap_cost: float = 0.05
 
     def seeds(self, batch: pa.RecordBatch) -> Columns:
-        """Each seed with its word position ``x``, and its first position ``y`` in the same text."""
+        """Each seed with its word position ``x``, its first position ``y`` in the same text, and a
+        hash of the ``sequel``: as many words from there as a shortest passage surely has left.
+        """
         words = Words.of(batch["text"])
         grams, left = words.grams(self.seed_words)
         picks = window_minima(grams, self.window)
@@ -67,7 +72,8 @@ class CollinearChaining:
         order, y = np.argsort(seeds, kind="stable"), np.empty_like(x)
         runs = run_offsets(seeds[order], rows[order])
         y[order] = np.repeat(x[order[runs[:-1]]], np.diff(runs))
-        return seeds, batch["key"].take(rows), x, y
+        sequels = words.runs(picks[useful], self.min_words - self.window + 1).astype(np.int32)
+        return seeds, batch["key"].take(rows), x, y, sequels
 
     def chained(self, batches: Batches) -> Iterator[Columns]:
         """The chains of sorted seed matches, each with the words that its alignment may use."""
@@ -115,7 +121,8 @@ def remove_fuzzy_passages(
     A passage lists its words ``start`` to ``end``, the ``source_doc_id`` with its ``source_start``
     and ``source_end``, and the ``edits`` between the two. The source has the lower id, so the first
     occurrence stays. A document isn't compared with itself. A null text is an empty one. Rows with
-    a null or repeated ``doc_id`` are separate documents, null ids last. Further columns are ignored.
+    a null or repeated ``doc_id`` are separate documents, null ids last. Further columns are
+    ignored.
     """
     spark = docs.sparkSession
     keyed = with_keys(id_and_text(docs), "doc_id")
@@ -124,7 +131,8 @@ def remove_fuzzy_passages(
         found = map_batches(
             _with_words(_chains(texts, method, scratch), texts),
             method.aligned,
-            "key long, start int, end int, source long, source_start int, source_end int, edits int",
+            "key long, start int, end int,"
+            " source long, source_start int, source_end int, edits int",
         )
         ids = keyed.selectExpr("key AS source", "doc_id AS source_doc_id")
         named = without_nested(found.join(ids, "source"), "source").drop("source")
@@ -136,16 +144,25 @@ def remove_fuzzy_passages(
 
 def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> DataFrame:
     with Scratch(texts.sparkSession, "seeds") as early:
-        seeds = early.stage(map_each_batch(texts, method.seeds, "seed long, key long, x int, y int"))
+        described = "seed long, key long, x int, y int, sequel int"
+        seeds = early.stage(map_each_batch(texts, method.seeds, described))
         firsts = seeds.groupBy("seed").agg(
-            F.min("key").alias("source"), F.min_by("y", "key").alias("y"), F.count("*").alias("count")
+            F.min("key").alias("source"),
+            F.min_by("y", "key").alias("y"),
+            F.count("*").alias("count"),
         )
         firsts = early.stage(firsts.where("count > 1"))
+        shared = early.stage(seeds.drop("y").join(firsts.hint("shuffle_hash"), "seed"))
+        later = shared.where("source < key AND count > 2")
+        sequels = shared.where("count > 2").groupBy("seed", "sequel", "source").agg(
+            F.min(F.struct("key", "x")).alias("first"), F.max("key").alias("last")
+        )
+        sequels = early.stage(sequels.where("source < first.key AND first.key < last"))
+        closer = later.join(sequels, ["seed", "sequel"]).select("key", "first.key", "x", "first.x")
         matches = (
-            seeds.drop("y")
-            .join(firsts.hint("shuffle_hash"), "seed")
+            shared.select("key", "source", "x", "y")
+            .union(closer)
             .where("source < key")
-            .select("key", "source", "x", "y")
             .repartition("key")
             .sortWithinPartitions("key", "source", "x")
         )

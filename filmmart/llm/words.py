@@ -66,6 +66,13 @@ class Words:
             grams[:-step] += self.hashes[step:] * (left[:-step] > step)
         return mix(grams), left
 
+    def runs(self, firsts: np.ndarray, size: int) -> np.ndarray:
+        """The hashes of :meth:`grams` at some words only, which is cheaper for long runs."""
+        ends, hashes = self.offsets[self.texts[firsts] + 1], np.zeros(len(firsts), np.uint64)
+        for places in firsts + np.arange(size)[:, None]:
+            hashes = hashes * GOLDEN + self.hashes.take(places, mode="clip") * (places < ends)
+        return mix(hashes)
+
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For every byte, the uint64 that starts there; zeros follow the last byte."""
@@ -90,7 +97,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def hash_windows(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes at each start, given :func:`eight_bytes` of the data."""
+    """A 64-bit hash of the ``length`` bytes at each start, given :func:`eight_bytes` of the
+    data.
+    """
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(0, length, 8):
         hashes = mix(hashes + GOLDEN + (eights[starts + step] & _LOW_BYTES[min(length - step, 8)]))

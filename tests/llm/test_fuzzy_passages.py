@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from filmmart.llm.chaining import Match, chains, edit_distance
 from filmmart.llm.fuzzy_passages import remove_fuzzy_passages
-from tests.llm.corpus import documents, edited, odd_rows, prose, words
+from tests.llm.corpus import documents, edited, made_up_words, odd_rows, prose, words
 from tests.support import dicts
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
@@ -53,6 +53,9 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     rows += [(100 + n, framed(100 + n, edited(prose("fuzzy", 200), n, n))) for n in range(20)]
     rows += [(200 + n, framed(200 + n, prose("short", 49))) for n in range(10)]
     rows += [(300, f"{first} {second}"), (301, f"{second} {prose('own', 30)} {first.title()}")]
+    whole = made_up_words("scraps", 55)
+    rows += [(400 + n, framed(400 + n, " ".join(whole[10 * n :][:30]))) for n in range(4)]
+    rows += [(410 + n, framed(410 + n, " ".join(whole))) for n in range(2)]
     texts = dict(rows)
     result = dicts(remove_fuzzy_passages(documents(spark, rows + odd_rows())))
     found = {row["doc_id"]: row for row in result}
@@ -70,6 +73,7 @@ def test_planted_passages_go_and_everything_else_stays(spark):
             source = words(texts[p["source_doc_id"]])[p["source_start"] : p["source_end"]]
             assert levenshtein(own, source) <= p["edits"] <= 0.2 * max(len(own), len(source))
     assert len(found[301]["passages"]) == 2 and prose("own", 30) in found[301]["text"]
+    assert [found[n]["n_removed"] for n in (400, 401, 402, 403, 410, 411)] == [0, 0, 0, 0, 0, 55]
 
     odd = [row for row in result if row["doc_id"] not in texts]
     assert len(odd) == len(odd_rows())
