@@ -13,43 +13,74 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-# About this many configurations are added in one solution, however many lengths there are.
-STEPS = 16_384
+# The power of its length at which an item's price starts, and about how many configurations to add.
+# Dearer long items cost more time, but help where there are few short ones to fill the gaps.
+STARTS = ((1.0, 16_384), (1.02, 2048), (1.08, 2048))
+# No further start is tried once the bins are this full.
+_FULL_ENOUGH = 0.9999
 _MOST_SLICES = 1024
 # A configuration is good enough if it is worth this much of the best one under the last pricing.
 _NEARLY_BEST = 0.999
 _TRACES_PER_TABLE = 32
 _MOST_ROUNDINGS = 3
+_FILLER_SHARES = (0, 1 / 4, 1 / 2)
 
 
 def plan_bins(counts: np.ndarray) -> Counter[Configuration]:
     """How many bins of each configuration hold exactly ``counts[length]`` items of each length.
 
-    The capacity is the last index of ``counts``. The fractional solution is rounded down, what is
-    left is solved and rounded again, and the last few items are placed by best fit.
+    The capacity is the last index of ``counts``.
+    """
+    needed = sum(length * count for length, count in enumerate(counts.tolist())) / (len(counts) - 1)
+    plans = []
+    for exponent, steps in STARTS:
+        plans += _roundings(counts, exponent, steps)
+        if min(map(Counter.total, plans)) <= math.ceil(needed / _FULL_ENOUGH):
+            break
+    return min(plans, key=Counter.total)
+
+
+def _roundings(counts: np.ndarray, exponent: float, steps: int) -> list[Counter[Configuration]]:
+    """The fractional solution is rounded down, what is left is solved and rounded again, and the
+    last few items are placed by best fit.
     """
     left, bins = counts.astype(np.int64), Counter()
     for _ in range(_MOST_ROUNDINGS):
-        whole = _round_down(solve_fractionally(left), left)
+        whole = _round_down(solve_fractionally(left, exponent, steps), left)
         if not whole:
             break
         bins += whole
-    return best_fit(bins, left)
+    return [_completed(bins, left, share * (len(counts) - 1)) for share in _FILLER_SHARES]
 
 
-def solve_fractionally(counts: np.ndarray) -> Counter[Configuration]:
+def _completed(
+    bins: Counter[Configuration], left: np.ndarray, filler: float
+) -> Counter[Configuration]:
+    """Place what is ``left``. The solution is approximate and may have spent short items on bins of
+    their own, so bins with nothing longer than ``filler`` are emptied into the gaps of the others.
+    """
+    kept, left = Counter(), left.copy()
+    for configuration, number in bins.items():
+        if configuration[0] > filler:
+            kept[configuration] = number
+        else:
+            np.add.at(left, list(configuration), number)
+    return best_fit(kept, left)
+
+
+def solve_fractionally(counts: np.ndarray, exponent: float, steps: int) -> Counter[Configuration]:
     """Fractions of configurations that cover ``counts``, by multiplicative weights.
 
-    This is fractional covering after Plotkin, Shmoys and Tardos (1995). A length's price starts as
-    the length itself. Each step adds the most valuable configuration until one of its lengths has
-    covered another slice of its count, and that length's price shrinks by a constant factor. So
+    This is fractional covering after Plotkin, Shmoys and Tardos (1995). A length's price starts
+    near the length itself. Each step adds the most valuable configuration until one of its lengths
+    has covered another slice of its count, and that length's price shrinks by a constant factor. So
     lengths that lag behind become dear, and later configurations favour them.
     """
     lengths = np.flatnonzero(counts)[::-1]
-    slices = max(1, min(min(STEPS, int(counts.sum())) // max(len(lengths), 1), _MOST_SLICES))
+    slices = max(1, min(min(steps, int(counts.sum())) // max(len(lengths), 1), _MOST_SLICES))
     shrink = math.exp(-1 / math.sqrt(slices))
-    knapsack = _Knapsack(lengths, len(counts) - 1)
-    prices, per_slice = lengths.astype(float), (counts[lengths] / slices).tolist()
+    prices, per_slice = lengths**exponent, (counts[lengths] / slices).tolist()
+    knapsack = _Knapsack(lengths, len(counts) - 1, prices)
     open_in_slice, slices_left = per_slice.copy(), [slices] * len(lengths)
 
     solution: Counter[Configuration] = Counter()
@@ -74,10 +105,10 @@ class _Knapsack:
     when several traces in a row fall short of the bound.
     """
 
-    def __init__(self, falling_lengths: np.ndarray, capacity: int) -> None:
+    def __init__(self, falling_lengths: np.ndarray, capacity: int, prices: np.ndarray) -> None:
         self._lengths, self._capacity = falling_lengths, capacity
         self._first_fitting = np.searchsorted(-falling_lengths, -np.arange(capacity + 1)).tolist()
-        self._fill(falling_lengths.astype(float))
+        self._fill(prices)
 
     def best(self, prices: np.ndarray) -> list[int]:
         """The configuration as indices into the lengths; none if nothing has a price."""

@@ -126,5 +126,7 @@ class _Slots:
         """The sequence and the offset of each piece."""
         slots = self._shorter_pieces[lengths] + numbers
         entries = np.searchsorted(self._first_slots, slots, side="right") - 1
-        sequence, repeat = np.divmod(slots - self._first_slots[entries], self._per_sequence[entries])
+        sequence, repeat = np.divmod(
+            slots - self._first_slots[entries], self._per_sequence[entries]
+        )
         return self._sequences[entries] + sequence, self._offsets[entries] + repeat * lengths

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from filmmart.llm import packing
 from filmmart.llm.bpe import BpeTokenizer, tokenizer_file
-from filmmart.llm.configurations import best_fit, plan_bins, solve_fractionally
+from filmmart.llm.configurations import STARTS, best_fit, plan_bins, solve_fractionally
 from filmmart.llm.packing import assemble_sequences, pack_documents
 from filmmart.llm.queries import BYTE_TOKENIZER
 from tests.llm.corpus import documents, odd_rows, prose
@@ -41,7 +41,7 @@ def test_the_program_finds_what_best_fit_misses():
     counts = np.zeros(101, np.int64)
     counts[[51, 27, 26, 23]] = 600, 600, 600, 1200
     assert best_fit(Counter(), counts).total() == 1100
-    assert covered(solve_fractionally(counts), 100) == pytest.approx(counts)
+    assert covered(solve_fractionally(counts, *STARTS[0]), 100) == pytest.approx(counts)
     assert plan_bins(counts).total() <= 901
 
 
