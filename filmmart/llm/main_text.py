@@ -7,6 +7,7 @@ with those of its siblings that look like more of the same. Nothing is shuffled.
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
@@ -21,9 +22,13 @@ from filmmart.llm.runtime import prepare_workers, spread, text_or_empty
 # The share of a paragraph's points that reaches its container, that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
+# The elements with which a page says where its content is, and how much more their points weigh.
+LANDMARKS = ("article", "main")
+LANDMARK_WEIGHT = 3
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.75
 
+_TEXT_BOXES = frozenset("blockquote dl ol table ul".split())
 # Elements that never hold the article.
 _CLUTTER_TAGS = frozenset(
     """aside audio button canvas datalist dialog footer menu nav object select svg template
@@ -102,16 +107,11 @@ def main_text(source: str) -> str:
     best = max(elements, key=lambda element: _score(element, tallies[element]), default=None)
     if best is None or _score(best, tallies[best]) <= 0:
         return ""
-    best_points = tallies[best].points
-    best = _widened(best, tallies)
-    kept = {best}
+    widened = _widened(best, tallies)
+    kept = {widened, *_sequels(widened, best, [e for e in elements if tallies[e].chars], tallies)}
     for element in elements:
-        if element.parent in kept:
-            if not _is_menu(element, tallies[element]):
-                kept.add(element)
-        elif element.parent is best.parent:
-            if _continues(element, tallies[element], best, best_points):
-                kept.add(element)
+        if element.parent in kept and not _is_menu(element, tallies[element]):
+            kept.add(element)
     return "\n".join(text for text, element in paragraphs if element in kept)
 
 
@@ -176,31 +176,53 @@ def _score_paragraphs(
 
 def _score(element: Element, tally: _Tally) -> float:
     is_marked = tally.points > 0 and _kind(element.tag, element.attributes) is _Kind.CONTENT
-    return (tally.points + CONTENT_BONUS * is_marked) * (1 - tally.link_density)
+    weight = LANDMARK_WEIGHT if element.tag in LANDMARKS else 1
+    return (weight * tally.points + CONTENT_BONUS * is_marked) * (1 - tally.link_density)
 
 
 def _widened(best: Element, tallies: dict[Element, _Tally]) -> Element:
-    """The ``article`` around the best container if there is one, with any wrappers that add no text."""
-    ancestor = best
-    while ancestor is not None and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    best = ancestor or best
+    """The ``article`` around the best container if there is one, with any wrappers that add no
+    text.
+    """
+    best = next((element for element in _lineage(best) if element.tag == "article"), best)
     while best.parent is not None and tallies[best.parent].chars == tallies[best].chars:
         best = best.parent
     return best
 
 
-def _continues(sibling: Element, tally: _Tally, best: Element, best_points: float) -> bool:
-    """Whether a sibling of the best container belongs to the same article."""
-    if sibling.tag in HEADINGS:
-        return tally.link_density < 0.5
-    if tally.link_density >= 0.25:
-        return False
-    if sibling.tag in PARAGRAPHS or sibling.tag in ("blockquote", "dl", "ol", "table", "ul"):
-        return best.tag != "article" or tally.chars > 80
-    is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
-    is_named = bool(best.attributes) or best.tag != "div"
-    return (is_twin and is_named) or tally.points >= max(5, SIBLING_SHARE * best_points)
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _sequels(
+    widened: Element, best: Element, elements: list[Element], tallies: dict[Element, _Tally]
+) -> Iterator[Element]:
+    """The siblings that belong to the same article. Beside a landmark, which is meant to be whole,
+    only its headline and strong siblings of its own kind do.
+    """
+    is_landmark = any(
+        e.tag in LANDMARKS and tallies[e].chars == tallies[widened].chars for e in _lineage(best)
+    )
+    place, strong = elements.index(widened), max(10, SIBLING_SHARE * tallies[best].points)
+    has_headline = any(element.tag == "h1" for element in elements[place:])
+    for index, sibling in enumerate(elements):
+        tally = tallies[sibling]
+        if sibling.parent is not widened.parent or tally.link_density >= 0.25:
+            continue
+        is_twin = (sibling.tag, sibling.attributes) == (widened.tag, widened.attributes)
+        if sibling.tag in HEADINGS:
+            belongs = not has_headline if index < place else not is_landmark
+        elif is_landmark:
+            belongs = is_twin and tally.points >= strong
+        elif sibling.tag in PARAGRAPHS or sibling.tag in _TEXT_BOXES:
+            belongs = tally.chars > 80 or sibling.parent.tag not in ("body", "html")
+        else:
+            is_named = sibling.attributes or sibling.tag == "section"
+            belongs = (is_twin and is_named) or tally.points >= strong
+        if belongs:
+            yield sibling
 
 
 def _is_menu(element: Element, tally: _Tally) -> bool:
@@ -228,4 +250,4 @@ def _kind(tag: str, attributes: str) -> _Kind:
         return _Kind.SUSPECT
     if tag == "header" or ("header" in words and tag in ("div", "section")):
         return _Kind.HEADER
-    return _Kind.CONTENT if tag in ("article", "main") or words & _CONTENT_WORDS else _Kind.PLAIN
+    return _Kind.CONTENT if tag in LANDMARKS or words & _CONTENT_WORDS else _Kind.PLAIN

@@ -17,13 +17,15 @@ ONE = "The river rose in the night, and by morning the lower town, mill included
 TWO = "Boats were fetched, loaded and rowed from door to door until nobody was left behind."
 BOTH = f"<p>{ONE}</p><p>{TWO}</p>"
 CHATTER = "<p>Well, well, well, I said so, didn't I, years ago, and at great length, too.</p>" * 9
-LINKS = "<ul>" + '<li><a href="/more">Another story, with a long title, to click on</a>' * 9 + "</ul>"
+LINKS = "<ul>" + '<li><a href="/more">Another story, with a long title, to click</a>' * 9 + "</ul>"
 
 
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BOTH}</article><footer>x</footer>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BOTH}</article>"
+        "<footer>Printed by us.</footer>",
+        f"<p>Welcome</p><article>{BOTH}</article><div>{CHATTER[:240]}</div><h3>More</h3>",
         f"<div>{LINKS}</div><div><div>{BOTH}</div></div><div>Printed by us.</div>",
         f'<div class="post">{BOTH}<div id="userComments"><article>{CHATTER}</article></div></div>',
         f'<main><p>{ONE}<div class="ad-slot">Buy, buy</div><aside>{CHATTER}</aside><p>{TWO}</main>',
@@ -32,7 +34,7 @@ LINKS = "<ul>" + '<li><a href="/more">Another story, with a long title, to click
         f'<div class="part"><p>{ONE}</p></div><hr><div class="part"><p>{TWO}</p></div>',
         f"<article><section><p>{ONE}</p></section><section><div>{TWO}</div></section></article>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br> <br>{TWO}<tr><td>Imprint</table>",
-        f'<div role="dialog">{CHATTER}</div><div>{BOTH}<p hidden>no<p style="display: none">no</div>',
+        f'<div role="dialog">{CHATTER}</div><div>{BOTH}<p hidden>x<p style="display: none">x</div>',
         f'<title>No</title><SCRIPT>"</p><p>no"</SCRIPT ><style>p{{}}</style><!-- <p>no -->{BOTH}',
         f'<article><p title="a > b"><b>{ONE}<br><p><i>{TWO[:9]}</b>{TWO[9:]}</span></article><p',
     ],
@@ -70,7 +72,9 @@ def test_deep_and_long_pages():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a> </a> <div> </div> <!-- = ' x".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a> </a> <div> </div> <!-- = ' x".split()))
+)
 def test_any_markup_can_be_read(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip() and "\n\n" not in text
