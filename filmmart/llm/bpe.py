@@ -55,7 +55,8 @@ _ALPHABETS = "".join(map(chr, range(0x530)))
 _GONE, _STALE, _NO_MERGE, _WORD_START = -1, -2, 2**30, 2**30 + 1
 # The last bytes of the UTF-8 forms of all white space. No chunk ends in one of them.
 _ENDS_SPACE = np.isin(
-    np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+    np.arange(256),
+    [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF],
 )
 
 
@@ -142,7 +143,8 @@ class BpeTokenizer:
         self._keeps_space = self._leaves_whole(" a")
         space = " ?" if self._keeps_space or self._words(" a") == ["a"] else ""
         self._plain_word = f"^{space}[{''.join(letters)}]+$"
-        if self._words("a, b. c") != [w for c in ("a", ",", " b", ".", " c") for w in self._words(c)]:
+        chunks = ("a", ",", " b", ".", " c")
+        if self._words("".join(chunks)) != [word for c in chunks for word in self._words(c)]:
             raise ValueError("can't use a tokenizer whose words run across spaces or punctuation")
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:

@@ -88,7 +88,9 @@ def repeated_starts(
     bounds = offsets + np.arange(len(offsets))
     starts, sizes = bounds[:-1], np.diff(bounds)
     count = -(-len(sizes) // (SHARD_SYMBOLS // sizes.max()))
-    shards = [Transform.of(symbols, ranges(starts[n::count], sizes[n::count])) for n in range(count)]
+    shards = [
+        Transform.of(symbols, ranges(starts[n::count], sizes[n::count])) for n in range(count)
+    ]
 
     interleave, common = merge(shards, length)
     positions = np.concatenate([shard.positions for shard in shards])[interleave]

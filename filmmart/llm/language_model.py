@@ -32,6 +32,7 @@ from filmmart.llm.parcels import PARCELS, address, deliver, fold, opened, pack,
 from filmmart.llm.runtime import (
     Batches,
     Columns,
+    Scratch,
     id_and_text,
     in_blocks,
     map_batches,
@@ -154,10 +155,11 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Con
 
     reported = map_batches(texts, report, "depth long, context long, parent long, count long")
     summed = reported.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))
-    summed = staged(summed, "contexts")
-    tokens = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    frequent = summed.where((F.col("depth") > 0) & (F.col("count") >= tokens * min_share / 2))
-    columns = frequent.drop("count").toArrow().columns
+    with Scratch(texts.sparkSession, "contexts") as scratch:
+        summed = scratch.stage(summed)
+        tokens = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
+        frequent = summed.where((F.col("depth") > 0) & (F.col("count") >= tokens * min_share / 2))
+        columns = frequent.drop("count").toArrow().columns
     return Contexts.below_root(*(column.to_numpy() for column in columns)), tokens
 
 
@@ -248,8 +250,8 @@ class _Scorer:
     ) -> np.ndarray:
         places = find(counts.symbols, symbols)
         seen = counts.look_up(places, 0)
-        chances = self.tree.root_probabilities(seen), self.tree.probabilities(counts, places, states)
-        logarithms = np.log10(chances).view(np.int64)
+        chances = self.tree.probabilities(counts, places, states)
+        logarithms = np.log10([self.tree.root_probabilities(seen), chances]).view(np.int64)
         return _sum_by_document(np.stack([keys, np.ones_like(keys), seen == 0, *logarithms]))
 
 

@@ -72,7 +72,9 @@ def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _search_cell(k: int, projections: int, confidence: float, batches: Batches) -> Iterator[Columns]:
+def _search_cell(
+    k: int, projections: int, confidence: float, batches: Batches
+) -> Iterator[Columns]:
     cell = pa.concat_batches(list(batches))
     queries, shard = cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))
     if not len(queries) or not len(shard):

@@ -91,7 +91,9 @@ class ProjectedIndex:
             yield first + best.queries, best.rows, best.scores
 
     def expand(self, best: "Shortlists", quantile: float) -> None:
-        """Verify one shell of projected neighbours after the other, until each query's test holds."""
+        """Verify one shell of projected neighbours after the other, until each query's test
+        holds.
+        """
         projected = best.units @ self._matrix[:-1]
         asking = np.arange(len(projected))
         done, reach = np.full(len(asking), -1.0), np.zeros(len(asking))
@@ -113,9 +115,13 @@ class ProjectedIndex:
 
 
 class Shortlists:
-    """The ``k`` best rows verified so far for each of some queries, as flat arrays in rank order."""
+    """The ``k`` best rows verified so far for each of some queries, as flat arrays in rank
+    order.
+    """
 
-    def __init__(self, index: ProjectedIndex, keys: np.ndarray, vectors: np.ndarray, k: int) -> None:
+    def __init__(
+        self, index: ProjectedIndex, keys: np.ndarray, vectors: np.ndarray, k: int
+    ) -> None:
         self._index, self._keys, self._vectors, self.k = index, keys, vectors, k
         self.units, self.verified = directions(vectors), 0
         self.queries, self.rows, self.scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)

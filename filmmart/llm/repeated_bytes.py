@@ -83,13 +83,17 @@ def repeated_spans(keyed: DataFrame, length: int = 200) -> DataFrame:
 def without_spans(
     spark: SparkSession, text: str, spans: str, whole_characters: bool = False
 ) -> Column:
-    """The bytes of a text outside its sorted spans, or with ``whole_characters`` what they spell."""
+    """The bytes of a text outside its sorted spans, or with ``whole_characters`` what they
+    spell.
+    """
     prepare_workers(spark)
 
     def rest(data: bytes, cuts: list[dict] | None) -> bytes:
         between = outside(((cut["start"], cut["end"]) for cut in cuts or ()), len(data))
         pieces = (data[start:end] for start, end in between)
-        return b"".join(p.decode(errors="ignore").encode() if whole_characters else p for p in pieces)
+        return b"".join(
+            p.decode(errors="ignore").encode() if whole_characters else p for p in pieces
+        )
 
     @F.arrow_udf("binary")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -206,7 +210,8 @@ def _search(length: int, batches: Batches) -> Iterator[Columns]:
     for block in in_blocks(batches, _MERGE_BYTES, keep_together=["anchor"]):
         groups = run_offsets(block["anchor"].to_numpy())
         fewest = np.minimum.reduceat(block["copies"].to_numpy(), groups[:-1])
-        twins, block = (block.filter(np.repeat(m, np.diff(groups))) for m in (fewest > 1, fewest == 1))
+        is_settled = np.repeat(fewest > 1, np.diff(groups))
+        twins, block = block.filter(is_settled), block.filter(~is_settled)
         sizes = np.diff(bytes_of(twins["text"])[1])
         yield twins["anchor"], twins["digest"], np.zeros_like(sizes), sizes
 

@@ -7,7 +7,6 @@ from an aggregation on that key. That is the shape in which adaptive execution s
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, groupby
 from operator import itemgetter
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmmart.llm.arrays import run_offsets
-from filmmart.session import java_class, work_folder
+from filmmart.session import java_class, make_importable, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 # One array or list for each column of a task's declared output.
@@ -32,7 +31,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
     A task's arrays are many times as large as its batch, so the limit is what bounds its memory.
     """
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    make_importable(spark)
     spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
@@ -100,7 +99,9 @@ def in_blocks(batches: Batches, size: int, keep_together: Sequence[str] = ()) ->
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal the rows out if they lie in too few files to occupy the cores; a large table stays put."""
+    """Deal the rows out if they lie in too few files to occupy the cores; a large table stays
+    put.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, by) if 0 < 2 * len(rows.inputFiles()) <= cores else rows
 

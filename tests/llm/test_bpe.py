@@ -71,6 +71,8 @@ def test_query_digests(spark, sample_dir):
     library, expected = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)), []
     for row in stored_rows(sample_dir, "documents"):
         ids, text = round_trip(library, row["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4"), text.encode()))
+        digests = (
+            hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4"), text.encode())
+        )
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(tuples(queries.bpe_round_trip(spark, sample_dir))) == sorted(expected)

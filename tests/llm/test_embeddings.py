@@ -31,7 +31,8 @@ def embeddings(spark, ids, vectors):
 def clustered(seed, count, clusters, noise):
     random = np.random.default_rng(seed)
     centres = random.standard_normal((clusters, SIZE))[random.integers(0, clusters, count)]
-    return (centres + noise * random.standard_normal((count, SIZE))).astype(np.float32).astype(float)
+    vectors = centres + noise * random.standard_normal((count, SIZE))
+    return vectors.astype(np.float32).astype(float)
 
 
 def linked_exactly(vectors):
@@ -82,7 +83,9 @@ def recall_of(result, ids, vectors):
     """Check the order and the scores of the lists, and return their share of the true ones."""
     found, places = defaultdict(list), {vec_id: place for place, vec_id in enumerate(ids)}
     for query_id, rank, vec_id, score in sorted(tuples(result)):
-        assert score == pytest.approx(vectors[places[query_id]] @ vectors[places[vec_id]], abs=1e-12)
+        assert score == pytest.approx(
+            vectors[places[query_id]] @ vectors[places[vec_id]], abs=1e-12
+        )
         found[query_id].append((-score, vec_id))
         assert rank == len(found[query_id]) and vec_id != query_id
     assert set(found) == {vec_id for vec_id in ids if vec_id % 20 == 0}

@@ -58,7 +58,9 @@ def phrases(seed):
 
 
 def assert_close(actual, expected):
-    actual, expected = (sorted(rows, key=lambda r: (str(r[:3]), r[4])) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows, key=lambda r: (str(r[:3]), r[4])) for rows in (actual, expected)
+    )
     assert [row[:4] for row in actual] == [row[:4] for row in expected]
     assert [row[4:] for row in actual] == [pytest.approx(row[4:], rel=1e-9) for row in expected]
 
@@ -89,6 +91,8 @@ def test_query_matches_its_unigram_sql_and_beats_it_on_held_out_texts(spark, sam
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
         expected = sorted(database.sql(queries.UNIGRAM_SCORES_SQL).fetchall())
-    assert [tuple(row.values())[:6] for row in rows] == [pytest.approx(r, rel=1e-9) for r in expected]
+    assert [tuple(row.values())[:6] for row in rows] == [
+        pytest.approx(r, rel=1e-9) for r in expected
+    ]
     held_out = [row for row in rows if row["held_out"]]
     assert sum(row["score"] for row in held_out) > sum(row["base_score"] for row in held_out)

@@ -12,7 +12,9 @@ def apply(stage, spark, rows, data_dir):
     assert result.dtypes == docs.dtypes
     kept = dicts(result)
     assert all(row[name] == name for row in kept for name in CLASHING)
-    assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in kept)
+    assert all(
+        row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in kept
+    )
     return sorted(((row["doc_id"], row["text"]) for row in kept), key=repr)
 
 

@@ -27,7 +27,9 @@ def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(strings, de
     interleave, common = merge(shards, depth)
 
     suffixes = [string[start:][:depth] for string in strings for start in range(len(string) + 1)]
-    merged = [suffixes[p] for p in np.concatenate([shard.positions for shard in shards])[interleave]]
+    merged = [
+        suffixes[p] for p in np.concatenate([shard.positions for shard in shards])[interleave]
+    ]
     assert merged == sorted(suffixes)
     assert common.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *merged], merged)]
 
