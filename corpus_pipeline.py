@@ -19,7 +19,7 @@ from filmmart.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects which learned from the folder's labelled ones."""
+    """Learn from the folder's labelled documents, and drop those of ``docs`` that score too low."""
     known, labels = (spark.read.parquet(table_path(sf_dir, t)) for t in ("documents", "labels"))
     score = QualityClassifier.fit(known, labels).score_column(spark)
     return spread(docs, "doc_id").where(score >= QUALITY_THRESHOLD)
@@ -46,15 +46,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     is_cut, first = F.col(spans).isNotNull(), F.get(spans, 0)
     is_emptied = is_cut & (first["end"] - first["start"] == F.octet_length("text"))
     rest = without_spans(spark, "text", spans, whole_characters=True)
-    cut = joined.where(~is_emptied).withColumn("text", F.when(is_cut, rest).otherwise(F.col("text")))
+    cut = joined.where(~is_emptied).withColumn(
+        "text", F.when(is_cut, rest).otherwise(F.col("text"))
+    )
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")))
+        cut = cut.withColumn(
+            "n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
+        )
     return cut.drop(key, spans)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a sequence of 2048 tokens."""
-    return pack_documents(docs, BpeTokenizer(tokenizer_file(BYTE_TOKENIZER)), with_ids=False)
+    """Tokenise the documents: every piece with its ids and its place in a sequence of 2048."""
+    return pack_documents(docs, BpeTokenizer(tokenizer_file(BYTE_TOKENIZER)))
 
 
 STAGES = [
@@ -66,7 +70,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is stored in the shared folder and read
+    again.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
