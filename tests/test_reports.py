@@ -104,3 +104,18 @@ def test_any_report_can_be_sliced(warehouse):
 
 def test_the_model_learns_only_from_rated_and_dated_movies(warehouse):
     assert sorted(row[0] for row in tuples(training_rows(warehouse.facts))) == [1, 2, 3, 4, 7]
+
+
+def test_rating_by_year(warehouse):
+    years = [(2020, 8.0, 2), (2019, 7.0, 1), (1990, 5.0, 1), (1989, 5.0, 1)]
+    assert tuples(reports.rating_by_year(warehouse)) == years
+
+
+def test_budget_breakdown_counts_zeros_and_skips_nulls(warehouse):
+    assert tuples(reports.budget_breakdown(warehouse)) == [
+        ("Low", 2, 6.5, 5),
+        ("Unknown", 2, 0.0, 0),
+        ("Blockbuster", 1, 8.0, 3_000_000_000),
+        ("High", 1, 7.0, 25_000_000),
+        ("Medium", 1, 5.0, 10_050_000),
+    ]
