@@ -129,7 +129,9 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _serve(spark: SparkSession, options: Namespace) -> None:
-    """Write reports, dashboard files and a model from the database at --url or FILMMART_JDBC_URL."""
+    """Write reports, dashboard files and a model from the database at --url or
+    FILMMART_JDBC_URL.
+    """
     database = _database(spark, options)
     if options.fill_from:
         fill_database(Warehouse.open(spark, options.fill_from), database, options.output)
@@ -220,11 +222,15 @@ def _parser() -> ArgumentParser:
 
     command = add("publish", _publish, "warehouse")
     command.add_argument("--url", help="a JDBC address")
-    command.add_argument("--enforce", action="store_true", help="add the foreign key and text sizes")
+    command.add_argument(
+        "--enforce", action="store_true", help="add the foreign key and text sizes"
+    )
 
     command = add("serve", _serve, "output")
     command.add_argument("--url", help="a JDBC address")
-    command.add_argument("--fill-from", help="first replace the database's tables by this warehouse")
+    command.add_argument(
+        "--fill-from", help="first replace the database's tables by this warehouse"
+    )
 
     command = add("train", _train, "warehouse", "model", sliced=True)
     command.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)

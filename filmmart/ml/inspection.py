@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.functions.categories import budget_category
@@ -15,7 +15,9 @@ from filmmart.operators.ordered import OrderedRows
 from filmmart.sources.tables import from_records
 
 _POINT = ["feature", "feature_value"]
-_EFFECT = "feature string, percent int, feature_value double, movie_count long, avg_prediction double"
+_EFFECT = (
+    "feature string, percent int, feature_value double, movie_count long, avg_prediction double"
+)
 
 
 def feature_drift(facts: DataFrame, plans: DataFrame) -> DataFrame:
@@ -29,22 +31,27 @@ def feature_drift(facts: DataFrame, plans: DataFrame) -> DataFrame:
     movie_total, plan_total = movies.count(), plans.count()
     features = from_records(facts.sparkSession, zip(NUMERIC + CATEGORICAL), "feature string")
     sides = [
-        rows.select(*NUMERIC, *CATEGORICAL, F.lit(one).alias("movies"), F.lit(1 - one).alias("plans"))
+        rows.select(
+            *NUMERIC, *CATEGORICAL, F.lit(one).alias("movies"), F.lit(1 - one).alias("plans")
+        )
         for rows, one in ((movies, 1), (plans, 0))
     ]
     both, counts = sides[0].unionByName(sides[1]), ["movies", "plans"]
 
+    def gap(some_movies: Column, some_plans: Column) -> Column:
+        movie_share = F.try_divide(some_movies, F.lit(movie_total))
+        return F.abs(movie_share - F.try_divide(some_plans, F.lit(plan_total)))
+
     movies_so_far, plans_so_far = (F.col(f"{side}_before") + F.col(side) for side in counts)
     is_outside = (movies_so_far == 0) | (F.col("movies_before") == movie_total)
-    gap = F.try_divide(movies_so_far, F.lit(movie_total)) - F.try_divide(plans_so_far, F.lit(plan_total))
     numbers = _cumulative(both, NUMERIC, counts).groupBy("feature").agg(
-        F.max(F.abs(gap)), F.sum(F.col("plans") * is_outside.cast("int"))
+        F.max(gap(movies_so_far, plans_so_far)), F.sum(F.col("plans") * is_outside.cast("int"))
     )
 
     values = sum_per_key(both.unpivot(counts, list(CATEGORICAL), *_POINT), _POINT)
-    gap = F.try_divide("movies", F.lit(movie_total)) - F.try_divide("plans", F.lit(plan_total))
     categories = values.groupBy("feature").agg(
-        F.sum(F.abs(gap)) / 2, F.sum(F.col("plans") * (F.col("movies") == 0).cast("int"))
+        F.sum(gap(*map(F.col, counts))) / 2,
+        F.sum(F.col("plans") * (F.col("movies") == 0).cast("int")),
     )
     drift = numbers.union(categories).toDF("feature", "distance", "unseen_count").dropna()
     totals = {"movie_count": movie_total, "plan_count": plan_total}

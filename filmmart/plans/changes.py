@@ -32,9 +32,9 @@ def merged_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
 def updated_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored movies after taking in those ``updates``, one per movie, that are more recent.
 
-    Both sides have ``RECENCY``, which is null for a stored movie of unknown age. A null in an update
-    leaves the stored value alone. ``is_redated`` says whether a movie's ``date_id`` is out of date.
-    If the updated ids are few, the other movies aren't shuffled.
+    Both sides have ``RECENCY``, which is null for a stored movie of unknown age. A null in an
+    update leaves the stored value alone. ``is_redated`` says whether a movie's ``date_id`` is out
+    of date. If the updated ids are few, the other movies aren't shuffled.
     """
     ids, columns = broadcast_if_small(updates.select("movie_id")), [*MOVIE_ATTRIBUTES, *RECENCY]
     touched, untouched = (stored.join(ids, "movie_id", how) for how in ("left_semi", "left_anti"))

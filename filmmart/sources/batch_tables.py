@@ -108,7 +108,9 @@ class KeyedTable(BatchTable):
             for bucket in self._buckets_of(changes, contents):
                 for _ in range(_outgrown(contents[bucket])):
                     absorbed.append(self._part(contents[bucket].pop()[0], bucket))
-            self._commit(self.combine(changes.unionByName(self._open(absorbed))), contents, batch_id)
+            self._commit(
+                self.combine(changes.unionByName(self._open(absorbed))), contents, batch_id
+            )
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Take in a batch whose ``rows`` stand in for everything :meth:`holding` these keys."""
@@ -172,7 +174,11 @@ class KeyedTable(BatchTable):
 
 
 def _outgrown(folders: list[tuple[int, int]]) -> int:
-    """How many of a bucket's newest folders to merge: back to the oldest that the newer outweigh."""
+    """How many of a bucket's newest folders to merge: back to the oldest that the newer
+    outweigh.
+    """
     sizes = [size for _, size in reversed(folders)]
     newer = accumulate(sizes, initial=0)
-    return max((n for n, (size, rest) in enumerate(zip(sizes, newer), 1) if size <= rest), default=0)
+    return max(
+        (n for n, (size, rest) in enumerate(zip(sizes, newer), 1) if size <= rest), default=0
+    )

@@ -168,7 +168,8 @@ def _ends_in_quotes(line: str, starts_in_quotes: bool) -> bool | None:
 
 def _split_json(lines: Iterator[str]) -> Iterator[tuple[str, bool]]:
     """Each top-level object or array element. Damage reaches up to the next line that opens an
-    object at no deeper indentation, so the objects nested in a damaged one aren't taken for records.
+    object at no deeper indentation, so the objects nested in a damaged one aren't taken for
+    records.
     """
     decoder, text, start = json.JSONDecoder(), "", 0
     while True:

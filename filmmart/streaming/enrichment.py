@@ -56,10 +56,12 @@ class ListingIngest(StreamJob):
         self.progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, "crawl_id", _furthest)
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        newest, folder = newest_directors(self.credit_responses), work_folder(self.spark, "directors")
+        newest = newest_directors(self.credit_responses)
+        folder = work_folder(self.spark, "directors")
         directors = KeyedTable(self.spark, folder, newest.schema, "id", lambda rows: rows)
         directors.add(newest, 0)
-        return pages.where(F.col("page") >= 1).writeStream.foreachBatch(partial(self._take, directors))
+        numbered = pages.where(F.col("page") >= 1)
+        return numbered.writeStream.foreachBatch(partial(self._take, directors))
 
     def result(self) -> DataFrame:
         return self.lake.read()

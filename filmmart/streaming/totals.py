@@ -30,7 +30,9 @@ from filmmart.streaming.job import StreamJob
 
 _RATED_ROW = ["ingest_seq", "id", "vote_average", "popularity"]
 _RATED_MOVIE = {"movie_id": BIGINT, "vote_average": DOUBLE, "popularity": DOUBLE}
-_MEANS = {"avg_rating": ReversibleMean("vote_average"), "avg_popularity": ReversibleMean("popularity")}
+_MEANS = {
+    "avg_rating": ReversibleMean("vote_average"), "avg_popularity": ReversibleMean("popularity")
+}
 _MAGNITUDES = [mean.magnitude for mean in _MEANS.values()]
 
 
@@ -106,7 +108,9 @@ class MovieTotals:
 
     def _summed(self, amounts: DataFrame) -> DataFrame:
         last_change = F.max("changed_in_batch").alias("changed_in_batch")
-        cells = amounts.groupBy(self.group, *_MAGNITUDES).agg(*sums_again(self.amounts), last_change)
+        cells = amounts.groupBy(self.group, *_MAGNITUDES).agg(
+            *sums_again(self.amounts), last_change
+        )
         return cells.groupBy(self.group).agg(
             *sums_again(["movie_count"]),
             *_shown_means(),

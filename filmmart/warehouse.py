@@ -32,8 +32,8 @@ class Warehouse:
         """The warehouse that a load job last published at ``location``.
 
         A folder with the plain tables ``movies``, ``release_dates`` and ``genres`` serves too;
-        the derived columns are then added while reading. So does the ``jdbc:`` address of a database
-        to which the warehouse was published.
+        the derived columns are then added while reading. So does the ``jdbc:`` address of a
+        database to which the warehouse was published.
         """
         if location.startswith("jdbc:"):
             return cls.from_database(Database.from_environment(spark, location))
@@ -49,7 +49,9 @@ class Warehouse:
         """The tables of a database. Each is read once, now, so that jobs don't query it again."""
         folder = work_folder(database.spark, "database")
         keys = PRIMARY_KEYS.items()
-        return cls.of(**{name: store(database.table(name, key), folder, name) for name, key in keys})
+        return cls.of(
+            **{name: store(database.table(name, key), folder, name) for name, key in keys}
+        )
 
     @classmethod
     def of(cls, fact_movies: DataFrame, dim_date: DataFrame, dim_genre: DataFrame) -> "Warehouse":

@@ -143,7 +143,9 @@ def test_a_csv_load_takes_every_good_record_and_quarantines_every_broken_one(spa
         return f"{movie_id},{title},en,o,1.0,7.0,9,2001-01-01,18,90,{budget},8,Released,tag,d"
 
     # Broken on purpose: too short, an extra field, a word for a number, two unclosed quotes.
-    broken = ["2,short", record(3, "a,b"), record(4, budget="lots"), record(5, '"x'), record(9, '"y')]
+    broken = [
+        "2,short", record(3, "a,b"), record(4, budget="lots"), record(5, '"x'), record(9, '"y')
+    ]
     good = [record(6), record(7, '"two\nlines"'), record(8, '"a,b"')]
     lines = [",".join(FLAT_MOVIE.names), record(1), *broken[:4], *good, broken[4], record(10)]
     (tmp_path / "flat.csv").write_text("\n".join(lines))
@@ -170,7 +172,9 @@ def test_a_late_older_row_in_a_later_update_changes_nothing(spark, tmp_path):
 
 def test_an_update_keeps_valid_date_keys_and_reports_the_others(spark, tmp_path):
     day, other = date(2001, 1, 1), date(2002, 2, 2)
-    movies = [{"movie_id": n, "date_id": key, "release_date": day} for n, key in enumerate([8, 8, 9])]
+    movies = [
+        {"movie_id": n, "date_id": key, "release_date": day} for n, key in enumerate([8, 8, 9])
+    ]
     dates = [{"date_id": 7, "full_date": day}, {"date_id": 8, "full_date": other}]
     stored = write_tables(tmp_path / "plain", movies=movies, release_dates=dates, genres=[])
     raw = crawled(spark, {"id": 1, "title": "t"}, {"id": 3, "release_date": "2003-03-03"})

@@ -62,8 +62,13 @@ def test_comparables_are_the_nearest_by_brute_force(spark, sample_dir):
 def test_comparables_with_one_year_equal_movies_and_outlying_plans(spark):
     draw = random.Random(0)
     shapes = [("en", draw.randint(60, 200), draw.randint(1, 10**8)) for _ in range(5000)]
-    shapes += [("en", 90, 10**6)] * 2500 + [("ko", 90, 5), ("ko", 91, 5), (None, 90, 5), ("fr", 0, 5)]
-    rows = [(n, lang, runtime, 2000, budget, 1, "t", None) for n, (lang, runtime, budget) in enumerate(shapes)]
+    shapes += [("en", 90, 10**6)] * 2500 + [
+        ("ko", 90, 5), ("ko", 91, 5), (None, 90, 5), ("fr", 0, 5)
+    ]
+    rows = [
+        (n, lang, runtime, 2000, budget, 1, "t", None)
+        for n, (lang, runtime, budget) in enumerate(shapes)
+    ]
     facts, names = from_records(spark, rows, MOVIE), ("original_language", "runtime", "budget")
     wanted = [*shapes[::300], *shapes[-5:], ("en", 10**6, 1), ("EN", 90, 5), ("en", 90, None)]
     plans = [dict(zip(names, w), plan_id=n, release_year=1900 + n) for n, w in enumerate(wanted)]
@@ -77,7 +82,10 @@ def test_drift_worked_by_hand(spark):
     facts = from_records(spark, rows, MOVIE).withColumns(constants | {"release_date": F.curdate()})
     plan = {**shared, "release_year": 2000, "budget": 5, "original_language": "en", "runtime": 100}
     plans = [plan, plan | {"runtime": 120, "original_language": None, "budget": None}]
-    drift = {row[0]: row[1:] for row in tuples(feature_drift(facts, table(spark, "planned_movies", plans)))}
+    drift = {
+        row[0]: row[1:]
+        for row in tuples(feature_drift(facts, table(spark, "planned_movies", plans)))
+    }
     assert drift.pop("runtime") == (4, 2, 0.75, 1)
     assert drift.pop("budget") == drift.pop("original_language") == (4, 2, 0.5, 1)
     assert list(drift.values()) == [(4, 2, 0.0, 0)] * 4
@@ -95,7 +103,9 @@ def test_effects_are_mean_predictions_at_the_percentiles(spark, sample_dir):
             assert effects[name, percent][:2] == (value, len(movies))
 
     budget, _, mean = effects["budget", 95]
-    rich = rows.withColumns({"budget": F.lit(budget), "budget_category": budget_category(F.lit(budget))})
+    rich = rows.withColumns(
+        {"budget": F.lit(budget), "budget_category": budget_category(F.lit(budget))}
+    )
     predicted = RatingModel.fit(rows, settings).predict(rich)
     assert mean == pytest.approx(predicted.agg(F.avg(PREDICTION)).first()[0], rel=1e-12)
     assert max(NUMERIC, key=lambda name: effects[name, 95][2] - effects[name, 5][2]) == "vote_count"

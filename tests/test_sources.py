@@ -98,7 +98,9 @@ def test_damaged_json_costs_only_its_own_record(spark, tmp_path):
     (tmp_path / "array").write_text(indented.replace('"n": 2,', '"n": 2'))
     (tmp_path / "lines").write_text('{"n": 4}\n{"n": 5, "extra": [\n{"n": 6}\n<html>\n{"n": 7}')
     records = tuples(json_records(spark, str(tmp_path)).select("record", "problem"))
-    assert sorted(json.loads(text)["n"] for text, problem in records if not problem) == [1, 3, 4, 6, 7]
+    assert sorted(json.loads(text)["n"] for text, problem in records if not problem) == [
+        1, 3, 4, 6, 7
+    ]
     assert sum(problem == "malformed" for _, problem in records) == 3
 
 
@@ -118,7 +120,9 @@ def test_json_files_may_hold_one_array(spark, tmp_path, indent):
 def test_damaged_pages_are_quarantined_and_stop_their_crawl(spark, tmp_path):
     page = {"crawl_id": 1, "page": 1, "http_status": 200, "results": [{"id": 7, "adult": False}]}
     # One page has no list and the last two are cut off, all on purpose.
-    lines = [json.dumps(page | change) for change in ({}, {"page": 2, "results": "?"}, {"crawl_id": 2})]
+    lines = [
+        json.dumps(page | change) for change in ({}, {"page": 2, "results": "?"}, {"crawl_id": 2})
+    ]
     cut = [json.dumps(page | {"crawl_id": 2, "page": 2})[:-9], '{"crawl_id": 1, "pa']
     (tmp_path / "listing_pages.json").write_text("\n".join([*lines, "{}", *cut]))
     pages = read_landed(spark, str(tmp_path), "listing_pages", f"{tmp_path}/refused")
@@ -126,7 +130,9 @@ def test_damaged_pages_are_quarantined_and_stop_their_crawl(spark, tmp_path):
     assert tuples(crawl_health(pages).select("stop_reason")) == [("unreadable",)] * 2
 
     refused = tuples(spark.read.parquet(f"{tmp_path}/refused/listing_pages"))
-    assert_rows([row[1:] for row in refused], [("{}", "no_request"), *((t, "malformed") for t in cut)])
+    assert_rows(
+        [row[1:] for row in refused], [("{}", "no_request"), *((t, "malformed") for t in cut)]
+    )
     assert all(row[0].endswith("listing_pages.json") for row in refused)
 
 

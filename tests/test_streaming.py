@@ -222,7 +222,9 @@ def test_freak_values_of_different_sizes_are_taken_back_exactly(spark, empty_dir
     else:
         job = build_job(name, spark, landing.job_folder, empty_dir)
     row = {"genre_ids": "18", "release_date": "2020-01-01", "fetched_at": after()}
-    for batch in ([(1, 1, 10.0), (2, 2, 1e18), (3, 3, 1_234_567.0)], [(4, 2, 20.0)], [(5, 3, 30.0)]):
+    for batch in (
+        [(1, 1, 10.0), (2, 2, 1e18), (3, 3, 1_234_567.0)], [(4, 2, 20.0)], [(5, 3, 30.0)]
+    ):
         names = ("ingest_seq", "id", "popularity")
         landing.land("raw_movies", [row | dict(zip(names, values)) for values in batch])
     assert tuples(landing.feed(job).select("movie_count", "avg_popularity")) == [(3, 20.0)]
