@@ -7,6 +7,7 @@ from an aggregation on that key. That is the shape in which adaptive execution s
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from filmmart.llm.arrays import run_offsets
 from filmmart.session import java_class, make_importable, work_folder
+from filmmart.sources.folders import size_in_bytes
 
 Batches = Iterator[pa.RecordBatch]
 # One array or list for each column of a task's declared output.
 Columns = Sequence[object]
 
 BATCH_BYTES = 2**20
+_FEW_FILES, _BYTES_PER_CORE = 16, 16 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -99,11 +102,13 @@ def in_blocks(batches: Batches, size: int, keep_together: Sequence[str] = ()) ->
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal the rows out if they lie in too few files to occupy the cores; a large table stays
-    put.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if 0 < 2 * len(rows.inputFiles()) <= cores else rows
+    """Deal out a small table whose few files would leave cores idle. Any other stays put."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) <= min(cores // 2, _FEW_FILES):
+        return rows
+    is_small = sum(size_in_bytes(spark, unquote(file)) for file in files) < cores * _BYTES_PER_CORE
+    return rows.repartition(cores, by) if is_small else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
