@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmmart.plans import crews, directors, genre_analysis, identities, money, trends
+from filmmart.plans import credits, crews, directors, genre_analysis, identities, money, trends
 from filmmart.sources.tables import read_landed, read_table
 from filmmart.warehouse import Warehouse
 
@@ -72,6 +72,13 @@ def director_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     return identities.director_persons(Warehouse.open(spark, data_dir).facts)
 
 
+def director_credit_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each directing credit with its person: typing slips merged, namesakes parted by their
+    crews.
+    """
+    return credits.credit_persons(read_table(spark, data_dir, "director_credits"))
+
+
 def top_director_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best rated directors when persons are counted and not spellings."""
     return identities.top_persons(Warehouse.open(spark, data_dir).facts)

@@ -140,6 +140,9 @@ TABLES = {
         original_language=TEXT,
         budget_category=TEXT,
     ),
+    "director_credits": struct_of(
+        credit_id=BIGINT, movie_id=BIGINT, credited_name=TEXT, crew_names=ArrayType(TEXT)
+    ),
     "saved_slices": struct_of(
         slice_id=BIGINT,
         year_from=INT,
