@@ -64,12 +64,14 @@ class HammingIndex:
         parts, words = np.divmod(np.arange(self.tables), codes.shape[1])
         return (codes.view(np.int64)[:, words] >> parts * self.bits) & (2**self.bits - 1)
 
-    def candidates(self, left: np.ndarray, right: np.ndarray, table: int) -> np.ndarray:
-        """The pairs of codes from one bucket that are close, and that no earlier table offered."""
+    def candidates(
+        self, left: np.ndarray, right: np.ndarray, table: int, wanted: np.ndarray
+    ) -> np.ndarray:
+        """The ``wanted`` pairs of codes in a bucket that are close and met in no earlier table."""
         distances = np.zeros((len(left), len(right)), np.int32)
         for a, b in zip(left.T, right.T.copy()):
             distances += np.bitwise_count(a[:, None] ^ b)
-        pairs = np.argwhere(distances <= self.radius).T
+        pairs = np.argwhere(wanted & (distances <= self.radius)).T
         for a, b in zip(self.substrings(left).T[:table], self.substrings(right).T):
             if not pairs.size:
                 break
@@ -78,7 +80,9 @@ class HammingIndex:
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """From a random start, alternate between the nearest corners and the rotation that fits them."""
+    """From a random start, alternate between the nearest corners and the rotation that fits
+    them.
+    """
     target = random.standard_normal((points.shape[1], WORD_BITS))
     for _ in range(_ITERATIONS):
         left, _, right = np.linalg.svd(target, full_matrices=False)

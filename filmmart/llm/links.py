@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.llm.arrays import number_values, run_offsets
@@ -21,27 +21,45 @@ Tiles = Iterator[tuple[slice, slice]]
 
 def map_tiles(
     members: DataFrame,
-    group: Column,
-    partners: Column,
+    details: DataFrame,
+    group_size: int,
     compare: Callable[[pa.RecordBatch, Tiles], Iterator[Columns]],
     schema: str,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Let the members of each ``bucket`` meet in tiles of bounded size, spread over all tasks.
+    """Let the members of each bucket meet in tiles of bounded size, spread over all tasks.
 
-    The caller deals a bucket's members into numbered groups. A member meets the groups below
-    ``partners``, a relation that must be mutual, and two groups that meet form one tile.
+    ``members`` has ``bucket``, ``key`` and the ``root`` of a class that is known already; the
+    columns of ``details`` join by key. A bucket is dealt into groups of about ``group_size``, and
+    two groups that meet form a tile. The members of its largest class meet only the outsiders, so
+    a family of near copies with a few strangers among it costs work in proportion to its size.
     """
-    copies = members.withColumn("side", group.cast("bigint")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), partners - 1))
+    mixed = scratch.stage(
+        members.groupBy("bucket", "root")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("size"))
+        .where("largest.size < size")
+    )
+    inside = F.ceil(F.col("largest.size") / group_size)
+    outside = F.ceil((F.col("size") - F.col("largest.size")) / group_size)
+    is_inside, draw = F.col("root") == F.col("largest.root"), F.xxhash64("key")
+    is_small = F.col("size") <= group_size
+    side = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    partners = F.when(is_small, 1).when(is_inside, outside).otherwise(outside + inside)
+    copies = members.join(mixed, "bucket").select(
+        *members.columns,
+        F.when(is_small, 0).otherwise(side).alias("side"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
     tile = F.shiftleft(F.least("side", "other"), 32) + F.greatest("side", "other")
-    tiled = copies.withColumn("tile", tile).repartition(*_TILE).sortWithinPartitions(*_TILE, "side")
+    tiled = copies.join(details, "key").withColumn("tile", tile).repartition(*_TILE)
 
     def run(batches: Batches) -> Iterator[Columns]:
         for block in in_blocks(batches, _BLOCK_BYTES, keep_together=_TILE):
             yield from compare(block, _tiles(block))
 
-    return map_batches(tiled, run, schema)
+    return map_batches(tiled.sortWithinPartitions(*_TILE, "side"), run, schema)
 
 
 def _tiles(block: pa.RecordBatch) -> Tiles:
@@ -85,14 +103,18 @@ def least_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
             yield fewer_links(*(end.to_numpy() for end in pa.concat_batches(few)))
 
     if links.count() <= FEW_LINKS:
-        return scratch.stage(map_batches(links["a", "b"].coalesce(1), settle, "key long, root long"))
+        return scratch.stage(
+            map_batches(links["a", "b"].coalesce(1), settle, "key long, root long")
+        )
     nodes = scratch.stage(connected_components(links["a", "b"])).toDF("key", "component")
     roots = scratch.stage(nodes.groupBy("component").agg(F.min("key").alias("root")))
     return scratch.stage(nodes.join(roots, "component").where("key <> root")["key", "root"])
 
 
 def classes(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
-    """Add ``component_id`` and ``kept`` to keyed rows, given :func:`least_reachable` of their links."""
+    """Add ``component_id`` and ``kept`` to keyed rows, given :func:`least_reachable` of their
+    links.
+    """
     ids = rows.select(F.col("key").alias("root"), F.col(id_column).alias("component_id"))
     kept = F.col("root").isNull()
     component = F.when(kept, F.col(id_column)).otherwise(F.col("component_id"))

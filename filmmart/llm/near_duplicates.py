@@ -4,7 +4,8 @@
 2. Documents that agree in a band share a bucket. Each is compared with one pivot per bucket, which
    connects a large family of near copies with work in proportion to its size.
 3. A bucket whose members still lie in several classes is searched in tiles for the pairs between
-   different classes, so that no link hides behind a dissimilar pivot.
+   different classes, so that no link hides behind a dissimilar pivot. A member tries its likeliest
+   partners first. If that joins their classes the other pairs are moot; if not, they come next.
 
 Every link is confirmed on the full sets.
 """
@@ -13,14 +14,23 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmmart.llm.arrays import as_binary, as_lists, bytes_of, row_offsets
-from filmmart.llm.links import Tiles, classes, least_reachable, map_tiles
+from filmmart.llm.arrays import (
+    as_binary,
+    as_lists,
+    bytes_of,
+    ranges,
+    row_offsets,
+    run_offsets,
+    values_of,
+)
+from filmmart.llm.links import Tiles, classes, fewer_links, least_reachable, map_tiles
 from filmmart.llm.minmax_sketch import ShingleSets, band_keys
 from filmmart.llm.runtime import (
     Columns,
@@ -31,12 +41,18 @@ from filmmart.llm.runtime import (
     staged,
     with_keys,
 )
-from filmmart.operators.lookup_join import lookup_join
 
 MEMBERS_PER_GROUP = 256
+# Each search of the tiles offers a member this many times as many partners as the one before.
+_GROWTH = 16
 # A pair is dropped if its signatures put it this many standard deviations below the threshold.
 _DEVIATIONS = 5
 _DIGEST = ["digest_a", "digest_b"]
+_PAIR = "a long, b long, more boolean"
+_SKETCH = (
+    "key long, doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>,"
+    " signature binary, parity binary"
+)
 
 
 @dataclass(frozen=True)
@@ -65,14 +81,18 @@ class MinMaxHashing:
         short = (signatures % 251).astype(np.uint8)
         return (
             batch["key"],
+            batch["doc_id"],
             sets.sizes,
             *sets.digests(),
             as_lists(buckets.ravel(), row_offsets(buckets)),
             *(as_binary(matrix, row_offsets(matrix)) for matrix in (short, sets.parities())),
         )
 
-    def plausible_pairs(self, block: pa.RecordBatch, tiles: Tiles) -> Iterator[Columns]:
-        """The pairs of each tile that lie in different classes and that no sketch rules out."""
+    def plausible_pairs(self, most: int, block: pa.RecordBatch, tiles: Tiles) -> Iterator[Columns]:
+        """The pairs of each tile that lie in different classes, that no sketch rules out and that
+        share no earlier band: a member's ``most`` likeliest, and whether it has ``more``.
+        """
+        buckets = values_of(block["buckets"])[0].reshape(len(block), -1)
         keys, roots, sizes = (block[name].to_numpy() for name in ("key", "root", "n_shingles"))
         signatures = bytes_of(block["signature"])[0].reshape(len(block), -1)
         parities = bytes_of(block["parity"])[0].view(np.uint64).reshape(len(block), -1)
@@ -86,18 +106,25 @@ class MinMaxHashing:
             both = sizes[a] + sizes[b]
             possible = self.is_linked(both - unshared, both + unshared)
             a, b = a[possible], b[possible]
-            likely = (signatures[a] == signatures[b]).sum(axis=1) >= least_agreement
-            if likely.any():
-                yield np.sort([keys[a[likely]], keys[b[likely]]], axis=0)
+            band = np.argmax(buckets[left.start] == block["bucket"][left.start].as_py())
+            agreement = (signatures[a] == signatures[b]).sum(axis=1)
+            is_first_meeting = (buckets[a, :band] != buckets[b, :band]).all(axis=1)
+            due = is_first_meeting & (agreement >= least_agreement)
+            if due.any():
+                order = np.flatnonzero(due)[np.lexsort((-agreement[due], a[due]))]
+                counts = np.diff(run_offsets(a[order]))
+                offered = ranges(0, counts) < most
+                more = np.repeat(counts > most, counts)[offered]
+                yield keys[a[order[offered]]], keys[b[order[offered]]], more
 
     def confirm(self, batch: pa.RecordBatch) -> Columns:
-        """The pairs whose texts are linked. A text that is in several of them is read once."""
+        """Links that join what the linked pairs do. A text in several pairs is read once."""
         coded = pa.concat_arrays([batch["text_a"], batch["text_b"]]).dictionary_encode()
         sets = ShingleSets.of(coded.dictionary, self.shingle_words)
         a, b = coded.indices.to_numpy().reshape(2, -1)
         overlaps = np.fromiter(map(sets.overlap, a, b), np.int64)
         linked = self.is_linked(overlaps, sets.sizes[a] + sets.sizes[b] - overlaps)
-        return batch["a"].filter(linked), batch["b"].filter(linked)
+        return fewer_links(batch["a"].to_numpy()[linked], batch["b"].to_numpy()[linked])
 
 
 def near_duplicate_classes(docs: DataFrame, method: MinMaxHashing = MinMaxHashing()) -> DataFrame:
@@ -110,97 +137,57 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHashing = MinMaxHashin
     ignored.
     """
     keyed = with_keys(id_and_text(docs), "doc_id")
-    texts = keyed.select("key", "text")
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        sketches = scratch.stage(
-            map_each_batch(
-                spread(texts, "key"),
-                method.sketch,
-                "key long, n_shingles long, digest_a long, digest_b long, buckets array<long>,"
-                " signature binary, parity binary",
-            )
+        sketches = scratch.stage(map_each_batch(spread(keyed, "key"), method.sketch, _SKETCH))
+        distinct = scratch.stage(
+            sketches.where("n_shingles > 0")
+            .groupBy(*_DIGEST, "n_shingles", "buckets")
+            .agg(F.min("key").alias("first"), F.count("*").alias("copies"))
         )
-        with_words = sketches.where("n_shingles > 0")
-        copies = scratch.stage(_equal_sets(with_words))
-        distinct = with_words.join(copies.select(F.col("a").alias("key")), "key", "left_anti")
         members = scratch.stage(_shared_buckets(distinct, scratch))
-        texts = scratch.stage(texts.join(members.select("key").distinct(), "key"))
-
-        to_pivots = members.where("key <> pivot").selectExpr("key AS a", "pivot AS b")
-        links = copies.union(scratch.stage(_confirmed(to_pivots, texts, method, scratch)))
-        roots = least_reachable(links, scratch)
-        between = _pairs_between_classes(members, roots, sketches, method, scratch)
-        further = scratch.stage(_confirmed(between, texts, method, scratch))
-        if not further.isEmpty():
-            roots = least_reachable(roots.toDF("a", "b").union(further), scratch)
-
-        sized = keyed.select("key", "doc_id").join(sketches.select("key", "n_shingles"), "key")
-        return staged(classes(sized, "doc_id", roots).drop("key"), "near-duplicate-classes")
+        pivots = members.groupBy("key").agg(F.collect_set("pivot").alias("pivots"))
+        texts = scratch.stage(keyed["key", "text"].join(pivots.hint("shuffle_hash"), "key"))
 
+        def confirmed(asking: DataFrame) -> DataFrame:
+            pairs = asking.join(texts.selectExpr("key AS b", "text AS text_b"), "b")
+            return map_each_batch(pairs, method.confirm, "a long, b long")
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """A link from each document ``a`` to the first one, ``b``, with the same shingles."""
-    digests = sketches.select(F.col("key").alias("a"), *_DIGEST)
-    firsts = digests.groupBy(_DIGEST).agg(F.min("a").alias("b"), F.count("*").alias("count"))
-    firsts = firsts.where("count > 1")
-    return lookup_join(digests, firsts, _DIGEST, ["a"], "inner", firsts).where("a <> b")["a", "b"]
-
+        copies = sketches.join(distinct.where("copies > 1"), _DIGEST)["key", "first"]
+        to_pivots = texts.selectExpr("key AS a", "text AS text_a", "explode(pivots) AS b")
+        links = scratch.stage(confirmed(to_pivots.where("a <> b")).union(copies))
+        roots = least_reachable(links, scratch)
 
-def _shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
+        details, most, more = sketches.drop("doc_id", *_DIGEST), 1, True
+        while more:
+            rooted = members.join(roots, "key", "left").withColumn("root", F.nvl("root", "key"))
+            search = partial(method.plausible_pairs, most)
+            between = scratch.stage(
+                map_tiles(rooted.drop("pivot"), details, MEMBERS_PER_GROUP, search, _PAIR, scratch)
+            )
+            found, more = between.agg(F.count("*"), F.bool_or("more")).first()
+            if found:
+                further = confirmed(
+                    between.join(texts.selectExpr("key AS a", "text AS text_a"), "a")
+                )
+                roots = least_reachable(scratch.stage(further).union(roots), scratch)
+            most *= _GROWTH
+        rows = classes(sketches["key", "doc_id", "n_shingles"], "doc_id", roots)
+        return staged(rows.drop("key"), "near-duplicate-classes")
+
+
+def _shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket``, ``key`` and ``pivot`` of every member that isn't alone in its bucket.
 
-    The pivot is the smallest set. Where boilerplate fills a bucket, it is the nearest to all others.
+    The pivot is the smallest set. Where boilerplate fills a bucket, it is the nearest to all
+    others.
     """
-    members = sketches.select(F.explode("buckets").alias("bucket"), "key", "n_shingles")
-    sizes = scratch.stage(members.groupBy("bucket").count().where("count > 1"))
-    shared = scratch.stage(lookup_join(members, sizes, ["bucket"], ["key"], "inner", sizes))
-    pivots = shared.groupBy("bucket").agg(F.min(F.struct("n_shingles", "key")).key.alias("pivot"))
-    return lookup_join(shared["bucket", "key"], pivots, ["bucket"], ["key"], "inner", sizes)
-
-
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, method: MinMaxHashing, scratch: Scratch
-) -> DataFrame:
-    """Those pairs of keys ``a`` and ``b`` that the full sets confirm."""
-    pairs = joined = scratch.stage(pairs.distinct())
-    if pairs.isEmpty():
-        return pairs
-    for end in ("a", "b"):
-        found, counts = texts.toDF(end, f"text_{end}"), pairs.groupBy(end).count()
-        joined = lookup_join(joined, found, [end], ["a", "b"], "inner", counts)
-    return map_each_batch(joined, method.confirm, "a long, b long")
-
-
-def _pairs_between_classes(
-    members: DataFrame,
-    roots: DataFrame,
-    sketches: DataFrame,
-    method: MinMaxHashing,
-    scratch: Scratch,
-) -> DataFrame:
-    """The plausible pairs that share a bucket but not yet a class.
-
-    The members of a bucket's largest class needn't meet each other, only the outsiders. So a family
-    of near copies with a few strangers among it still costs work in proportion to its size.
-    """
-    rooted = scratch.stage(
-        members.join(roots, "key", "left").select(
-            "bucket", "key", F.coalesce("root", "key").alias("root")
-        )
-    )
-    mixed = scratch.stage(
-        rooted.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("count"))
-        .where("largest.size < count")
+    size_then_hash = F.shiftleft("n_shingles", 32) + F.hash("first")
+    members = distinct.select(
+        F.explode("buckets").alias("bucket"),
+        F.col("first").alias("key"),
+        size_then_hash.alias("size"),
     )
-    searched = lookup_join(rooted, mixed, ["bucket"], ["key"], "inner", mixed).join(
-        sketches.select("key", "n_shingles", "signature", "parity"), "key"
+    pivots = members.groupBy("bucket").agg(
+        F.min_by("key", "size").alias("pivot"), F.count("*").alias("n")
     )
-    inside = F.ceil(F.col("largest.size") / MEMBERS_PER_GROUP)
-    outside = F.ceil((F.col("count") - F.col("largest.size")) / MEMBERS_PER_GROUP)
-    is_inside, draw = F.col("root") == F.col("largest.root"), F.xxhash64("key")
-    group = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
-    partners = F.when(is_inside, outside).otherwise(outside + inside)
-    return map_tiles(searched, group, partners, method.plausible_pairs, "a long, b long")
+    return members.drop("size").join(scratch.stage(pivots.where("n > 1").drop("n")), "bucket")

@@ -3,6 +3,9 @@
 Equal vectors are collapsed first. Every other vector goes to one bucket per table, and a bucket is
 searched in tiles of bounded size. A pair counts only in the first table that offers it, so a tile
 can report just a count and one link for each vector, and pairs never become rows.
+
+Vectors within half the threshold angle of one leader are all linked to each other. Dense spots of
+the sample get such a leader, so that a large family of near copies is counted instead of compared.
 """
 
 import math
@@ -17,12 +20,14 @@ from pyspark.sql import functions as F
 from filmmart.llm.arrays import as_lists, row_offsets
 from filmmart.llm.binary_codes import HammingIndex
 from filmmart.llm.links import Tiles, classes, least_reachable, map_tiles, spanning_links
-from filmmart.llm.runtime import Columns, Scratch, prepare_workers, staged, with_keys
-from filmmart.llm.vectors import as_matrix, rescaled, usable_vectors
+from filmmart.llm.runtime import Columns, Scratch, map_each_batch, staged, with_keys
+from filmmart.llm.vectors import as_matrix, directions, rescaled, usable_vectors
+from filmmart.sources.tables import from_records
 
 # Substrings are as long as it takes for a bucket to hold about this many vectors.
 VECTORS_PER_BUCKET = 256
 MEMBERS_PER_GROUP = 512
+_LEAST_FOLLOWERS = 4
 _TABLE_SHIFT = 48
 
 
@@ -41,7 +46,9 @@ def similar_embedding_classes(
     vectors = usable_vectors(keyed.select("key", "embedding"))
     with Scratch(embeddings.sparkSession, "similar-embeddings") as scratch:
         distinct = scratch.stage(
-            vectors.groupBy("embedding").agg(F.min("key").alias("first"), F.count("*").alias("count"))
+            vectors.groupBy("embedding").agg(
+                F.min("key").alias("first"), F.count("*").alias("count")
+            )
         )
         copies = scratch.stage(vectors.join(distinct, "embedding").drop("embedding"))
         found = _search(distinct, cosine, recall, sample_size, scratch)
@@ -59,39 +66,67 @@ def similar_embedding_classes(
 def _search(
     distinct: DataFrame, cosine: float, recall: float, sample_size: int, scratch: Scratch
 ) -> DataFrame:
-    """Rows of a vector ``a``, a vector ``b`` of its class, and a part of its number of ``links``."""
-    spark, schema, size = distinct.sparkSession, "a long, b long, links long", distinct.count()
+    """Rows of a vector ``a``, a vector ``b`` of its class, and a part of its number of
+    ``links``.
+    """
+    schema, size = "a long, b long, links long", distinct.count()
     if not size:
-        return spark.createDataFrame([], schema)
-    sample = distinct.orderBy(F.xxhash64("first")).limit(sample_size).toArrow()["embedding"]
+        return from_records(distinct.sparkSession, [], schema)
+    sample = distinct.orderBy(F.xxhash64("first")).limit(sample_size).toArrow()
+    units = directions(as_matrix(sample["embedding"].combine_chunks()))
     bits = max(4, math.ceil(math.log2(size / VECTORS_PER_BUCKET)))
-    index = HammingIndex.learn(as_matrix(sample.combine_chunks()), bits, cosine, recall)
-    prepare_workers(spark)
+    index = HammingIndex.learn(units, bits, cosine, recall)
+    # The cosine of half the angle, with a margin that no rounding crosses.
+    near = math.sqrt((1 + cosine) / 2) + 1e-9
+    leaders = _leaders(units, near)
+    leader_keys, leader_units = sample["first"].to_numpy()[leaders], units[leaders]
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        vectors, roots = as_matrix(batch["embedding"]), batch["first"].to_numpy().copy()
+        if leaders:
+            cosines = directions(vectors) @ leader_units.T
+            follows = cosines.max(axis=1) >= near
+            roots[follows] = leader_keys[cosines.argmax(axis=1)[follows]]
+        buckets = np.arange(index.tables) << _TABLE_SHIFT | index.substrings(index.codes(vectors))
+        return batch["first"], batch["count"], roots, as_lists(
+            buckets.ravel(), row_offsets(buckets)
+        )
+
+    indexed = scratch.stage(
+        map_each_batch(distinct, place, "key long, count long, root long, buckets array<long>")
+    )
+    families = indexed.groupBy("root").agg(F.sum("count").alias("size")).where("size > 1")
+    within = indexed.join(scratch.stage(families), "root").selectExpr("key", "root", "size - count")
+    members = indexed.select(F.explode("buckets").alias("bucket"), "key", "root")
+    details, rerank = distinct.withColumnRenamed("first", "key"), partial(_rerank, index, cosine)
+    return map_tiles(members, details, MEMBERS_PER_GROUP, rerank, schema, scratch).union(within)
 
-    @F.arrow_udf("array<long>")
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        substrings = index.substrings(index.codes(as_matrix(vectors)))
-        buckets = np.arange(index.tables) << _TABLE_SHIFT | substrings
-        return as_lists(buckets.ravel(), row_offsets(buckets))
 
-    indexed = distinct.withColumnRenamed("count", "copies").withColumn("bucket", buckets_of("embedding"))
-    members = indexed.withColumn("bucket", F.explode_outer("bucket"))
-    large = scratch.stage(members.groupBy("bucket").count().where(F.col("count") > MEMBERS_PER_GROUP))
-    sized = members.join(large, "bucket", "left")
-    groups = F.coalesce(F.ceil(F.col("count") / MEMBERS_PER_GROUP), F.lit(1))
-    group = F.pmod(F.xxhash64("first"), groups)
-    return map_tiles(sized, group, groups, partial(_rerank, index, cosine), schema)
+def _leaders(units: np.ndarray, near: float) -> list[int]:
+    """Rows of the sample that several others are ``near``, the best surrounded first."""
+    blocks = np.array_split(units, len(units) // 256 + 1)
+    followers = np.concatenate([(block @ units.T >= near).sum(axis=1) for block in blocks])
+    leaders, is_free = [], followers > _LEAST_FOLLOWERS
+    for row in np.argsort(-followers, kind="stable").tolist():
+        if is_free[row]:
+            leaders.append(row)
+            is_free &= units @ units[row] < near
+    return leaders
 
 
 def _rerank(
     index: HammingIndex, cosine: float, block: pa.RecordBatch, tiles: Tiles
 ) -> Iterator[Columns]:
-    keys, copies, buckets = (block[name].to_numpy() for name in ("first", "copies", "bucket"))
+    keys, copies, families, buckets = (
+        block[name].to_numpy() for name in ("key", "count", "root", "bucket")
+    )
     vectors = rescaled(as_matrix(block["embedding"]))
     codes, lengths = index.codes(vectors), np.linalg.norm(vectors, axis=1)
     links, roots = np.zeros(len(block), np.int64), np.arange(len(block))
     for left, right in tiles:
-        a, b = index.candidates(codes[left], codes[right], buckets[left.start] >> _TABLE_SHIFT)
+        table = buckets[left.start] >> _TABLE_SHIFT
+        strangers = families[left, None] != families[right]
+        a, b = index.candidates(codes[left], codes[right], table, strangers)
         if not len(a):
             continue
         products = (vectors[left] @ vectors[right].T)[a, b]

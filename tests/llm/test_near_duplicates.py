@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from filmmart.llm import near_duplicates
+from filmmart.llm import links, near_duplicates
 from filmmart.llm.links import spanning_links
 from filmmart.llm.minmax_sketch import ShingleSets, band_keys
 from filmmart.llm.near_duplicates import MinMaxHashing, near_duplicate_classes
@@ -19,14 +19,16 @@ def shingles(text):
 
 def assert_classes(result, rows, may_meet=lambda a, b: True):
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
-    links = []
+    linked = []
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
         if shared and 4 * shared >= 3 * (len(sets[a]) + len(sets[b]) - shared) and may_meet(a, b):
-            links.append((a, b))
+            linked.append((a, b))
     actual = tuples(result)
-    assert Counter(row[:3] for row in actual) == Counter(zip(ids, map(len, sets), least_ids(ids, links)))
-    assert sum(row[3] for row in actual) == len(set(least_ids(range(len(rows)), links)))
+    assert Counter(row[:3] for row in actual) == Counter(
+        zip(ids, map(len, sets), least_ids(ids, linked))
+    )
+    assert sum(row[3] for row in actual) == len(set(least_ids(range(len(rows)), linked)))
     assert all(doc_id == component for doc_id, _, component, kept in actual if kept)
 
 
@@ -41,8 +43,9 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert_classes(near_duplicate_classes(documents(spark, rows)), rows)
 
 
-def test_no_link_in_a_bucket_hides_behind_its_pivot(spark, monkeypatch, as_if_large):
+def test_no_link_in_a_bucket_hides_behind_its_pivot(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "MEMBERS_PER_GROUP", 4)
+    monkeypatch.setattr(links, "FEW_LINKS", 0)
     tails = [edited(prose(n // 3, 50), n, 1) for n in range(150)]
     rows = list(enumerate(f"{prose('notice', 100)} {tail}" for tail in ["", *tails]))
     sets = ShingleSets.of(pa.array([text for _, text in rows]), 5)
