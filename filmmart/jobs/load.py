@@ -13,8 +13,8 @@ from filmmart.plans.star_schema import (
     as_dim_date,
     as_facts,
     cleaned,
-    judged_rows,
     new_date_keys,
+    screened_rows,
     split_genres,
     with_date_id,
 )
@@ -44,7 +44,7 @@ def refresh(
 
     ``broken`` are records that couldn't be read as rows; they join the quarantine.
     """
-    with cached(judged_rows(raw, FIRST)) as rows:
+    with cached(screened_rows(raw, FIRST)) as rows:
         movies, refused = cleaned(rows.where("reason = ''")), rows.where("reason <> ''")
         if broken is not None:
             refused = refused.unionByName(broken, allowMissingColumns=True)
@@ -62,7 +62,7 @@ def update(current: Warehouse, raw: DataFrame, location: str) -> Warehouse:
     stored_keys = current.dates.select("date_id", "full_date")
     date_keys = stored_keys.unionByName(new_date_keys(raw, stored_keys))
     dated = current.facts.select("movie_id", "date_id", "release_date").dropna(subset="date_id")
-    with cached(judged_rows(raw, NEWEST)) as rows:
+    with cached(screened_rows(raw, NEWEST)) as rows:
         movies = updated_movies(current.facts_with_recency, cleaned(rows.where("reason = ''")))
         return _publish(
             location,

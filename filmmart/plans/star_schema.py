@@ -69,7 +69,7 @@ def rejected_rows(raw: DataFrame, pick: Pick, skipped_ids: DataFrame | None = No
     return without_id.unionByName(too_long.drop("position"))
 
 
-def judged_rows(raw: DataFrame, pick: Pick) -> DataFrame:
+def screened_rows(raw: DataFrame, pick: Pick) -> DataFrame:
     """Each movie's picked row and the rows without an id, unchanged, with the ``reason`` to refuse
     each; it is empty for a row that can be loaded.
     """

@@ -89,7 +89,8 @@ class KeyedTable(BatchTable):
 
     A batch writes only to the buckets of its own keys. There it takes earlier folders along only if
     they are no larger than what has come since. So a bucket consists of few folders, and a row is
-    rewritten only when the folder that holds it can double.
+    rewritten only when the folder that holds it can double. Each batch lists the folders in use in
+    its ``_CONTENTS.json``; those that neither of the last two batches lists can be expired.
     """
 
     key: str

@@ -1,6 +1,6 @@
 """Read CSV and JSON files so that every record is either read or reported, whatever its layout.
 
-Each file is surveyed on the executors. If every line of it is a whole record, it stays in Spark and
+Each file is examined on the executors. If every line of it is a whole record, it stays in Spark and
 is read in splits. Any other file has its lines put together by a task that streams through it.
 """
 
@@ -56,7 +56,7 @@ def csv_records(
     lines = _lines(spark, path).withColumn("is_whole", ends_outside_quotes(record))
     place = F.when(record != "", F.struct("split", "line"))
     header = F.transform(split_fields(F.min_by(record, place)), unquote).alias("header")
-    files = _survey(lines, header)
+    files = _per_file(lines, header)
 
     names = schema.names + (optional.names if optional else [])
     in_all = files.agg(*(F.bool_and(F.array_contains("header", name)) for name in names)).first()
@@ -83,7 +83,7 @@ def json_records(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _lines(spark, path).where(F.col("record").rlike(r"\S"))
     checked = with_json_object(lines, "object", F.col("record"), StructType())
-    files = _survey(checked.withColumn("is_whole", F.col("object").isNotNull()))
+    files = _per_file(checked.withColumn("is_whole", F.col("object").isNotNull()))
     problem = F.when(~F.col("is_whole"), MALFORMED).alias("problem")
     return _records(lines, files, _split_json).select(*PLACE, "record", problem)
 
@@ -102,7 +102,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame, *figures: Column) -> DataFrame:
+def _per_file(lines: DataFrame, *figures: Column) -> DataFrame:
     """One row per file, which ``is_plain`` if each of its lines ``is_whole``."""
     is_plain = F.bool_and("is_whole").alias("is_plain")
     return checkpointed(lines.groupBy("file_name").agg(is_plain, *figures))
