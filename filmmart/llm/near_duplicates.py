@@ -42,13 +42,14 @@ from filmmart.llm.runtime import (
     with_keys,
 )
 
-MEMBERS_PER_GROUP = 256
+MEMBERS_PER_GROUP = 2048
+_PAIRS_PER_STRIP = 2**14
 # Each search of the tiles offers a member this many times as many partners as the one before.
 _GROWTH = 16
 # A pair is dropped if its signatures put it this many standard deviations below the threshold.
 _DEVIATIONS = 5
 _DIGEST = ["digest_a", "digest_b"]
-_PAIR = "a long, b long, more boolean"
+_PAIR = "a long, b long, bucket long, more boolean"
 _SKETCH = (
     "key long, doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>,"
     " signature binary, parity binary"
@@ -93,20 +94,16 @@ class MinMaxHashing:
         share no earlier band: a member's ``most`` likeliest, and whether it has ``more``.
         """
         buckets = values_of(block["buckets"])[0].reshape(len(block), -1)
-        keys, roots, sizes = (block[name].to_numpy() for name in ("key", "root", "n_shingles"))
+        keys, sizes = block["key"].to_numpy(), block["n_shingles"].to_numpy()
         signatures = bytes_of(block["signature"])[0].reshape(len(block), -1)
         parities = bytes_of(block["parity"])[0].view(np.uint64).reshape(len(block), -1)
         expected = self.threshold * signatures.shape[1]
         least_agreement = expected - _DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
-        for left, right in tiles:
-            differs = np.less if left == right else np.not_equal
-            a, b = np.nonzero(differs(roots[left, None], roots[right]))
-            a, b = a + left.start, b + right.start
+        for bucket, a, b in _between_classes(block, tiles):
             unshared = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
             both = sizes[a] + sizes[b]
             possible = self.is_linked(both - unshared, both + unshared)
-            a, b = a[possible], b[possible]
-            band = np.argmax(buckets[left.start] == block["bucket"][left.start].as_py())
+            band, a, b = np.argmax(buckets[a[0]] == bucket), a[possible], b[possible]
             agreement = (signatures[a] == signatures[b]).sum(axis=1)
             is_first_meeting = (buckets[a, :band] != buckets[b, :band]).all(axis=1)
             due = is_first_meeting & (agreement >= least_agreement)
@@ -115,7 +112,8 @@ class MinMaxHashing:
                 counts = np.diff(run_offsets(a[order]))
                 offered = ranges(0, counts) < most
                 more = np.repeat(counts > most, counts)[offered]
-                yield keys[a[order[offered]]], keys[b[order[offered]]], more
+                a, b = a[order[offered]], b[order[offered]]
+                yield keys[a], keys[b], np.full(len(a), bucket), more
 
     def confirm(self, batch: pa.RecordBatch) -> Columns:
         """Links that join what the linked pairs do. A text in several pairs is read once."""
@@ -157,9 +155,10 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHashing = MinMaxHashin
         links = scratch.stage(confirmed(to_pivots.where("a <> b")).union(copies))
         roots = least_reachable(links, scratch)
 
-        details, most, more = sketches.drop("doc_id", *_DIGEST), 1, True
+        details = sketches.drop("doc_id", *_DIGEST)
+        unfinished, most, more = members, 1, True
         while more:
-            rooted = members.join(roots, "key", "left").withColumn("root", F.nvl("root", "key"))
+            rooted = unfinished.join(roots, "key", "left").withColumn("root", F.nvl("root", "key"))
             search = partial(method.plausible_pairs, most)
             between = scratch.stage(
                 map_tiles(rooted.drop("pivot"), details, MEMBERS_PER_GROUP, search, _PAIR, scratch)
@@ -170,11 +169,25 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHashing = MinMaxHashin
                     between.join(texts.selectExpr("key AS a", "text AS text_a"), "a")
                 )
                 roots = least_reachable(scratch.stage(further).union(roots), scratch)
-            most *= _GROWTH
+            unfinished, most = members.join(between.where("more"), "bucket", "semi"), most * _GROWTH
         rows = classes(sketches["key", "doc_id", "n_shingles"], "doc_id", roots)
         return staged(rows.drop("key"), "near-duplicate-classes")
 
 
+def _between_classes(
+    block: pa.RecordBatch, tiles: Tiles
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A bucket and pairs of its rows from different classes, one strip of a tile at a time."""
+    buckets, roots = block["bucket"].to_numpy(), block["root"].to_numpy()
+    for left, right in tiles:
+        differs = np.less if left == right else np.not_equal
+        step = max(1, _PAIRS_PER_STRIP // (right.stop - right.start))
+        for first in range(left.start, left.stop, step):
+            a, b = np.nonzero(differs(roots[first : left.stop][:step, None], roots[right]))
+            if len(a):
+                yield buckets[first], a + first, b + right.start
+
+
 def _shared_buckets(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket``, ``key`` and ``pivot`` of every member that isn't alone in its bucket.
 
