@@ -6,7 +6,7 @@ many documents share a passage. A document's matches with one source are chained
 aligned word by word.
 
 A seed's first occurrence may be in a document that holds only a scrap of the passage. So a seed is
-also joined to the first document in which the same words follow it for most of a passage's length.
+also joined to its first occurrence with the same sequel, of most and of all of a passage's length.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,8 @@ class CollinearChaining:
     """A passage has ``min_words`` in both documents, and edits in at most ``1 - min_identity``.
 
     One of every ``window`` consecutive runs of ``seed_words`` is a seed, so any
-    ``seed_words + window - 1`` unchanged words hold one.
+    ``seed_words + window - 1`` unchanged words hold one, and ``min_words + window - 1`` unchanged
+    words are always found.
     """
 
     min_words: int = 50
@@ -54,9 +55,13 @@ class CollinearChaining:
     window: int = 12
     gap_cost: float = 0.05
 
+    def __post_init__(self) -> None:
+        if self.min_words < self.seed_words + self.window - 1:
+            raise ValueError("a shortest passage must be long enough to hold a seed")
+
     def seeds(self, batch: pa.RecordBatch) -> Columns:
-        """Each seed with its word position ``x``, its first position ``y`` in the same text, and a
-        hash of the ``sequel``: as many words from there as a shortest passage surely has left.
+        """Each seed with its word position ``x``, its first position ``y`` in the same text, and
+        hashes of two sequels: what a shortest passage surely has left from there, and a whole one.
         """
         words = Words.of(batch["text"])
         grams, left = words.grams(self.seed_words)
@@ -72,14 +77,16 @@ class CollinearChaining:
         order, y = np.argsort(seeds, kind="stable"), np.empty_like(x)
         runs = run_offsets(seeds[order], rows[order])
         y[order] = np.repeat(x[order[runs[:-1]]], np.diff(runs))
-        sequels = words.runs(picks[useful], self.min_words - self.window + 1).astype(np.int32)
-        return seeds, batch["key"].take(rows), x, y, sequels
+        sequels = words.runs(picks[useful], [self.min_words - self.window + 1, self.min_words])
+        return seeds, batch["key"].take(rows), x, y, *(run.astype(np.int32) for run in sequels)
 
     def chained(self, batches: Batches) -> Iterator[Columns]:
         """The chains of sorted seed matches, each with the words that its alignment may use."""
         margin = 2 * self.min_words
         for block in in_blocks(batches, BATCH_BYTES, keep_together=["key", "source"]):
-            keys, sources, x, y = (block[name].to_numpy() for name in ("key", "source", "x", "y"))
+            columns = np.stack([block[name].to_numpy() for name in ("key", "source", "x", "y")])
+            # Of two matches in one source the later has the longer sequel in common.
+            keys, sources, x, y = columns[:, run_offsets(*columns[:3])[1:] - 1]
             stretches = np.cumsum(np.diff(x, prepend=0) > 2 * self.window)
             runs = run_offsets(keys, sources, x - y, stretches)
             firsts, lasts = runs[:-1], runs[1:] - 1
@@ -129,7 +136,7 @@ def remove_fuzzy_passages(
     texts = spread(keyed.select("key", "text"), "key")
     with Scratch(spark, "chains") as scratch:
         found = map_batches(
-            _with_words(_chains(texts, method, scratch), texts),
+            _with_words(_chains(texts, method, scratch), texts, scratch),
             method.aligned,
             "key long, start int, end int,"
             " source long, source_start int, source_end int, edits int",
@@ -144,7 +151,7 @@ def remove_fuzzy_passages(
 
 def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> DataFrame:
     with Scratch(texts.sparkSession, "seeds") as early:
-        described = "seed long, key long, x int, y int, sequel int"
+        described = "seed long, key long, x int, y int, short int, whole int"
         seeds = early.stage(map_each_batch(texts, method.seeds, described))
         firsts = seeds.groupBy("seed").agg(
             F.min("key").alias("source"),
@@ -153,12 +160,15 @@ def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> Da
         )
         firsts = early.stage(firsts.where("count > 1"))
         shared = early.stage(seeds.drop("y").join(firsts.hint("shuffle_hash"), "seed"))
-        later = shared.where("source < key AND count > 2")
-        sequels = shared.where("count > 2").groupBy("seed", "sequel", "source").agg(
+        contested = shared.where("count > 2").withColumn(
+            "sequel", F.explode(F.array("short", "whole"))
+        )
+        sequels = contested.groupBy("seed", "sequel", "source", "y").agg(
             F.min(F.struct("key", "x")).alias("first"), F.max("key").alias("last")
         )
-        sequels = early.stage(sequels.where("source < first.key AND first.key < last"))
-        closer = later.join(sequels, ["seed", "sequel"]).select("key", "first.key", "x", "first.x")
+        is_elsewhere = "first.key < last AND (first.key <> source OR first.x <> y)"
+        sequels = early.stage(sequels.where(is_elsewhere).select("seed", "sequel", "first"))
+        closer = contested.join(sequels, ["seed", "sequel"])["key", "first.key", "x", "first.x"]
         matches = (
             shared.select("key", "source", "x", "y")
             .union(closer)
@@ -173,7 +183,7 @@ def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> Da
         return scratch.stage(map_batches(matches, method.chained, schema))
 
 
-def _with_words(found: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_words(found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the hashed ``x_words`` and ``y_words`` around each chain, in one pass over the texts."""
 
     def hash_words(batch: pa.RecordBatch) -> Columns:
@@ -187,11 +197,10 @@ def _with_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     requests = found.select(*_CHAIN, F.inline(F.array(request("key", "x"), request("source", "y"))))
     hashed = map_each_batch(texts, hash_words, "holder long, words binary")
     low, high = F.col("low") * _WORD_BYTES, F.col("high") * _WORD_BYTES
-    sides = (
-        requests.join(hashed, "holder")
-        .select(*_CHAIN, "side", F.substring("words", low + 1, high - low).alias("words"))
-        .groupBy(_CHAIN)
-        .agg(*(F.max(F.when(F.col("side") == s, F.col("words"))).alias(f"{s}_words") for s in "xy"))
+    cut = F.substring("words", low + 1, high - low).alias("words")
+    excerpts = scratch.stage(requests.join(hashed, "holder").select(*_CHAIN, "side", cut))
+    sides = excerpts.groupBy(_CHAIN).agg(
+        *(F.max(F.when(F.col("side") == s, F.col("words"))).alias(f"{s}_words") for s in "xy")
     )
     return found.join(sides, _CHAIN)
 

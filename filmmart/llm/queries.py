@@ -127,7 +127,7 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, learned from three in four of the labels."""
+    """Every document's quality score and class, learned from three in four of the labels."""
     docs, held_out = _read(spark, data_dir, "documents"), _held_out(folds=4)
     classifier = QualityClassifier.fit(docs, _read(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")

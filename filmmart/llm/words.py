@@ -3,6 +3,7 @@
 Words are compared by a 64-bit hash of their bytes, with A to Z lower-cased.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -66,12 +67,13 @@ class Words:
             grams[:-step] += self.hashes[step:] * (left[:-step] > step)
         return mix(grams), left
 
-    def runs(self, firsts: np.ndarray, size: int) -> np.ndarray:
-        """The hashes of :meth:`grams` at some words only, which is cheaper for long runs."""
+    def runs(self, firsts: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+        """The hashes of :meth:`grams` of each rising size, at some words only."""
         ends, hashes = self.offsets[self.texts[firsts] + 1], np.zeros(len(firsts), np.uint64)
-        for places in firsts + np.arange(size)[:, None]:
+        for step in range(sizes[-1]):
+            places = firsts + step
             hashes = hashes * GOLDEN + self.hashes.take(places, mode="clip") * (places < ends)
-        return mix(hashes)
+            yield from (mix(hashes) for size in sizes if size == step + 1)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -56,6 +56,7 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     whole = made_up_words("scraps", 55)
     rows += [(400 + n, framed(400 + n, " ".join(whole[10 * n :][:30]))) for n in range(4)]
     rows += [(410 + n, framed(410 + n, " ".join(whole))) for n in range(2)]
+    rows += [(420, f"{'la ' * 45}stop {'la ' * 60}"), (421, framed(421, "la " * 55))]
     texts = dict(rows)
     result = dicts(remove_fuzzy_passages(documents(spark, rows + odd_rows())))
     found = {row["doc_id"]: row for row in result}
@@ -74,6 +75,7 @@ def test_planted_passages_go_and_everything_else_stays(spark):
             assert levenshtein(own, source) <= p["edits"] <= 0.2 * max(len(own), len(source))
     assert len(found[301]["passages"]) == 2 and prose("own", 30) in found[301]["text"]
     assert [found[n]["n_removed"] for n in (400, 401, 402, 403, 410, 411)] == [0, 0, 0, 0, 0, 55]
+    assert [found[n]["n_removed"] for n in (420, 421)] == [0, 55]
 
     odd = [row for row in result if row["doc_id"] not in texts]
     assert len(odd) == len(odd_rows())
