@@ -30,7 +30,7 @@ def merged_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def updated_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored movies after taking in those ``updates``, one per movie, that are more recent.
+    """The stored movies after taking in those ``updates``, one per movie, that aren't older.
 
     Both sides have ``RECENCY``, which is null for a stored movie of unknown age. A null in an
     update leaves the stored value alone. ``is_redated`` says whether a movie's ``date_id`` is out
@@ -44,7 +44,7 @@ def updated_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     old_date = F.col("old.release_date")
     is_redated = ~F.coalesce("new.release_date", old_date).eqNullSafe(old_date)
-    merged = pairs.withColumn("new", F.when(new_place > old_place, F.col("new"))).select(
+    merged = pairs.withColumn("new", F.when(new_place >= old_place, F.col("new"))).select(
         "movie_id",
         "date_id",
         *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in columns),
