@@ -35,6 +35,12 @@ from filmmart.llm.runtime import (
 from filmmart.llm.spans import listed, outside, with_spans, without_nested
 from filmmart.llm.words import Words
 
+_SEED = "seed long, key long, x int, y int, short int, whole int"
+_CHAINED = (
+    "key long, source long, x_first int, x_low int, y_low int, x_high int, y_high int,"
+    " matches array<int>"
+)
+_PASSAGE = "key long, start int, end int, source long, source_start int, source_end int, edits int"
 # No two chains to one source start at the same word of a document.
 _CHAIN = ["key", "source", "x_first"]
 _WORD_BYTES = 4
@@ -46,7 +52,7 @@ class CollinearChaining:
 
     One of every ``window`` consecutive runs of ``seed_words`` is a seed, so any
     ``seed_words + window - 1`` unchanged words hold one, and ``min_words + window - 1`` unchanged
-    words are always found.
+    words are always found unless they are periodic.
     """
 
     min_words: int = 50
@@ -135,12 +141,8 @@ def remove_fuzzy_passages(
     keyed = with_keys(id_and_text(docs), "doc_id")
     texts = spread(keyed.select("key", "text"), "key")
     with Scratch(spark, "chains") as scratch:
-        found = map_batches(
-            _with_words(_chains(texts, method, scratch), texts, scratch),
-            method.aligned,
-            "key long, start int, end int,"
-            " source long, source_start int, source_end int, edits int",
-        )
+        candidates = _with_words(_chains(texts, method, scratch), texts, scratch)
+        found = map_batches(candidates, method.aligned, _PASSAGE)
         ids = keyed.selectExpr("key AS source", "doc_id AS source_doc_id")
         named = without_nested(found.join(ids, "source"), "source").drop("source")
         lists = staged(listed(named), "fuzzy-passages")
@@ -151,36 +153,27 @@ def remove_fuzzy_passages(
 
 def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> DataFrame:
     with Scratch(texts.sparkSession, "seeds") as early:
-        described = "seed long, key long, x int, y int, short int, whole int"
-        seeds = early.stage(map_each_batch(texts, method.seeds, described))
-        firsts = seeds.groupBy("seed").agg(
-            F.min("key").alias("source"),
-            F.min_by("y", "key").alias("y"),
-            F.count("*").alias("count"),
-        )
-        firsts = early.stage(firsts.where("count > 1"))
-        shared = early.stage(seeds.drop("y").join(firsts.hint("shuffle_hash"), "seed"))
-        contested = shared.where("count > 2").withColumn(
-            "sequel", F.explode(F.array("short", "whole"))
-        )
-        sequels = contested.groupBy("seed", "sequel", "source", "y").agg(
-            F.min(F.struct("key", "x")).alias("first"), F.max("key").alias("last")
-        )
-        is_elsewhere = "first.key < last AND (first.key <> source OR first.x <> y)"
-        sequels = early.stage(sequels.where(is_elsewhere).select("seed", "sequel", "first"))
-        closer = contested.join(sequels, ["seed", "sequel"])["key", "first.key", "x", "first.x"]
-        matches = (
-            shared.select("key", "source", "x", "y")
-            .union(closer)
-            .where("source < key")
-            .repartition("key")
-            .sortWithinPartitions("key", "source", "x")
-        )
-        schema = (
-            "key long, source long, x_first int, x_low int, y_low int, x_high int, y_high int,"
-            " matches array<int>"
-        )
-        return scratch.stage(map_batches(matches, method.chained, schema))
+        matches = _matches(early.stage(map_each_batch(texts, method.seeds, _SEED)), early)
+        in_order = matches.repartition("key").sortWithinPartitions(matches.columns)
+        return scratch.stage(map_batches(in_order, method.chained, _CHAINED))
+
+
+def _matches(seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each seed's ``key`` and ``x``, with ``source`` and ``y`` of up to three first occurrences."""
+    firsts = seeds.groupBy("seed").agg(
+        F.min("key").alias("source"), F.min_by("y", "key").alias("y"), F.count("*").alias("count")
+    )
+    firsts = scratch.stage(firsts.where("count > 1"))
+    shared = scratch.stage(seeds.drop("y").join(firsts.hint("shuffle_hash"), "seed"))
+
+    contested = shared.where("count > 2").withColumn("sequel", F.explode(F.array("short", "whole")))
+    sequels = contested.groupBy("seed", "sequel", "source", "y").agg(
+        F.min(F.struct("key", "x")).alias("first"), F.max("key").alias("last")
+    )
+    is_elsewhere = "first.key < last AND (first.key <> source OR first.x <> y)"
+    sequels = scratch.stage(sequels.where(is_elsewhere).select("seed", "sequel", "first"))
+    closer = contested.join(sequels, ["seed", "sequel"])["key", "first.key", "x", "first.x"]
+    return shared["key", "source", "x", "y"].union(closer).where("source < key")
 
 
 def _with_words(found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:

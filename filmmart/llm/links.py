@@ -59,7 +59,8 @@ def map_tiles(
         for block in in_blocks(batches, _BLOCK_BYTES, keep_together=_TILE):
             yield from compare(block, _tiles(block))
 
-    return map_batches(tiled.sortWithinPartitions(*_TILE, "side"), run, schema)
+    # The order is total, so a task that runs again reports the very same links.
+    return map_batches(tiled.sortWithinPartitions(*_TILE, "side", "key"), run, schema)
 
 
 def _tiles(block: pa.RecordBatch) -> Tiles:

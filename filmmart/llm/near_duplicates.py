@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.llm.arrays import (
@@ -69,7 +69,7 @@ class MinMaxHashing:
     bands: int = 32
     permutations_per_band: int = 2
 
-    def is_linked(self, overlap: np.ndarray | Column, union: np.ndarray | Column) -> object:
+    def is_linked(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether ``overlap / union`` reaches the threshold, in whole numbers."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)
         return overlap * ratio.denominator >= union * ratio.numerator
@@ -165,10 +165,8 @@ def near_duplicate_classes(docs: DataFrame, method: MinMaxHashing = MinMaxHashin
             )
             found, more = between.agg(F.count("*"), F.bool_or("more")).first()
             if found:
-                further = confirmed(
-                    between.join(texts.selectExpr("key AS a", "text AS text_a"), "a")
-                )
-                roots = least_reachable(scratch.stage(further).union(roots), scratch)
+                asking = between.join(texts.selectExpr("key AS a", "text AS text_a"), "a")
+                roots = least_reachable(scratch.stage(confirmed(asking)).union(roots), scratch)
             unfinished, most = members.join(between.where("more"), "bucket", "semi"), most * _GROWTH
         rows = classes(sketches["key", "doc_id", "n_shingles"], "doc_id", roots)
         return staged(rows.drop("key"), "near-duplicate-classes")
