@@ -28,8 +28,10 @@ from filmmart.llm.runtime import (
 )
 from filmmart.operators.ordered import OrderedRows
 
-# The pieces of one length are numbered in blocks of about this many, each by a task of its own.
+# The pieces of one length are numbered in blocks, each by a task of its own. A block has about so
+# many pieces or so many tokens, whichever is less.
 PIECES_PER_BLOCK = 100_000
+TOKENS_PER_BLOCK = 2**22
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -100,7 +102,9 @@ def _cut(doc_ids: pa.Array, ids: pa.Array, capacity: int, end_id: int) -> Column
 
 def _numbered(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
     """Add each piece's ``number`` among those of its length, however many share that length."""
-    blocks = F.lit(counts // PIECES_PER_BLOCK + 1)[F.col("length")]
+    tokens = counts * np.arange(len(counts))
+    needed = np.maximum(counts // PIECES_PER_BLOCK, tokens // TOKENS_PER_BLOCK) + 1
+    blocks = F.lit(needed)[F.col("length")]
     drawn = pieces.withColumn("draw", F.xxhash64("doc_id", "piece", "ids_crc32"))
     order = ["draw", "doc_id", "piece"]
     in_blocks = OrderedRows.by_block(drawn, ["length"], order, F.pmod("draw", blocks))
