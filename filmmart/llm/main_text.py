@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,11 +45,18 @@ _CLUTTER_WORDS = frozenset(
 )
 # Words that mark the article, and those that start a class that describes only a state or topic.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset("category has is no tag with without".split())
+_STATE_WORDS = frozenset("category closed has is no open tag with without".split())
+# Words that mark a box in which the columns of a page are laid out.
+_LAYOUT_WORDS = frozenset("container layout page wrap wrapper".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Headings that announce reader comments, and headings of other boxes beside an article.
+_DISCUSSION = re.compile(
+    r"(\d+ )?((reader|user) )?comments?( \(\d+\))?:?|\d+ replies|leave a (comment|reply)", re.I
+)
+_BOX_TITLE_WORDS = _CLUTTER_WORDS | set("articles content links posts stories this".split())
 _COMMAS = ",،、，"
 
 
@@ -116,13 +124,73 @@ def main_text(source: str) -> str:
 
 
 def _pruned(page: Page) -> set[Element]:
-    """The elements whose text is clutter. A suspect that is wrapped around the article is spared,
-    and so are the headings in the article's own header.
+    """The elements whose text is clutter. If neither a paragraph nor a marked container would be
+    left, the frames around such containers are taken for layout and stay.
     """
-    wrappers = _wrappers(page)
-    pruned, in_content, in_header = set(), set(), set()
+    kinds, wrappers = _kinds(page), _wrappers(page)
+    pruned = _clutter(kinds, wrappers)
+    marked = [element for element, kind in kinds.items() if kind is _Kind.CONTENT]
+    if pruned.issuperset(marked) and all(e in pruned for e in kinds if e.tag == "p"):
+        return _clutter(kinds | dict.fromkeys(_frames(marked), _Kind.PLAIN), wrappers)
+    return pruned
+
+
+def _kinds(page: Page) -> dict[Element, _Kind]:
+    """The kind of each element, in page order, judged by its markup and by where it stands.
+
+    Class names mean nothing inside code, where they colour the syntax, nor on a link in running
+    text. An article that follows the paragraphs of an article around it is a comment on that one.
+    """
+    running = {
+        block.element
+        for block in page.blocks
+        if block.element.tag == "p" and any(t.strip() and not e.in_link for t, e in block.pieces)
+    }
+    kinds, in_code, article_of, begun = {}, set(), {}, set()
     for element in page.elements[1:]:
-        kind, parent = _kind(element.tag, element.attributes), element.parent
+        kind, outer = _kind(element.tag, element.attributes), article_of.get(element.parent)
+        article_of[element] = element if element.tag == "article" else outer
+        if element.tag in ("code", "pre") or element.parent in in_code:
+            in_code.add(element)
+        if element in running and element.parent is outer:
+            begun.add(outer)
+        is_inline_link = element.tag == "a" and element.block in running
+        if kind is _Kind.SUSPECT and (element in in_code or is_inline_link):
+            kind = _Kind.PLAIN
+        elif kind is _Kind.CONTENT and element.tag == "article" and outer in begun:
+            kind = _Kind.SUSPECT
+        kinds[element] = kind
+    return kinds | dict(_kinds_by_heading(page, kinds))
+
+
+def _kinds_by_heading(page: Page, kinds: dict[Element, _Kind]) -> Iterator[tuple[Element, _Kind]]:
+    """What a heading tells about itself and the box that it opens: that reader comments follow, or
+    that an id like ``binary-search`` only spells the heading out for links to it.
+    """
+    openers = {second for first, second in pairwise(page.elements) if second.parent is first}
+    for block in page.blocks:
+        heading = block.element
+        if heading.tag not in HEADINGS:
+            continue
+        title = " ".join("".join(text for text, _ in block.pieces).split())
+        opens_box = heading in openers and heading.parent.tag in ("div", "section")
+        words = _name_words(title)
+        for element in (heading, heading.parent) if opens_box else (heading,):
+            if _DISCUSSION.fullmatch(title):
+                if opens_box and heading.tag != "h1" and kinds[element] is _Kind.PLAIN:
+                    yield element, _Kind.SUSPECT
+            elif kinds[element] is _Kind.SUSPECT and not _BOX_TITLE_WORDS.issuperset(words):
+                if _name_words(_values(element.attributes).get("id", "")) == words:
+                    yield element, _kind(element.tag, element.attributes, ("class", "role"))
+
+
+def _clutter(kinds: dict[Element, _Kind], wrappers: set[Element]) -> set[Element]:
+    """Clutter and suspects with all that they hold. A suspect that is wrapped around the article
+    is spared, and so are the headings in the article's own header.
+    """
+    pruned, in_content, in_header = set(), set(), set()
+    for element, kind in kinds.items():
+        parent = element.parent
         if kind is _Kind.CONTENT or parent in in_content:
             in_content.add(element)
         if parent in pruned or kind is _Kind.CLUTTER:
@@ -136,6 +204,19 @@ def _pruned(page: Page) -> set[Element]:
     return pruned | in_header
 
 
+def _frames(containers: list[Element]) -> Iterator[Element]:
+    """Around the containers: a form for the whole page, a menu that was never closed, or a layout
+    that is named after its sidebar.
+    """
+    seen: set[Element] = set()
+    for container in containers:
+        for element in takewhile(lambda e: e not in seen, _lineage(container.parent)):
+            seen.add(element)
+            words = set(_name_words(element.attributes))
+            if element.tag in ("form", "nav") or ("sidebar" in words and words & _LAYOUT_WORDS):
+                yield element
+
+
 def _wrappers(page: Page) -> set[Element]:
     """The elements that hold ``main``, or a headline together with most of the paragraphs."""
     paragraphs: dict[Element, int] = defaultdict(int)
@@ -232,9 +313,17 @@ def _is_menu(element: Element, tally: _Tally) -> bool:
     return is_box and tally.link_density >= MENU_LINK_DENSITY
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 @lru_cache(maxsize=4096)
-def _kind(tag: str, attributes: str) -> _Kind:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+def _kind(tag: str, attributes: str, naming: tuple[str, ...] = ("class", "id", "role")) -> _Kind:
+    values = _values(attributes)
     if tag == "body":
         return _Kind.PLAIN
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
@@ -242,8 +331,8 @@ def _kind(tag: str, attributes: str) -> _Kind:
         return _Kind.CLUTTER
 
     words = set()
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
+    for name in " ".join(values.get(key, "") for key in naming).split():
+        parts = _name_words(name)
         if _STATE_WORDS.isdisjoint(parts):
             words.update(parts)
     if tag == "form" or (tag != "main" and words & _CLUTTER_WORDS):

@@ -37,6 +37,16 @@ LINKS = "<ul>" + '<li><a href="/more">Another story, with a long title, to click
         f'<div role="dialog">{CHATTER}</div><div>{BOTH}<p hidden>x<p style="display: none">x</div>',
         f'<title>No</title><SCRIPT>"</p><p>no"</SCRIPT ><style>p{{}}</style><!-- <p>no -->{BOTH}',
         f'<article><p title="a > b"><b>{ONE}<br><p><i>{TWO[:9]}</b>{TWO[9:]}</span></article><p',
+        f"<article>{BOTH}<section><h3>9 comments</h3>{CHATTER}</section></article>",
+        f"<div>{BOTH}</div><div><h2>Leave a Reply</h2>{CHATTER}</div>",
+        f"<article>{BOTH}<section><article>{CHATTER}</article></section></article>",
+        f"<article><div><article>{BOTH}</article></div></article>",
+        f'<div class="content-sidebar-wrap"><article>{BOTH}</article><aside>{CHATTER}</aside>',
+        f'<form><div class="menu">{LINKS}</div><div class="post">{BOTH}</div></form>',
+        f'<article class="post comments-open">{BOTH}</article>',
+        f"<nav>{LINKS}<article>{BOTH}</article>",
+        f'<div>{BOTH}</div><div class="sidebar-wrap"><article>{CHATTER}</article></div>',
+        f'<main>{BOTH}<section id="related-posts"><h2>Related posts</h2>{CHATTER}</section></main>',
     ],
 )
 def test_the_article_is_found_in_many_layouts(page):
@@ -61,12 +71,24 @@ def test_nothing_inside_the_article_is_lost():
     ]
 
 
+def test_names_that_only_sound_like_clutter_cost_no_text():
+    page = f"""<article><p>See <a class="related-link" href="/map">the map</a> first.</p>
+        <h2 id="related-work">Related work</h2><p><a class="share" href="/share">Share</a></p>
+        <section id="binary-search"><h2>Binary search</h2><p>{ONE}</p></section>
+        <pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>"""
+    kept = ["See the map first.", "Related work", "Binary search", ONE, "x = 1 # one"]
+    assert main_text(page).split("\n") == kept
+
+
 def test_a_page_of_clutter_has_no_text():
+    assert main_text(f'<div id="comments"><article>{CHATTER}</article></div>') == ""
+    assert main_text(f'<div class="sidebar"><div class="text">{CHATTER}</div></div>') == ""
     assert main_text(f'{LINKS}<div class="ad">{ONE}</div><article><h1></h1></article>') == ""
 
 
 def test_deep_and_long_pages():
     assert main_text("<div><span>" * 20_000 + ONE + "</b>" * 20_000) == ONE
+    assert main_text('<form><div class="post">' * 10_000 + ONE) == ONE
     assert main_text(BOTH * 10_000).count("\n") == 19_999
     assert main_text("<p>&#" + "9" * 5000 + ";<a " * 20_000) == "�"
 
