@@ -1,28 +1,45 @@
 """Approximate nearest neighbours by inner product, for a set of queries against a whole table.
 
-The table is dealt into shards and the queries into blocks, both of bounded size. One task indexes
-a shard with :mod:`filmmart.llm.projected_search` and answers a block. The best of all shards are
-then ranked.
+The top of a kd-tree, learned from a sample, cuts the table into regions of similar directions. A
+region is dealt into as many shards of bounded size as it needs, and one task indexes a shard with
+:mod:`filmmart.llm.projected_search` and answers a bounded block of queries.
+
+A query first searches the shard that it lies in. Its k-th best score there is the bar for the rest:
+it visits only the regions that the stopping test leaves open, verifies only what is within reach
+there, and brings back only rows that meet the bar.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmmart.llm.arrays import as_binary, ranges, row_offsets
-from filmmart.llm.projected_search import ProjectedIndex
-from filmmart.llm.runtime import Batches, Columns, map_groups, with_keys
-from filmmart.llm.vectors import as_matrix, usable_vectors
+from filmmart.llm.arrays import as_binary, as_lists, offsets_of, ranges, row_offsets
+from filmmart.llm.projected_search import KdTree, ProjectedIndex, Regions, projected_directions
+from filmmart.llm.runtime import (
+    Batches,
+    Columns,
+    Scratch,
+    map_batches,
+    map_each_batch,
+    map_groups,
+    staged,
+    with_keys,
+)
+from filmmart.llm.vectors import as_matrix, lengths, usable_vectors
+from filmmart.sources.tables import from_records
 
 # A shard, and a block of queries, holds about this many components at most.
 VALUES_PER_TASK = 2**21
-_LEAST_QUERIES_PER_BLOCK = 128
+# These bound the sample, and with it everything that is gathered or sent to all tasks.
+MOST_REGIONS, SAMPLE_PER_REGION = 4096, 32
+_ROUTED_AT_ONCE = 1024
+_VECTOR = ["key", "vec_id", "embedding"]
+_FOUND = "query long, query_id long, key long, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -35,53 +52,140 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``vec_id`` and the exact inner product ``score`` of the ``k`` best
     other rows found for each row that ``is_query``. Ties go to the smaller id.
 
-    Each true neighbour is found with about ``confidence`` or better. Rows without an id and those
-    that aren't :func:`~filmmart.llm.vectors.usable_vectors` take no part, so an empty table gives
-    no rows. Rows that share an id are separate vectors. Further columns serve only ``is_query``.
+    The regions are learned from at most ``MOST_REGIONS * SAMPLE_PER_REGION`` rows, but every row is
+    indexed, and each true neighbour is found with about ``confidence`` or better. Rows without an
+    id and those that aren't :func:`~filmmart.llm.vectors.usable_vectors` take no part, so an empty
+    table gives no rows. Rows that share an id are separate vectors. Further columns serve only
+    ``is_query``.
     """
     if projections % 2:
         raise ValueError("the number of projections must be even")
-    asks = F.coalesce(is_query, F.lit(False)).alias("asks")
+    spark, asks = embeddings.sparkSession, F.coalesce(is_query, F.lit(False)).alias("asks")
     marked = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", asks)
     rows = usable_vectors(with_keys(marked.dropna(subset="vec_id"), "vec_id"))
-    size, asking, length = rows.agg(
-        F.count("*"), F.count_if("asks"), F.zeroifnull(F.max(F.size("embedding")))
-    ).first()
-
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(size * length / VALUES_PER_TASK))
-    to_fill_cores = min(math.ceil(cores / shards), asking // _LEAST_QUERIES_PER_BLOCK)
-    blocks = max(1, math.ceil(asking * length / VALUES_PER_TASK), to_fill_cores)
-    own = partial(F.pmod, F.xxhash64("key"))
-    indexed = rows.withColumns({"asks": F.lit(False), "shard": own(shards), "block": _each(blocks)})
-    queries = rows.where("asks").withColumns({"shard": _each(shards), "block": own(blocks)})
-    cell = (F.col("shard") * blocks + F.col("block")).cast("int").alias("cell")
-    cells = indexed.union(queries).select(*rows.columns, cell)
-
-    found = map_groups(
-        cells.repartitionById(shards * blocks, "cell").sortWithinPartitions("cell", "key"),
-        "cell",
-        partial(_search_cell, k, projections, confidence),
-        "query long, query_id long, key long, vec_id long, score double",
+    size, components = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not size:
+        return from_records(spark, [], "query_id long, rank int, vec_id long, score double")
+
+    per_task = max(VALUES_PER_TASK // components, 1)
+    count = min(2 ** math.ceil(math.log2(max(size / per_task, 1))), MOST_REGIONS)
+    with Scratch(spark, "neighbours") as scratch:
+        placed = scratch.stage(_with_region(rows, size, count, projections))
+        regions, sizes = _measure(placed, count, projections)
+        shards = -(-sizes // per_task)
+        placed = placed.withColumn("shard", F.pmod(F.xxhash64("region", "key"), _by_region(shards)))
+        answer = partial(_search_cell, k, projections, confidence)
+        search = partial(_search, placed, shards, per_task, answer)
+
+        queries = placed.where("asks")
+        at_home = scratch.stage(search(queries.withColumn("bar", F.lit(-math.inf))))
+        routed = scratch.stage(_with_routes(_with_bar(queries, at_home, k), regions, confidence))
+        found = at_home.union(search(_visits(routed, shards)))
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return staged(ranked.where(F.col("rank") <= k), "nearest-neighbours")
+
+
+def _with_region(rows: DataFrame, size: int, count: int, projections: int) -> DataFrame:
+    """Add the ``region``, one of at most ``count``, to each of ``size`` rows."""
+    wanted, draw = count * SAMPLE_PER_REGION, F.xxhash64("key")
+    sample = rows.where(F.pmod(draw, size) < 2 * wanted).orderBy(draw).limit(wanted)
+    points = as_matrix(_points(sample, projections).toArrow()["point"].combine_chunks())
+    tree = KdTree(points, np.arange(len(points)), math.ceil(len(points) / count))
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        own = projected_directions(as_matrix(batch["embedding"]), projections)
+        return *batch.columns, tree.leaf_numbers(own)
+
+    return map_each_batch(rows, place, _schema(rows, "region int"))
+
+
+def _points(rows: DataFrame, projections: int, *kept: str) -> DataFrame:
+    """The columns ``kept``, each vector's ``length``, and its direction's projected ``point``."""
+
+    def project(batch: pa.RecordBatch) -> Columns:
+        vectors = as_matrix(batch["embedding"])
+        points = projected_directions(vectors, projections)
+        return *batch.columns[:-1], lengths(vectors), as_lists(points.ravel(), row_offsets(points))
+
+    schema = _schema(rows.select(*kept), "length double, point array<double>")
+    return map_each_batch(rows.select(*kept, "embedding"), project, schema)
+
+
+def _measure(placed: DataFrame, count: int, projections: int) -> tuple[Regions, np.ndarray]:
+    """The outlines of the regions that have rows, and how many rows each of all ``count`` has."""
+    axes = [F.col("point")[axis] for axis in range(projections)]
+    corners = (F.array(*map(extreme, axes)).alias(extreme.__name__) for extreme in (F.min, F.max))
+    by_region = _points(placed, projections, "region").groupBy("region")
+    summaries = by_region.agg(F.count("*"), F.max("length"), *corners).collect()
+    numbers, counts, *outlines = map(np.array, zip(*summaries))
+    sizes = np.zeros(count, np.int64)
+    sizes[numbers] = counts
+    return Regions(numbers, *outlines), sizes
+
+
+def _with_bar(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add each query's k-th best score as its ``bar``; with fewer rows found, anything will do."""
+    worst = F.when(F.count("*") == k, F.min("score")).alias("bar")
+    bars = found.groupBy(F.col("query").alias("key")).agg(worst)
+    return queries.join(bars, "key", "left").fillna(-math.inf, ["bar"])
+
+
+def _with_routes(queries: DataFrame, regions: Regions, confidence: float) -> DataFrame:
+    """Add the ``route`` of each query: the regions in which a row may still meet its bar."""
+
+    def route(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROUTED_AT_ONCE):
+                some = batch.slice(first, _ROUTED_AT_ONCE)
+                asked = as_matrix(some["embedding"]), some["bar"].to_numpy()
+                yield *some.columns, as_lists(*regions.open_to(*asked, confidence))
+
+    return map_batches(queries, route, _schema(queries, "route array<int>"))
+
+
+def _visits(routed: DataFrame, shards: np.ndarray) -> DataFrame:
+    """Each query once for every ``region`` and ``shard`` on its route, other than its own."""
+    place = F.struct("region", "shard")
+    return (
+        routed.select(*_VECTOR, "bar", place.alias("home"), F.explode("route").alias("region"))
+        .withColumn("shard", _each(_by_region(shards)))
+        .where(place != F.col("home"))
     )
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _search(
+    placed: DataFrame,
+    shards: np.ndarray,
+    per_task: int,
+    answer: Callable[[Batches], Iterator[Columns]],
+    visits: DataFrame,
+) -> DataFrame:
+    """Let each shard ``answer`` its visitors. A shard with many is copied, once for each block."""
+    blocks = np.zeros_like(shards)
+    for region, count in visits.groupBy("region").count().collect():
+        blocks[region] = math.ceil(count / shards[region] / per_task)
+    first_cells, copies = offsets_of(shards * blocks), _by_region(blocks)
+
+    indexed = placed.where(copies > 0).withColumns({"bar": F.lit(None), "block": _each(copies)})
+    asking = visits.withColumn("block", F.pmod(F.xxhash64("key"), copies))
+    cell = (_by_region(first_cells) + F.col("shard") * copies + F.col("block")).cast("int")
+    columns = [*_VECTOR, "bar", cell.alias("cell")]
+    cells = indexed.select(columns).union(asking.select(columns))
+    dealt = cells.repartitionById(max(int(first_cells[-1]), 1), "cell")
+    return map_groups(dealt.sortWithinPartitions("cell", "key"), "cell", answer, _FOUND)
 
 
 def _search_cell(
     k: int, projections: int, confidence: float, batches: Batches
 ) -> Iterator[Columns]:
     cell = pa.concat_batches(list(batches))
-    queries, shard = cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))
+    queries, shard = cell.filter(cell["bar"].is_valid()), cell.filter(cell["bar"].is_null())
     if not len(queries) or not len(shard):
         return
     shard = shard.take(_first_copies(as_matrix(shard["embedding"]), k + 1))
     index = ProjectedIndex(shard["key"].to_numpy(), as_matrix(shard["embedding"]), projections)
-    asked = queries["key"].to_numpy(), as_matrix(queries["embedding"])
+    asked = queries["key"].to_numpy(), as_matrix(queries["embedding"]), queries["bar"].to_numpy()
     query_ids, row_ids = queries.select(["key", "vec_id"]), shard.select(["key", "vec_id"])
     for places, rows, scores in index.search(*asked, k, confidence):
         yield *query_ids.take(places).columns, *row_ids.take(rows).columns, scores
@@ -91,3 +195,15 @@ def _first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
     """The rows that can win: of many equal vectors, the later ones lose every tie."""
     groups = as_binary(vectors, row_offsets(vectors)).dictionary_encode().indices.to_numpy()
     return np.sort(np.argsort(groups, kind="stable")[ranges(0, np.bincount(groups)) < most])
+
+
+def _by_region(values: np.ndarray) -> Column:
+    return F.lit(values)[F.col("region")]
+
+
+def _each(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _schema(rows: DataFrame, added: str) -> str:
+    return ", ".join([*map(" ".join, rows.dtypes), added])

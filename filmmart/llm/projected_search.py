@@ -8,11 +8,12 @@ the desired confidence, have turned up already.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-from filmmart.llm.arrays import count_values, ranges, run_offsets
-from filmmart.llm.vectors import directions
+from filmmart.llm.arrays import count_values, offsets_of, ranges, run_offsets
+from filmmart.llm.vectors import directions, lengths
 
 LEAF_POINTS = 256
 _QUERIES_AT_ONCE = 1024
@@ -30,16 +31,56 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def stable_matrix(components: int, projections: int) -> np.ndarray:
+    """The Gaussian projections that all tasks share, with a last row for a lifting coordinate."""
+    return np.random.default_rng(0).standard_normal((components + 1, projections))
+
+
+def projected_directions(vectors: np.ndarray, projections: int) -> np.ndarray:
+    """Where the direction of each vector lands."""
+    return directions(vectors) @ stable_matrix(vectors.shape[1], projections)[:-1]
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The parts of a table with these ``numbers``: the length of each one's ``longest`` vector, and
+    the box from ``lows`` to ``highs`` around its projected directions.
+    """
+
+    numbers: np.ndarray
+    longest: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def open_to(
+        self, queries: np.ndarray, bars: np.ndarray, confidence: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The regions that each query's stopping test leaves open, as numbers and offsets.
+
+        A vector that meets a positive bar lies within an angle of the query, and the region's
+        longest vector tells how wide that can be. Any other bar leaves all regions open.
+        """
+        projections = self.lows.shape[1]
+        points = projected_directions(queries, projections)
+        quantile = chi_square_quantile(confidence, projections)
+        needed = np.where(bars > 0, bars / lengths(queries), -np.inf)
+        is_open = np.empty((len(queries), len(self.numbers)), bool)
+        for place, (longest, low, high) in enumerate(zip(self.longest, self.lows, self.highs)):
+            reach = quantile * (2 - 2 * needed / longest + _SLACK)
+            is_open[:, place] = _squared_gaps(points, low, high) <= reach
+        return self.numbers[np.nonzero(is_open)[1]], offsets_of(is_open.sum(axis=1))
+
+
 class KdTree:
     """A box around some ``rows`` of points, halved along its widest side until it is small."""
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray) -> None:
+    def __init__(self, points: np.ndarray, rows: np.ndarray, leaf_size: int = LEAF_POINTS) -> None:
         self.rows, own = rows, points[rows]
         self._low, self._high = own.min(axis=0), own.max(axis=0)
         self._axis, self._halves = int(np.argmax(self._high - self._low)), []
-        if len(rows) > LEAF_POINTS:
+        if len(rows) > leaf_size:
             ordered = rows[np.argsort(own[:, self._axis], kind="stable")]
-            self._halves = [KdTree(points, half) for half in np.array_split(ordered, 2)]
+            self._halves = [KdTree(points, half, leaf_size) for half in np.array_split(ordered, 2)]
             self._cut = points[ordered[len(rows) // 2], self._axis]
 
     def homes(self, queries: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -51,12 +92,18 @@ class KdTree:
         for half, side in zip(self._halves, (is_low, ~is_low)):
             yield from half.homes(queries, asking[side])
 
+    def leaf_numbers(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the number of the leaf into whose cell it falls."""
+        numbers = np.empty(len(points), np.int32)
+        for number, (_, own) in enumerate(self.homes(points, np.arange(len(points)))):
+            numbers[own] = number
+        return numbers
+
     def within(
         self, queries: np.ndarray, asking: np.ndarray, reach: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """The rows of each leaf, with the queries whose squared ``reach`` touches its box."""
-        gaps = queries[asking] - queries[asking].clip(self._low, self._high)
-        asking = asking[(gaps**2).sum(axis=1) <= reach[asking]]
+        asking = asking[_squared_gaps(queries[asking], self._low, self._high) <= reach[asking]]
         if len(asking) and not self._halves:
             yield self.rows, asking
         for half in self._halves if len(asking) else ():
@@ -71,35 +118,35 @@ class ProjectedIndex:
     """
 
     def __init__(self, keys: np.ndarray, vectors: np.ndarray, projections: int) -> None:
-        self.keys, self.vectors = keys, vectors
-        scaled = vectors / np.abs(vectors).max()
-        self.scaled = scaled / np.linalg.norm(scaled, axis=1).max()
+        self.keys, self.vectors, self.longest = keys, vectors, lengths(vectors).max()
+        self.scaled = vectors / self.longest
         lift = np.sqrt(np.maximum(1 - (self.scaled**2).sum(axis=1, keepdims=True), 0))
-        self._matrix = np.random.default_rng(0).standard_normal((vectors.shape[1] + 1, projections))
+        self._matrix = stable_matrix(vectors.shape[1], projections)
         self._points = np.hstack([self.scaled, lift]) @ self._matrix
         self._tree = KdTree(self._points, np.arange(len(vectors)))
 
     def search(
-        self, keys: np.ndarray, queries: np.ndarray, k: int, confidence: float
+        self, keys: np.ndarray, queries: np.ndarray, bars: np.ndarray, k: int, confidence: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Places of queries, rows of their ``k`` best, and scores. No query finds its own key."""
+        """Places of queries, rows of their ``k`` best, and scores. A query finds neither its own
+        key nor rows that score below its bar.
+        """
         quantile = chi_square_quantile(confidence, self._matrix.shape[1])
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = slice(first, first + _QUERIES_AT_ONCE)
-            best = Shortlists(self, keys[block], queries[block], k)
+            best = Shortlists(self, keys[block], queries[block], k, bars[block])
             self.expand(best, quantile)
             yield first + best.queries, best.rows, best.scores
 
     def expand(self, best: "Shortlists", quantile: float) -> None:
-        """Verify one shell of projected neighbours after the other, until each query's test
-        holds.
-        """
+        """Verify shell after shell of projected neighbours, until each query's test holds."""
         projected = best.units @ self._matrix[:-1]
         asking = np.arange(len(projected))
         done, reach = np.full(len(asking), -1.0), np.zeros(len(asking))
         for rows, own in self._tree.homes(projected, asking):
             nearest = np.sort(self._squared_distances(projected[own], rows), axis=1)
             reach[own] = nearest[:, min(best.k, len(rows) - 1)] + _SLACK
+        reach = np.minimum(reach, quantile * (best.settle() + _SLACK))
         while len(asking):
             for rows, own in self._tree.within(projected, asking, reach):
                 distances = self._squared_distances(projected[own], rows)
@@ -115,17 +162,23 @@ class ProjectedIndex:
 
 
 class Shortlists:
-    """The ``k`` best rows verified so far for each of some queries, as flat arrays in rank
-    order.
+    """The ``k`` best rows verified so far for each of some queries, as flat arrays in rank order.
+
+    ``bars`` are the k-th best scores that the queries have reached elsewhere.
     """
 
     def __init__(
-        self, index: ProjectedIndex, keys: np.ndarray, vectors: np.ndarray, k: int
+        self,
+        index: ProjectedIndex,
+        keys: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
+        bars: np.ndarray | float = -np.inf,
     ) -> None:
         self._index, self._keys, self._vectors, self.k = index, keys, vectors, k
         self.units, self.verified = directions(vectors), 0
         self.queries, self.rows, self.scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        self._bars = np.full(len(keys), -np.inf)
+        self._bars = bars / lengths(vectors) / index.longest
         self._pending: list[np.ndarray] = []
 
     def verify(self, queries: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> None:
@@ -158,3 +211,7 @@ class Shortlists:
         products = self.units[queries[last]] * self._index.scaled[rows[last]]
         self._bars[queries[last]] = products.sum(axis=1)
         return 2 - 2 * self._bars
+
+
+def _squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return ((points - points.clip(low, high)) ** 2).sum(axis=1)

@@ -30,6 +30,11 @@ def rescaled(matrix: np.ndarray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The length of each non-zero row, even if its square would overflow or vanish."""
+    return (directions(matrix) * matrix).sum(axis=1)
+
+
 def directions(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1."""
     matrix = rescaled(matrix)

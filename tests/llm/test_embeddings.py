@@ -106,6 +106,30 @@ def test_neighbours_over_several_shards_with_uneven_lengths_and_ties(spark, monk
     assert recall_of(result, ids, vectors) >= 0.95
 
 
+def test_queries_among_tight_clusters_visit_few_of_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_TASK", 200 * SIZE)
+    visits_of, counts = neighbours._visits, []
+
+    def counted_visits(routed, shards):
+        visits = visits_of(routed, shards)
+        counts.extend([visits.count(), routed.count() * shards.sum()])
+        return visits
+
+    monkeypatch.setattr(neighbours, "_visits", counted_visits)
+    vectors = directions(clustered(8, 2000, 40, 0.05)).astype(np.float32).astype(float)
+    result = nearest_neighbours(embeddings(spark, range(2000), vectors), F.col("vec_id") % 20 == 0)
+    assert recall_of(result, range(2000), vectors) >= 0.95
+    made, possible = counts
+    assert 0 < made < 0.4 * possible
+
+
+def test_shards_with_fewer_than_k_rows_and_negative_scores_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_TASK", 4 * SIZE)
+    vectors = clustered(9, 15, 1, 0.3) * np.where(np.arange(15), -1, 1)[:, None]
+    result = nearest_neighbours(embeddings(spark, range(15), vectors), F.col("vec_id") == 0)
+    assert recall_of(result, range(15), vectors) == 1
+
+
 def test_query_recall(spark, sample_dir):
     rows = stored_rows(sample_dir, "embeddings")
     ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
@@ -127,6 +151,21 @@ def test_the_stopping_test_spares_most_of_a_clustered_shard():
     assert len(best.rows) == 50 * 20 and best.verified < 0.05 * 50 * 8000
 
 
+def test_a_bar_from_home_spares_a_shard_of_strangers():
+    home, away = directions(clustered(10, 50, 1, 0.3)), directions(clustered(11, 4000, 100, 0.3))
+    index, shares = ProjectedIndex(np.arange(50, 4050), away, 12), []
+    for bars in -np.inf, np.sort(home @ home.T, axis=1)[:, -21]:
+        best = Shortlists(index, np.arange(50), home, 20, bars)
+        index.expand(best, chi_square_quantile(0.97, 12))
+        shares.append(best.verified / (50 * 4000))
+    assert shares[0] > 0.25 and shares[1] < 0.02 and not len(best.rows)
+
+
+def test_no_queries(spark):
+    table = embeddings(spark, range(5), clustered(12, 5, 2, 0.3))
+    assert nearest_neighbours(table, F.lit(None).cast("boolean")).count() == 0
+
+
 def test_no_usable_vectors(spark):
     table = embeddings(spark, [], [])
     assert nearest_neighbours(table, F.lit(True)).count() == 0
