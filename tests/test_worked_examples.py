@@ -1,4 +1,4 @@
-"""Whole queries on a catalogue of five movies, with every answer worked out by hand."""
+"""Whole queries on catalogues of a few movies, with every answer worked out by hand."""
 
 import math
 from datetime import date
@@ -119,6 +119,59 @@ ANSWERS = {
     ],
     "lookup_refetch_list": [(1, "credits", 2, 0, None), (2, "details", 1, 2, 503)],
     "crawl_health": [(1, 3, 2, 3, 2, 1, "http_error")],
+    "repeated_id_audit": [(5, 2, 2, 1, 0, 0, False)],
+    "export_yearly_trends": [
+        (2019, 1, 8.0, 10.0, 20_000_000, 60),
+        (2021, 3, 5.33, 12.5, 20_000_000, 50),
+    ],
+}
+
+# A second catalogue, with money for every movie, a retyped title and an unknown genre code.
+RETYPED = " e\u0301te\u0301 "
+FUNDED_MOVIES = rows_of(
+    "movie_id title original_language vote_average vote_count budget revenue genre_ids"
+    " release_date",
+    (1, "Été", "en", 2.0, 0, 10, 5, "128", date(2000, 1, 1)),
+    (2, RETYPED, "en", 4.0, 5, 10, 30, "28, 12", date(2000, 12, 31)),
+    (3, "Ete", "ko", 6.0, 5, 200, 201, "28", date(2000, 6, 1)),
+    (4, "Été", "ko", 8.0, None, 50_000_000, 400_000_000, None, date(1989, 1, 1)),
+)
+FUNDED_TABLES = {
+    "movies": [movie | {"popularity": 1.0, "runtime": 90} for movie in FUNDED_MOVIES],
+    "genres": rows_of("genre_id genre_name", (12, "Adventure"), (28, "Action"), (37, "Western")),
+    "release_dates": [],
+}
+
+FUNDED_ANSWERS = {
+    "duplicate_titles": [(1, "Été", 2000, 1, 2), (2, RETYPED, 2000, 1, 2)],
+    "genre_match_audit": [
+        (12, "Adventure", 2, 1, 1),
+        (28, "Action", 3, 2, 1),
+        (37, "Western", 0, 0, 0),
+    ],
+    "movie_genre_bridge": [
+        (2, 28, "Action", 1, 0.5),
+        (2, 12, "Adventure", 2, 0.5),
+        (3, 28, "Action", 1, 1.0),
+    ],
+    "export_yearly_trends": [(2000, 3, 4.0, 1.0, 220, 236)],
+    "export_budget_revenue": [
+        (4, "Été", 50_000_000, 400_000_000, 350_000_000, 8.0, "High", 8.0, 1989),
+        (3, "Ete", 200, 201, 1, 1.01, "Low", 6.0, 2000),
+        (2, RETYPED, 10, 30, 20, 3.0, "Low", 4.0, 2000),
+        (1, "Été", 10, 5, -5, 0.5, "Low", 2.0, 2000),
+    ],
+    "budget_deciles": [
+        (1, 2, 10, 10, 3.0, 1.75, 0.5),
+        (6, 1, 200, 200, 6.0, 1.005, 1.0),
+        (8, 1, 50_000_000, 50_000_000, 8.0, 8.0, 1.0),
+    ],
+    "rating_baseline_metrics": [
+        ("original_language", 4, 2.0, 1 - 16 / 20),
+        ("release_year", 3, 2.0, 1 - 18 / 8),
+        ("budget_category", 3, 2.0, 1 - 18 / 8),
+        ("has_votes", 4, 4.0, 1 - 80 / 20),
+    ],
 }
 
 
@@ -132,6 +185,28 @@ def test_answer(spark, small_dir, name):
     assert_rows(tuples(all_queries()[name](spark, small_dir)), ANSWERS[name])
 
 
+@pytest.mark.parametrize("name", FUNDED_ANSWERS)
+def test_answer_for_funded_movies(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, **FUNDED_TABLES)
+    assert_rows(tuples(all_queries()[name](spark, data_dir)), FUNDED_ANSWERS[name])
+
+
+def test_exported_movies_get_their_calendar_and_categories(spark, small_dir):
+    derived = "movie_id release_year release_month decade budget_category rating_category".split()
+    assert sorted(tuples(all_queries()["export_movies"](spark, small_dir).select(derived))) == [
+        (1, 2019, 1, "2010s", "Medium", "Excellent"),
+        (2, 2021, 1, "2020s", "Medium", "Average"),
+        (3, 2021, 1, "2020s", "Unknown", "Good"),
+        (4, 2021, 1, "2020s", "Unknown", "Poor"),
+        (5, None, None, None, "Unknown", "Unknown"),
+    ]
+
+
+def test_the_summary_counts_rows_and_ids_and_lists_the_first_titles(spark, small_dir):
+    summary = all_queries()["ingest_summary"](spark, small_dir).drop("column_names")
+    assert tuples(summary) == [(4, 2, None, None, "E", "E", "F", "G", None)]
+
+
 def test_a_movie_counts_once_in_every_cell_of_the_cube(spark, small_dir):
     cube = all_queries()["dashboard_cube"](spark, small_dir)
     cells = {row[:4]: row[4:] for row in tuples(cube)}
