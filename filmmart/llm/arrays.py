@@ -74,9 +74,7 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """For each full window of uint64 values, the place of the first with the least upper 32
-    bits.
-    """
+    """For each full window of uint64 values, the first place with the least upper 32 bits."""
     best = values & np.uint64(0xFFFFFFFF00000000) | np.arange(len(values), dtype=np.uint64)
     covered = 1
     while covered < width:

@@ -80,9 +80,7 @@ class HammingIndex:
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """From a random start, alternate between the nearest corners and the rotation that fits
-    them.
-    """
+    """From a random start, alternate between the nearest corners and their best rotation."""
     target = random.standard_normal((points.shape[1], WORD_BITS))
     for _ in range(_ITERATIONS):
         left, _, right = np.linalg.svd(target, full_matrices=False)

@@ -146,9 +146,7 @@ def _extend(
 def _slide(
     front: dict[int, int], a: list, b: list, x: int, y: int, step: int, a_room: int, b_room: int
 ) -> None:
-    """A front says how many words of ``a`` each diagonal has consumed. Advance it over equal
-    words.
-    """
+    """Advance a front, the words of ``a`` that each diagonal has consumed, over equal words."""
     for diagonal, done in front.items():
         room = min(a_room, b_room - diagonal)
         while done < room and a[x + step * done] == b[y + step * (done + diagonal)]:

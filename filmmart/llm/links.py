@@ -113,9 +113,7 @@ def least_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def classes(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
-    """Add ``component_id`` and ``kept`` to keyed rows, given :func:`least_reachable` of their
-    links.
-    """
+    """Add ``component_id`` and ``kept`` to keyed rows, given their :func:`least_reachable`."""
     ids = rows.select(F.col("key").alias("root"), F.col(id_column).alias("component_id"))
     kept = F.col("root").isNull()
     component = F.when(kept, F.col(id_column)).otherwise(F.col("component_id"))

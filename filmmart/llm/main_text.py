@@ -262,9 +262,7 @@ def _score(element: Element, tally: _Tally) -> float:
 
 
 def _widened(best: Element, tallies: dict[Element, _Tally]) -> Element:
-    """The ``article`` around the best container if there is one, with any wrappers that add no
-    text.
-    """
+    """The ``article`` around the best container, if any, with the wrappers that add no text."""
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
     while best.parent is not None and tallies[best.parent].chars == tallies[best].chars:
         best = best.parent

@@ -56,9 +56,7 @@ class ShingleSets:
         return np.diff(sums[:, self.offsets]).astype(np.int64)
 
     def signatures(self, permutations: int) -> np.ndarray:
-        """Per set, the minimum and then the maximum under each permutation; zeros if it is
-        empty.
-        """
+        """Per set, the minimum and the maximum under each permutation; zeros if it is empty."""
         seeds = mix(np.arange(1, permutations + 1, dtype=np.uint64) * GOLDEN)[:, None]
         factors, masks = seeds.astype(np.uint32) | 1, (seeds >> np.uint64(32)).astype(np.uint32)
         extremes = np.zeros((len(self.sizes), permutations, 2), np.uint32)

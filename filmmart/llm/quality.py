@@ -50,9 +50,7 @@ _BYTE_CLASSES = _byte_classes()
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The ``basis`` of the latent space, and the ``examples`` in it with their 0 or 1
-    ``labels``.
-    """
+    """The ``basis`` of the latent space, and the ``examples`` in it with ``labels`` of 0 or 1."""
 
     basis: np.ndarray
     examples: np.ndarray

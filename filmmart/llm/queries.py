@@ -124,9 +124,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier one nearly
-    repeats.
-    """
+    """Every document without the passages of 50 words or more that nearly repeat earlier ones."""
     return remove_fuzzy_passages(_read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -145,9 +143,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 200 bytes, and a digest of the
-    rest.
-    """
+    """How much of every document lies in repeats of 200 bytes, and a digest of the rest."""
     return remove_repeats(_read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -83,9 +83,7 @@ def repeated_spans(keyed: DataFrame, length: int = 200) -> DataFrame:
 def without_spans(
     spark: SparkSession, text: str, spans: str, whole_characters: bool = False
 ) -> Column:
-    """The bytes of a text outside its sorted spans, or with ``whole_characters`` what they
-    spell.
-    """
+    """The bytes of a text outside its sorted spans; with ``whole_characters``, as text."""
     prepare_workers(spark)
 
     def rest(data: bytes, cuts: list[dict] | None) -> bytes:

@@ -66,9 +66,7 @@ def similar_embedding_classes(
 def _search(
     distinct: DataFrame, cosine: float, recall: float, sample_size: int, scratch: Scratch
 ) -> DataFrame:
-    """Rows of a vector ``a``, a vector ``b`` of its class, and a part of its number of
-    ``links``.
-    """
+    """Rows of a vector ``a``, a vector ``b`` of its class, and a part of its ``links``."""
     schema, size = "a long, b long, links long", distinct.count()
     if not size:
         return from_records(distinct.sparkSession, [], schema)

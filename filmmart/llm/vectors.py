@@ -24,9 +24,7 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def rescaled(matrix: np.ndarray) -> np.ndarray:
-    """Each row times a power of two. Its direction is exactly the same, and its square can't
-    overflow.
-    """
+    """Each row times a power of two: the very same direction, whose square can't overflow."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

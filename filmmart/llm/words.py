@@ -99,9 +99,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def hash_windows(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes at each start, given :func:`eight_bytes` of the
-    data.
-    """
+    """A 64-bit hash of the ``length`` bytes at each start, from the :func:`eight_bytes`."""
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(0, length, 8):
         hashes = mix(hashes + GOLDEN + (eights[starts + step] & _LOW_BYTES[min(length - step, 8)]))
