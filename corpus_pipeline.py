@@ -70,9 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read
-    again.
-    """
+    """Apply the stages to ``documents``, passing each result on through the shared folder."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
