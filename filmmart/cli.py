@@ -129,9 +129,7 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _serve(spark: SparkSession, options: Namespace) -> None:
-    """Write reports, dashboard files and a model from the database at --url or
-    FILMMART_JDBC_URL.
-    """
+    """Write reports, dashboard files and a model from --url or FILMMART_JDBC_URL."""
     database = _database(spark, options)
     if options.fill_from:
         fill_database(Warehouse.open(spark, options.fill_from), database, options.output)

@@ -73,9 +73,7 @@ def director_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def director_credit_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each directing credit with its person: typing slips merged, namesakes parted by their
-    crews.
-    """
+    """Each directing credit with its person: typing slips merged, namesakes parted by crew."""
     return credits.credit_persons(read_table(spark, data_dir, "director_credits"))
 
 

@@ -175,9 +175,7 @@ class KeyedTable(BatchTable):
 
 
 def _outgrown(folders: list[tuple[int, int]]) -> int:
-    """How many of a bucket's newest folders to merge: back to the oldest that the newer
-    outweigh.
-    """
+    """How many of a bucket's newest folders to merge: up to the oldest that they outweigh."""
     sizes = [size for _, size in reversed(folders)]
     newer = accumulate(sizes, initial=0)
     return max(

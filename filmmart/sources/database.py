@@ -58,9 +58,7 @@ class Database:
     def create(
         self, table: str, schema: StructType, key: str, sizes: Mapping[str, int] | None = None
     ) -> None:
-        """Create an empty table with ``key`` as its primary key, and text columns of these
-        sizes.
-        """
+        """Create an empty table with the primary ``key`` and text columns of these sizes."""
         columns = [StructField(c.name, c.dataType, nullable=c.name != key) for c in schema]
         writer = from_records(self.spark, [], StructType(columns)).write
         if sized := [f"{n} VARCHAR({sizes[n]})" for n in schema.names if n in (sizes or ())]:
