@@ -1,6 +1,8 @@
 """Chain the seed matches between two word sequences, and align the chains into passages."""
 
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,78 @@ class Passage(NamedTuple):
     edits: int
 
 
+@dataclass(frozen=True)
+class PassageRule:
+    """A passage begins and ends with equal words, has ``min_words`` in both sequences, and takes
+    edits for at most ``1 - min_identity`` of the longer one.
+    """
+
+    min_words: int
+    min_identity: float
+
+    def most_edits(self, words: int | np.ndarray) -> np.ndarray:
+        """How many edits a passage of so many words may take."""
+        return np.floor(words * (1 - self.min_identity) + 1e-9).astype(np.int64)
+
+    @property
+    def reach(self) -> int:
+        """Every passage contains one of at most so many words: with twice ``min_words`` equal
+        words it can be cut in two, and the better part is a passage too.
+        """
+        return math.ceil(2 * self.min_words / self.min_identity)
+
+    @property
+    def sure_pairs(self) -> int:
+        """How many pairs of neighbouring words every passage leaves unchanged."""
+        words = np.arange(self.min_words, self.reach + 1)
+        return max(int((words - 1 - 2 * self.most_edits(words)).min()), 0)
+
+    def may_meet(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For rows of twice ``reach`` symbols: false only if no passage runs through the middle."""
+        reach, band = self.reach, int(self.most_edits(self.reach))
+        left = _least_edits(a[:, reach - 1 :: -1], b[:, reach - 1 :: -1], band)
+        right = _least_edits(a[:, reach:], b[:, reach:], band)
+        # The longer side has at most half of the edits and of the symbols on both sides.
+        symbols = np.arange(2 * reach + 1, dtype=np.float32)[:, None]
+        left, right = (
+            np.where(edits > band, -np.inf, (symbols + edits) * (1 - self.min_identity) / 2 - edits)
+            for edits in (left, right)
+        )
+        for row in range(2 * reach - 1, -1, -1):
+            np.maximum(right[row], right[row + 1], out=right[row])
+        missing = np.maximum(2 * self.min_words - np.arange(2 * reach + 1), 1)
+        return (left + right[missing]).max(axis=0) > -1e-3
+
+    def through(self, a: np.ndarray, b: np.ndarray, x: int, y: int) -> Passage | None:
+        """A passage that aligns ``a[x]`` with ``b[y]``; none only if none of ``reach`` words does.
+
+        Its ends are those that pay best among all that make it a passage.
+        """
+        if a[x] != b[y]:
+            return None
+        reach, band = self.reach, int(self.most_edits(self.reach))
+        left = _run_ends(a[:x][::-1][:reach], b[:y][::-1][:reach], band)
+        right = _run_ends(a[x : x + reach], b[y : y + reach], band)
+        own, other, edits = left[:, :, None] + right[:, None, :]
+        if not (admitted := self._admits(own, other, edits)).any():
+            return None
+        scores = (own + other) * (1 - self.min_identity + 1e-9) / 2 - edits
+        best = np.unravel_index(np.where(admitted, scores, -np.inf).argmax(), scores.shape)
+        (i, j, before), (k, m, after) = left[:, best[0]].tolist(), right[:, best[1]].tolist()
+        found = Passage(x - i, x + k, y - j, y + m, before + after)
+        return self._prolonged(a, b, found) if max(k, m) > reach - band else found
+
+    def _prolonged(self, a: np.ndarray, b: np.ndarray, found: Passage) -> Passage:
+        edit_cost = 1 / max(1 - self.min_identity, 1e-9)
+        x, y, edits = _extend(a.tolist(), b.tolist(), found.x_end, found.y_end, 1, edit_cost)
+        longer = found._replace(x_end=x, y_end=y, edits=found.edits + edits)
+        return longer if self._admits(x - found.x_start, y - found.y_start, longer.edits) else found
+
+    def _admits(self, own: np.ndarray, other: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        is_long = np.minimum(own, other) >= self.min_words
+        return is_long & (edits <= self.most_edits(np.maximum(own, other)))
+
+
 class PrefixMaxima:
     """A Fenwick tree: offer values at places, and ask for the greatest before a place."""
 
@@ -124,6 +198,46 @@ def edit_distance(a: list[int], b: list[int], most: int) -> int:
     return most + 1
 
 
+def _run_ends(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """The lengths and distances of the prefixes, at most ``most`` edits apart, that are empty or
+    end with equal words, and that no equal words follow.
+    """
+    equal = np.zeros((len(a) + 2, len(b) + 2), bool)
+    equal[0, 0], equal[1:-1, 1:-1] = True, a[:, None] == b
+    # Each distance less the lengths of both prefixes, so that insertions and deletions are free.
+    table, steps = np.zeros((len(a) + 1, len(b) + 1), np.int64), -1 - equal[1:-1, 1:-1]
+    for above, row, step in zip(table, table[1:], steps):
+        np.minimum.accumulate(np.minimum(above[:-1] + step, above[1:]), out=row[1:])
+    i, j = np.nonzero(equal[:-1, :-1] & ~equal[1:, 1:])
+    ends = np.stack([i, j, table[i, j] + i + j])
+    return ends[:, ends[2] <= most]
+
+
+def _least_edits(a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
+    """For each sum of two lengths and each pair of rows, the least distance between such prefixes
+    that end with equal symbols. Only distances up to ``band`` are exact.
+    """
+    count, size = a.shape
+    a, backwards = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T[::-1])
+    kind = np.min_scalar_type(size + 2 * band + 3).type
+    shifts = np.abs(np.arange(-band - 1, band + 2)).astype(kind)
+    diagonals = np.repeat(shifts[:, None], count, axis=1)
+    least = np.full((2 * size + 1, count), band + 1, kind)
+    least[0] = 0
+    for total in range(2, 2 * size + 1):
+        low = max(1, total - size, (total - band + 1) // 2)
+        high = total - low
+        if low > high:
+            continue
+        differs = (a[low - 1 : high] != backwards[size - high : size - low + 1]).view(np.uint8)
+        first, end = band + 1 + low - high, band + 2 + high - low
+        cells = diagonals[first:end:2]
+        beside = np.minimum(diagonals[first - 1 : end - 1 : 2], diagonals[first + 1 : end + 1 : 2])
+        np.minimum(cells + differs, beside + 1, out=cells)
+        (cells + differs * kind(band + 1)).min(axis=0, out=least[total])
+    return least
+
+
 def _extend(
     a: list[int], b: list[int], x: int, y: int, step: int, edit_cost: float
 ) -> tuple[int, int, int]:

@@ -7,6 +7,10 @@ aligned word by word.
 
 A seed's first occurrence may be in a document that holds only a scrap of the passage. So a seed is
 also joined to its first occurrence with the same sequel, of most and of all of a passage's length.
+
+That settles most copies cheaply. Every run of a few words that those passages don't cover is then
+compared with its earlier holders by :mod:`filmmart.llm.holders`, until it is covered or has none
+left to try.
 """
 
 from collections.abc import Iterator
@@ -18,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmmart.llm.arrays import as_binary, opens_run, run_offsets, window_minima
-from filmmart.llm.chaining import Match, align, chains
+from filmmart.llm.chaining import Match, PassageRule, align, chains
+from filmmart.llm.holders import HolderSearch
 from filmmart.llm.runtime import (
     BATCH_BYTES,
     Batches,
@@ -28,12 +33,14 @@ from filmmart.llm.runtime import (
     in_blocks,
     map_batches,
     map_each_batch,
+    shuffle_partitions,
     spread,
     staged,
     with_keys,
 )
 from filmmart.llm.spans import listed, outside, with_spans, without_nested
 from filmmart.llm.words import Words
+from filmmart.operators.broadcasts import broadcast_if_small
 
 _SEED = "seed long, key long, x int, y int, short int, whole int"
 _CHAINED = (
@@ -44,15 +51,16 @@ _PASSAGE = "key long, start int, end int, source long, source_start int, source_
 # No two chains to one source start at the same word of a document.
 _CHAIN = ["key", "source", "x_first"]
 _WORD_BYTES = 4
+# A seed that is still uncovered asks for so many times as many holders as before.
+_GROWTH = 8
 
 
 @dataclass(frozen=True)
 class CollinearChaining:
     """A passage has ``min_words`` in both documents, and edits in at most ``1 - min_identity``.
 
-    One of every ``window`` consecutive runs of ``seed_words`` is a seed, so any
-    ``seed_words + window - 1`` unchanged words hold one, and ``min_words + window - 1`` unchanged
-    words are always found unless they are periodic.
+    The first, quick search takes one of every ``window`` consecutive runs of ``seed_words`` as a
+    seed. What it misses is left to the :attr:`full_search`.
     """
 
     min_words: int = 50
@@ -65,6 +73,11 @@ class CollinearChaining:
         if self.min_words < self.seed_words + self.window - 1:
             raise ValueError("a shortest passage must be long enough to hold a seed")
 
+    @property
+    def full_search(self) -> HolderSearch:
+        """The search among all holders of all seeds."""
+        return HolderSearch(PassageRule(self.min_words, self.min_identity), self.seed_words)
+
     def seeds(self, batch: pa.RecordBatch) -> Columns:
         """Each seed with its word position ``x``, its first position ``y`` in the same text, and
         hashes of two sequels: what a shortest passage surely has left from there, and a whole one.
@@ -124,6 +137,25 @@ class CollinearChaining:
             if rows:
                 yield zip(*rows)
 
+    def confirmed(self, batches: Batches) -> Iterator[Columns]:
+        """The passages through single matches that come with their words."""
+        search = self.full_search
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                a, b = (np.frombuffer(row[side], np.uint32) for side in ("x_words", "y_words"))
+                x_low, y_low, covered = row["x_low"], row["y_low"], 0
+                for match in row["matches"]:
+                    x, y = match["x"] - x_low, match["y"] - y_low
+                    is_open = x + search.seed_words > covered
+                    if is_open and (found := search.rule.through(a, b, x, y)):
+                        own = row["key"], x_low + found.x_start, x_low + found.x_end
+                        source = row["source"], y_low + found.y_start, y_low + found.y_end
+                        rows.append((*own, *source, found.edits))
+                        covered = max(covered, found.x_end)
+            if rows:
+                yield zip(*rows)
+
 
 def remove_fuzzy_passages(
     docs: DataFrame, method: CollinearChaining = CollinearChaining()
@@ -141,16 +173,60 @@ def remove_fuzzy_passages(
     keyed = with_keys(id_and_text(docs), "doc_id")
     texts = spread(keyed.select("key", "text"), "key")
     with Scratch(spark, "chains") as scratch:
-        candidates = _with_words(_chains(texts, method, scratch), texts, scratch)
-        found = map_batches(candidates, method.aligned, _PASSAGE)
+        with Scratch(spark, "excerpts") as early:
+            candidates = _with_words(_chains(texts, method, early), texts, early)
+            found = scratch.stage(map_batches(candidates, method.aligned, _PASSAGE))
+        found = _completed(found, texts, method, scratch)
         ids = keyed.selectExpr("key AS source", "doc_id AS source_doc_id")
-        named = without_nested(found.join(ids, "source"), "source").drop("source")
+        preference = F.struct("source", "edits", "source_start", "source_end")
+        ranked = found.join(ids, "source").withColumn("source", preference)
+        named = without_nested(ranked, "source").drop("source")
         lists = staged(listed(named), "fuzzy-passages")
     passages = lists.schema["spans"].dataType.simpleString()
     schema = f"doc_id long, n_words long, n_removed long, passages {passages}, text string"
     return map_each_batch(with_spans(keyed, lists), _without_passages, schema)
 
 
+def _completed(
+    found: DataFrame, texts: DataFrame, method: CollinearChaining, scratch: Scratch
+) -> DataFrame:
+    """Add passages until every seed lies in one or has been compared with all earlier holders."""
+    search = method.full_search
+    index = search.index(texts, listed(found["key", "start", "end"]), scratch)
+    askers, most = None, _GROWTH
+    while askers is None or not askers.isEmpty():
+        with Scratch(texts.sparkSession, "pairs") as early:
+            pairs = search.pairs(index, askers, most, early)
+            if pairs.isEmpty():
+                break
+            keys = early.stage(pairs.selectExpr("explode(array(key, source)) AS key").distinct())
+            needed = texts.join(broadcast_if_small(keys), "key", "left_semi")
+            matches = early.stage(_by_source(pairs, search.rule.reach))
+            candidates = _with_words(matches, needed, early)
+            dealt = candidates.repartition(shuffle_partitions(texts.sparkSession), "source", "key")
+            more = scratch.stage(map_batches(dealt, method.confirmed, _PASSAGE))
+            # The seed after a new passage has relied on the one before it, which asks no more.
+            ends = more.join(found, ["key", "end"], "left_anti")
+            following = ends.select("key", (F.col("end") - search.seed_words + 1).alias("x"))
+            waiting = following.union(pairs.where("is_last")["key", "x"]).distinct()
+            found = found.union(more)
+            spans = found.selectExpr("key AS own", "start", "end")
+            covers = F.expr(f"key = own AND start <= x AND x + {search.seed_words} <= end")
+            askers = scratch.stage(waiting.join(spans, covers, "left_anti"))
+            most = min(most * _GROWTH, np.iinfo(np.int64).max)
+    return found
+
+
+def _by_source(pairs: DataFrame, reach: int) -> DataFrame:
+    """A document's sorted ``matches`` with each source, and the words that they may use."""
+    return pairs.groupBy("key", "source").agg(
+        F.min("x").alias("x_first"),
+        *(F.greatest(F.min(side) - reach, F.lit(0)).alias(f"{side}_low") for side in "xy"),
+        *((F.max(side) + reach).alias(f"{side}_high") for side in "xy"),
+        F.sort_array(F.collect_list(F.struct("x", "y"))).alias("matches"),
+    )
+
+
 def _chains(texts: DataFrame, method: CollinearChaining, scratch: Scratch) -> DataFrame:
     with Scratch(texts.sparkSession, "seeds") as early:
         matches = _matches(early.stage(map_each_batch(texts, method.seeds, _SEED)), early)

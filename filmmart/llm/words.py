@@ -75,6 +75,16 @@ class Words:
             hashes = hashes * GOLDEN + self.hashes.take(places, mode="clip") * (places < ends)
             yield from (mix(hashes) for size in sizes if size == step + 1)
 
+    def surroundings(self, places: np.ndarray, reach: int) -> np.ndarray:
+        """A hash of the ``reach`` words of its text before each place, and as many from it on."""
+        rows, count = self.texts[places], len(self.hashes)
+        lows = np.maximum(places - reach, self.offsets[rows])
+        highs = np.minimum(places + reach, self.offsets[rows + 1])
+        weighted = self.hashes * np.cumprod(np.full(count, GOLDEN))
+        sums = np.append(np.uint64(0), np.cumsum(weighted))
+        inverses = np.cumprod(np.full(count, pow(int(GOLDEN), -1, 2**64), np.uint64))
+        return mix((sums[highs] - sums[lows]) * inverses[places])
+
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For every byte, the uint64 that starts there; zeros follow the last byte."""

@@ -1,8 +1,9 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filmmart.llm.chaining import Match, chains, edit_distance
+from filmmart.llm.chaining import Match, PassageRule, chains, edit_distance
 from filmmart.llm.fuzzy_passages import remove_fuzzy_passages
 from tests.llm.corpus import documents, edited, made_up_words, odd_rows, prose, words
 from tests.support import dicts
@@ -89,5 +90,60 @@ def test_copies_of_periodic_and_long_texts_go_entirely(spark, as_if_large):
     assert [row["text"] for row in result] == [*texts, "", "", ""]
 
 
+def between_own_words(doc_id, passage):
+    before, after = ([f"{side}{doc_id}-{n}" for n in range(20)] for side in "ab")
+    return doc_id, " ".join([*before, *passage, *after])
+
+
+def removed_words(spark, passages):
+    rows = [between_own_words(*numbered) for numbered in enumerate(passages)]
+    result = remove_fuzzy_passages(documents(spark, rows)).orderBy("doc_id")
+    return [row["n_removed"] for row in dicts(result)]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(*[st.lists(st.integers(2, 4), max_size=5)] * 4)
+def test_a_passage_through_a_match_is_found_whenever_there_is_one(a_left, a_right, b_left, b_right):
+    def ends(a, b):
+        cuts = [(i + 1, j + 1) for i in range(len(a)) for j in range(len(b)) if a[i] == b[j]]
+        return [(i, j, levenshtein(a[:i], b[:j])) for i, j in [(0, 0), *cuts]]
+
+    def padded(left, right, filler):
+        widths = rule.reach - len(left), rule.reach - len(right) - 1
+        return np.pad(np.uint8([*left, 2, *right]), widths, constant_values=filler)
+
+    rule = PassageRule(5, 0.75)
+    exists = any(
+        min(i + k, j + m) >= 5 and 4 * (before + after) <= max(i + k, j + m)
+        for i, j, before in ends(a_left[::-1], b_left[::-1])
+        for k, m, after in ends([2, *a_right], [2, *b_right])
+    )
+    a, b = padded(a_left, a_right, 1), padded(b_left, b_right, 0)
+    assert (rule.through(a, b, rule.reach, rule.reach) is not None) == exists
+    assert rule.may_meet(a[None], b[None])[0] or not exists
+
+
+def test_passages_go_although_earlier_documents_hold_their_scraps(spark, monkeypatch):
+    monkeypatch.setattr("filmmart.llm.holders.TILE_SIDE", 3)
+    # Made up for the test: a verbatim passage and a corrupted one, each after parts of it.
+    exact, source = made_up_words("exact", 50), made_up_words("source", 70)
+    copy = [f"changed{n}" if n % 24 == 23 else word for n, word in enumerate(source)]
+    scraps = [exact[:49], exact[1:], *(source[n : n + 30] for n in range(0, 41, 5))]
+    removed = removed_words(spark, [*scraps, exact, source, copy, *[exact] * 8])
+    assert removed == [0] * (len(scraps) + 2) + [70] + [50] * 8
+
+
+def test_a_seed_goes_on_past_holders_that_nearly_fit(spark):
+    # Made up for the test: each decoy has one edit too many, and every seed that the source has.
+    copy = made_up_words("decoys", 50)
+
+    def changed(number, places):
+        return [f"changed{number}-{n}" if n in places else word for n, word in enumerate(copy)]
+
+    places = range(20, 40, 2)
+    decoys = [changed(number, [*places, 29]) for number in range(30)]
+    assert removed_words(spark, [*decoys, changed(30, places), copy]) == [0] * 31 + [50]
+
+
 def test_no_rows(spark):
     assert remove_fuzzy_passages(documents(spark, [])).count() == 0
