@@ -11,6 +11,7 @@ import numpy as np
 _PATIENCE = 6
 # A gap between two matches that takes more edits than this ends a passage.
 _MOST_GAP_EDITS = 24
+_PARTS = 20
 
 
 class Match(NamedTuple):
@@ -51,27 +52,38 @@ class PassageRule:
         """
         return math.ceil(2 * self.min_words / self.min_identity)
 
+    @property
+    def sure_run(self) -> int:
+        """How many words in a row every passage leaves unchanged, wherever its edits lie."""
+        words = np.arange(self.min_words, self.reach + 1)
+        return int((words // (self.most_edits(words) + 1)).min())
+
     @property
     def sure_pairs(self) -> int:
         """How many pairs of neighbouring words every passage leaves unchanged."""
         words = np.arange(self.min_words, self.reach + 1)
         return max(int((words - 1 - 2 * self.most_edits(words)).min()), 0)
 
+    def may_span(self, hits: np.ndarray) -> np.ndarray:
+        """False only if no passage runs through the middle of twice ``reach`` places, given the
+        ``hits``: 1 at each place whose word may have an equal on the other side.
+        """
+        reach, cost = self.reach, math.floor(self.min_identity * _PARTS)
+        wide = np.min_scalar_type(-8 * _PARTS * reach).type
+        sides = np.stack([hits[reach - 1 :: -1], hits[reach:]], axis=1).astype(wide)
+        spare = np.zeros((reach + 1, *sides.shape[1:]), wide)
+        for length, steps in enumerate(sides * _PARTS - cost):
+            np.add(spare[length], steps, out=spare[length + 1])
+        spare[1:] += (sides - 1) * (3 * _PARTS * reach)
+        return self._best_sum(spare[:, 0], spare[:, 1]) >= 0
+
     def may_meet(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """For rows of twice ``reach`` symbols: false only if no passage runs through the middle."""
         reach, band = self.reach, int(self.most_edits(self.reach))
-        left = _least_edits(a[:, reach - 1 :: -1], b[:, reach - 1 :: -1], band)
-        right = _least_edits(a[:, reach:], b[:, reach:], band)
-        # The longer side has at most half of the edits and of the symbols on both sides.
-        symbols = np.arange(2 * reach + 1, dtype=np.float32)[:, None]
-        left, right = (
-            np.where(edits > band, -np.inf, (symbols + edits) * (1 - self.min_identity) / 2 - edits)
-            for edits in (left, right)
-        )
-        for row in range(2 * reach - 1, -1, -1):
-            np.maximum(right[row], right[row + 1], out=right[row])
-        missing = np.maximum(2 * self.min_words - np.arange(2 * reach + 1), 1)
-        return (left + right[missing]).max(axis=0) > -1e-3
+        share = 1 - self.min_identity
+        lefts = _spare_edits(a[:, reach - 1 :: -1], b[:, reach - 1 :: -1], band, share)
+        rights = _spare_edits(a[:, reach:], b[:, reach:], band, share)
+        return self._best_sum(lefts.swapaxes(0, 1), rights.swapaxes(0, 1)).min(axis=0) >= 0
 
     def through(self, a: np.ndarray, b: np.ndarray, x: int, y: int) -> Passage | None:
         """A passage that aligns ``a[x]`` with ``b[y]``; none only if none of ``reach`` words does.
@@ -92,6 +104,13 @@ class PassageRule:
         found = Passage(x - i, x + k, y - j, y + m, before + after)
         return self._prolonged(a, b, found) if max(k, m) > reach - band else found
 
+    def _best_sum(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The greatest sum of two values, by length, whose lengths add up to ``min_words``."""
+        for length in range(self.reach - 1, 0, -1):
+            np.maximum(rights[length], rights[length + 1], out=rights[length])
+        missing = np.maximum(self.min_words - np.arange(self.reach + 1), 1)
+        return (lefts + rights[missing]).max(axis=0)
+
     def _prolonged(self, a: np.ndarray, b: np.ndarray, found: Passage) -> Passage:
         edit_cost = 1 / max(1 - self.min_identity, 1e-9)
         x, y, edits = _extend(a.tolist(), b.tolist(), found.x_end, found.y_end, 1, edit_cost)
@@ -213,29 +232,32 @@ def _run_ends(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     return ends[:, ends[2] <= most]
 
 
-def _least_edits(a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
-    """For each sum of two lengths and each pair of rows, the least distance between such prefixes
-    that end with equal symbols. Only distances up to ``band`` are exact.
+def _spare_edits(a: np.ndarray, b: np.ndarray, band: int, share: float) -> np.ndarray:
+    """By side, length on that side and pair of rows: how far prefixes that end with equal symbols
+    can stay below ``share`` edits a symbol, in ``_PARTS`` of an edit and rounded up.
     """
     count, size = a.shape
     a, backwards = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T[::-1])
-    kind = np.min_scalar_type(size + 2 * band + 3).type
-    shifts = np.abs(np.arange(-band - 1, band + 2)).astype(kind)
-    diagonals = np.repeat(shifts[:, None], count, axis=1)
-    least = np.full((2 * size + 1, count), band + 1, kind)
-    least[0] = 0
+    barred = 2 * band + 2
+    kind, wide = np.min_scalar_type(size + barred), np.min_scalar_type(-8 * _PARTS * (size + 1))
+    diagonals = np.repeat(np.abs(np.arange(-band - 1, band + 2)).astype(kind)[:, None], count, 1)
+    allowed = np.ceil(np.arange(size + 1) * share * _PARTS - 1e-6).astype(wide)[:, None]
+    spare = np.full((2, size + 1, count), -_PARTS * barred, wide)
+    spare[:, 0] = 0
     for total in range(2, 2 * size + 1):
         low = max(1, total - size, (total - band + 1) // 2)
         high = total - low
-        if low > high:
-            continue
         differs = (a[low - 1 : high] != backwards[size - high : size - low + 1]).view(np.uint8)
         first, end = band + 1 + low - high, band + 2 + high - low
         cells = diagonals[first:end:2]
         beside = np.minimum(diagonals[first - 1 : end - 1 : 2], diagonals[first + 1 : end + 1 : 2])
         np.minimum(cells + differs, beside + 1, out=cells)
-        (cells + differs * kind(band + 1)).min(axis=0, out=least[total])
-    return least
+        limits, (own, other) = allowed[low : high + 1], spare[:, low : high + 1]
+        edits = (cells + differs * kind.type(barred)).astype(wide)
+        left = np.maximum(limits, limits[::-1]) - edits * _PARTS
+        np.maximum(own, left, out=own)
+        np.maximum(other, left[::-1], out=other)
+    return spare
 
 
 def _extend(

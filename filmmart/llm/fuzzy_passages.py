@@ -13,8 +13,10 @@ compared with its earlier holders by :mod:`filmmart.llm.holders`, until it is co
 left to try.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +53,9 @@ _PASSAGE = "key long, start int, end int, source long, source_start int, source_
 # No two chains to one source start at the same word of a document.
 _CHAIN = ["key", "source", "x_first"]
 _WORD_BYTES = 4
-# A seed that is still uncovered asks for so many times as many holders as before.
-_GROWTH = 8
+# A seed asks for a few holders first, and for so many times more whenever it is still uncovered.
+_FIRST_HOLDERS, _GROWTH = 8, 128
+_MATCHES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,9 @@ class CollinearChaining:
 
     @property
     def full_search(self) -> HolderSearch:
-        """The search among all holders of all seeds."""
-        return HolderSearch(PassageRule(self.min_words, self.min_identity), self.seed_words)
+        """The search among all holders, with seeds so short that every passage holds one."""
+        rule = PassageRule(self.min_words, self.min_identity)
+        return HolderSearch(rule, rule.sure_run)
 
     def seeds(self, batch: pa.RecordBatch) -> Columns:
         """Each seed with its word position ``x``, its first position ``y`` in the same text, and
@@ -141,18 +145,15 @@ class CollinearChaining:
         """The passages through single matches that come with their words."""
         search = self.full_search
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                a, b = (np.frombuffer(row[side], np.uint32) for side in ("x_words", "y_words"))
-                x_low, y_low, covered = row["x_low"], row["y_low"], 0
-                for match in row["matches"]:
-                    x, y = match["x"] - x_low, match["y"] - y_low
-                    is_open = x + search.seed_words > covered
-                    if is_open and (found := search.rule.through(a, b, x, y)):
-                        own = row["key"], x_low + found.x_start, x_low + found.x_end
-                        source = row["source"], y_low + found.y_start, y_low + found.y_end
-                        rows.append((*own, *source, found.edits))
-                        covered = max(covered, found.x_end)
+            rows, covered = [], Counter()
+            for row, a, b, x, y in _promising(batch.to_pylist(), search.rule):
+                key, source, x_low, y_low = row["key"], row["source"], row["x_low"], row["y_low"]
+                is_open = x + search.seed_words > covered[key, source]
+                if is_open and (found := search.rule.through(a, b, x, y)):
+                    own = key, x_low + found.x_start, x_low + found.x_end
+                    other = source, y_low + found.y_start, y_low + found.y_end
+                    rows.append((*own, *other, found.edits))
+                    covered[key, source] = max(covered[key, source], found.x_end)
             if rows:
                 yield zip(*rows)
 
@@ -193,7 +194,7 @@ def _completed(
     """Add passages until every seed lies in one or has been compared with all earlier holders."""
     search = method.full_search
     index = search.index(texts, listed(found["key", "start", "end"]), scratch)
-    askers, most = None, _GROWTH
+    askers, most = None, _FIRST_HOLDERS
     while askers is None or not askers.isEmpty():
         with Scratch(texts.sparkSession, "pairs") as early:
             pairs = search.pairs(index, askers, most, early)
@@ -217,6 +218,26 @@ def _completed(
     return found
 
 
+def _promising(rows: list[dict], rule: PassageRule) -> Iterator[tuple]:
+    """The matches that a passage may run through, each with its row, words and places in them."""
+
+    def matches() -> Iterator[tuple]:
+        for row in rows:
+            a, b = (np.frombuffer(row[side], np.uint32) for side in ("x_words", "y_words"))
+            for match in row["matches"]:
+                yield row, a, b, match["x"] - row["x_low"], match["y"] - row["y_low"]
+
+    waiting, reach = matches(), rule.reach
+    while some := list(islice(waiting, _MATCHES_AT_ONCE)):
+        around = np.zeros((2, len(some), 2 * reach), np.uint32)
+        around[0] = 1
+        for number, (_, a, b, x, y) in enumerate(some):
+            for side, (words, at) in enumerate([(a, x), (b, y)]):
+                near, start = words[max(at - reach, 0) : at + reach], max(reach - at, 0)
+                around[side, number, start : start + len(near)] = near
+        yield from compress(some, rule.may_meet(*around))
+
+
 def _by_source(pairs: DataFrame, reach: int) -> DataFrame:
     """A document's sorted ``matches`` with each source, and the words that they may use."""
     return pairs.groupBy("key", "source").agg(

@@ -160,7 +160,9 @@ class HolderSearch:
         keys, x = block["key"].to_numpy(), block["x"].to_numpy()
         letters = bytes_of(block["letters"])[0].reshape(len(block), -1)
         wanted = block["asks"].to_numpy(zero_copy_only=False) * most
-        for askers, holders in _gathered(self._alike(block, letters, wanted)):
+        alike = _gathered(self._alike(block, letters, wanted))
+        spanning = (pairs[:, self.rule.may_span(_hits(*pairs, letters))] for pairs in alike)
+        for askers, holders in _gathered(spanning):
             fits = self.rule.may_meet(np.maximum(letters[askers], 1), letters[holders])
             order = np.flatnonzero(fits)[np.argsort(askers[fits], kind="stable")]
             askers, holders = askers[order], holders[order]
@@ -221,6 +223,15 @@ def _shared(batches: Batches, side: int) -> Iterator[Columns]:
     yield keys[kept], x[kept], *(np.ceil(count / side).astype(np.int32) for count in counts)
 
 
+def _hits(askers: np.ndarray, holders: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """By place and pair: whether the holder has the asker's letter on that side of the seed."""
+    sides = np.repeat(np.int32([0, 256]), letters.shape[1] // 2)
+    distinct, numbers = np.unique(holders, return_inverse=True)
+    table = np.zeros((len(distinct), 512), np.uint8)
+    np.put_along_axis(table, letters[distinct] + sides, letters[distinct] > 0, axis=1)
+    return np.ascontiguousarray(table.take(letters[askers] + sides + 512 * numbers[:, None]).T)
+
+
 def _in_tiles(places: DataFrame) -> DataFrame:
     """A seed's tiles form a grid. An occurrence ``holds`` in one row and ``asks`` in one column."""
     rows, columns = F.col("holder_tiles"), F.col("asker_tiles")

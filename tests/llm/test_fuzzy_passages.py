@@ -1,10 +1,12 @@
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmmart.llm.chaining import Match, PassageRule, chains, edit_distance
-from filmmart.llm.fuzzy_passages import remove_fuzzy_passages
+from filmmart.llm.fuzzy_passages import CollinearChaining, remove_fuzzy_passages
 from tests.llm.corpus import documents, edited, made_up_words, odd_rows, prose, words
 from tests.support import dicts
 
@@ -121,6 +123,7 @@ def test_a_passage_through_a_match_is_found_whenever_there_is_one(a_left, a_righ
     a, b = padded(a_left, a_right, 1), padded(b_left, b_right, 0)
     assert (rule.through(a, b, rule.reach, rule.reach) is not None) == exists
     assert rule.may_meet(a[None], b[None])[0] or not exists
+    assert rule.may_span(np.isin(a, b)[:, None])[0] or not exists
 
 
 def test_passages_go_although_earlier_documents_hold_their_scraps(spark, monkeypatch):
@@ -145,5 +148,28 @@ def test_a_seed_goes_on_past_holders_that_nearly_fit(spark):
     assert removed_words(spark, [*decoys, changed(30, places), copy]) == [0] * 31 + [50]
 
 
+def test_passages_with_evenly_spread_edits_go(spark):
+    # Made up for the test: copies corrupted by replacing, dropping or adding every n-th word.
+    passages, expected = [], []
+    for size, step, kind in product((50, 64, 77, 100), (5, 6, 7, 8, 10), range(3)):
+        source, copy = [], []
+        for n, word in enumerate(made_up_words((size, step, kind), size)):
+            is_edited = n % step == step - 2 and n < size - 1
+            source += [] if is_edited and kind == 1 else [word]
+            copy += [] if is_edited and kind == 2 else [f"changed{n}" if is_edited else word]
+        passages += [source, copy]
+        expected.append(len(copy) if min(len(source), len(copy)) >= 50 else 0)
+    removed = removed_words(spark, passages)
+    assert not any(removed[::2])
+    assert sum(bool(size) and not cut for size, cut in zip(expected, removed[1::2])) == 0
+    # At either end, an edit and the three words beyond it can stay.
+    assert all(size - 8 <= cut <= size for size, cut in zip(expected, removed[1::2]))
+
+
+def test_the_seed_length_follows_from_the_definition_of_a_passage():
+    methods = (CollinearChaining(50, identity) for identity in (0.7, 0.8, 0.9, 1))
+    assert [method.full_search.seed_words for method in methods] == [3, 4, 8, 50]
+
+
 def test_no_rows(spark):
     assert remove_fuzzy_passages(documents(spark, [])).count() == 0
