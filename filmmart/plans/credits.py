@@ -18,6 +18,8 @@ from filmmart.session import checkpointed
 REGULAR_SHARE = 0.25
 # In a shorter name, one different letter makes another name. A longer one is no name at all.
 _LENGTHS_WITH_SLIPS = (8, 60)
+# A regular's names are compared in one row. With more than so many, they are dealt over several.
+NAMES_PER_PART = 200
 
 
 def credit_persons(credits: DataFrame) -> DataFrame:
@@ -62,29 +64,55 @@ def credit_persons(credits: DataFrame) -> DataFrame:
 
 
 def _shared_regulars(named: DataFrame) -> DataFrame:
-    """Links from each credit to the first with a like name and one of the same regulars."""
+    """Links that connect the credits with a like name and one of the same regulars."""
     ties = named.select(
         "name", F.explode("crew_names").alias("member"), F.col("credit_id").alias("a")
+    ).where(F.trim("member") != "")
+    firsts = checkpointed(
+        ties.groupBy("name", "member").agg(F.min("a").alias("b"), F.count("*").alias("count"))
     )
-    firsts = checkpointed(_firsts(ties.where(F.trim("member") != ""), ["name", "member"]))
     loyalty = firsts.groupBy("member").agg(
-        F.max("count").alias("most"), F.sum("count").alias("count")
+        F.max("count").alias("most"), F.sum("count").alias("total"), F.count("*").alias("count")
     )
-    regulars = loyalty.where(F.col("most") >= REGULAR_SHARE * F.col("count"))
-    steady = join_group_figures(firsts.drop("count"), regulars, ["member"], ["name"])
-    same_name = lookup_join(ties, steady, ["name", "member"], ["a"], "inner", key_counts=firsts)
+    # A member with a single credit connects nothing.
+    regulars = loyalty.where(F.col("most") >= REGULAR_SHARE * F.col("total")).where("total > 1")
+    uses = firsts.withColumnRenamed("count", "uses")
+    steady = checkpointed(
+        join_group_figures(uses, regulars["member", "count"], ["member"], ["name"])
+    )
+    repeated = steady.where("uses > 1").select("name", "member", "b")
+    same_name = lookup_join(ties, repeated, ["name", "member"], ["a"], "inner", key_counts=firsts)
+    like_name = _like_names(steady.where("count > 1"))
+    return checkpointed(same_name["a", "b"].union(like_name).where("a <> b").distinct())
+
+
+def _like_names(steady: DataFrame) -> DataFrame:
+    """Links between the first credits ``b`` of those of a member's ``count`` names that have a form
+    in common.
+
+    Forms outweigh their names many times, so only the names are shuffled. Each goes to the parts
+    that its forms hash to, where it meets every name that shares one.
+    """
+    parts = F.ceil(F.col("count") / NAMES_PER_PART)
+    hashed = F.transform(_forms(F.col("name")), lambda form: F.pmod(F.xxhash64(form), parts))
+    part = F.explode(F.when(parts > 1, F.array_distinct(hashed)).otherwise(F.lit([0])))
+    groups = steady.withColumn("part", part).groupBy("member", "part")
+    names = groups.agg(F.collect_list(F.struct("name", "b")).alias("names"))
 
-    forms = steady.select(F.explode(_forms("name")).alias("form"), "member", F.col("b").alias("a"))
-    shared = _firsts(forms, ["form", "member"]).where(F.col("count") > 1)
-    like_name = join_group_figures(forms, shared, ["form", "member"], ["a"])
-    return checkpointed(same_name["a", "b"].union(like_name["a", "b"]).where("a <> b").distinct())
+    def with_forms(first: Column) -> Column:
+        credit = first["b"].alias("credit")
+        return F.transform(_forms(first["name"]), lambda form: F.struct(form.alias("form"), credit))
 
+    def link(one: Column, following: Column) -> Column:
+        ends = F.struct(following["credit"].alias("a"), one["credit"].alias("b"))
+        return F.when(one["form"] == following["form"], ends)
 
-def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(keys).agg(F.min("a").alias("b"), F.count("*").alias("count"))
+    forms = names.select(F.sort_array(F.flatten(F.transform("names", with_forms))).alias("forms"))
+    links = F.zip_with("forms", F.slice("forms", 2, F.size("forms")), link)
+    return forms.select(F.inline(F.array_compact(links)))
 
 
-def _forms(name: str) -> Column:
+def _forms(name: Column) -> Column:
     """A name as it is and without each of its letters. Two names have a form in common if a letter
     was lost, doubled, replaced, or swapped with its neighbour.
     """

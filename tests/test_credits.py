@@ -1,6 +1,9 @@
 """Directing credits are resolved into persons. All names here are made up."""
 
+import re
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 
 from filmmart.plans.credits import credit_persons
 from filmmart.queries.analyses import director_credit_persons
@@ -43,6 +46,29 @@ def test_slips_are_merged_and_namesakes_kept_apart(spark):
     assert [found[n]["evidence"] for n in (3, 5, 11, 16)] == ["crew", "name", "name", "ambiguous"]
 
 
+def test_slips_among_many_names_of_a_regular_are_found_without_shuffling_forms(spark, monkeypatch):
+    frame, shuffles = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain()
+        shuffles.extend(re.findall(r"Exchange hashpartitioning\((.*)", plan.getvalue()))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    monkeypatch.setattr("filmmart.plans.credits.NAMES_PER_PART", 1, raising=False)
+    names = [f"{letter * 3} Vandeleur" for letter in "abcdefgh"]
+    slips = [name[: n + 4] + name[n + 5 :] for n, name in enumerate(names)]
+    rows = [
+        {"credit_id": n, "credited_name": name, "crew_names": ["Ed"]}
+        for n, name in enumerate(names + slips + names[:1] * 8)
+    ]
+    result = credit_persons(table(spark, "director_credits", rows)).orderBy("credit_id")
+    assert [row["person_id"] for row in dicts(result)] == [*range(8), *range(8), *[0] * 8]
+    assert shuffles and not any("form#" in keys for keys in shuffles)
+
+
 def test_persons_agree_with_the_stored_directors(spark, sample_dir):
     """The stored director of a movie with a single credit is a truth that the job never sees."""
     stored = {row["movie_id"]: row["director"] for row in stored_rows(sample_dir, "movies")}
