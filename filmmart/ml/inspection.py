@@ -78,20 +78,21 @@ def feature_effects(
         .where((rank - F.col("movies_before")).between(1, F.col("movies")))
         .select(*_POINT, "percent")
     )
-    points = grid.collect()
+    points = grid.withColumn("category", budget_category(F.col("feature_value"))).collect()
 
-    variants = {(point.feature, point.feature_value) for point in points}
-    each = F.inline(F.array([F.struct(*map(F.lit, variant)) for variant in sorted(variants)]))
-    changed = {
-        name: F.when(F.col("feature") == name, F.col("feature_value")).otherwise(F.col(name))
-        for name in settings.numeric
-    }
-    varied = rows.select("*", each.alias(*_POINT)).withColumns(changed)
-    varied = varied.withColumn("budget_category", budget_category(F.col("budget")))
-    in_range = F.least(F.greatest(F.avg(PREDICTION), F.lit(lowest)), F.lit(highest))
-    predicted = RatingModel.fit(rows, settings).predict(varied)
-    means = predicted.groupBy(_POINT).agg(movie_count(), in_range.alias("avg_prediction"))
-    effects = from_records(spark, points, grid.schema).join(means, _POINT)
+    variants = [
+        {feature: value} | ({"budget_category": category} if feature == "budget" else {})
+        for feature, value, _, category in points
+    ]
+    classed = rows.withColumn("budget_category", budget_category(F.col("budget")))
+    means = RatingModel.fit(rows, settings).mean_predictions(classed, variants)
+    in_range = F.least(F.greatest(PREDICTION, F.lit(lowest)), F.lit(highest))
+    numbered = from_records(
+        spark,
+        [(number, *point[:3]) for number, point in enumerate(points)],
+        "variant long, feature string, feature_value double, percent int",
+    )
+    effects = numbered.join(means, "variant").withColumn("avg_prediction", in_range)
     return effects.select("feature", "percent", "feature_value", "movie_count", "avg_prediction")
 
 
