@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from filmmart.llm import holders
 from filmmart.llm.chaining import Match, PassageRule, chains, edit_distance
 from filmmart.llm.fuzzy_passages import CollinearChaining, remove_fuzzy_passages
 from tests.llm.corpus import documents, edited, made_up_words, odd_rows, prose, words
@@ -166,6 +167,76 @@ def test_passages_with_evenly_spread_edits_go(spark):
     assert all(size - 8 <= cut <= size for size, cut in zip(expected, removed[1::2]))
 
 
+def test_a_common_line_or_run_travels_once_for_each_document(spark, monkeypatch):
+    sent, map_batches = [], holders.map_batches
+
+    def counting(rows, function, schema):
+        if "tile" in rows.columns:
+            sent.append(rows.count())
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(holders, "map_batches", counting)
+    # Made up for the test: a line and a run of one word, both too short to be passages.
+    passages = [made_up_words("line", 15), ["la"] * 35] * 300
+    assert not any(removed_words(spark, passages))
+    assert 0 < sum(sent) <= 2 * len(passages)
+
+
+@pytest.mark.parametrize("side", [holders.TILE_SIDE, 1500])
+def test_a_passage_whose_only_seeds_are_crowded_goes(spark, monkeypatch, side):
+    monkeypatch.setattr(holders, "TILE_SIDE", side)
+    monkeypatch.setattr(holders, "LEAST_BYTES_PER_PASS", 2**22)
+    # Made up for the test: after a line that all documents have, every fourth word is corrupted.
+    line = made_up_words("line", 10)
+    passages, expected = [line] * 4200, [0] * 4200
+    for source, copy in [(70, 4199), (1500, 1501), (2047, 3000)]:
+        rest = [f"rest{source}-{n}" for n in range(40)]
+        passages[source] = line + rest
+        passages[copy] = line + [word if n % 4 else f"{word}x" for n, word in enumerate(rest)]
+        expected[copy] = 50
+    assert removed_words(spark, passages) == expected
+
+
+@pytest.mark.parametrize("crowd", [2, 10**6])
+def test_no_seed_that_stays_has_a_passage_with_an_earlier_holder(spark, monkeypatch, crowd):
+    monkeypatch.setattr(holders, "CROWD", crowd)
+    monkeypatch.setattr(holders, "TILE_SIDE", 8)
+    # Made up for the test: texts that consist of runs of a few words.
+    random, method = np.random.default_rng(7), CollinearChaining(min_words=20)
+    texts = [np.repeat(random.integers(0, 6, 7), random.integers(1, 12, 7)) for _ in range(30)]
+    rows = [(n, " ".join(f"word{word}" for word in text)) for n, text in enumerate(texts)]
+    result = dicts(remove_fuzzy_passages(documents(spark, rows), method).orderBy("doc_id"))
+    assert any(row["passages"] for row in result)
+
+    rule, size, earlier = method.full_search.rule, method.full_search.seed_words, {}
+    for text, row in zip(texts, result):
+        for p in row["passages"]:
+            own = text[p["start"] : p["end"]]
+            source = texts[p["source_doc_id"]][p["source_start"] : p["source_end"]]
+            assert levenshtein(own, source) <= p["edits"] <= 0.2 * max(len(own), len(source))
+        seeds = [tuple(text[x : x + size]) for x in range(len(text) - size + 1)]
+        for x, seed in enumerate(seeds):
+            if not any(p["start"] <= x < p["end"] for p in row["passages"]):
+                assert not any(rule.through(text, b, x, y) for b, y in earlier.get(seed, []))
+        for x, seed in enumerate(seeds):
+            earlier.setdefault(seed, []).append((text, x))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(50, 125), st.integers(0, 49), st.sampled_from([0.7, 0.8, 1]), st.data())
+def test_the_coarse_tests_let_the_poorest_passage_through(size, shift, identity, data):
+    rule = PassageRule(50, identity)
+    size = min(size, rule.reach)
+    edits = int(rule.most_edits(size))
+    changed = data.draw(st.permutations(range(1, size - 1, 2)))[:edits]
+    hits = np.zeros(8 * rule.reach + 1, np.uint8)
+    hits[rule.reach - shift + np.delete(np.arange(size), changed)] = 1
+    own = np.arange(len(hits), dtype=np.uint32)
+    assert rule.may_share(own, np.where(hits, own, own + 10**6))
+    assert rule.may_hold((hits[1:] & hits[:-1]).reshape(-1, 8, 1).sum(axis=1), 8)[0]
+    assert rule.may_cross(hits[:, None], np.array([1]))[0]
+
+
 def test_the_seed_length_follows_from_the_definition_of_a_passage():
     methods = (CollinearChaining(50, identity) for identity in (0.7, 0.8, 0.9, 1))
     assert [method.full_search.seed_words for method in methods] == [3, 4, 8, 50]
