@@ -1,13 +1,15 @@
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filmmart.llm import holders
-from filmmart.llm.chaining import Match, PassageRule, chains, edit_distance
+from filmmart.llm import chaining, holders
+from filmmart.llm.arrays import offsets_of
+from filmmart.llm.chaining import Match, PassageRule, align, chains, edit_distance
 from filmmart.llm.fuzzy_passages import CollinearChaining, remove_fuzzy_passages
+from filmmart.llm.runtime import Scratch
 from tests.llm.corpus import documents, edited, made_up_words, odd_rows, prose, words
 from tests.support import dicts
 
@@ -237,6 +239,55 @@ def test_the_coarse_tests_let_the_poorest_passage_through(size, shift, identity,
     assert rule.may_cross(hits[:, None], np.array([1]))[0]
 
 
+def test_no_intermediate_table_has_a_row_for_each_seed(spark, monkeypatch):
+    counts, stage = [], Scratch.stage
+
+    def counting(scratch, rows):
+        table = stage(scratch, rows)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "stage", counting)
+    # Made up for the test: long texts with nothing in common but a line, and one copy.
+    line = made_up_words("line", 15)
+    passages = [[*(f"own{number}-{n}" for n in range(600)), *line] for number in range(20)]
+    assert removed_words(spark, [*passages, passages[3]]) == [0] * 20 + [615]
+    assert max(counts) <= 2 * len(passages)
+
+
+def test_no_edits_are_tried_where_unrelated_text_follows(monkeypatch):
+    tried, after_edit = [], chaining._after_edit
+    monkeypatch.setattr(chaining, "_after_edit", lambda *at: tried.append(at) or after_edit(*at))
+    a, b = np.arange(160), np.r_[200:250, 50:110, 300:350]
+    assert list(align(a, b, [Match(60, 60, 30)], 50, 0.8)) == [(50, 110, 50, 110, 0)]
+    assert not tried
+
+
+@pytest.mark.parametrize("identity", [0.3, 0.5, 0.7, 0.8, 0.9, 1])
+def test_giving_up_early_changes_no_alignment(monkeypatch, identity):
+    random, cases = np.random.default_rng(3), []
+    for _ in range(300):
+        a = random.integers(0, random.choice([4, 40, 400]), 80)
+        b = a.copy()
+        for at in random.integers(41, 60, 2):
+            dropped, added = random.integers(0, 8, 2)
+            b = np.r_[b[:at], random.integers(0, 400, added), b[at + dropped :]]
+        cases += [(a, b, [Match(40, 40, 0)]), (a[::-1], b[::-1], [Match(40, len(b) - 40, 0)])]
+    found = [list(align(*case, 20, identity)) for case in cases]
+    monkeypatch.setattr(chaining, "_may_resume", lambda *_: True)
+    assert any(found) and found == [list(align(*case, 20, identity)) for case in cases]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=6))
+def test_sequences_tested_together_share_only_their_own_word_pairs(pairs):
+    rule, sides = PassageRule(8, 0.8), list(zip(*pairs))
+    shared = [sum(pair in set(pairwise(b)) for pair in pairwise(a)) for a, b in pairs]
+    flat = [np.uint32([7**word for words in side for word in words]) for side in sides]
+    offsets = [offsets_of([len(words) for words in side]) for side in sides]
+    assert rule.may_share(*flat, *offsets).tolist() == [n >= rule.sure_pairs for n in shared]
+
+
 def test_the_seed_length_follows_from_the_definition_of_a_passage():
     methods = (CollinearChaining(50, identity) for identity in (0.7, 0.8, 0.9, 1))
     assert [method.full_search.seed_words for method in methods] == [3, 4, 8, 50]
